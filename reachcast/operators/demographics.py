@@ -70,9 +70,17 @@ def age_weights(agelist: DataFrame, agemap: DataFrame, shifts=DEFAULT_SHIFTS,
                     "is_child", "weight"))
 
 
-def weights_for_join(agelist: DataFrame, agemap: DataFrame, shifts=DEFAULT_SHIFTS) -> DataFrame:
-    """Age weights, broadcast once their size has been checked."""
-    return bounded_broadcast(age_weights(agelist, agemap, shifts), MAX_WEIGHT_ROWS)
+def weight_row_bound(agelist: DataFrame, agemap: DataFrame, shifts=DEFAULT_SHIFTS) -> int:
+    """Upper bound on age-weight rows: groups x shifts x brackets (Parquet row counts
+    come from file footers, so this reads no data)."""
+    return agemap.count() * len(tuple(shifts)) * agelist.count()
+
+
+def weights_for_join(agelist: DataFrame, agemap: DataFrame, shifts=DEFAULT_SHIFTS,
+                     row_bound: int | None = None) -> DataFrame:
+    """Age weights, broadcast when their proven size bound allows."""
+    bound = row_bound if row_bound is not None else weight_row_bound(agelist, agemap, shifts)
+    return bounded_broadcast(age_weights(agelist, agemap, shifts), MAX_WEIGHT_ROWS, bound)
 
 
 def cohort_shift(hub: DataFrame, from_year: int = 16, to_year: int = 23) -> DataFrame:

@@ -21,13 +21,16 @@ from reachcast.operators.joins import bounded_broadcast, join_on_keys
 MAX_HOUSEHOLD_WEIGHT_ROWS = 100_000
 
 
-def household_weights(weights: DataFrame) -> DataFrame:
-    """Bracket weights of the 'children' and 'adults' groups at shift 0, by class."""
+def household_weights(weights: DataFrame, bracket_count: int) -> DataFrame:
+    """Bracket weights of the 'children' and 'adults' groups at shift 0, by class.
+
+    At most one row per bracket and group, so ``2 * bracket_count`` bounds its size.
+    """
     w = (weights
          .filter((F.col("shift") == 0) & F.col("age_group").isin(CHILDREN_GROUP, ADULTS_GROUP))
          .select((F.col("age_group") == CHILDREN_GROUP).alias("hh_child"),
                  "bracket", "is_child", "weight"))
-    return bounded_broadcast(w, MAX_HOUSEHOLD_WEIGHT_ROWS)
+    return bounded_broadcast(w, MAX_HOUSEHOLD_WEIGHT_ROWS, 2 * bracket_count)
 
 
 def observed_or_household(spn_cells: DataFrame, estimates: DataFrame,

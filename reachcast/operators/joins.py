@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
-
-    Above the bound the plain DataFrame is returned, and Spark plans a shuffle join
-    (adaptive execution may still broadcast it once it sees the runtime size).
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      row_bound: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when it is known to be small.
+
+    ``row_bound`` is a proven upper bound on its rows (for example a product of lookup
+    table sizes); without one the rows are counted. Above ``max_rows`` the plain
+    DataFrame is returned and Spark plans a shuffle join (adaptive execution may still
+    broadcast it once it sees the runtime size).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if row_bound is None:
+        row_bound = df.limit(max_rows + 1).count()
+    if row_bound <= max_rows:
         return F.broadcast(df)
     return df
 

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from reachcast.functions.labels import merge_categories
 from reachcast.operators import cascade as C
 from reachcast.operators.causes import attach_causes
-from reachcast.operators.demographics import (cohort_shift, household_estimates,
+from reachcast.operators.demographics import (DEFAULT_SHIFTS, cohort_shift,
+                                              household_estimates,
                                               household_inputs, spread_cells,
                                               weights_for_join)
 from reachcast.operators.household import (household_program_cells, household_weights,
                                            observed_or_household)
+from reachcast.session import keep
 from reachcast.sources.hub import flag_invalid, read_hub
 from reachcast.sources.tables import read_table
 
@@ -70,7 +72,8 @@ class ReachRun:
 
     @cached_property
     def project_cells(self) -> DataFrame:
-        return C.project_cells(self.cells, self.policy)
+        # Read by every later level; kept so the hub is spread only once.
+        return keep(C.project_cells(self.cells, self.policy))
 
     @cached_property
     def project_counts(self) -> DataFrame:
@@ -82,7 +85,7 @@ class ReachRun:
         """Household inputs and estimates per programme, from its latest row."""
         cols = self.program_keys + HOUSEHOLD_INPUT_COLUMNS
         inputs = household_inputs(self.rows.select(*dict.fromkeys(cols)), self.program_keys)
-        return household_estimates(inputs)
+        return keep(household_estimates(inputs))
 
     @cached_property
     def spn_observed_cells(self) -> DataFrame:
@@ -90,12 +93,13 @@ class ReachRun:
 
     @cached_property
     def household_decisions(self) -> DataFrame:
-        return observed_or_household(self.spn_observed_cells, self.household, self.program_keys)
+        return keep(observed_or_household(self.spn_observed_cells, self.household,
+                                          self.program_keys))
 
     @cached_property
     def spn_cells(self) -> DataFrame:
-        return household_program_cells(self.spn_observed_cells, self.household_decisions,
-                                       self.hh_weights, self.program_keys)
+        return keep(household_program_cells(self.spn_observed_cells, self.household_decisions,
+                                            self.hh_weights, self.program_keys))
 
     @cached_property
     def spn_counts(self) -> DataFrame:
@@ -170,16 +174,26 @@ class ReachInputs:
                    agemap=read_table(spark, base_dir, "agemap"),
                    causes=read_table(spark, base_dir, "causes") if with_causes else None)
 
+    @cached_property
+    def age_group_count(self) -> int:
+        return self.agemap.count()
+
+    @cached_property
+    def bracket_count(self) -> int:
+        return self.agelist.count()
+
     @cached_property
     def weights(self) -> DataFrame:
-        return weights_for_join(self.agelist, self.agemap)
+        bound = self.age_group_count * len(DEFAULT_SHIFTS) * self.bracket_count
+        return weights_for_join(self.agelist, self.agemap, row_bound=bound)
 
     @cached_property
     def hh_weights(self) -> DataFrame:
-        return household_weights(self.weights)
+        return household_weights(self.weights, self.bracket_count)
 
     def flagged(self, rows: DataFrame | None = None) -> DataFrame:
-        return flag_invalid(self.hub if rows is None else rows, self.agemap)
+        return flag_invalid(self.hub if rows is None else rows, self.agemap,
+                            age_group_count=self.age_group_count)
 
 
 def reach_single_year(inputs: ReachInputs, dims: tuple[str, ...] = (),

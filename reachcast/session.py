@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and partition counts
 # from runtime sizes, skew handling splits hot join partitions, and times are UTC.
@@ -25,12 +26,22 @@ def build_session(app_name: str = "reachcast", master: str | None = None,
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Persist an intermediate that several branches of one job read.
+
+    Memory first, spilling to local disk; a lost executor's blocks are recomputed from
+    lineage, so nothing is lost with it.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def apply_job_conf(spark: SparkSession) -> None:
     """Set the runtime SQL options the plans rely on, on an existing session."""
     for key, value in RECOMMENDED_CONF.items():

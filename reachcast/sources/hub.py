@@ -27,7 +27,7 @@ def normalize_hub(hub: DataFrame) -> DataFrame:
     return lowered.withColumnsRenamed(HUB_RENAMES)
 
 
-def flag_invalid(hub: DataFrame, agemap: DataFrame) -> DataFrame:
+def flag_invalid(hub: DataFrame, agemap: DataFrame, age_group_count: int | None = None) -> DataFrame:
     """Add ``invalid_reason``: null for a valid row, else the failed rules.
 
     A row is invalid when its age group is missing or unknown (exact match), its
@@ -35,7 +35,8 @@ def flag_invalid(hub: DataFrame, agemap: DataFrame) -> DataFrame:
     neither ``people`` nor ``non-people``.
     """
     known = bounded_broadcast(
-        agemap.select("age_group").distinct().withColumn("__known_age", F.lit(True)))
+        agemap.select("age_group").distinct().withColumn("__known_age", F.lit(True)),
+        row_bound=agemap.count() if age_group_count is None else age_group_count)
     flagged = hub.join(known, on="age_group", how="left")
     checks = [
         (F.col("__known_age").isNull(), "unknown_age_group"),
