@@ -58,16 +58,13 @@ def batch_id(result_type: Column) -> Column:
     return F.when(result_type.isNotNull(), total.cast("long"))
 
 
-def result_type_label(mode: str, level: str, measure: str, dimension: str = "",
-                      cause: bool = False) -> str:
-    """Label of one result grain, e.g. ``single-year__Project_Reach``.
+def result_type_label(mode: str, level: str, measure: str, dimension: str = "") -> str:
+    """Label of one result grain, e.g. ``single-year__Project_Reach`` or
+    ``multi-year_sector_Country_Reach``.
 
-    Reach labels always keep the dimension slot, so an empty one leaves two
-    underscores; parent-indicator labels add ``CauseID_`` only for cause runs.
+    The dimension slot is always kept, so an empty one leaves two underscores.
     """
-    if measure == "Reach":
-        return f"{mode}-year_{dimension}_{level}_Reach"
-    return f"{mode}-year_{'CauseID_' if cause else ''}{level}_Meta"
+    return f"{mode}-year_{dimension}_{level}_{measure}"
 
 
 def normalize_period(period: Column) -> Column:

@@ -52,14 +52,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or stage intermediate tables write below it, so every
-    executor can read what another wrote, and a lost executor loses nothing.
+    executor can read what another wrote, and a lost executor loses nothing. When the
+    setting is absent a folder below ``spark.sql.warehouse.dir`` is used and recorded.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for staged tables")
+        # Unset: fall back to a folder below the warehouse, which a cluster keeps on
+        # shared storage, and record it so later steps of the session agree.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/reachcast-work"
+        spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
