@@ -464,10 +464,12 @@ def conform_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def union_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every level of every refresh run and the manual rows, stacked."""
-    inputs = _inputs(spark, base_dir, causes=True)
-    return RS.union_results(*RS.reach_result_levels(inputs), *RS.meta_result_levels(inputs),
-                            RS.ingest_manual_results(read_table(spark, base_dir, "manual_results")))
+    """Every level of every refresh run and the manual rows, stacked; columns a grain
+    lacks are null."""
+    from reachcast.session import fresh_path
+    return RS.stage_results(_inputs(spark, base_dir, causes=True),
+                            read_table(spark, base_dir, "manual_results"),
+                            fresh_path(spark, "stacked-results"))
 
 
 def agg_results(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -609,7 +611,7 @@ def incremental_reach_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 def reach_country_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country reach kept by a stream over the hub; returns the stored result."""
     from reachcast.session import fresh_path
-    return S.run_country_stream(spark, table_path(base_dir, "hub_results"),
+    return S.run_country_stream(spark, base_dir,
                                 read_table(spark, base_dir, "agelist"),
                                 read_table(spark, base_dir, "agemap"),
                                 fresh_path(spark, "country-reach-stream"))

@@ -1,7 +1,168 @@
-"""Independent statements of some job results as DuckDB SQL over the input tables.
+"""Independent statements of job results as DuckDB SQL over the input tables.
 
-Each entry states what one job returns, written directly from the job's rules rather
-than from the Spark code, so the two can be compared on the same tables.
+Each entry states what one job returns, written from the job's rules rather than from
+the Spark code, so the two can be compared on the same tables (registered as views
+under their table names). The reach cascade is one SQL template
+(``plans/reach_cascade.sql``) filled in per run; smaller jobs have their own files.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+from pathlib import Path
+
+_PLANS = Path(__file__).parent / "plans"
+
+COUNTS = "girls, boys, women, men, male, female, total"
+
+
+def _sql(name: str) -> str:
+    return (_PLANS / name).read_text()
+
+
+def reconcile(source: str, keys: list[str]) -> str:
+    """Whole girls, boys, women and men from the unrounded bucket sums in ``source``
+    (g_raw, b_raw, w_raw, m_raw): a rounded-up target, half-to-even buckets and the
+    remainder on the first non-zero bucket; then male, female and total."""
+    k = ", ".join(keys)
+    return f"""
+      SELECT {k}, girls, boys, women, men, boys + men AS male, girls + women AS female,
+             girls + boys + women + men AS total
+      FROM (
+        SELECT {k},
+          CAST(rg + CASE WHEN g <> 0 THEN diff ELSE 0 END AS BIGINT) AS girls,
+          CAST(rb + CASE WHEN g = 0 AND b <> 0 THEN diff ELSE 0 END AS BIGINT) AS boys,
+          CAST(rw + CASE WHEN g = 0 AND b = 0 AND w <> 0 THEN diff ELSE 0 END AS BIGINT) AS women,
+          CAST(rm + CASE WHEN g = 0 AND b = 0 AND w = 0 AND m <> 0 THEN diff ELSE 0 END AS BIGINT) AS men
+        FROM (
+          SELECT *, target - (rg + rb + rw + rm) AS diff
+          FROM (
+            SELECT *, round_even(g, 0) AS rg, round_even(b, 0) AS rb, round_even(w, 0) AS rw,
+                   round_even(m, 0) AS rm,
+                   CASE WHEN round(g + b + w + m, 6) < 1 THEN 1
+                        WHEN round(g + b + w + m, 6) - floor(round(g + b + w + m, 6)) < 0.0001
+                          THEN floor(round(g + b + w + m, 6))
+                        ELSE ceil(round(g + b + w + m, 6)) END AS target
+            FROM (
+              SELECT {k}, round(coalesce(g_raw, 0), 6) AS g, round(coalesce(b_raw, 0), 6) AS b,
+                     round(coalesce(w_raw, 0), 6) AS w, round(coalesce(m_raw, 0), 6) AS m
+              FROM {source}))))"""
+
+
+def _null_safe(keys: list[str], left: str, right: str) -> str:
+    return " AND ".join(f"{left}.{k} IS NOT DISTINCT FROM {right}.{k}" for k in keys)
+
+
+SINGLE_YEAR_ROWS = "SELECT *, 0 AS shift FROM flagged"
+MULTI_YEAR_ROWS = """
+  SELECT * REPLACE ('FY{a}_{b}' AS period), {b} - CAST(substr(period, 3) AS INT) AS shift
+  FROM flagged
+  WHERE regexp_full_match(period, 'FY[0-9]+') AND CAST(substr(period, 3) AS INT) BETWEEN {a} AND {b}"""
+RESPONSE_ROWS = """
+  SELECT * REPLACE (CASE WHEN programming_type IN ('Crisis Response',
+                      'Chronic emergencies & fragile contexts') THEN 'Response'
+                    ELSE programming_type END AS programming_type), 0 AS shift
+  FROM flagged"""
+CAUSE_ROWS = """
+  SELECT f.*, c.causeid, 0 AS shift
+  FROM flagged f JOIN causes c
+    ON f.project_code = c.ivs_project_code
+   AND (c.objectivecode = 'All' OR c.objectivecode = f.ivs_objective_code)
+  WHERE f.period = '{period}' AND c.fy23_data_status = 'Available'
+    AND c.ivs_project_code IS NOT NULL"""
+
+
+def reach_cascade(rows: str = SINGLE_YEAR_ROWS, dims: tuple[str, ...] = (),
+                  count_once: bool = False) -> str:
+    """The reach cascade over ``rows`` with ``dims`` added to the keys; the caller
+    appends a SELECT from one of its levels."""
+    keys = ["period", "country", *dims]
+    pk = keys + ["ivs_program_code"]
+    zoned = "overlap IS NOT NULL"
+    unzoned = "overlap = 'No Overlap'"
+    if count_once:
+        zoned += " AND overlap <> 'No Overlap'"
+        unzoned += " AND NOT coalesce(funding IN ('WFP', 'GIK'), false)"
+    return _sql("reach_cascade.sql").format(
+        rows=rows, K=", ".join(keys), gK=", ".join(f"g.{k}" for k in keys),
+        K_null="(" + " OR ".join(f"{k} IS NULL" for k in keys) + ")",
+        on_K=_null_safe(keys, "g", "c"), on_PK=_null_safe(pk, "g", "c"),
+        on_PK_e=_null_safe(pk, "g", "e"), zoned=zoned, unzoned=unzoned,
+        reconcile_proj=reconcile("proj_raw", keys + ["overlap", "funding", "ivs_program_code",
+                                                      "project_code"]),
+        reconcile_zone=reconcile("zone_raw", keys + ["overlap"]),
+        reconcile_country=reconcile("country_raw", keys))
+
+
+def _multi(a: int = 16, b: int = 23) -> str:
+    return MULTI_YEAR_ROWS.format(a=a, b=b)
+
+
+PROJECT_COLS = "period, country, overlap, funding, ivs_program_code, project_code"
+PROGRAM_SELECT = f"""
+  SELECT period, country, funding, ivs_program_code, {COUNTS} FROM (
+    SELECT period, country, ivs_program_code, funding, girls, boys, women, men,
+           boys + men AS male, girls + women AS female, girls + boys + women + men AS total
+    FROM spn_counts
+    UNION ALL
+    SELECT period, country, ivs_program_code, funding, sum(girls), sum(boys), sum(women),
+           sum(men), sum(male), sum(female), sum(total)
+    FROM proj_counts WHERE funding IS NOT NULL AND funding NOT IN ('SPN', 'GIK')
+    GROUP BY period, country, ivs_program_code, funding
+    UNION ALL
+    SELECT period, country, ivs_program_code, funding, max(girls), max(boys), max(women),
+           max(men), max(male), max(female), max(total)
+    FROM proj_counts WHERE funding = 'GIK'
+    GROUP BY period, country, ivs_program_code, funding)"""
+
+ORACLE_SQL: dict[str, str] = {
+    "reach_project": reach_cascade() + f"SELECT {PROJECT_COLS}, {COUNTS} FROM proj_counts",
+    "reach_program_spn": reach_cascade() + f"""
+      SELECT period, country, ivs_program_code, overlap, funding, girls, boys, women, men,
+             boys + men AS male, girls + women AS female, girls + boys + women + men AS total
+      FROM spn_counts""",
+    "reach_program_additive": reach_cascade() + f"""
+      SELECT period, country, funding, ivs_program_code, sum(girls) AS girls, sum(boys) AS boys,
+             sum(women) AS women, sum(men) AS men, sum(male) AS male, sum(female) AS female,
+             sum(total) AS total
+      FROM proj_counts WHERE funding IS NOT NULL AND funding NOT IN ('SPN', 'GIK')
+      GROUP BY ALL""",
+    "reach_program_gik": reach_cascade() + f"""
+      SELECT period, country, funding, ivs_program_code, max(girls) AS girls, max(boys) AS boys,
+             max(women) AS women, max(men) AS men, max(male) AS male, max(female) AS female,
+             max(total) AS total
+      FROM proj_counts WHERE funding = 'GIK' GROUP BY ALL""",
+    "reach_program": reach_cascade() + PROGRAM_SELECT,
+    "household_estimate": reach_cascade() + """
+      SELECT e.period, e.country, e.ivs_program_code, e.est_girls, e.est_boys, e.est_women, e.est_men
+      FROM estimates e
+      WHERE (e.period, e.country, e.ivs_program_code) IN (
+        SELECT (period, country, ivs_program_code) FROM hub WHERE funding = 'SPN')""",
+    "observed_or_household": reach_cascade() + """
+      SELECT period, country, ivs_program_code, observed_girls, observed_women,
+             children_source, adults_source
+      FROM choices""",
+    "reach_zone": reach_cascade() + f"""
+      SELECT period, country, overlap, 'Mixed' AS funding, {COUNTS} FROM zone_counts""",
+    "reach_country": reach_cascade() + f"SELECT period, country, {COUNTS} FROM country_counts",
+    "reach_country_count_once": reach_cascade(count_once=True)
+    + f"SELECT period, country, {COUNTS} FROM country_counts",
+    "reach_global": reach_cascade() + """
+      SELECT period, sum(girls) AS girls, sum(boys) AS boys, sum(women) AS women,
+             sum(men) AS men, sum(male) AS male, sum(female) AS female, sum(total) AS total
+      FROM country_counts GROUP BY period""",
+    "reach_by_sector": reach_cascade(dims=("sector",))
+    + f"SELECT period, country, sector, {COUNTS} FROM country_counts",
+    "reach_by_programming_type": reach_cascade(dims=("programming_type",))
+    + f"SELECT period, country, programming_type, {COUNTS} FROM country_counts",
+    "reach_by_response_type": reach_cascade(RESPONSE_ROWS, dims=("programming_type",))
+    + f"SELECT period, country, programming_type, {COUNTS} FROM country_counts",
+    "reach_by_cause": reach_cascade(CAUSE_ROWS.format(period="FY23"), dims=("causeid",))
+    + f"SELECT period, country, causeid, {COUNTS} FROM country_counts",
+    "reach_multi_year": reach_cascade(_multi())
+    + f"SELECT period, country, {COUNTS} FROM country_counts",
+    "reach_multi_year_by_sector": reach_cascade(_multi(), dims=("sector",))
+    + f"SELECT period, country, sector, {COUNTS} FROM country_counts",
+    "reach_project_multi_year": reach_cascade(_multi())
+    + f"SELECT {PROJECT_COLS}, {COUNTS} FROM proj_counts",
+    "reach_program_multi_year": reach_cascade(_multi()) + PROGRAM_SELECT,
+}

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reachcast.functions.labels import audit_timestamp
 from reachcast.operators.joins import bounded_broadcast
-from reachcast.sources.schemas import AGG_RESULT_CONTRACT
+from reachcast.sources.schemas import AGG_RESULT_CONTRACT, contract_schema
 
 DEFAULT_KEEP = 10
 
@@ -179,19 +179,23 @@ class ResultStore:
 
     def publish(self, new_rows: DataFrame, now: dt.datetime, keep: int = DEFAULT_KEEP,
                 contract=AGG_RESULT_CONTRACT) -> DataFrame:
-        """Validate, stage, archive the live rows, replace them, then prune.
+        """Stage, validate, archive the live rows, replace them, then prune.
 
-        Raises ``ValidationError`` before anything is touched if a new row breaks the
-        contract. Returns the archive after publishing.
+        The new rows are written to the staging table first, so the (possibly long)
+        computation behind them runs once and a failed publish can be retried from
+        the staged copy. Raises ``ValidationError`` before the live table or the
+        archive is touched if a staged row breaks the contract. Returns the archive
+        after publishing.
         """
-        rows = restamped(conform(new_rows, contract), now)
-        if not contract_violations(rows, contract).isEmpty():
+        staged = self.stage(restamped(conform(new_rows, contract), now))
+        if not contract_violations(staged, contract).isEmpty():
             raise ValidationError("new rows break the result table contract")
-        staged = self.stage(rows)
         if self.spark.catalog.tableExists(self.live_table):
             self.archive_live(now)
         self.replace_live(staged)
         self.prune(keep)
+        if not self.spark.catalog.tableExists(self.archive_table):
+            return self.spark.createDataFrame([], contract_schema(contract, with_archive_date=True))
         return self.archive()
 
     def restore(self, n: int = 1, now: dt.datetime | None = None) -> DataFrame:

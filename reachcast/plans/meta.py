@@ -18,7 +18,7 @@ from reachcast.operators import cascade as C
 from reachcast.operators.causes import attach_causes
 from reachcast.operators.demographics import cohort_shift, spread_cells
 from reachcast.plans.reach import CELL_INPUT_COLUMNS, COUNT_COLUMNS, ReachInputs
-from reachcast.session import keep
+from reachcast.session import keep, materialize
 
 LINK_MARKER = "IVS"
 # Parent-indicator codes reported together as one training group.
@@ -84,8 +84,9 @@ class MetaRun:
 
     @cached_property
     def spn_cells(self) -> DataFrame:
-        return keep(C.sponsorship_program_cells(self.project_cells, self.policy,
-                                                self.program_overlap))
+        return materialize(C.sponsorship_program_cells(self.project_cells, self.policy,
+                                                       self.program_overlap),
+                           "meta-sponsorship-cells")
 
     def _program_class(self, projects: DataFrame, people_rule) -> DataFrame:
         keys = self.keys + ["ivs_program_code", "funding"]
@@ -142,7 +143,8 @@ def _single_year_run(rows: DataFrame, inputs: ReachInputs, extra: tuple[str, ...
     keys = PARENT_KEYS + list(extra)
     rows = rows.withColumn("shift", F.lit(0))
     policy = C.Policy(keys=tuple(keys), things=True)
-    projects = keep(C.project_cells(meta_cells(rows, keys, inputs.weights), policy))
+    projects = materialize(C.project_cells(meta_cells(rows, keys, inputs.weights), policy),
+                           "meta-project-cells")
     pk = keys + ["ivs_program_code"]
     overlap = (rows.groupBy(*pk)
                .agg(F.max_by("overlap", F.col("row_id")).alias("overlap")))
@@ -229,4 +231,4 @@ def meta_multi_year(inputs: ReachInputs, from_year: int = 16, to_year: int = 23,
     pk = PARENT_KEYS + ["ivs_program_code"]
     overlap = (stage.attributes.groupBy(*pk)
                .agg(F.max_by("overlap", F.col("last_row_id")).alias("overlap")))
-    return MetaRun(keep(projects), overlap), stage
+    return MetaRun(materialize(projects, "meta-project-cells"), overlap), stage

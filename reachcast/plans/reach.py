@@ -22,7 +22,7 @@ from reachcast.operators.demographics import (DEFAULT_SHIFTS, cohort_shift,
                                               weights_for_join)
 from reachcast.operators.household import (household_program_cells, household_weights,
                                            observed_or_household)
-from reachcast.session import keep
+from reachcast.session import keep, materialize
 from reachcast.sources.hub import flag_invalid, read_hub
 from reachcast.sources.tables import read_table
 
@@ -72,8 +72,10 @@ class ReachRun:
 
     @cached_property
     def project_cells(self) -> DataFrame:
-        # Read by every later level; kept so the hub is spread only once.
-        return keep(C.project_cells(self.cells, self.policy))
+        # Read by every later level: written once to the shared folder, so the hub is
+        # spread only once, later plans start from a small scan, and a lost executor
+        # costs no recomputation of the hub.
+        return materialize(C.project_cells(self.cells, self.policy), "project-cells")
 
     @cached_property
     def project_counts(self) -> DataFrame:
@@ -98,8 +100,10 @@ class ReachRun:
 
     @cached_property
     def spn_cells(self) -> DataFrame:
-        return keep(household_program_cells(self.spn_observed_cells, self.household_decisions,
-                                            self.hh_weights, self.program_keys))
+        # Read by the programme, zone and country levels.
+        return materialize(household_program_cells(self.spn_observed_cells, self.household_decisions,
+                                                   self.hh_weights, self.program_keys),
+                           "sponsorship-cells")
 
     @cached_property
     def spn_counts(self) -> DataFrame:

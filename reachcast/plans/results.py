@@ -11,6 +11,8 @@ per year mode.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from reachcast.operators.demographics import cohort_shift, demographic_totals
 from reachcast.plans import meta as M
 from reachcast.plans import reach as R
 from reachcast.plans.archive import conform, restamped
+from reachcast.plans.reach import COUNT_COLUMNS
+from reachcast.session import fresh_path, release_cached
 from reachcast.sources.schemas import AGG_RESULT_CONTRACT, INDICATOR_RESULT_CONTRACT
 
 MANUAL_RESULT_TYPE = "single-year__Program_Meta_GHC"
@@ -87,9 +91,9 @@ def _reach_levels(run: R.ReachRun, mode: str, dim: str) -> list[DataFrame]:
     return out
 
 
-def reach_result_levels(inputs: R.ReachInputs) -> list[DataFrame]:
-    """Project, programme and country reach of every run of a full refresh."""
-    frames = []
+def reach_runs(inputs: R.ReachInputs) -> Iterator[tuple[list[DataFrame], list]]:
+    """Project, programme and country reach of every run of a full refresh, one run at
+    a time, with the objects holding the run's cached levels."""
     for dim, modes in REACH_RUNS:
         for mode in modes:
             if dim == "causeid":
@@ -98,19 +102,59 @@ def reach_result_levels(inputs: R.ReachInputs) -> list[DataFrame]:
                 run = R.reach_single_year(inputs, dims=(dim,) if dim else ())
             else:
                 run = R.reach_multi_year(inputs, dims=(dim,) if dim else ())
-            frames += _reach_levels(run, mode, dim)
-    return frames
+            yield _reach_levels(run, mode, dim), [run]
 
 
-def meta_result_levels(inputs: R.ReachInputs) -> list[DataFrame]:
+def meta_runs(inputs: R.ReachInputs) -> Iterator[tuple[list[DataFrame], list]]:
     """Project, programme and country parent-indicator results per year mode."""
-    frames = []
     for mode in META_MODES:
-        run = M.meta_single_year(inputs) if mode == "single" else M.meta_multi_year(inputs)[0]
-        for level, frame in (("Project", run.project_counts), ("Program", run.program_counts),
-                             ("Country", run.country_counts)):
-            frames.append(labelled(frame, result_type_label(mode, level, "Meta")))
-    return frames
+        if mode == "single":
+            run = M.meta_single_year(inputs)
+            holders = [run]
+        else:
+            run, stage = M.meta_multi_year(inputs)
+            holders = [run, stage]
+        frames = [labelled(frame, result_type_label(mode, level, "Meta"))
+                  for level, frame in (("Project", run.project_counts),
+                                       ("Program", run.program_counts),
+                                       ("Country", run.country_counts))]
+        yield frames, holders
+
+
+def reach_result_levels(inputs: R.ReachInputs) -> list[DataFrame]:
+    """Every reach level of a full refresh as lazy frames (one plan per frame)."""
+    return [f for frames, _ in reach_runs(inputs) for f in frames]
+
+
+def meta_result_levels(inputs: R.ReachInputs) -> list[DataFrame]:
+    """Every parent-indicator level of a full refresh as lazy frames."""
+    return [f for frames, _ in meta_runs(inputs) for f in frames]
+
+
+def _stackable(frame: DataFrame) -> DataFrame:
+    # One numeric type per measure, so runs of every grain stack into one table.
+    casts = {c: F.col(c).cast("long") for c in COUNT_COLUMNS if c != "total" and c in frame.columns}
+    casts["total"] = F.col("total").cast("double")
+    return frame.withColumns(casts)
+
+
+def stage_results(inputs: R.ReachInputs, manual: DataFrame, path: str) -> DataFrame:
+    """Run every reach and parent-indicator run of a full refresh and stack all their
+    levels, with the manual rows, into one table at ``path``.
+
+    Each run is its own Spark job: its levels are appended to ``path`` and its cached
+    intermediates released before the next run starts, so plans stay the size of one
+    cascade and a failure loses at most one run's work. Levels of different grains
+    have different columns; reading the folder back with merged schemas fills the
+    columns a level lacks with nulls.
+    """
+    spark = inputs.hub.sparkSession
+    for frames, holders in itertools.chain(reach_runs(inputs), meta_runs(inputs)):
+        _stackable(union_results(*frames)).write.mode("append").parquet(path)
+        for holder in holders:
+            release_cached(holder)
+    _stackable(ingest_manual_results(manual)).write.mode("append").parquet(path)
+    return spark.read.option("mergeSchema", "true").parquet(path)
 
 
 def to_agg_results(stacked: DataFrame, dim_project: DataFrame, dim_program: DataFrame,
@@ -134,10 +178,12 @@ def to_agg_results(stacked: DataFrame, dim_project: DataFrame, dim_program: Data
 
 
 def agg_results(inputs: R.ReachInputs, manual: DataFrame, dim_project: DataFrame,
-                dim_program: DataFrame, now: dt.datetime) -> DataFrame:
-    """The aggregate result table of a full refresh."""
-    stacked = union_results(*reach_result_levels(inputs), *meta_result_levels(inputs),
-                            ingest_manual_results(manual))
+                dim_program: DataFrame, now: dt.datetime,
+                stage_path: str | None = None) -> DataFrame:
+    """The aggregate result table of a full refresh, built from the stacked runs
+    staged under ``stage_path`` (a fresh folder below the shared folder by default)."""
+    path = stage_path or fresh_path(inputs.hub.sparkSession, "agg-results-stage")
+    stacked = stage_results(inputs, manual, path)
     return to_agg_results(stacked, dim_project, dim_program, now)
 
 

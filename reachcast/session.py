@@ -52,22 +52,47 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or stage intermediate tables write below it, so every
-    executor can read what another wrote, and a lost executor loses nothing. When the
-    setting is absent a folder below ``spark.sql.warehouse.dir`` is used and recorded.
+    executor can read what another wrote, and a lost executor loses nothing. The
+    setting is fixed when the session starts; when it is absent a folder below
+    ``spark.sql.warehouse.dir`` (shared storage on a cluster) becomes the checkpoint
+    folder of the session, so later steps agree.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = sc.getCheckpointDir()
     if not configured:
-        # Unset: fall back to a folder below the warehouse, which a cluster keeps on
-        # shared storage, and record it so later steps of the session agree.
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/reachcast-work"
-        spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared folder for one run's staged table."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared folder and read it back.
+
+    This cuts the lineage (later plans start from the written files, so they stay
+    small) and survives the loss of any executor, unlike a cached copy.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def release(*frames) -> None:
+    """Unpersist cached DataFrames once the step that reads them is done."""
+    for frame in frames:
+        if isinstance(frame, DataFrame) and frame.is_cached:
+            frame.unpersist()
+
+
+def release_cached(obj) -> None:
+    """Unpersist every cached DataFrame held in ``obj``'s attributes."""
+    release(*vars(obj).values())

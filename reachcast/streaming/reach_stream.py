@@ -21,6 +21,8 @@ from reachcast.sources.hub import normalize_hub
 from reachcast.sources.schemas import HUB_RESULTS
 
 PAIR = ["period", "country"]
+# Hub extracts land in a folder as files named like this.
+HUB_FILE_GLOB = "hub_results*.parquet"
 RESULT_COLUMNS = PAIR + R.COUNT_COLUMNS
 
 
@@ -51,9 +53,10 @@ def incremental_refresh(inputs: R.ReachInputs, all_rows: DataFrame, new_rows: Da
 
 def start_country_stream(spark: SparkSession, source_dir: str, agelist: DataFrame,
                          agemap: DataFrame, work_dir: str, files_per_batch: int | None = None,
-                         available_now: bool = True):
-    """Start a stream over the hub files in ``source_dir`` keeping country reach in
-    ``work_dir/result``.
+                         available_now: bool = True, file_glob: str = HUB_FILE_GLOB):
+    """Start a stream over the hub files in ``source_dir`` (those whose names match
+    ``file_glob``; each new extract dropped there is picked up once) keeping country
+    reach in ``work_dir/result``.
 
     Each micro-batch is written under ``work_dir/arrived/epoch=<id>`` (partitioned by
     period and country, so recomputation reads only the touched pairs), then the
@@ -63,7 +66,8 @@ def start_country_stream(spark: SparkSession, source_dir: str, agelist: DataFram
     """
     arrived_dir = f"{work_dir}/arrived"
     result_path = f"{work_dir}/result"
-    reader = spark.readStream.schema(HUB_RESULTS)
+    reader = (spark.readStream.schema(HUB_RESULTS)
+              .option("pathGlobFilter", file_glob).option("recursiveFileLookup", "true"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source_dir)
@@ -84,11 +88,11 @@ def start_country_stream(spark: SparkSession, source_dir: str, agelist: DataFram
 
 
 def run_country_stream(spark: SparkSession, source_dir: str, agelist: DataFrame,
-                       agemap: DataFrame, work_dir: str,
-                       files_per_batch: int | None = None) -> DataFrame:
-    """Process every file now in ``source_dir`` and return the stored result."""
+                       agemap: DataFrame, work_dir: str, files_per_batch: int | None = None,
+                       file_glob: str = HUB_FILE_GLOB) -> DataFrame:
+    """Process every hub file now in ``source_dir`` and return the stored result."""
     query, result_path = start_country_stream(spark, source_dir, agelist, agemap, work_dir,
-                                              files_per_batch)
+                                              files_per_batch, file_glob=file_glob)
     query.awaitTermination()
     return read_result(spark, result_path)
 

@@ -14,18 +14,17 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Tests run on one machine, so a fresh local folder stands in for the shared one.
+    folder = tempfile.mkdtemp(prefix="reachcast-tests-")
     builder = (SparkSession.builder.master("local[*]")
                .appName("reachcast-tests")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.checkpoint.dir", folder))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="reachcast-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
