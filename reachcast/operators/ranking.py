@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from reachcast.functions.labels import level_of_change_rank
 from reachcast.operators.joins import join_on_keys
+from reachcast.session import materialize
 
 
 def row_number_within(df: DataFrame, groups: list[str], order: list[Column],
@@ -81,14 +82,17 @@ def spread_row_number(df: DataFrame, groups: list[str], order: list[Column],
                       name: str = "rank") -> DataFrame:
     """1, 2, ... per group in ``order`` without gathering a group in one task.
 
-    ``order`` must end with a unique column so the numbering is deterministic (the
-    sorted data is read twice: once for per-partition counts, once for numbering).
+    ``order`` must end with a unique column so the numbering is deterministic. The
+    numbered partitions are written once before the per-partition counts are taken,
+    so counts and numbers always come from the same partitioning, even when a lost
+    executor forces a recomputation.
     """
     sort_keys = [F.col(g).asc_nulls_last() for g in groups] + list(order)
     tagged_in = df.orderBy(*sort_keys).withColumn("__part", F.spark_partition_id())
     out_schema = T.StructType(tagged_in.schema.fields
                               + [T.StructField("__local", T.LongType(), False)])
-    tagged = tagged_in.mapInPandas(_number_sorted_partitions(groups), out_schema)
+    tagged = materialize(tagged_in.mapInPandas(_number_sorted_partitions(groups), out_schema),
+                         "numbered-rows")
     counts = tagged.groupBy("__part", *groups).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*groups).orderBy("__part").rowsBetween(
         Window.unboundedPreceding, -1)

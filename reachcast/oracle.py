@@ -166,3 +166,198 @@ ORACLE_SQL: dict[str, str] = {
     + f"SELECT {PROJECT_COLS}, {COUNTS} FROM proj_counts",
     "reach_program_multi_year": reach_cascade(_multi()) + PROGRAM_SELECT,
 }
+
+
+# ---------------------------------------------------------------- hub-level jobs
+
+HUB_COLUMNS = ("row_id, period, year, country, ivs_program_code, project_code, funding, overlap, "
+               "sector_for_reporting_in_fy23, external_programming_type, objective_level, "
+               "ivs_objective_code, indicator_code, indicator_statement, unit_of_measure, "
+               "unit_of_analysis, p_np, age_group, sex_disaggregation, numerator, denominator, "
+               "equivalency, meta_link, meta_sector, meta_statement, level_of_change, multi_year, "
+               "priority_link, rc_number, avg_hh_size, male_percentage, female_percentage, "
+               "under_18_percentage, over_18_percentage, submitted_at").split(", ")
+COPY_COLUMNS = ", ".join(c for c in HUB_COLUMNS if c not in ("row_id", "submitted_at"))
+
+# The sixteen level-of-change labels ranked by their leading digit.
+LEVEL_LABELS = (
+    "1. Change of State | Status", "2.a. Utilization or Uptake of Services",
+    "2.b. Individual Behaviour Change", "2.c.1. Perceived Agency and Powers",
+    "2.c.2. Attitudes and Norms", "2.d.1. Enabling Policy Environment",
+    "2.d.2. Institutional Sustainability",
+    "3.a. Access - Improved infrastructure, availability and quality",
+    "3.b. Change in Knowledge, Skills or Capacity", "3.c. Monitoring & Accountability",
+    "4.a. Direct Provision", "4.b. Learning", "4.c. Systems Strengthening",
+    "5.a. Infrastructure", "5.b.c. Training & Capacity Building",
+    "6. Distribution of Resources")
+_LEVEL_LIST = ", ".join("'" + label.replace("'", "''") + "'" for label in LEVEL_LABELS)
+LOC_RANK = (f"CAST(CASE WHEN level_of_change IN ({_LEVEL_LIST}) "
+            "THEN CAST(left(level_of_change, 1) AS INT) ELSE 9 END AS INT)")
+
+# Result-type tokens and their batch-number weights.
+BATCH_TOKENS = (("reach", 10000), ("meta", 20000), ("project_", 1000), ("program_", 2000),
+                ("country_", 3000), ("sector_", 100), ("programming_type_", 200),
+                ("causeid_", 300), ("indicator_", 400), ("single-year_", 10),
+                ("multi-year_", 20), ("ghc", 1))
+BATCH_ID = "CAST(100000 + " + " + ".join(
+    f"CASE WHEN contains(lower(result_type), '{t}') THEN {w} ELSE 0 END"
+    for t, w in BATCH_TOKENS) + " AS BIGINT)"
+
+ROW_COUNTS = reach_cascade() + """,
+row_raw AS (
+  SELECT r.row_id,
+         sum(CASE WHEN c.is_child THEN c.f END) AS g_raw, sum(CASE WHEN c.is_child THEN c.m END) AS b_raw,
+         sum(CASE WHEN NOT c.is_child THEN c.f END) AS w_raw, sum(CASE WHEN NOT c.is_child THEN c.m END) AS m_raw
+  FROM rows r LEFT JOIN cells c ON c.row_id = r.row_id
+  WHERE r.is_valid GROUP BY r.row_id),
+row_counts AS ({reconcile})
+"""
+
+LIVE = "(SELECT * FROM result_archive WHERE archive_date = (SELECT max(archive_date) FROM result_archive))"
+
+
+def _view(lo: int, hi: int, id_col: str, code_col: str) -> str:
+    return (f"SELECT period, country_name, {id_col}, {code_col}, girls, boys, women, men, total, "
+            f"insert_date, update_date FROM {LIVE} WHERE batch_id >= {lo} AND batch_id < {hi}")
+
+
+_TEXT_LIMITS = (("result_type", 100), ("country_name", 50), ("period", 20), ("sector", 100),
+                ("ivs_program_code", 50), ("ivs_project_code", 50), ("programming_type", 100),
+                ("ivs_indicator_code", 200))
+
+ORACLE_SQL.update({
+    "hub_ingest": """
+      SELECT * RENAME (sector_for_reporting_in_fy23 AS sector,
+                       external_programming_type AS programming_type)
+      FROM hub_results
+      WHERE coalesce(age_group IN (SELECT age_group FROM agemap), false)
+        AND numerator IS NOT NULL AND numerator >= 0 AND equivalency IS NOT NULL
+        AND coalesce(p_np IN ('people', 'non-people'), false)""",
+    "age_weights": reach_cascade()
+    + "SELECT age_group, CAST(shift AS INT) AS shift, bracket, weight FROM weights",
+    "cohort_shift": """
+      SELECT row_id, period AS original_period, 'FY16_23' AS period,
+             CAST(23 - TRY_CAST(substr(period, 3) AS INT) AS INT) AS shift
+      FROM hub_results
+      WHERE regexp_full_match(period, 'FY[0-9]+')
+        AND TRY_CAST(substr(period, 3) AS INT) BETWEEN 16 AND 23""",
+    "indicator_cells": reach_cascade() + "SELECT row_id, bracket, m, f FROM cells",
+    "demographic_totals": ROW_COUNTS.format(reconcile=reconcile("row_raw", ["row_id"]))
+    + f"SELECT row_id, {COUNTS} FROM row_counts",
+    "indicator_counts_multi_year": ROW_COUNTS.replace(
+        reach_cascade(), reach_cascade(_multi())).format(
+        reconcile=reconcile("row_raw", ["row_id"]))
+    + f"SELECT row_id, 'FY16_23' AS period, {COUNTS} FROM row_counts",
+    "non_people_value": """
+      SELECT row_id, numerator AS total, CAST(0 AS BIGINT) AS girls, CAST(0 AS BIGINT) AS boys,
+             CAST(0 AS BIGINT) AS women, CAST(0 AS BIGINT) AS men
+      FROM hub_results WHERE p_np = 'non-people' AND numerator IS NOT NULL""",
+    "level_of_change_rank": f"""
+      SELECT level_of_change, {LOC_RANK} AS loc_rank, count(*) AS n_rows
+      FROM hub_results GROUP BY level_of_change""",
+    "rank_keys": f"""
+      SELECT row_id,
+             CAST(CASE WHEN p_np = 'people' THEN 1 ELSE 999999 END AS INT) AS uoa_rank,
+             CAST(CASE WHEN priority_link IS NULL OR priority_link IN
+                  ('Missing', 'Poorly defined', 'No PRTority link') THEN 999 ELSE 1 END AS INT)
+               AS indicator_rank,
+             {LOC_RANK} AS loc_rank
+      FROM hub_results""",
+    "statement_frequency": """
+      SELECT row_id, CASE WHEN indicator_statement IS NOT NULL
+             THEN count(*) OVER (PARTITION BY indicator_statement) END AS statement_count
+      FROM hub_results""",
+    "submission_lateness": """
+      SELECT country, period, count(*) AS n_rows,
+             count(*) FILTER (WHERE submitted_at > make_timestamp(
+               2000 + TRY_CAST(substr(period, 3) AS INT), 10, 1, 0, 0, 0) + INTERVAL 90 DAY
+               AND regexp_full_match(period, 'FY[0-9][0-9]')) AS n_late,
+             min(submitted_at) AS first_submitted, max(submitted_at) AS last_submitted
+      FROM hub_results GROUP BY country, period""",
+    "dedupe_submissions": f"""
+      SELECT min(row_id) AS row_id, count(*) AS n_copies, max(row_id) AS last_row_id
+      FROM hub_results GROUP BY {COPY_COLUMNS}""",
+    "hub_quality_report": f"""
+      WITH g AS (
+        SELECT *, row_id <> min(row_id) OVER (PARTITION BY {COPY_COLUMNS}) AS is_repeat
+        FROM hub_results),
+      p AS (
+        SELECT period, 'unknown_age_group' AS problem FROM g
+          WHERE NOT coalesce(age_group IN (SELECT age_group FROM agemap), false)
+        UNION ALL SELECT period, 'bad_sex' FROM g
+          WHERE NOT coalesce(sex_disaggregation IN ('Male', 'Female', 'Total'), false)
+        UNION ALL SELECT period, 'bad_p_np' FROM g
+          WHERE NOT coalesce(p_np IN ('people', 'non-people'), false)
+        UNION ALL SELECT period, 'bad_funding' FROM g
+          WHERE NOT coalesce(funding IN ('SPN', 'PNS', 'GNT', 'GIK', 'WFP', 'OTH'), false)
+        UNION ALL SELECT period, 'null_numerator' FROM g WHERE numerator IS NULL
+        UNION ALL SELECT period, 'negative_numerator' FROM g WHERE numerator < 0
+        UNION ALL SELECT period, 'null_equivalency' FROM g WHERE equivalency IS NULL
+        UNION ALL SELECT period, 'null_overlap' FROM g WHERE overlap IS NULL
+        UNION ALL SELECT period, 'repeated' FROM g WHERE is_repeat)
+      SELECT problem, period, count(*) AS n_rows FROM p GROUP BY problem, period""",
+    "attach_causes": """
+      SELECT h.row_id, c.causeid, c.objectivecode, c.descode
+      FROM hub_results h JOIN causes c
+        ON h.project_code = c.ivs_project_code
+       AND (c.objectivecode = 'All' OR c.objectivecode = h.ivs_objective_code)
+      WHERE h.period = 'FY23' AND c.fy23_data_status = 'Available'
+        AND c.ivs_project_code IS NOT NULL""",
+    "lookup_surrogate_ids": """
+      SELECT h.row_id, p.id AS project_id, g.id AS program_id
+      FROM hub_results h
+      LEFT JOIN (SELECT ivs_project_code, max(dim_project_id) AS id FROM dim_project GROUP BY 1) p
+        ON p.ivs_project_code = h.project_code
+      LEFT JOIN (SELECT ivs_program_code, max(dim_program_id) AS id FROM dim_program GROUP BY 1) g
+        ON g.ivs_program_code = h.ivs_program_code""",
+    "clean_result_fields": """
+      SELECT row_id, CASE WHEN contains(period, '_') THEN 'FY_ALL' ELSE period END AS period_clean,
+             CASE p_np WHEN 'people' THEN true WHEN 'non-people' THEN false END AS is_people,
+             coalesce(sector_for_reporting_in_fy23, meta_sector) AS sector
+      FROM hub_results""",
+    "regroup_indicators": """
+      SELECT row_id, 'Training' AS meta_link, meta_link AS original_meta_link
+      FROM hub_results
+      WHERE contains(meta_link, 'IVS')
+        AND meta_link IN ('IVS-GIC-062', 'IVS-GIC-063', 'IVS-GIC-244')""",
+    "list_snapshots": """
+      SELECT CAST(row_number() OVER (ORDER BY archive_date DESC) AS INT) AS snapshot_no,
+             archive_date, count(*) AS row_count
+      FROM result_archive GROUP BY archive_date""",
+    "prune_archive": """
+      SELECT * FROM result_archive WHERE archive_date IN (
+        SELECT DISTINCT archive_date FROM result_archive ORDER BY archive_date DESC LIMIT 10)""",
+    "restore_snapshot": f"SELECT * EXCLUDE (archive_date) FROM {LIVE}",
+    "view_project_reach": _view(111000, 111100, "project_id", "ivs_project_code"),
+    "view_program_reach": _view(112000, 112100, "program_id", "ivs_program_code"),
+    "view_program_meta": _view(122000, 122100, "program_id", "ivs_program_code"),
+    "view_project_indicator": """
+      SELECT h.row_id, h.indicator_code, h.period, h.project_code, h.numerator,
+             r.indicator_statement
+      FROM hub_results h JOIN indicator_registry r ON r.indicator_code = h.indicator_code""",
+    "view_active_projects": """
+      SELECT d.dim_project_id, d.ivs_project_code, d.project_type, d.active_ind,
+             t.projecttype_id, t.projecttype_name
+      FROM dim_project d JOIN project_type t ON d.project_type = t.projecttype_id
+      WHERE d.active_ind = 'Y'""",
+    "batch_id": f"""
+      SELECT result_type, {BATCH_ID} AS batch_id FROM (
+        SELECT result_type FROM staged_results UNION SELECT result_type FROM result_archive)
+      WHERE result_type IS NOT NULL""",
+    "conform_schema": """
+      SELECT unnamed_0, 'null_result_type' AS rule, CAST(NULL AS VARCHAR) AS column_name
+        FROM staged_results WHERE result_type IS NULL
+      UNION ALL SELECT unnamed_0, 'null_period', NULL FROM staged_results WHERE period IS NULL
+      UNION ALL SELECT unnamed_0, 'null_count', NULL FROM staged_results
+        WHERE girls IS NULL OR boys IS NULL OR women IS NULL OR men IS NULL
+      UNION ALL SELECT unnamed_0, 'bad_is_people', NULL FROM staged_results
+        WHERE is_people IS NOT NULL AND is_people NOT IN ('True', 'False')
+      """ + "".join(f"""
+      UNION ALL SELECT unnamed_0, 'too_long', '{c}' FROM staged_results WHERE length({c}) > {n}"""
+                    for c, n in _TEXT_LIMITS),
+    "ingest_manual_results": """
+      SELECT period, country, ivs_program_code, meta_link, p_np, girls, boys, women, men, total,
+             'single-year__Program_Meta_GHC' AS result_type, CAST(122011 AS BIGINT) AS batch_id,
+             CASE p_np WHEN 'people' THEN true WHEN 'non-people' THEN false END AS is_people
+      FROM manual_results""",
+})
