@@ -361,3 +361,108 @@ ORACLE_SQL.update({
              CASE p_np WHEN 'people' THEN true WHEN 'non-people' THEN false END AS is_people
       FROM manual_results""",
 })
+
+
+# ---------------------------------------------------------------- parent indicators
+
+META_KEYS = ["period", "country", "meta_link", "meta_sector", "meta_statement", "multi_year",
+             "p_np", "level_of_change"]
+META_COLS = ", ".join(META_KEYS)
+TRAINING_CODES = "('IVS-GIC-062', 'IVS-GIC-063', 'IVS-GIC-244')"
+TRAINING_ROWS = f"""
+  SELECT * REPLACE ('Training' AS meta_link) FROM flagged
+  WHERE is_valid AND contains(meta_link, 'IVS') AND meta_link IN {TRAINING_CODES}"""
+ALL_LINK_ROWS = "SELECT * FROM flagged WHERE is_valid AND contains(meta_link, 'IVS')"
+DISTINCT_CAUSES = """(
+  SELECT DISTINCT causeid, ivs_project_code, objectivecode FROM causes
+  WHERE fy23_data_status = 'Available' AND ivs_project_code IS NOT NULL)"""
+CAUSE_LINKED_ROWS = f"""
+  SELECT l.*, c.causeid FROM ({TRAINING_ROWS}) l JOIN {DISTINCT_CAUSES} c
+    ON l.project_code = c.ivs_project_code
+   AND (c.objectivecode IS NULL OR c.objectivecode = 'All' OR c.objectivecode = l.ivs_objective_code)
+  WHERE l.period = 'FY23'"""
+
+
+def meta_counts(source: str, keys: list[str]) -> str:
+    """Counts of a parent-indicator level: people reconciled from the bucket sums,
+    things (p_np 'non-people') reporting their summed total ``q`` and no people."""
+    k = ", ".join(keys)
+    thing = "p_np = 'non-people'"
+    return f"""
+      SELECT {k}, {", ".join(f"CASE WHEN {thing} THEN 0 ELSE {c} END AS {c}"
+                             for c in ("girls", "boys", "women", "men", "male", "female"))},
+             CASE WHEN {thing} THEN CAST(coalesce(q, 0) AS BIGINT) ELSE total END AS total
+      FROM ({reconcile(source, keys + ["q"])})"""
+
+
+def meta_cascade(linked: str = TRAINING_ROWS, extra: tuple[str, ...] = ()) -> str:
+    keys = META_KEYS + list(extra)
+    pk = keys + ["ivs_program_code"]
+    return _sql("meta_cascade.sql").format(
+        linked=linked, MK=", ".join(keys), gMK=", ".join(f"g.{k}" for k in keys),
+        MK_null="(" + " OR ".join(f"{k} IS NULL" for k in keys) + ")",
+        gMK_null="(" + " OR ".join(f"g.{k} IS NULL" for k in keys) + ")",
+        on_MK=_null_safe(keys, "g", "c"), on_MPK=_null_safe(pk, "g", "c"),
+        on_MPK_p=_null_safe(pk, "g", "p"), on_MPK_o=_null_safe(pk, "g", "o"),
+        reconcile_proj=meta_counts("proj_raw", keys + ["ivs_program_code", "project_code",
+                                                        "overlap", "funding"]),
+        reconcile_spn=meta_counts("spn_raw", keys + ["ivs_program_code", "funding"]),
+        reconcile_class=meta_counts("class_raw", keys + ["ivs_program_code", "funding"]),
+        reconcile_zone=meta_counts("zone_raw", keys + ["overlap"]),
+        reconcile_country=meta_counts("country_raw", keys))
+
+
+META_GLOBAL = """
+  SELECT period, meta_link, meta_sector, meta_statement, multi_year, p_np, level_of_change,
+         sum(girls) AS girls, sum(boys) AS boys, sum(women) AS women, sum(men) AS men,
+         sum(male) AS male, sum(female) AS female, sum(total) AS total
+  FROM country_counts GROUP BY ALL"""
+META_PROJECT_KEYS = f"{META_COLS}, ivs_program_code, project_code, overlap, funding"
+META_PROGRAM_KEYS = f"{META_COLS}, ivs_program_code, funding"
+
+
+def _ranked(level: str, keys: str, groups: str) -> str:
+    key_order = ", ".join(f"{k.strip()} ASC NULLS LAST" for k in keys.split(","))
+    return f"""
+      SELECT {keys}, total, {LOC_RANK} AS loc_rank,
+             CAST(row_number() OVER (PARTITION BY {groups} ORDER BY
+               CASE WHEN p_np = 'people' THEN 0 ELSE 1 END,
+               CASE WHEN p_np = 'people' THEN {LOC_RANK} ELSE 0 END ASC NULLS LAST,
+               total DESC NULLS LAST, {key_order}) AS INT) AS rank
+      FROM {level} WHERE p_np IN ('people', 'non-people')"""
+
+
+ORACLE_SQL.update({
+    "meta_project": meta_cascade() + f"SELECT {META_PROJECT_KEYS}, {COUNTS} FROM proj_counts",
+    "meta_program": meta_cascade() + f"SELECT {META_PROGRAM_KEYS}, {COUNTS} FROM program_counts",
+    "meta_zone": meta_cascade()
+    + f"SELECT {META_COLS}, overlap, 'Mixed' AS funding, {COUNTS} FROM zone_counts",
+    "meta_country": meta_cascade() + f"SELECT {META_COLS}, {COUNTS} FROM country_counts",
+    "meta_country_all_links": meta_cascade(ALL_LINK_ROWS)
+    + f"SELECT {META_COLS}, {COUNTS} FROM country_counts",
+    "meta_global": meta_cascade() + META_GLOBAL,
+    "meta_by_cause": meta_cascade(CAUSE_LINKED_ROWS, extra=("causeid",))
+    + f"SELECT {META_COLS}, causeid, {COUNTS} FROM country_counts",
+    "control_totals": meta_cascade() + f""",
+      global_counts AS ({META_GLOBAL}),
+      levels AS (
+        SELECT 'project' AS level, girls, boys, women, men, total FROM proj_counts
+        UNION ALL SELECT 'program', girls, boys, women, men, total FROM program_counts
+        UNION ALL SELECT 'country', girls, boys, women, men, total FROM country_counts
+        UNION ALL SELECT 'global', girls, boys, women, men, total FROM global_counts)
+      SELECT n.level, CAST(coalesce(sum(girls), 0) AS BIGINT) AS girls,
+             CAST(coalesce(sum(boys), 0) AS BIGINT) AS boys,
+             CAST(coalesce(sum(women), 0) AS BIGINT) AS women,
+             CAST(coalesce(sum(men), 0) AS BIGINT) AS men,
+             CAST(coalesce(sum(total), 0) AS BIGINT) AS total
+      FROM (VALUES ('project'), ('program'), ('country'), ('global')) n(level)
+      LEFT JOIN levels USING (level) GROUP BY n.level""",
+    "rank_in_project": meta_cascade() + _ranked("proj_counts", META_PROJECT_KEYS,
+                                                "country, project_code, period"),
+    "rank_in_program": meta_cascade() + _ranked("program_counts", META_PROGRAM_KEYS,
+                                                "country, ivs_program_code, period"),
+    "rank_in_country": meta_cascade() + _ranked("country_counts", META_COLS, "country, period"),
+    "rank_global": meta_cascade() + f""",
+      global_counts AS ({META_GLOBAL})"""
+    + _ranked("global_counts", META_COLS.replace("country, ", ""), "period"),
+})
