@@ -395,8 +395,11 @@ def meta_counts(source: str, keys: list[str]) -> str:
       FROM ({reconcile(source, keys + ["q"])})"""
 
 
-def meta_cascade(linked: str = TRAINING_ROWS, extra: tuple[str, ...] = ()) -> str:
-    keys = META_KEYS + list(extra)
+def meta_cascade(linked: str = TRAINING_ROWS, extra: tuple[str, ...] = (),
+                 keys: list[str] | None = None) -> str:
+    """The parent-indicator cascade over ``linked`` rows, keyed by the parent keys (or
+    ``keys``) plus ``extra``; the caller appends a SELECT from one of its levels."""
+    keys = (META_KEYS if keys is None else keys) + list(extra)
     pk = keys + ["ivs_program_code"]
     return _sql("meta_cascade.sql").format(
         linked=linked, MK=", ".join(keys), gMK=", ".join(f"g.{k}" for k in keys),
@@ -466,3 +469,55 @@ ORACLE_SQL.update({
       global_counts AS ({META_GLOBAL})"""
     + _ranked("global_counts", META_COLS.replace("country, ", ""), "period"),
 })
+
+
+CAUSE_PROJECT_ROWS = f"""
+  SELECT f.*, c.causeid FROM flagged f JOIN {DISTINCT_CAUSES} c
+    ON f.project_code = c.ivs_project_code
+   AND (c.objectivecode IS NULL OR c.objectivecode = 'All' OR c.objectivecode = f.ivs_objective_code)
+  WHERE f.is_valid AND f.period = 'FY23'"""
+
+ORACLE_SQL.update({
+    "reach_zone_streams": reach_cascade() + f""",
+      stream_cells AS (
+        SELECT period, country, overlap, role, bracket, is_child,
+               CASE WHEN period IS NULL OR country IS NULL THEN 0 ELSE coalesce(
+                 CASE WHEN role = 'gnt' THEN max(m) ELSE sum(m) END, 0) END AS m,
+               CASE WHEN period IS NULL OR country IS NULL THEN 0 ELSE coalesce(
+                 CASE WHEN role = 'gnt' THEN max(f) ELSE sum(f) END, 0) END AS f
+        FROM zone_in WHERE overlap IS NOT NULL
+        GROUP BY period, country, overlap, role, bracket, is_child),
+      stream_raw AS (
+        SELECT period, country, overlap, upper(role) AS funding,
+               sum(CASE WHEN is_child THEN f END) AS g_raw, sum(CASE WHEN is_child THEN m END) AS b_raw,
+               sum(CASE WHEN NOT is_child THEN f END) AS w_raw,
+               sum(CASE WHEN NOT is_child THEN m END) AS m_raw
+        FROM stream_cells GROUP BY period, country, overlap, role),
+      stream_counts AS ({reconcile("stream_raw", ["period", "country", "overlap", "funding"])})
+      SELECT period, country, overlap, funding, {COUNTS} FROM stream_counts""",
+    "project_cause_extract": meta_cascade(CAUSE_PROJECT_ROWS,
+                                          keys=["period", "country", "causeid", "p_np"])
+    + f"""SELECT period, country, causeid, p_np, ivs_program_code, project_code, overlap, funding,
+                 {COUNTS} FROM proj_counts""",
+    "rank_indicators": ROW_COUNTS.format(reconcile=reconcile("row_raw", ["row_id"])) + f""",
+      meta_rows AS (
+        SELECT h.* REPLACE ('Training' AS meta_link)
+        FROM hub_results h JOIN flagged v USING (row_id)
+        WHERE v.is_valid AND contains(h.meta_link, 'IVS') AND h.meta_link IN {TRAINING_CODES}),
+      keyed AS (
+        SELECT m.row_id, m.country, m.project_code, m.period,
+               CAST(CASE WHEN m.p_np = 'people' THEN rc.total ELSE 0 END AS BIGINT) AS totalrank,
+               {LOC_RANK} AS loc_rank,
+               CASE WHEN m.p_np = 'people' THEN 1 ELSE 999999 END AS uoa_rank,
+               CASE WHEN m.priority_link IS NULL OR m.priority_link IN
+                    ('Missing', 'Poorly defined', 'No PRTority link') THEN 999 ELSE 1 END
+                 AS indicator_rank,
+               CASE WHEN m.indicator_statement IS NOT NULL
+                    THEN count(*) OVER (PARTITION BY m.indicator_statement) END AS statement_count
+        FROM meta_rows m LEFT JOIN row_counts rc USING (row_id))
+      SELECT row_id, country, project_code, period, totalrank,
+             CAST(row_number() OVER (PARTITION BY country, project_code, period ORDER BY
+               loc_rank ASC NULLS LAST, totalrank DESC NULLS LAST, uoa_rank ASC NULLS LAST,
+               indicator_rank ASC NULLS LAST, statement_count DESC NULLS LAST, row_id) AS INT) AS rank
+      FROM keyed""",
+})
