@@ -20,7 +20,9 @@ def spark():
                .appName("reachcast-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
-               .config("spark.checkpoint.dir", folder))
+               .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.checkpoint.dir", folder)
+               .config("spark.sql.warehouse.dir", os.path.join(folder, "warehouse")))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
