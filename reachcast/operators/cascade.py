@@ -16,7 +16,7 @@ Rules per cell, with absent terms skipped:
 
 A group whose own keys hold a null keeps its row but has no people.
 Each level is one aggregation; the project level is the only one that reads the
-per-row cells, and partial aggregation runs before every shuffle.
+spread hub rows, and partial aggregation runs before every shuffle.
 """
 
 from __future__ import annotations
@@ -70,19 +70,22 @@ def _zeroed(keys: list[str], value: Column) -> Column:
     return F.when(any_null(keys), F.lit(0.0)).otherwise(F.coalesce(value, F.lit(0.0)))
 
 
-def project_cells(cells: DataFrame, policy: Policy) -> DataFrame:
+def project_cells(extremes: DataFrame, policy: Policy) -> DataFrame:
     """Per project and bracket: sum over rows for WFP, maximum otherwise.
 
-    ``cells`` hold one row per (reported row, bracket) with the policy keys and
-    ``PROJECT_KEYS``. Thing totals are summed and turned into whole things.
+    ``extremes`` hold, per group of reported rows and bracket, the sum and maximum of
+    male (``sm``, ``mm``) and female (``sf``, ``mf``) people (see ``cell_extremes``),
+    with the policy keys and ``PROJECT_KEYS``; parent-indicator runs add summed things
+    ``sq``. Groups finer than a project (say per sector) roll up here, since sums add
+    and maxima take the maximum. Thing totals become whole things.
     """
     keys = policy.key_list + PROJECT_KEYS
     wfp = F.col("funding") == policy.streams.food
-    aggs = [F.sum("m").alias("sm"), F.max("m").alias("mm"),
-            F.sum("f").alias("sf"), F.max("f").alias("mf")]
+    aggs = [F.sum("sm").alias("sm"), F.max("mm").alias("mm"),
+            F.sum("sf").alias("sf"), F.max("mf").alias("mf")]
     if policy.things:
-        aggs.append(F.sum("q").alias("sq"))
-    out = (cells.groupBy(*keys, *CELL_KEYS).agg(*aggs)
+        aggs.append(F.sum("sq").alias("sq"))
+    out = (extremes.groupBy(*keys, *CELL_KEYS).agg(*aggs)
            .withColumn("m", _zeroed(keys, F.when(wfp, F.col("sm")).otherwise(F.col("mm"))))
            .withColumn("f", _zeroed(keys, F.when(wfp, F.col("sf")).otherwise(F.col("mf")))))
     if policy.things:

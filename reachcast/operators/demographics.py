@@ -143,6 +143,56 @@ def spread_cells(rows: DataFrame, weights: DataFrame, keep_unspread: bool = Fals
             .drop("weight"))
 
 
+def _sex_factors() -> tuple[Column, Column]:
+    """Share of a reported value that is male and female, by the row's sex label."""
+    sex = F.col("sex_disaggregation")
+    male_share = F.coalesce(F.col("male_percentage"), F.lit(0.0))
+    m = F.when(sex == "Male", F.lit(1.0)).when(sex == "Total", male_share).otherwise(F.lit(0.0))
+    f = (F.when(sex == "Female", F.lit(1.0)).when(sex == "Total", F.lit(1.0) - male_share)
+         .otherwise(F.lit(0.0)))
+    return m, f
+
+
+def cell_extremes(rows: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
+    """Per group of rows (``keys``) and bracket: the sum and the maximum over the rows
+    of their male people (``sm``, ``mm``) and female people (``sf``, ``mf``).
+
+    Rows of a group that share age group, shift, sex label and male share have the same
+    bracket weights and sex factors, so they are combined before spreading: a bracket's
+    sum is weight x factor x (sum of values), its maximum weight x factor x (largest
+    value, or smallest when the factor is negative), where a value is numerator x
+    equivalency. Spreading then forms one row per such combination rather than one per
+    reported value, and partial aggregation keeps a group holding a large share of the
+    rows from reaching one task whole.
+
+    A combination whose age group reaches no bracket gives one row with a null bracket
+    and zero people, so groups made only of such rows still exist downstream.
+    Columns: keys, bracket, is_child, sm, mm, sf, mf.
+    """
+    rows = with_zero_shift(rows)
+    value = F.col("numerator") * F.col("equivalency")
+    combos = (rows.groupBy(*keys, "age_group", "shift", "sex_disaggregation", "male_percentage")
+              .agg(F.sum(value).alias("__vs"), F.max(value).alias("__vmax"),
+                   F.min(value).alias("__vmin")))
+    spread = combos.join(weights, on=["age_group", "shift"], how="left")
+    w = F.col("weight")
+    fm, ff = _sex_factors()
+
+    def total(factor: Column) -> Column:
+        return F.coalesce(w * F.col("__vs") * factor, F.lit(0.0))
+
+    def largest(factor: Column) -> Column:
+        return F.coalesce(F.greatest(w * F.col("__vmax") * factor, w * F.col("__vmin") * factor),
+                          F.lit(0.0))
+
+    return (spread
+            .select(*keys, "bracket", "is_child", total(fm).alias("__sm"),
+                    largest(fm).alias("__mm"), total(ff).alias("__sf"), largest(ff).alias("__mf"))
+            .groupBy(*keys, "bracket", "is_child")
+            .agg(F.sum("__sm").alias("sm"), F.max("__mm").alias("mm"),
+                 F.sum("__sf").alias("sf"), F.max("__mf").alias("mf")))
+
+
 def bucket_sums(df: DataFrame, keys: list[str]) -> DataFrame:
     """Unrounded girls, boys, women and men per group of cells."""
     child = F.col("is_child")

@@ -14,9 +14,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachcast.functions.rounding import thing_total
 from reachcast.operators import cascade as C
 from reachcast.operators.causes import attach_causes
-from reachcast.operators.demographics import cohort_shift, spread_cells
+from reachcast.operators.demographics import cell_extremes, cohort_shift
 from reachcast.plans.reach import CELL_INPUT_COLUMNS, COUNT_COLUMNS, ReachInputs
 from reachcast.session import keep, materialize
 
@@ -46,19 +47,22 @@ def linked_rows(hub: DataFrame, groups: dict[str, list[str]] | None = TRAINING_G
     return rows.withColumn("meta_link", label).filter(F.col("meta_link").isNotNull())
 
 
-def meta_cells(rows: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
-    """People cells of 'people' rows and one thing row (``q`` = numerator) per
-    'non-people' row, with ``keys`` and the project columns."""
-    base = keys + C.PROJECT_KEYS
+def meta_extremes(rows: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
+    """Per (``keys``, project, bracket): sums and maxima of the people of 'people'
+    rows, and per (``keys``, project) one bracket-less row with the summed things
+    ``sq`` of 'non-people' rows (``p_np`` is a key, so the two never share a group)."""
+    base = list(dict.fromkeys(keys + C.PROJECT_KEYS))
     people = rows.filter(F.col("p_np") == "people")
     cols = list(dict.fromkeys(base + CELL_INPUT_COLUMNS + ["shift"]))
-    people_cells = (spread_cells(people.select(*cols), weights, keep_unspread=True)
-                    .select(*base, *C.CELL_KEYS, "m", "f", F.lit(0.0).alias("q")))
+    people_cells = (cell_extremes(people.select(*cols), base, weights)
+                    .withColumn("sq", F.lit(0.0)))
+    zero = F.lit(0.0)
     things = (rows.filter(F.col("p_np") == "non-people")
+              .groupBy(*base).agg(F.sum("numerator").alias("sq"))
               .select(*base, F.lit(None).cast("string").alias("bracket"),
                       F.lit(None).cast("boolean").alias("is_child"),
-                      F.lit(0.0).alias("m"), F.lit(0.0).alias("f"),
-                      F.col("numerator").alias("q")))
+                      zero.alias("sm"), zero.alias("mm"), zero.alias("sf"), zero.alias("mf"),
+                      "sq"))
     return people_cells.unionByName(things)
 
 
@@ -143,7 +147,7 @@ def _single_year_run(rows: DataFrame, inputs: ReachInputs, extra: tuple[str, ...
     keys = PARENT_KEYS + list(extra)
     rows = rows.withColumn("shift", F.lit(0))
     policy = C.Policy(keys=tuple(keys), things=True)
-    projects = materialize(C.project_cells(meta_cells(rows, keys, inputs.weights), policy),
+    projects = materialize(C.project_cells(meta_extremes(rows, keys, inputs.weights), policy),
                            "meta-project-cells")
     pk = keys + ["ivs_program_code"]
     overlap = (rows.groupBy(*pk)
@@ -170,7 +174,7 @@ def project_cause_cells(inputs: ReachInputs, period: str = "FY23") -> tuple[Data
                          null_objective_is_all=True).withColumn("shift", F.lit(0))
     keys = ["period", "country", "causeid", "p_np"]
     policy = C.Policy(keys=tuple(keys), things=True)
-    return C.project_cells(meta_cells(rows, keys, inputs.weights), policy), policy
+    return C.project_cells(meta_extremes(rows, keys, inputs.weights), policy), policy
 
 
 @dataclass
@@ -194,26 +198,20 @@ def meta_multi_year_projects(inputs: ReachInputs, from_year: int = 16, to_year:
     g = MultiYearProjects.GROUP
     people = rows.filter(F.col("p_np") == "people")
     cols = list(dict.fromkeys(g + CELL_INPUT_COLUMNS + ["shift"]))
-    people_cells = (spread_cells(people.select(*cols), inputs.weights, keep_unspread=True)
-                    .select(*g, *C.CELL_KEYS, "m", "f", F.lit(0.0).alias("q")))
+    people_cells = cell_extremes(people.select(*cols), g, inputs.weights)
+    is_max = F.col("multi_year") == "Max"
+    by_rule = {c: F.coalesce(F.when(is_max, F.col(f"m{c}")).otherwise(F.col(f"s{c}")), F.lit(0.0))
+               for c in ("m", "f")}
+    people_cells = people_cells.select(*g, *C.CELL_KEYS, by_rule["m"].alias("m"),
+                                       by_rule["f"].alias("f"), F.lit(0.0).alias("q"))
     things = (rows.filter(F.col("p_np") == "non-people")
+              .groupBy(*g).agg(F.max("numerator").alias("xq"), F.sum("numerator").alias("sq"))
               .select(*g, F.lit(None).cast("string").alias("bracket"),
                       F.lit(None).cast("boolean").alias("is_child"),
                       F.lit(0.0).alias("m"), F.lit(0.0).alias("f"),
-                      F.col("numerator").alias("q")))
-    is_max = F.col("multi_year") == "Max"
-    from reachcast.functions.rounding import thing_total
-    combined = (people_cells.unionByName(things)
-                .groupBy(*g, *C.CELL_KEYS)
-                .agg(*[x for c in ("m", "f", "q")
-                       for x in (F.max(c).alias(f"x{c}"), F.sum(c).alias(f"s{c}"))]))
-    combined = combined.select(
-        *g, *C.CELL_KEYS,
-        *[F.coalesce(F.when(is_max, F.col(f"x{c}")).otherwise(F.col(f"s{c}")), F.lit(0.0)).alias(c)
-          for c in ("m", "f")],
-        F.when(F.col("p_np") == "non-people",
-               thing_total(F.when(is_max, F.col("xq")).otherwise(F.col("sq"))).cast("double"))
-        .otherwise(F.lit(0.0)).alias("q"))
+                      thing_total(F.when(is_max, F.col("xq")).otherwise(F.col("sq")))
+                      .cast("double").alias("q")))
+    combined = people_cells.unionByName(things)
     attrs = (rows.groupBy(*g)
              .agg(F.max_by(F.struct(*MultiYearProjects.ATTRIBUTES), F.col("row_id")).alias("a"),
                   F.max("row_id").alias("last_row_id"))

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from reachcast.functions.labels import merge_categories
 from reachcast.operators import cascade as C
 from reachcast.operators.causes import attach_causes
-from reachcast.operators.demographics import (DEFAULT_SHIFTS, cohort_shift,
-                                              household_estimates,
-                                              household_inputs, spread_cells,
+from reachcast.operators.demographics import (DEFAULT_SHIFTS, cell_extremes, cohort_shift,
+                                              household_estimates, household_inputs,
                                               weights_for_join)
 from reachcast.operators.household import (household_program_cells, household_weights,
                                            observed_or_household)
@@ -47,6 +46,7 @@ class ReachRun:
     hh_weights: DataFrame
     dims: tuple[str, ...] = ()
     count_once: bool = False
+    shared_extremes: DataFrame | None = None
 
     @property
     def policy(self) -> C.Policy:
@@ -65,17 +65,20 @@ class ReachRun:
         return self.rows.filter(F.col("invalid_reason").isNull())
 
     @cached_property
-    def cells(self) -> DataFrame:
-        cols = self.keys + C.PROJECT_KEYS + CELL_INPUT_COLUMNS + ["shift"]
-        return spread_cells(self.valid.select(*dict.fromkeys(cols)), self.weights,
-                            keep_unspread=True)
+    def extremes(self) -> DataFrame:
+        """Per project and bracket, sums and maxima of the spread rows; a run given
+        ``shared_extremes`` (spread once at a finer grain for several runs) rolls
+        them up instead of spreading the hub again."""
+        if self.shared_extremes is not None:
+            return self.shared_extremes
+        return spread_extremes(self.valid, self.keys, self.weights)
 
     @cached_property
     def project_cells(self) -> DataFrame:
         # Read by every later level: written once to the shared folder, so the hub is
         # spread only once, later plans start from a small scan, and a lost executor
         # costs no recomputation of the hub.
-        return materialize(C.project_cells(self.cells, self.policy), "project-cells")
+        return materialize(C.project_cells(self.extremes, self.policy), "project-cells")
 
     @cached_property
     def project_counts(self) -> DataFrame:
@@ -161,6 +164,13 @@ class ReachRun:
                 .agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS]))
 
 
+def spread_extremes(valid: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
+    """Sums and maxima per (``keys``, project, bracket) of valid, shifted rows."""
+    group = list(dict.fromkeys(keys + C.PROJECT_KEYS))
+    cols = list(dict.fromkeys(group + CELL_INPUT_COLUMNS + ["shift"]))
+    return cell_extremes(valid.select(*cols), group, weights)
+
+
 # ---------------------------------------------------------------- building runs
 
 @dataclass
