@@ -211,10 +211,16 @@ class ReachInputs:
 
 
 def reach_single_year(inputs: ReachInputs, dims: tuple[str, ...] = (),
-                      count_once: bool = False, hub: DataFrame | None = None) -> ReachRun:
-    """Reach of each fiscal year on its own, optionally per ``dims``."""
+                      count_once: bool = False, hub: DataFrame | None = None,
+                      shared_extremes: DataFrame | None = None) -> ReachRun:
+    """Reach of each fiscal year on its own, optionally per ``dims``.
+
+    ``shared_extremes`` is a spread of the same rows at a grain finer than ``dims``
+    (see ``spread_extremes``), reused instead of spreading the hub again.
+    """
     rows = inputs.flagged(hub).withColumn("shift", F.lit(0))
-    return ReachRun(rows, inputs.weights, inputs.hh_weights, dims=dims, count_once=count_once)
+    return ReachRun(rows, inputs.weights, inputs.hh_weights, dims=dims, count_once=count_once,
+                    shared_extremes=shared_extremes)
 
 
 def reach_response_type(inputs: ReachInputs) -> ReachRun:
@@ -224,11 +230,13 @@ def reach_response_type(inputs: ReachInputs) -> ReachRun:
 
 
 def reach_multi_year(inputs: ReachInputs, from_year: int = 16, to_year: int = 23,
-                     dims: tuple[str, ...] = ()) -> ReachRun:
+                     dims: tuple[str, ...] = (),
+                     shared_extremes: DataFrame | None = None) -> ReachRun:
     """Reach over a range of fiscal years; earlier years' ages move forward so the
     same cohort combines across years."""
     rows = cohort_shift(inputs.flagged(), from_year, to_year)
-    return ReachRun(rows, inputs.weights, inputs.hh_weights, dims=dims)
+    return ReachRun(rows, inputs.weights, inputs.hh_weights, dims=dims,
+                    shared_extremes=shared_extremes)
 
 
 def reach_by_cause(inputs: ReachInputs, period: str = "FY23") -> ReachRun:

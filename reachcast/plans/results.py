@@ -11,8 +11,9 @@ per year mode.
 from __future__ import annotations
 
 import datetime as dt
-import itertools
-from collections.abc import Iterator
+import threading
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from reachcast.plans import meta as M
 from reachcast.plans import reach as R
 from reachcast.plans.archive import conform, restamped
 from reachcast.plans.reach import COUNT_COLUMNS
-from reachcast.session import fresh_path, release_cached
+from reachcast.session import fresh_path, materialize, release_cached
 from reachcast.sources.schemas import AGG_RESULT_CONTRACT, INDICATOR_RESULT_CONTRACT
 
 MANUAL_RESULT_TYPE = "single-year__Program_Meta_GHC"
@@ -32,6 +33,10 @@ MANUAL_RESULT_TYPE = "single-year__Program_Meta_GHC"
 REACH_RUNS = (("sector", ("single", "multi")), ("programming_type", ("single", "multi")),
               ("causeid", ("single",)), ("", ("single", "multi")))
 META_MODES = ("single", "multi")
+# Disaggregation columns whose runs share one spread of the hub per year mode.
+SHARED_DIMS = ("sector", "programming_type")
+# Runs of a full refresh submitted to Spark at the same time.
+DEFAULT_PARALLEL_RUNS = 4
 
 
 def union_results(*frames: DataFrame) -> DataFrame:
@@ -91,44 +96,78 @@ def _reach_levels(run: R.ReachRun, mode: str, dim: str) -> list[DataFrame]:
     return out
 
 
-def reach_runs(inputs: R.ReachInputs) -> Iterator[tuple[list[DataFrame], list]]:
-    """Project, programme and country reach of every run of a full refresh, one run at
-    a time, with the objects holding the run's cached levels."""
-    for dim, modes in REACH_RUNS:
-        for mode in modes:
-            if dim == "causeid":
+def shared_reach_extremes(inputs: R.ReachInputs, mode: str) -> DataFrame:
+    """Spread of the hub for one year mode at the finest grain any run of that mode
+    groups by (period, country, every disaggregation column, project), written once to
+    the shared folder; each run rolls it up to its own keys."""
+    rows = inputs.flagged()
+    rows = cohort_shift(rows) if mode == "multi" else rows.withColumn("shift", F.lit(0))
+    valid = rows.filter(F.col("invalid_reason").isNull())
+    keys = ["period", "country", *SHARED_DIMS]
+    return materialize(R.spread_extremes(valid, keys, inputs.weights), f"{mode}-year-extremes")
+
+
+def reach_run_steps(inputs: R.ReachInputs) -> list[Callable[[], tuple[list[DataFrame], list]]]:
+    """One step per reach run of a full refresh; a step returns the run's project,
+    programme and country levels and the objects holding its cached intermediates.
+
+    Runs of a year mode without causes share one spread of the hub, so the steps of a
+    mode must run after ``shared_reach_extremes`` of that mode; the returned steps
+    compute it once, on first use.
+    """
+    shared: dict[str, DataFrame] = {}
+    lock = threading.Lock()
+
+    def extremes(mode: str) -> DataFrame:
+        with lock:
+            if mode not in shared:
+                shared[mode] = shared_reach_extremes(inputs, mode)
+            return shared[mode]
+
+    def step(dim: str, mode: str):
+        def run_step():
+            if dim not in SHARED_DIMS + ("",):
                 run = R.reach_by_cause(inputs)
             elif mode == "single":
-                run = R.reach_single_year(inputs, dims=(dim,) if dim else ())
+                run = R.reach_single_year(inputs, dims=(dim,) if dim else (),
+                                          shared_extremes=extremes(mode))
             else:
-                run = R.reach_multi_year(inputs, dims=(dim,) if dim else ())
-            yield _reach_levels(run, mode, dim), [run]
+                run = R.reach_multi_year(inputs, dims=(dim,) if dim else (),
+                                         shared_extremes=extremes(mode))
+            return _reach_levels(run, mode, dim), [run]
+        return run_step
+
+    return [step(dim, mode) for dim, modes in REACH_RUNS for mode in modes]
 
 
-def meta_runs(inputs: R.ReachInputs) -> Iterator[tuple[list[DataFrame], list]]:
+def meta_run_steps(inputs: R.ReachInputs) -> list[Callable[[], tuple[list[DataFrame], list]]]:
     """Project, programme and country parent-indicator results per year mode."""
-    for mode in META_MODES:
-        if mode == "single":
-            run = M.meta_single_year(inputs)
-            holders = [run]
-        else:
-            run, stage = M.meta_multi_year(inputs)
-            holders = [run, stage]
-        frames = [labelled(frame, result_type_label(mode, level, "Meta"))
-                  for level, frame in (("Project", run.project_counts),
-                                       ("Program", run.program_counts),
-                                       ("Country", run.country_counts))]
-        yield frames, holders
+    def step(mode: str):
+        def run_step():
+            if mode == "single":
+                run = M.meta_single_year(inputs)
+                holders = [run]
+            else:
+                run, stage = M.meta_multi_year(inputs)
+                holders = [run, stage]
+            frames = [labelled(frame, result_type_label(mode, level, "Meta"))
+                      for level, frame in (("Project", run.project_counts),
+                                           ("Program", run.program_counts),
+                                           ("Country", run.country_counts))]
+            return frames, holders
+        return run_step
+
+    return [step(mode) for mode in META_MODES]
 
 
 def reach_result_levels(inputs: R.ReachInputs) -> list[DataFrame]:
     """Every reach level of a full refresh as lazy frames (one plan per frame)."""
-    return [f for frames, _ in reach_runs(inputs) for f in frames]
+    return [f for step in reach_run_steps(inputs) for f in step()[0]]
 
 
 def meta_result_levels(inputs: R.ReachInputs) -> list[DataFrame]:
     """Every parent-indicator level of a full refresh as lazy frames."""
-    return [f for frames, _ in meta_runs(inputs) for f in frames]
+    return [f for step in meta_run_steps(inputs) for f in step()[0]]
 
 
 def _stackable(frame: DataFrame) -> DataFrame:
@@ -138,23 +177,40 @@ def _stackable(frame: DataFrame) -> DataFrame:
     return frame.withColumns(casts)
 
 
-def stage_results(inputs: R.ReachInputs, manual: DataFrame, path: str) -> DataFrame:
+def stage_results(inputs: R.ReachInputs, manual: DataFrame, path: str,
+                  parallel_runs: int = DEFAULT_PARALLEL_RUNS) -> DataFrame:
     """Run every reach and parent-indicator run of a full refresh and stack all their
-    levels, with the manual rows, into one table at ``path``.
-
-    Each run is its own Spark job: its levels are appended to ``path`` and its cached
-    intermediates released before the next run starts, so plans stay the size of one
-    cascade and a failure loses at most one run's work. Levels of different grains
-    have different columns; reading the folder back with merged schemas fills the
-    columns a level lacks with nulls.
+    levels, with the manual rows, into one table below ``path``.
+
+    Each run is its own Spark job writing its levels to its own folder below ``path``,
+    and its cached intermediates are released when it is done, so plans stay the size
+    of one cascade and a failure loses at most one run's work. Up to ``parallel_runs``
+    runs are submitted at once: the stages of one cascade are small and few-tasked
+    after the spread, and concurrent runs keep the executors busy. Levels of different
+    grains have different columns; reading the folders back with merged schemas fills
+    the columns a level lacks with nulls.
     """
     spark = inputs.hub.sparkSession
-    for frames, holders in itertools.chain(reach_runs(inputs), meta_runs(inputs)):
-        _stackable(union_results(*frames)).write.mode("append").parquet(path)
+    # Resolve the shared lookups once, before threads read them.
+    _ = inputs.weights, inputs.hh_weights
+    base = path.rstrip("/")
+
+    def write_manual():
+        return [ingest_manual_results(manual)], []
+
+    steps = reach_run_steps(inputs) + meta_run_steps(inputs) + [write_manual]
+    paths = [f"{base}/run-{i:02d}" for i in range(len(steps))]
+
+    def execute(i: int) -> None:
+        frames, holders = steps[i]()
+        _stackable(union_results(*frames)).write.mode("errorifexists").parquet(paths[i])
         for holder in holders:
             release_cached(holder)
-    _stackable(ingest_manual_results(manual)).write.mode("append").parquet(path)
-    return spark.read.option("mergeSchema", "true").parquet(path)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_runs)) as pool:
+        for done in [pool.submit(execute, i) for i in range(len(steps))]:
+            done.result()
+    return spark.read.option("mergeSchema", "true").parquet(*paths)
 
 
 def to_agg_results(stacked: DataFrame, dim_project: DataFrame, dim_program: DataFrame,
