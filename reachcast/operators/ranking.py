@@ -4,18 +4,15 @@ Result tables (one row per parent indicator and project, programme or country) a
 small per group, so a window ``row_number`` ranks them. Reported hub rows are not: one
 project may hold a third of all rows, and a window would pull that whole group into one
 task. ``spread_row_number`` ranks them without that: a global sort range-partitions the
-rows (splitting a hot group across partitions by its sort keys), each partition numbers
-its rows per group, and each group's per-partition counts give the offsets.
+rows (splitting a hot group across partitions by its sort keys), rows are numbered by
+their position within their partition, and each group's per-partition counts give the
+offsets.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reachcast.functions.labels import level_of_change_rank
 from reachcast.operators.joins import join_on_keys
@@ -46,58 +43,34 @@ def rank_results(results: DataFrame, groups: list[str], key_columns: list[str])
     return row_number_within(rows, groups, result_order(key_columns))
 
 
-_NULL_KEY = "\u0000"
-
-
-def _number_sorted_partitions(groups: list[str]):
-    """mapInPandas body: number rows per group within an already sorted partition."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_key = None
-        carried = 0
-        for batch in batches:
-            if batch.empty:
-                continue
-            keys = batch[groups].astype(object).where(batch[groups].notna(), _NULL_KEY)
-            previous = keys.shift(1)
-            if last_key is not None:
-                previous.iloc[0] = list(last_key)
-            starts = (keys != previous).any(axis=1)
-            if last_key is None:
-                starts.iloc[0] = True
-            group_no = starts.cumsum()
-            position = group_no.groupby(group_no).cumcount() + 1
-            if not starts.iloc[0]:
-                position = position.where(group_no != group_no.iloc[0], position + carried)
-            out = batch.copy()
-            out["__local"] = position.astype("int64")
-            last_key = tuple(keys.iloc[-1])
-            carried = int(out["__local"].iloc[-1])
-            yield out
-
-    return run
-
-
 def spread_row_number(df: DataFrame, groups: list[str], order: list[Column],
                       name: str = "rank") -> DataFrame:
     """1, 2, ... per group in ``order`` without gathering a group in one task.
 
+    A global sort range-partitions the rows by (groups, order), so a group's rows are
+    contiguous within each partition, and ``monotonically_increasing_id`` counts rows
+    one by one within a partition. A row's number is then its position less the
+    position of its group's first row in that partition, plus the group's rows in
+    earlier partitions. Only (partition, group) counts meet in a window, at most one
+    row per partition for any group.
+
     ``order`` must end with a unique column so the numbering is deterministic. The
-    numbered partitions are written once before the per-partition counts are taken,
-    so counts and numbers always come from the same partitioning, even when a lost
-    executor forces a recomputation.
+    sorted, tagged rows are written once before counting, so counts and positions
+    always come from the same partitioning, even when a lost executor forces a
+    recomputation.
     """
     sort_keys = [F.col(g).asc_nulls_last() for g in groups] + list(order)
-    tagged_in = df.orderBy(*sort_keys).withColumn("__part", F.spark_partition_id())
-    out_schema = T.StructType(tagged_in.schema.fields
-                              + [T.StructField("__local", T.LongType(), False)])
-    tagged = materialize(tagged_in.mapInPandas(_number_sorted_partitions(groups), out_schema),
+    tagged = materialize(df.orderBy(*sort_keys)
+                         .withColumns({"__part": F.spark_partition_id(),
+                                       "__pos": F.monotonically_increasing_id()}),
                          "numbered-rows")
-    counts = tagged.groupBy("__part", *groups).agg(F.count(F.lit(1)).alias("__n"))
+    counts = (tagged.groupBy("__part", *groups)
+              .agg(F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__n")))
     before = Window.partitionBy(*groups).orderBy("__part").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    joined = join_on_keys(tagged, offsets.select("__part", *groups, "__offset"),
+    joined = join_on_keys(tagged, offsets.select("__part", *groups, "__first", "__offset"),
                           ["__part", *groups], "inner")
-    return (joined.withColumn(name, (F.col("__offset") + F.col("__local")).cast("int"))
-            .drop("__part", "__local", "__offset"))
+    number = F.col("__offset") + F.col("__pos") - F.col("__first") + F.lit(1)
+    return (joined.withColumn(name, number.cast("int"))
+            .drop("__part", "__pos", "__first", "__offset"))

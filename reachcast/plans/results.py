@@ -35,8 +35,6 @@ REACH_RUNS = (("sector", ("single", "multi")), ("programming_type", ("single", "
 META_MODES = ("single", "multi")
 # Disaggregation columns whose runs share one spread of the hub per year mode.
 SHARED_DIMS = ("sector", "programming_type")
-# Runs of a full refresh submitted to Spark at the same time.
-DEFAULT_PARALLEL_RUNS = 4
 
 
 def union_results(*frames: DataFrame) -> DataFrame:
@@ -178,14 +176,15 @@ def _stackable(frame: DataFrame) -> DataFrame:
 
 
 def stage_results(inputs: R.ReachInputs, manual: DataFrame, path: str,
-                  parallel_runs: int = DEFAULT_PARALLEL_RUNS) -> DataFrame:
+                  parallel_runs: int | None = None) -> DataFrame:
     """Run every reach and parent-indicator run of a full refresh and stack all their
     levels, with the manual rows, into one table below ``path``.
 
     Each run is its own Spark job writing its levels to its own folder below ``path``,
     and its cached intermediates are released when it is done, so plans stay the size
     of one cascade and a failure loses at most one run's work. Up to ``parallel_runs``
-    runs are submitted at once: the stages of one cascade are small and few-tasked
+    runs (by default one per core of the cluster, so every run when the cluster is
+    large) are submitted at once: the stages of one cascade are small and few-tasked
     after the spread, and concurrent runs keep the executors busy. Levels of different
     grains have different columns; reading the folders back with merged schemas fills
     the columns a level lacks with nulls.
@@ -200,6 +199,8 @@ def stage_results(inputs: R.ReachInputs, manual: DataFrame, path: str,
 
     steps = reach_run_steps(inputs) + meta_run_steps(inputs) + [write_manual]
     paths = [f"{base}/run-{i:02d}" for i in range(len(steps))]
+    if parallel_runs is None:
+        parallel_runs = spark.sparkContext.defaultParallelism
 
     def execute(i: int) -> None:
         frames, holders = steps[i]()
@@ -207,7 +208,7 @@ def stage_results(inputs: R.ReachInputs, manual: DataFrame, path: str,
         for holder in holders:
             release_cached(holder)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel_runs)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_runs, len(steps)))) as pool:
         for done in [pool.submit(execute, i) for i in range(len(steps))]:
             done.result()
     return spark.read.option("mergeSchema", "true").parquet(*paths)

@@ -18,3 +18,25 @@ def test_spread_row_number_matches_window(spark):
     got = spread_row_number(df, ["g"], order).select("id", "rank")
     want = df.select("id", F.row_number().over(Window.partitionBy("g").orderBy(*order)).alias("rank"))
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_spread_row_number_across_partitions(spark):
+    rnd = random.Random(11)
+    # Invented rows: a hot group large enough to span every sorted partition.
+    rows = [(i, "hot" if i % 5 else rnd.choice(["a", None]), rnd.randint(0, 3), rnd.random())
+            for i in range(4000)]
+    df = spark.createDataFrame(rows, "id long, g string, k int, v double").repartition(5)
+    order = [F.col("k").asc_nulls_last(), F.col("v").desc(), F.col("id").asc()]
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        spread = df.orderBy(F.col("g").asc_nulls_last(), *order).select(
+            "g", F.spark_partition_id().alias("p"))
+        assert spread.filter(F.col("g") == "hot").select("p").distinct().count() > 1
+        got = spread_row_number(df, ["g"], order).select("id", "rank")
+        want = df.select("id", F.row_number().over(
+            Window.partitionBy("g").orderBy(*order)).alias("rank"))
+        assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+    finally:
+        spark.conf.set(key, before)
