@@ -7,7 +7,7 @@ decimals before any floor, ceiling, half-to-even rounding or threshold test.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STABLE_DECIMALS = 6
@@ -25,7 +25,10 @@ def stable(c: Column) -> Column:
 def rounded_target(total: Column) -> Column:
     """Whole number of people for an unrounded total: at least 1, rounded up
     unless the fraction is within the tolerance."""
-    t = F.round(total, STABLE_DECIMALS)
+    return _target_of_stable(F.round(total, STABLE_DECIMALS))
+
+
+def _target_of_stable(t: Column) -> Column:
     return (F.when(t < 1, F.lit(1.0))
             .when(t - F.floor(t) < TARGET_TOLERANCE, F.floor(t).cast("double"))
             .otherwise(F.ceil(t).cast("double")))
@@ -52,6 +55,41 @@ def reconciled_counts(girls: Column, boys: Column, women: Column, men: Column) -
     return with_sums(out)
 
 
+def with_reconciled_counts(df: DataFrame, girls: Column, boys: Column, women: Column,
+                          men: Column, floor_only: bool = False) -> DataFrame:
+    """``df`` with girls, boys, women, men, male, female and total added, as
+    ``reconciled_counts`` (or ``floored_counts`` with ``floor_only``) computes them.
+
+    Every rounded value feeds several counts, partly inside conditional branches where
+    Spark does not share common subexpressions; each intermediate is therefore its own
+    column, so every value is rounded once per row.
+    """
+    raw = ["__raw_" + name for name in BUCKETS]
+    out = df.withColumns({name: stable(c) for name, c in zip(raw, (girls, boys, women, men))})
+    if floor_only:
+        buckets = {name: F.floor(F.col(r)).cast("long") for name, r in zip(BUCKETS, raw)}
+        out = out.withColumns(buckets)
+    else:
+        rounded = ["__rounded_" + name for name in BUCKETS]
+        out = out.withColumns({
+            **{r: F.bround(F.col(v), 0) for r, v in zip(rounded, raw)},
+            "__total": F.round(F.col(raw[0]) + F.col(raw[1]) + F.col(raw[2]) + F.col(raw[3]),
+                               STABLE_DECIMALS),
+        })
+        out = out.withColumn("__target", _target_of_stable(F.col("__total")))
+        out = out.withColumn("__diff", F.col("__target") - (F.col(rounded[0]) + F.col(rounded[1])
+                                                            + F.col(rounded[2]) + F.col(rounded[3])))
+        buckets = {}
+        earlier_zero = F.lit(True)
+        for name, value, r in zip(BUCKETS, raw, rounded):
+            takes_rest = earlier_zero & (F.col(value) != 0)
+            buckets[name] = (F.col(r) + F.when(takes_rest, F.col("__diff")).otherwise(F.lit(0.0))).cast("long")
+            earlier_zero = earlier_zero & (F.col(value) == 0)
+        out = out.withColumns(buckets).drop(*rounded, "__total", "__target", "__diff")
+    sums = with_sums({name: F.col(name) for name in BUCKETS})
+    return out.withColumns({k: v for k, v in sums.items() if k not in BUCKETS}).drop(*raw)
+
+
 def floored_counts(girls: Column, boys: Column, women: Column, men: Column) -> dict[str, Column]:
     """Floor each bucket on its own, without reconciliation."""
     out = {name: F.floor(stable(c)).cast("long")

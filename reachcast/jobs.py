@@ -211,14 +211,14 @@ def indicator_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 def demographic_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reconciled girls, boys, women and men of each valid reported row."""
     inputs = _inputs(spark, base_dir)
-    return D.demographic_totals(_valid(inputs), inputs.weights).select("row_id", *COUNTS)
+    return D.demographic_totals(_valid(inputs), inputs.class_shares).select("row_id", *COUNTS)
 
 
 def indicator_counts_multi_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reconciled counts of each valid row of FY16-FY23 aged forward to FY23."""
     inputs = _inputs(spark, base_dir)
     rows = D.cohort_shift(_valid(inputs))
-    return D.demographic_totals(rows, inputs.weights, extra=["period"]).select(
+    return D.demographic_totals(rows, inputs.class_shares, extra=["period"]).select(
         "row_id", "period", *COUNTS)
 
 
@@ -410,9 +410,9 @@ def rank_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
     """Display ranks of each project's reported indicator values."""
     inputs = _inputs(spark, base_dir)
     rows = M.linked_rows(_valid(inputs))
-    totals = D.demographic_totals(rows.filter(F.col("p_np") == "people"), inputs.weights)
-    keyed = (rows.join(totals.select("row_id", F.col("total").alias("people_total")),
-                       on="row_id", how="left")
+    counted = D.with_demographic_totals(rows, inputs.class_shares)
+    keyed = (counted.withColumn("people_total", F.col("total"))
+             .drop(*COUNTS)
              .withColumns({
                  "totalrank": F.when(F.col("p_np") == "people", F.col("people_total"))
                  .otherwise(F.lit(0)).cast("long"),

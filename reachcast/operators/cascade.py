@@ -26,10 +26,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachcast.functions.rounding import floored_counts, reconciled_counts, thing_total
+from reachcast.functions.rounding import BUCKETS, thing_total, with_reconciled_counts
 from reachcast.operators.joins import any_null, join_on_keys
 
 PROJECT_KEYS = ["overlap", "funding", "ivs_program_code", "project_code"]
+COUNT_COLUMNS = [*BUCKETS, "male", "female", "total"]
 CELL_KEYS = ["bracket", "is_child"]
 NO_OVERLAP = "No Overlap"
 
@@ -229,11 +230,12 @@ def level_counts(cells: DataFrame, keys: list[str], policy: Policy,
         aggs.append(F.sum("q").alias("q"))
     sums = cells.groupBy(*keys).agg(*aggs)
     raw = [F.col(c) for c in ("girls_raw", "boys_raw", "women_raw", "men_raw")]
-    counts = floored_counts(*raw) if floor_only else reconciled_counts(*raw)
+    out = with_reconciled_counts(sums, *raw, floor_only=floor_only)
     if policy.things:
         is_thing = F.col("p_np") == "non-people"
         zero = F.lit(0).cast("long")
-        counts = {name: F.when(is_thing, zero).otherwise(expr) for name, expr in counts.items()}
+        counts = {name: F.when(is_thing, zero).otherwise(F.col(name)) for name in COUNT_COLUMNS}
         counts["total"] = F.when(is_thing, F.coalesce(F.col("q"), F.lit(0.0)).cast("long")) \
-            .otherwise(counts["total"])
-    return sums.withColumns(counts).select(*keys, *counts.keys())
+            .otherwise(F.col("total"))
+        out = out.withColumns(counts)
+    return out.select(*keys, *COUNT_COLUMNS)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachcast.functions.rounding import reconciled_counts
+from reachcast.functions.rounding import BUCKETS, with_reconciled_counts
 from reachcast.operators.joins import bounded_broadcast
 
 CHILD_AGE_LIMIT = 18.0
@@ -24,6 +24,7 @@ CHILDREN_GROUP = "children"
 ADULTS_GROUP = "adults"
 # Age weights are a product of two fixed lookups; this bounds what is broadcast.
 MAX_WEIGHT_ROWS = 1_000_000
+COUNT_COLUMNS = [*BUCKETS, "male", "female", "total"]
 
 
 def brackets(agelist: DataFrame) -> DataFrame:
@@ -204,22 +205,53 @@ def bucket_sums(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def reconciled_from_raw(df: DataFrame) -> DataFrame:
-    counts = reconciled_counts(F.col("girls_raw"), F.col("boys_raw"),
-                               F.col("women_raw"), F.col("men_raw"))
-    return df.withColumns(counts).drop("girls_raw", "boys_raw", "women_raw", "men_raw")
+    return with_reconciled_counts(df, F.col("girls_raw"), F.col("boys_raw"),
+                                  F.col("women_raw"), F.col("men_raw")) \
+        .drop("girls_raw", "boys_raw", "women_raw", "men_raw")
 
 
-def demographic_totals(rows: DataFrame, weights: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def age_class_shares(weights: DataFrame, row_bound: int | None = None) -> DataFrame:
+    """Per age group and shift, the summed weight of its child brackets and of its
+    adult brackets. At most one row per (age group, shift) pair of ``weights``, so
+    the weights' row bound also bounds it."""
+    w = F.col("weight")
+    child = F.col("is_child")
+    shares = weights.groupBy("age_group", "shift").agg(
+        F.sum(F.when(child, w)).alias("child_share"),
+        F.sum(F.when(~child, w)).alias("adult_share"))
+    return bounded_broadcast(shares, MAX_WEIGHT_ROWS, row_bound)
+
+
+def with_demographic_totals(rows: DataFrame, shares: DataFrame) -> DataFrame:
+    """``rows`` with their own reconciled girls, boys, women, men, male, female and
+    total added.
+
+    A row's child people are its value (numerator x equivalency) times the summed
+    weight of its child brackets, split by sex; adults alike. This equals spreading
+    the row over brackets and summing the cells, without forming a row per bracket or
+    grouping: ``shares`` (see ``age_class_shares``) is a broadcast lookup, so the rows
+    keep their partitioning. A row that reaches no bracket has all counts 0.
+    """
+    had_shift = "shift" in rows.columns
+    shifted = with_zero_shift(rows)
+    joined = shifted.join(shares, on=["age_group", "shift"], how="left")
+    value = F.col("numerator") * F.col("equivalency")
+    fm, ff = _sex_factors()
+    child = F.coalesce(F.col("child_share"), F.lit(0.0))
+    adult = F.coalesce(F.col("adult_share"), F.lit(0.0))
+    out = with_reconciled_counts(joined, child * value * ff, child * value * fm,
+                                 adult * value * ff, adult * value * fm)
+    out = out.select(*shifted.columns, *COUNT_COLUMNS)
+    return out if had_shift else out.drop("shift")
+
+
+def demographic_totals(rows: DataFrame, shares: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Reconciled girls, boys, women, men, male, female and total per reported row.
 
     Every row appears; one that reaches no bracket has all counts 0.
     """
     keys = ["row_id"] + list(extra or [])
-    cells = spread_cells(rows.select(*keys, "age_group", *(["shift"] if "shift" in rows.columns else []),
-                                     "numerator", "equivalency", "sex_disaggregation",
-                                     "male_percentage"),
-                         weights, keep_unspread=True)
-    return reconciled_from_raw(bucket_sums(cells, keys))
+    return with_demographic_totals(rows, shares).select(*keys, *COUNT_COLUMNS)
 
 
 def non_people_value(hub: DataFrame) -> DataFrame:

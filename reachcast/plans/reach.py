@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from reachcast.functions.labels import merge_categories
 from reachcast.operators import cascade as C
 from reachcast.operators.causes import attach_causes
-from reachcast.operators.demographics import (DEFAULT_SHIFTS, cell_extremes, cohort_shift,
+from reachcast.operators.demographics import (DEFAULT_SHIFTS, age_class_shares,
+                                              cell_extremes, cohort_shift,
                                               household_estimates, household_inputs,
                                               weights_for_join)
 from reachcast.operators.household import (household_program_cells, household_weights,
@@ -201,6 +202,12 @@ class ReachInputs:
         bound = self.age_group_count * len(DEFAULT_SHIFTS) * self.bracket_count
         return weights_for_join(self.agelist, self.agemap, row_bound=bound)
 
+    @cached_property
+    def class_shares(self) -> DataFrame:
+        """Child and adult weight per age group and shift, for per-row counts."""
+        bound = self.age_group_count * len(DEFAULT_SHIFTS)
+        return age_class_shares(self.weights, row_bound=bound)
+
     @cached_property
     def hh_weights(self) -> DataFrame:
         return household_weights(self.weights, self.bracket_count)

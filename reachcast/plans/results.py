@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reachcast.functions.labels import (batch_id, coalesce_sector, normalize_period,
                                         parse_bool_text, people_flag, result_type_label)
-from reachcast.operators.demographics import cohort_shift, demographic_totals
+from reachcast.operators.demographics import cohort_shift, with_demographic_totals
 from reachcast.plans import meta as M
 from reachcast.plans import reach as R
 from reachcast.plans.archive import conform, restamped
@@ -251,8 +251,7 @@ def indicator_counts(inputs: R.ReachInputs, multi_year: bool = False,
     rows = inputs.flagged().filter(F.col("invalid_reason").isNull()).drop("invalid_reason")
     if multi_year:
         rows = cohort_shift(rows, from_year, to_year)
-    counts = demographic_totals(rows, inputs.weights)
-    return rows.join(counts, on="row_id", how="inner")
+    return with_demographic_totals(rows, inputs.class_shares)
 
 
 def indicator_results(inputs: R.ReachInputs, dim_project: DataFrame, dim_program: DataFrame,
