@@ -318,6 +318,13 @@ def meta_zone(spark: SparkSession, base_dir: str) -> DataFrame:
     return _meta(spark, base_dir).zone_counts.select(*META_KEYS, "overlap", "funding", *COUNTS)
 
 
+def meta_zone_streams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per zone and parent indicator, each zoned stream's people and things before the
+    zone combines them (people by the largest stream, things summed)."""
+    return _meta(spark, base_dir).zone_stream_counts.select(*META_KEYS, "overlap", "funding",
+                                                            *COUNTS)
+
+
 def meta_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """People and things per country and parent indicator."""
     return _meta(spark, base_dir).country_counts.select(*META_KEYS, *COUNTS)

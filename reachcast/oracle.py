@@ -477,6 +477,31 @@ CAUSE_PROJECT_ROWS = f"""
    AND (c.objectivecode IS NULL OR c.objectivecode = 'All' OR c.objectivecode = f.ivs_objective_code)
   WHERE f.is_valid AND f.period = 'FY23'"""
 
+def _meta_zone_streams() -> str:
+    mk = ", ".join(META_KEYS)
+    null = "(" + " OR ".join(f"{k} IS NULL" for k in META_KEYS) + ")"
+    return meta_cascade() + f""",
+      stream_cells AS (
+        SELECT {mk}, overlap, role, bracket, is_child,
+               CASE WHEN {null} THEN 0 ELSE coalesce(
+                 CASE WHEN role = 'gnt' THEN max(m) ELSE sum(m) END, 0) END AS m,
+               CASE WHEN {null} THEN 0 ELSE coalesce(
+                 CASE WHEN role = 'gnt' THEN max(f) ELSE sum(f) END, 0) END AS f,
+               sum(q) AS q
+        FROM zone_in WHERE overlap IS NOT NULL
+        GROUP BY {mk}, overlap, role, bracket, is_child),
+      stream_raw AS (
+        SELECT {mk}, overlap, upper(role) AS funding, sum(q) AS q,
+               sum(CASE WHEN is_child THEN f END) AS g_raw, sum(CASE WHEN is_child THEN m END) AS b_raw,
+               sum(CASE WHEN NOT is_child THEN f END) AS w_raw,
+               sum(CASE WHEN NOT is_child THEN m END) AS m_raw
+        FROM stream_cells GROUP BY {mk}, overlap, role),
+      stream_counts AS ({meta_counts("stream_raw", META_KEYS + ["overlap", "funding"])})
+      SELECT {META_COLS}, overlap, funding, {COUNTS} FROM stream_counts"""
+
+
+ORACLE_SQL["meta_zone_streams"] = _meta_zone_streams()
+
 ORACLE_SQL.update({
     "reach_zone_streams": reach_cascade() + f""",
       stream_cells AS (

@@ -124,6 +124,13 @@ class MetaRun:
         return (C.level_counts(self.zone_cells, self.keys + ["overlap"], self.policy)
                 .withColumn("funding", F.lit("Mixed")))
 
+    @cached_property
+    def zone_stream_counts(self) -> DataFrame:
+        """Per zone and zoned stream (sponsorship programmes, partner and grant
+        projects): people and things before the zone combines the streams."""
+        cells = C.zone_stream_cells(self.project_cells, self.spn_cells, self.policy)
+        return C.level_counts(cells, self.keys + ["overlap", "funding"], self.policy)
+
     @cached_property
     def country_counts(self) -> DataFrame:
         cells = C.country_cells(self.project_cells, self.zone_cells, self.policy)

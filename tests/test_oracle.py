@@ -12,7 +12,7 @@ import pytest
 from reachcast import jobs
 from reachcast.oracle import ORACLE_SQL
 
-ODD_JOBS = ["reach_project", "reach_program", "reach_zone", "reach_country",
+ODD_JOBS = ["reach_project", "reach_program", "reach_zone", "reach_country", "meta_zone_streams",
             "reach_by_sector", "reach_multi_year", "reach_by_cause", "observed_or_household",
             "hub_ingest", "demographic_totals", "dedupe_submissions", "hub_quality_report",
             "conform_schema", "lookup_surrogate_ids", "meta_project", "meta_program",
