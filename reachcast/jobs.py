@@ -13,6 +13,7 @@ from reachcast.operators import cascade as C
 from reachcast.operators import demographics as D
 from reachcast.operators import quality as Q
 from reachcast.operators import ranking as RK
+from reachcast.operators.ordering import sort_report
 from reachcast.plans import archive as A
 from reachcast.plans import meta as M
 from reachcast.plans import reach as R
@@ -104,7 +105,8 @@ def reach_zone_streams(spark: SparkSession, base_dir: str) -> DataFrame:
 def reach_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct people reached per country and fiscal year."""
     run = R.reach_single_year(_inputs(spark, base_dir))
-    return run.country_counts.select("period", "country", *COUNTS)
+    return sort_report(run.country_counts.select("period", "country", *COUNTS),
+                       ["period", "country"])
 
 
 def reach_country_count_once(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,7 +118,7 @@ def reach_country_count_once(spark: SparkSession, base_dir: str) -> DataFrame:
 def reach_global(spark: SparkSession, base_dir: str) -> DataFrame:
     """People reached per fiscal year across all countries."""
     run = R.reach_single_year(_inputs(spark, base_dir))
-    return run.global_counts.select("period", *COUNTS)
+    return sort_report(run.global_counts.select("period", *COUNTS), ["period"])
 
 
 def reach_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -327,7 +329,8 @@ def meta_zone_streams(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def meta_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """People and things per country and parent indicator."""
-    return _meta(spark, base_dir).country_counts.select(*META_KEYS, *COUNTS)
+    return sort_report(_meta(spark, base_dir).country_counts.select(*META_KEYS, *COUNTS),
+                       META_KEYS, nulls_first=False)
 
 
 def meta_country_all_links(spark: SparkSession, base_dir: str) -> DataFrame:

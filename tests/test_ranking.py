@@ -40,3 +40,14 @@ def test_spread_row_number_across_partitions(spark):
         assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
     finally:
         spark.conf.set(key, before)
+
+
+def test_sort_report_places_missing_keys(spark):
+    from reachcast.operators.ordering import sort_report
+    # Invented keys with a missing value in each column.
+    df = spark.createDataFrame([("FY23", "B"), (None, "A"), ("FY22", None), ("FY22", "A")],
+                               "period string, country string")
+    first = [tuple(r) for r in sort_report(df, ["period", "country"]).collect()]
+    last = [tuple(r) for r in sort_report(df, ["period", "country"], nulls_first=False).collect()]
+    assert first == [(None, "A"), ("FY22", None), ("FY22", "A"), ("FY23", "B")]
+    assert last == [("FY22", "A"), ("FY22", None), ("FY23", "B"), (None, "A")]
