@@ -88,9 +88,10 @@ class MetaRun:
 
     @cached_property
     def spn_cells(self) -> DataFrame:
-        return materialize(C.sponsorship_program_cells(self.project_cells, self.policy,
-                                                       self.program_overlap),
-                           "meta-sponsorship-cells")
+        # Cached: a lost block is recomputed from the stored project cells and one
+        # grouped pass over the hub for programme zones, never from a new spread.
+        return keep(C.sponsorship_program_cells(self.project_cells, self.policy,
+                                                self.program_overlap))
 
     def _program_class(self, projects: DataFrame, people_rule) -> DataFrame:
         keys = self.keys + ["ivs_program_code", "funding"]

@@ -76,10 +76,15 @@ class ReachRun:
 
     @cached_property
     def project_cells(self) -> DataFrame:
-        # Read by every later level: written once to the shared folder, so the hub is
-        # spread only once, later plans start from a small scan, and a lost executor
-        # costs no recomputation of the hub.
-        return materialize(C.project_cells(self.extremes, self.policy), "project-cells")
+        # Read by every later level. Spread from the hub, they are written once to the
+        # shared folder, so the hub is spread only once, later plans start from a small
+        # scan, and a lost executor costs no recomputation of the hub. Rolled up from a
+        # shared spread that is already written, caching them is enough: a lost block is
+        # recomputed from that spread.
+        cells = C.project_cells(self.extremes, self.policy)
+        if self.shared_extremes is not None:
+            return keep(cells)
+        return materialize(cells, "project-cells")
 
     @cached_property
     def project_counts(self) -> DataFrame:
@@ -104,10 +109,11 @@ class ReachRun:
 
     @cached_property
     def spn_cells(self) -> DataFrame:
-        # Read by the programme, zone and country levels.
-        return materialize(household_program_cells(self.spn_observed_cells, self.household_decisions,
-                                                   self.hh_weights, self.program_keys),
-                           "sponsorship-cells")
+        # Read by the programme, zone and country levels. Cached: a lost block is
+        # recomputed from the stored project cells and one grouped pass over the hub for
+        # household inputs, never from a new spread.
+        return keep(household_program_cells(self.spn_observed_cells, self.household_decisions,
+                                            self.hh_weights, self.program_keys))
 
     @cached_property
     def spn_counts(self) -> DataFrame:
