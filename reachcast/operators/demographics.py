@@ -264,16 +264,34 @@ def non_people_value(hub: DataFrame) -> DataFrame:
                     zero.alias("men")))
 
 
+HOUSEHOLD_FIELDS = ("overlap", "rc_number", "avg_hh_size", "male_percentage",
+                    "female_percentage", "under_18_percentage", "over_18_percentage")
+
+
+def latest_household_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group (``keys``): the household attributes of its latest row (highest
+    row_id) as ``last``, that row_id, and ``spn_flag``, 1 when any of its rows is funded
+    by the sponsorship stream. Groups finer than a programme roll up with
+    ``household_rollup``."""
+    return rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*HOUSEHOLD_FIELDS), F.col("row_id")).alias("last"),
+        F.max("row_id").alias("last_row_id"),
+        F.max((F.col("funding") == "SPN").cast("int")).alias("spn_flag"))
+
+
+def household_rollup(latest: DataFrame, keys: list[str]) -> DataFrame:
+    """Household inputs per programme (``keys``) from the latest rows of finer groups:
+    the latest of their latest rows, and a sponsorship flag if any group has one."""
+    return (latest.groupBy(*keys)
+            .agg(F.max_by("last", "last_row_id").alias("last"),
+                 F.max("spn_flag").alias("__has_spn"))
+            .select(*keys, "last.*", (F.col("__has_spn") == 1).alias("has_spn")))
+
+
 def household_inputs(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per programme (``keys``), the attributes of its row with the highest row_id,
     and whether any of its rows is funded by the sponsorship stream."""
-    latest = F.max_by(F.struct("overlap", "rc_number", "avg_hh_size", "male_percentage",
-                               "female_percentage", "under_18_percentage",
-                               "over_18_percentage"), F.col("row_id"))
-    return (rows.groupBy(*keys)
-            .agg(latest.alias("last"),
-                 F.max((F.col("funding") == "SPN").cast("int")).alias("__has_spn"))
-            .select(*keys, "last.*", (F.col("__has_spn") == 1).alias("has_spn")))
+    return household_rollup(latest_household_rows(rows, keys), keys)
 
 
 def household_estimates(inputs: DataFrame) -> DataFrame:

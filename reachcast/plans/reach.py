@@ -19,6 +19,7 @@ from reachcast.operators.causes import attach_causes
 from reachcast.operators.demographics import (DEFAULT_SHIFTS, age_class_shares,
                                               cell_extremes, cohort_shift,
                                               household_estimates, household_inputs,
+                                              household_rollup,
                                               weights_for_join)
 from reachcast.operators.household import (household_program_cells, household_weights,
                                            observed_or_household)
@@ -48,6 +49,7 @@ class ReachRun:
     dims: tuple[str, ...] = ()
     count_once: bool = False
     shared_extremes: DataFrame | None = None
+    shared_household: DataFrame | None = None
 
     @property
     def policy(self) -> C.Policy:
@@ -93,9 +95,13 @@ class ReachRun:
 
     @cached_property
     def household(self) -> DataFrame:
-        """Household inputs and estimates per programme, from its latest row."""
-        cols = self.program_keys + HOUSEHOLD_INPUT_COLUMNS
-        inputs = household_inputs(self.rows.select(*dict.fromkeys(cols)), self.program_keys)
+        """Household inputs and estimates per programme, from its latest row; rolled up
+        from ``shared_household`` (latest rows of finer groups) when given."""
+        if self.shared_household is not None:
+            inputs = household_rollup(self.shared_household, self.program_keys)
+        else:
+            cols = self.program_keys + HOUSEHOLD_INPUT_COLUMNS
+            inputs = household_inputs(self.rows.select(*dict.fromkeys(cols)), self.program_keys)
         return keep(household_estimates(inputs))
 
     @cached_property
@@ -225,15 +231,18 @@ class ReachInputs:
 
 def reach_single_year(inputs: ReachInputs, dims: tuple[str, ...] = (),
                       count_once: bool = False, hub: DataFrame | None = None,
-                      shared_extremes: DataFrame | None = None) -> ReachRun:
+                      shared_extremes: DataFrame | None = None,
+                      shared_household: DataFrame | None = None) -> ReachRun:
     """Reach of each fiscal year on its own, optionally per ``dims``.
 
     ``shared_extremes`` is a spread of the same rows at a grain finer than ``dims``
-    (see ``spread_extremes``), reused instead of spreading the hub again.
+    (see ``spread_extremes``) and ``shared_household`` their latest household rows at
+    such a grain (see ``latest_household_rows``), reused instead of reading the hub
+    again.
     """
     rows = inputs.flagged(hub).withColumn("shift", F.lit(0))
     return ReachRun(rows, inputs.weights, inputs.hh_weights, dims=dims, count_once=count_once,
-                    shared_extremes=shared_extremes)
+                    shared_extremes=shared_extremes, shared_household=shared_household)
 
 
 def reach_response_type(inputs: ReachInputs) -> ReachRun:
@@ -244,12 +253,14 @@ def reach_response_type(inputs: ReachInputs) -> ReachRun:
 
 def reach_multi_year(inputs: ReachInputs, from_year: int = 16, to_year: int = 23,
                      dims: tuple[str, ...] = (),
-                     shared_extremes: DataFrame | None = None) -> ReachRun:
+                     shared_extremes: DataFrame | None = None,
+                     shared_household: DataFrame | None = None) -> ReachRun:
     """Reach over a range of fiscal years; earlier years' ages move forward so the
-    same cohort combines across years."""
+    same cohort combines across years. The shared inputs are as for
+    ``reach_single_year``, already relabelled to the range."""
     rows = cohort_shift(inputs.flagged(), from_year, to_year)
     return ReachRun(rows, inputs.weights, inputs.hh_weights, dims=dims,
-                    shared_extremes=shared_extremes)
+                    shared_extremes=shared_extremes, shared_household=shared_household)
 
 
 def reach_by_cause(inputs: ReachInputs, period: str = "FY23") -> ReachRun:

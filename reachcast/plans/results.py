@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from reachcast.functions.labels import (batch_id, coalesce_sector, normalize_period,
                                         parse_bool_text, people_flag, result_type_label)
-from reachcast.operators.demographics import cohort_shift, with_demographic_totals
+from reachcast.operators.demographics import (cohort_shift, latest_household_rows,
+                                              with_demographic_totals)
 from reachcast.plans import meta as M
 from reachcast.plans import reach as R
 from reachcast.plans.archive import conform, restamped
@@ -105,13 +106,30 @@ def shared_reach_extremes(inputs: R.ReachInputs, mode: str) -> DataFrame:
     return materialize(R.spread_extremes(valid, keys, inputs.weights), f"{mode}-year-extremes")
 
 
+def shared_household_rows(inputs: R.ReachInputs) -> DataFrame:
+    """Latest household rows of every (period, country, disaggregation columns,
+    programme), from all hub rows, written once to the shared folder; runs of either
+    year mode roll them up to their own programme keys."""
+    keys = ["period", "country", *SHARED_DIMS, "ivs_program_code"]
+    cols = list(dict.fromkeys(keys + R.HOUSEHOLD_INPUT_COLUMNS))
+    return materialize(latest_household_rows(inputs.flagged().select(*cols), keys),
+                       "latest-household-rows")
+
+
+def household_for_mode(latest: DataFrame, mode: str) -> DataFrame:
+    """``latest`` as the runs of ``mode`` see it: multi-year runs keep the periods of
+    their range, relabelled to the range."""
+    if mode != "multi":
+        return latest
+    return cohort_shift(latest).drop("shift", "original_period")
+
+
 def reach_run_steps(inputs: R.ReachInputs) -> list[Callable[[], tuple[list[DataFrame], list]]]:
     """One step per reach run of a full refresh; a step returns the run's project,
     programme and country levels and the objects holding its cached intermediates.
 
-    Runs of a year mode without causes share one spread of the hub, so the steps of a
-    mode must run after ``shared_reach_extremes`` of that mode; the returned steps
-    compute it once, on first use.
+    Runs without causes share one spread of the hub per year mode and one table of
+    latest household rows; the returned steps compute each once, on first use.
     """
     shared: dict[str, DataFrame] = {}
     lock = threading.Lock()
@@ -122,16 +140,24 @@ def reach_run_steps(inputs: R.ReachInputs) -> list[Callable[[], tuple[list[DataF
                 shared[mode] = shared_reach_extremes(inputs, mode)
             return shared[mode]
 
+    def household(mode: str) -> DataFrame:
+        with lock:
+            if "household" not in shared:
+                shared["household"] = shared_household_rows(inputs)
+            return household_for_mode(shared["household"], mode)
+
     def step(dim: str, mode: str):
         def run_step():
             if dim not in SHARED_DIMS + ("",):
                 run = R.reach_by_cause(inputs)
             elif mode == "single":
                 run = R.reach_single_year(inputs, dims=(dim,) if dim else (),
-                                          shared_extremes=extremes(mode))
+                                          shared_extremes=extremes(mode),
+                                          shared_household=household(mode))
             else:
                 run = R.reach_multi_year(inputs, dims=(dim,) if dim else (),
-                                         shared_extremes=extremes(mode))
+                                         shared_extremes=extremes(mode),
+                                         shared_household=household(mode))
             return _reach_levels(run, mode, dim), [run]
         return run_step
 
