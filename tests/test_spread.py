@@ -68,3 +68,22 @@ def test_combined_spread_on_odd_rows(spark, sf001):
         "shift", F.when(F.col("period") == "FY20", F.lit(3)).otherwise(F.lit(0)))
     rows = hub.select(*KEYS, *R.CELL_INPUT_COLUMNS, "shift")
     assert_same(cell_extremes(rows, KEYS, weights), brute_force(rows, weights, KEYS), KEYS)
+
+
+def test_household_rollup_equals_direct(spark, odd_dir):
+    from reachcast.operators.demographics import (household_inputs, household_rollup,
+                                                  latest_household_rows)
+    from reachcast.plans.results import household_for_mode
+
+    inputs = R.ReachInputs.read(spark, odd_dir)
+    rows = inputs.flagged()
+    fine = ["period", "country", "sector", "programming_type", "ivs_program_code"]
+    latest = latest_household_rows(rows, fine)
+    for mode, source in (("single", rows), ("multi", R.cohort_shift(rows))):
+        for dims in ([], ["sector"]):
+            keys = ["period", "country", *dims, "ivs_program_code"]
+            got = household_rollup(household_for_mode(latest, mode), keys)
+            want = household_inputs(source, keys)
+            cols = want.columns
+            assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == \
+                sorted(map(tuple, want.collect()), key=repr)
