@@ -84,6 +84,11 @@ def weights_for_join(agelist: DataFrame, agemap: DataFrame, shifts=DEFAULT_SHIFT
     return bounded_broadcast(age_weights(agelist, agemap, shifts), MAX_WEIGHT_ROWS, bound)
 
 
+def fiscal_year(period: Column) -> Column:
+    """The year number of an ``FY<number>`` period label; null for any other label."""
+    return F.when(period.rlike(r"^FY[0-9]+$"), F.substring(period, 3, 10).try_cast("int"))
+
+
 def cohort_shift(hub: DataFrame, from_year: int = 16, to_year: int = 23) -> DataFrame:
     """Rows of fiscal years ``from_year``..``to_year``, aged forward to ``to_year``.
 
@@ -91,8 +96,7 @@ def cohort_shift(hub: DataFrame, from_year: int = 16, to_year: int = 23) -> Data
     range label (for example ``FY16_23``) and ``original_period`` keeps the old value.
     Periods that are not ``FY`` followed by a number are dropped.
     """
-    year = F.when(F.col("period").rlike(r"^FY[0-9]+$"),
-                  F.expr("try_cast(substring(period, 3) AS INT)"))
+    year = fiscal_year(F.col("period"))
     label = f"FY{from_year}_{to_year}"
     return (hub
             .withColumn("__year", year)

@@ -15,13 +15,13 @@ import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachcast.functions.labels import (batch_id, coalesce_sector, normalize_period,
                                         parse_bool_text, people_flag, result_type_label)
-from reachcast.operators.demographics import (cohort_shift, latest_household_rows,
-                                              with_demographic_totals)
+from reachcast.operators.demographics import (cohort_shift, fiscal_year,
+                                              latest_household_rows, with_demographic_totals)
 from reachcast.plans import meta as M
 from reachcast.plans import reach as R
 from reachcast.plans.archive import conform, restamped
@@ -270,24 +270,33 @@ def agg_results(inputs: R.ReachInputs, manual: DataFrame, dim_project: DataFrame
     return to_agg_results(stacked, dim_project, dim_program, now)
 
 
-def indicator_counts(inputs: R.ReachInputs, multi_year: bool = False,
-                     from_year: int = 16, to_year: int = 23) -> DataFrame:
-    """Valid hub rows with their own reconciled counts (aged to ``to_year`` for the
-    multi-year mode). Rows reaching no bracket count 0."""
-    rows = inputs.flagged().filter(F.col("invalid_reason").isNull()).drop("invalid_reason")
-    if multi_year:
-        rows = cohort_shift(rows, from_year, to_year)
-    return with_demographic_totals(rows, inputs.class_shares)
+def rows_in_both_modes(rows: DataFrame, level: str, from_year: int = 16,
+                       to_year: int = 23) -> DataFrame:
+    """Each row once as reported (shift 0) and, when its fiscal year lies in
+    ``from_year``..``to_year``, once more aged forward to ``to_year`` under the range
+    label, each labelled with its result type and batch number; one pass over ``rows``."""
+    year = fiscal_year(F.col("period"))
+
+    def mode(name: str, period: Column, shift: Column) -> Column:
+        label = result_type_label(name, level, "Reach")
+        return F.struct(F.lit(label).alias("result_type"), batch_id(F.lit(label)).alias("batch_id"),
+                        period.alias("period"), shift.cast("int").alias("shift"))
+
+    single = mode("single", F.col("period"), F.lit(0))
+    multi = F.when(year.between(from_year, to_year),
+                   mode("multi", F.lit(f"FY{from_year}_{to_year}"), F.lit(to_year) - year))
+    others = [c for c in rows.columns if c != "period"]
+    return (rows.withColumn("__mode", F.explode(F.array_compact(F.array(single, multi))))
+            .select(*others, "__mode.*"))
 
 
 def indicator_results(inputs: R.ReachInputs, dim_project: DataFrame, dim_program: DataFrame,
                       now: dt.datetime) -> DataFrame:
-    """The indicator result table: every valid hub row once per year mode."""
-    frames = []
-    for mode in ("single", "multi"):
-        rows = indicator_counts(inputs, multi_year=(mode == "multi"))
-        frames.append(labelled(rows, result_type_label(mode, "indicator_Project", "Reach")))
-    stacked = clean_result_fields(union_results(*frames))
+    """The indicator result table: every valid hub row once per year mode, from one
+    scan of the hub (the per-row counts need only a broadcast lookup)."""
+    rows = inputs.flagged().filter(F.col("invalid_reason").isNull()).drop("invalid_reason")
+    both = rows_in_both_modes(rows, "indicator_Project")
+    stacked = clean_result_fields(with_demographic_totals(both, inputs.class_shares))
     stacked = lookup_surrogate_ids(stacked, dim_project, dim_program)
     out = stacked.select(
         "batch_id", "result_type", F.col("country").alias("country_name"), "period", "year",
