@@ -158,27 +158,30 @@ def _sex_factors() -> tuple[Column, Column]:
     return m, f
 
 
-def cell_extremes(rows: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
-    """Per group of rows (``keys``) and bracket: the sum and the maximum over the rows
-    of their male people (``sm``, ``mm``) and female people (``sf``, ``mf``).
+COMBO_KEYS = ["age_group", "shift", "sex_disaggregation", "male_percentage"]
+
+
+def combine_rows(rows: DataFrame, keys: list[str], extra=()) -> DataFrame:
+    """Rows of each group (``keys``) combined per age group, shift, sex label and male
+    share: the sum, maximum and minimum of their values (numerator x equivalency), plus
+    any ``extra`` aggregates. Such rows have the same bracket weights and sex factors,
+    so ``spread_combined`` gives exact per-bracket sums and maxima from them."""
+    rows = with_zero_shift(rows)
+    value = F.col("numerator") * F.col("equivalency")
+    return rows.groupBy(*keys, *COMBO_KEYS).agg(
+        F.sum(value).alias("__vs"), F.max(value).alias("__vmax"), F.min(value).alias("__vmin"),
+        *extra)
+
 
-    Rows of a group that share age group, shift, sex label and male share have the same
-    bracket weights and sex factors, so they are combined before spreading: a bracket's
-    sum is weight x factor x (sum of values), its maximum weight x factor x (largest
-    value, or smallest when the factor is negative), where a value is numerator x
-    equivalency. Spreading then forms one row per such combination rather than one per
-    reported value, and partial aggregation keeps a group holding a large share of the
-    rows from reaching one task whole.
+def spread_combined(combos: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
+    """Per group (``keys``) and bracket, the sum and maximum over the combined rows of
+    male people (``sm``, ``mm``) and female people (``sf``, ``mf``): a bracket's sum is
+    weight x factor x (sum of values), its maximum weight x factor x (largest value, or
+    smallest when the factor is negative).
 
     A combination whose age group reaches no bracket gives one row with a null bracket
     and zero people, so groups made only of such rows still exist downstream.
-    Columns: keys, bracket, is_child, sm, mm, sf, mf.
     """
-    rows = with_zero_shift(rows)
-    value = F.col("numerator") * F.col("equivalency")
-    combos = (rows.groupBy(*keys, "age_group", "shift", "sex_disaggregation", "male_percentage")
-              .agg(F.sum(value).alias("__vs"), F.max(value).alias("__vmax"),
-                   F.min(value).alias("__vmin")))
     spread = combos.join(weights, on=["age_group", "shift"], how="left")
     w = F.col("weight")
     fm, ff = _sex_factors()
@@ -198,6 +201,18 @@ def cell_extremes(rows: DataFrame, keys: list[str], weights: DataFrame) -> DataF
                  F.sum("__sf").alias("sf"), F.max("__mf").alias("mf")))
 
 
+def cell_extremes(rows: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
+    """Per group of rows (``keys``) and bracket: the sum and the maximum over the rows
+    of their male people (``sm``, ``mm``) and female people (``sf``, ``mf``).
+
+    Rows are combined before spreading (``combine_rows``), so spreading forms one row
+    per combination rather than one per reported value, and partial aggregation keeps
+    a group holding a large share of the rows from reaching one task whole.
+    Columns: keys, bracket, is_child, sm, mm, sf, mf.
+    """
+    return spread_combined(combine_rows(rows, keys), keys, weights)
+
+
 def bucket_sums(df: DataFrame, keys: list[str]) -> DataFrame:
     """Unrounded girls, boys, women and men per group of cells."""
     child = F.col("is_child")

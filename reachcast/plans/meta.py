@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from reachcast.functions.rounding import thing_total
 from reachcast.operators import cascade as C
 from reachcast.operators.causes import attach_causes
-from reachcast.operators.demographics import cell_extremes, cohort_shift
+from reachcast.operators.demographics import (cell_extremes, cohort_shift, combine_rows,
+                                              spread_combined)
 from reachcast.plans.reach import CELL_INPUT_COLUMNS, COUNT_COLUMNS, ReachInputs
 from reachcast.session import keep, materialize
 
@@ -47,18 +48,29 @@ def linked_rows(hub: DataFrame, groups: dict[str, list[str]] | None = TRAINING_G
     return rows.withColumn("meta_link", label).filter(F.col("meta_link").isNotNull())
 
 
-def meta_extremes(rows: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
-    """Per (``keys``, project, bracket): sums and maxima of the people of 'people'
-    rows, and per (``keys``, project) one bracket-less row with the summed things
-    ``sq`` of 'non-people' rows (``p_np`` is a key, so the two never share a group)."""
+def meta_combined(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows combined per (``keys``, project, age group, shift, sex label, male share),
+    with the summed numerators (things) and the latest row_id of each combination; the
+    project cells, thing totals and programme zones of a run all come from this one
+    pass over the hub."""
     base = list(dict.fromkeys(keys + C.PROJECT_KEYS))
-    people = rows.filter(F.col("p_np") == "people")
     cols = list(dict.fromkeys(base + CELL_INPUT_COLUMNS + ["shift"]))
-    people_cells = (cell_extremes(people.select(*cols), base, weights)
+    return combine_rows(rows.select(*cols), base,
+                        extra=[F.sum("numerator").alias("__things"),
+                               F.max("row_id").alias("__last_row_id")])
+
+
+def meta_extremes_from(combos: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
+    """Per (``keys``, project, bracket): sums and maxima of the people of 'people'
+    combinations, and per (``keys``, project) one bracket-less row with the summed
+    things ``sq`` of 'non-people' ones (``p_np`` is a key, so the two never share a
+    group)."""
+    base = list(dict.fromkeys(keys + C.PROJECT_KEYS))
+    people_cells = (spread_combined(combos.filter(F.col("p_np") == "people"), base, weights)
                     .withColumn("sq", F.lit(0.0)))
     zero = F.lit(0.0)
-    things = (rows.filter(F.col("p_np") == "non-people")
-              .groupBy(*base).agg(F.sum("numerator").alias("sq"))
+    things = (combos.filter(F.col("p_np") == "non-people")
+              .groupBy(*base).agg(F.sum("__things").alias("sq"))
               .select(*base, F.lit(None).cast("string").alias("bracket"),
                       F.lit(None).cast("boolean").alias("is_child"),
                       zero.alias("sm"), zero.alias("mm"), zero.alias("sf"), zero.alias("mf"),
@@ -66,13 +78,20 @@ def meta_extremes(rows: DataFrame, keys: list[str], weights: DataFrame) -> DataF
     return people_cells.unionByName(things)
 
 
+def meta_extremes(rows: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
+    """``meta_extremes_from`` of the rows' combinations."""
+    return meta_extremes_from(meta_combined(rows, keys), keys, weights)
+
+
 @dataclass
 class MetaRun:
     """One parent-indicator cascade from project cells (``project_cells``) and the
-    zone of each programme's latest row (``program_overlap``)."""
+    zone of each programme's latest row (``program_overlap``); ``combined`` holds the
+    cached combinations both come from, released with the run."""
     project_cells: DataFrame
     program_overlap: DataFrame
     extra_keys: tuple[str, ...] = ()
+    combined: DataFrame | None = None
 
     @property
     def policy(self) -> C.Policy:
@@ -155,12 +174,16 @@ def _single_year_run(rows: DataFrame, inputs: ReachInputs, extra: tuple[str, ...
     keys = PARENT_KEYS + list(extra)
     rows = rows.withColumn("shift", F.lit(0))
     policy = C.Policy(keys=tuple(keys), things=True)
-    projects = materialize(C.project_cells(meta_extremes(rows, keys, inputs.weights), policy),
-                           "meta-project-cells")
+    # Read three times (people, things, zones): cached so the hub is scanned once.
+    combos = keep(meta_combined(rows, keys))
+    projects = materialize(C.project_cells(meta_extremes_from(combos, keys, inputs.weights),
+                                           policy), "meta-project-cells")
+    # A programme's zone is that of its latest row; zone is a key of the combinations,
+    # so the combination holding the programme's highest row_id carries it.
     pk = keys + ["ivs_program_code"]
-    overlap = (rows.groupBy(*pk)
-               .agg(F.max_by("overlap", F.col("row_id")).alias("overlap")))
-    return MetaRun(projects, overlap, extra_keys=extra)
+    overlap = (combos.groupBy(*pk)
+               .agg(F.max_by("overlap", F.col("__last_row_id")).alias("overlap")))
+    return MetaRun(projects, overlap, extra_keys=extra, combined=combos)
 
 
 def meta_single_year(inputs: ReachInputs, groups=TRAINING_GROUPS) -> MetaRun:
