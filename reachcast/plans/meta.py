@@ -87,7 +87,7 @@ def meta_extremes(rows: DataFrame, keys: list[str], weights: DataFrame) -> DataF
 class MetaRun:
     """One parent-indicator cascade from project cells (``project_cells``) and the
     zone of each programme's latest row (``program_overlap``); ``combined`` holds the
-    cached combinations both come from, released with the run."""
+    stored combinations both come from."""
     project_cells: DataFrame
     program_overlap: DataFrame
     extra_keys: tuple[str, ...] = ()
@@ -107,10 +107,9 @@ class MetaRun:
 
     @cached_property
     def spn_cells(self) -> DataFrame:
-        # Cached: a lost block is recomputed from the stored project cells and one
-        # grouped pass over the hub for programme zones, never from a new spread.
-        return keep(C.sponsorship_program_cells(self.project_cells, self.policy,
-                                                self.program_overlap))
+        return materialize(C.sponsorship_program_cells(self.project_cells, self.policy,
+                                                       self.program_overlap),
+                           "meta-sponsorship-cells")
 
     def _program_class(self, projects: DataFrame, people_rule) -> DataFrame:
         keys = self.keys + ["ivs_program_code", "funding"]
@@ -174,8 +173,9 @@ def _single_year_run(rows: DataFrame, inputs: ReachInputs, extra: tuple[str, ...
     keys = PARENT_KEYS + list(extra)
     rows = rows.withColumn("shift", F.lit(0))
     policy = C.Policy(keys=tuple(keys), things=True)
-    # Read three times (people, things, zones): cached so the hub is scanned once.
-    combos = keep(meta_combined(rows, keys))
+    # Read three times (people, things, zones): written once, so the hub is scanned
+    # once and a lost executor costs no new scan.
+    combos = materialize(meta_combined(rows, keys), "meta-combined")
     projects = materialize(C.project_cells(meta_extremes_from(combos, keys, inputs.weights),
                                            policy), "meta-project-cells")
     # A programme's zone is that of its latest row; zone is a key of the combinations,

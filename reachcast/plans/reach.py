@@ -115,11 +115,11 @@ class ReachRun:
 
     @cached_property
     def spn_cells(self) -> DataFrame:
-        # Read by the programme, zone and country levels. Cached: a lost block is
-        # recomputed from the stored project cells and one grouped pass over the hub for
-        # household inputs, never from a new spread.
-        return keep(household_program_cells(self.spn_observed_cells, self.household_decisions,
-                                            self.hh_weights, self.program_keys))
+        # Read by the programme, zone and country levels: written once, so the levels
+        # start from a small scan and a caller's session holds no cached copy.
+        return materialize(household_program_cells(self.spn_observed_cells, self.household_decisions,
+                                                   self.hh_weights, self.program_keys),
+                           "sponsorship-cells")
 
     @cached_property
     def spn_counts(self) -> DataFrame:
