@@ -19,3 +19,34 @@ def test_years_outside_the_range_are_left_out(spark, sf001):
     inputs = R.ReachInputs(hub=hub_frame(spark, rows), agelist=agelist, agemap=agemap)
     out = R.reach_multi_year(inputs).country_counts.collect()
     assert [(r["period"], r["total"]) for r in out] == [("FY16_23", 10)]
+
+
+def test_both_year_modes_from_one_pass(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from reachcast.functions.labels import result_type_label
+    from reachcast.operators.demographics import cohort_shift
+    from reachcast.plans import reach as R
+    from reachcast.plans.results import rows_in_both_modes
+
+    rows = R.ReachInputs.read(spark, odd_dir).hub
+    level = "indicator_Project"
+    got = rows_in_both_modes(rows, level).select("row_id", "period", "shift", "result_type")
+    single = rows.select("row_id", "period", F.lit(0).alias("shift"),
+                         F.lit(result_type_label("single", level, "Reach")).alias("result_type"))
+    multi = cohort_shift(rows).select("row_id", "period", "shift",
+                                      F.lit(result_type_label("multi", level, "Reach"))
+                                      .alias("result_type"))
+    want = single.unionByName(multi)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_both_year_modes_skip_periods_outside_the_range(spark):
+    from reachcast.plans.results import rows_in_both_modes
+
+    # Invented periods: before the range, malformed, first and last year of the range.
+    rows = hub_frame(spark, [{"period": p} for p in ("FY15", "FY2x", "FY16", "FY23")])
+    got = sorted((r["period"], r["shift"]) for r in
+                 rows_in_both_modes(rows, "indicator_Project").collect())
+    assert got == sorted([("FY15", 0), ("FY2x", 0), ("FY16", 0), ("FY23", 0),
+                          ("FY16_23", 7), ("FY16_23", 0)])
