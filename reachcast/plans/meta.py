@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from reachcast.functions.rounding import thing_total
 from reachcast.operators import cascade as C
 from reachcast.operators.causes import attach_causes
-from reachcast.operators.demographics import (cell_extremes, cohort_shift, combine_rows,
-                                              spread_combined)
+from reachcast.operators.demographics import cohort_shift, combine_rows, spread_combined
 from reachcast.plans.reach import CELL_INPUT_COLUMNS, COUNT_COLUMNS, ReachInputs
 from reachcast.session import keep, materialize
 
@@ -227,25 +226,33 @@ def meta_multi_year_projects(inputs: ReachInputs, from_year: int = 16, to_year:
     rows = (cohort_shift(_valid_linked(inputs, groups), from_year, to_year)
             .filter(F.col("multi_year").isin(*MULTI_YEAR_RULES)))
     g = MultiYearProjects.GROUP
-    people = rows.filter(F.col("p_np") == "people")
-    cols = list(dict.fromkeys(g + CELL_INPUT_COLUMNS + ["shift"]))
-    people_cells = cell_extremes(people.select(*cols), g, inputs.weights)
+    attributes = MultiYearProjects.ATTRIBUTES
+    cols = list(dict.fromkeys(g + CELL_INPUT_COLUMNS + ["shift"] + attributes))
+    # People cells, thing totals and attributes all come from this one written pass.
+    combos = materialize(combine_rows(
+        rows.select(*cols), g,
+        extra=[F.sum("numerator").alias("__things_sum"), F.max("numerator").alias("__things_max"),
+               F.max_by(F.struct(*attributes), F.col("row_id")).alias("__attrs"),
+               F.max("row_id").alias("__last_row_id")]), "meta-multi-year-combined")
+    people_cells = spread_combined(combos.filter(F.col("p_np") == "people"), g, inputs.weights)
     is_max = F.col("multi_year") == "Max"
     by_rule = {c: F.coalesce(F.when(is_max, F.col(f"m{c}")).otherwise(F.col(f"s{c}")), F.lit(0.0))
                for c in ("m", "f")}
     people_cells = people_cells.select(*g, *C.CELL_KEYS, by_rule["m"].alias("m"),
                                        by_rule["f"].alias("f"), F.lit(0.0).alias("q"))
-    things = (rows.filter(F.col("p_np") == "non-people")
-              .groupBy(*g).agg(F.max("numerator").alias("xq"), F.sum("numerator").alias("sq"))
+    things = (combos.filter(F.col("p_np") == "non-people")
+              .groupBy(*g).agg(F.max("__things_max").alias("xq"), F.sum("__things_sum").alias("sq"))
               .select(*g, F.lit(None).cast("string").alias("bracket"),
                       F.lit(None).cast("boolean").alias("is_child"),
                       F.lit(0.0).alias("m"), F.lit(0.0).alias("f"),
                       thing_total(F.when(is_max, F.col("xq")).otherwise(F.col("sq")))
                       .cast("double").alias("q")))
     combined = people_cells.unionByName(things)
-    attrs = (rows.groupBy(*g)
-             .agg(F.max_by(F.struct(*MultiYearProjects.ATTRIBUTES), F.col("row_id")).alias("a"),
-                  F.max("row_id").alias("last_row_id"))
+    # A group's attributes are those of its latest row, held by the combination with
+    # the group's highest row_id.
+    attrs = (combos.groupBy(*g)
+             .agg(F.max_by("__attrs", "__last_row_id").alias("a"),
+                  F.max("__last_row_id").alias("last_row_id"))
              .select(*g, "a.*", "last_row_id"))
     return MultiYearProjects(cells=combined, attributes=keep(attrs))
 
