@@ -7,7 +7,7 @@ the few rarest elements of each. Only sets that share one are compared:
 2. Nodes of one size with the same prefix form a group, which meets other groups once per
    shared prefix element and its own members once.
 3. Sizes filter the pairs of groups. Members are then compared by parity bits: each element
-   flips one of 2,048 bits, so the bits that differ never outnumber the elements that do.
+   flips one of 1,024 bits, so the bits that differ never outnumber the elements that do.
 4. What passes is verified on the full sets.
 
 Near-copies of one text form a dense group whose links number the square of its size. Links
@@ -31,7 +31,7 @@ from reachcast.operators.joins import bounded_broadcast
 from reachcast.session import materialize
 
 FREQUENCY_BITS = 16
-PARITY_BITS = 2048
+PARITY_BITS = 1024
 # Members of a prefix element that one task compares with each other at once.
 BLOCK = 1000
 # Nodes whose names may be broadcast, at about 100 bytes each.
@@ -97,22 +97,18 @@ def _members(sketches: DataFrame) -> DataFrame:
     each meets the others block by block, so no task holds them all.
     """
     elements = sketches.where("node is not null").select(
-        "node", "set_group", "n_shingles", "bits", F.posexplode("prefix").alias("at", "element"))
-    name = F.xxhash64("node")
-    shared = materialize(elements.groupBy("element")
-                         .agg(F.min(name).alias("low"), F.max(name).alias("high"),
-                              F.approx_count_distinct(name, 0.05).alias("nodes"))
-                         .where("low <> high")
-                         .select("element", F.ceil(F.col("nodes") / BLOCK).cast("int")
+        "node", "set_group", "n_shingles", F.posexplode("prefix").alias("at", "element"))
+    shared = materialize(elements.groupBy("element").count().where("count > 1")
+                         .select("element", F.ceil(F.col("count") / BLOCK).cast("int")
                                  .alias("blocks")), "shared-elements")
     block, other = F.col("block"), F.col("other")
     return (elements.join(bounded_broadcast(shared), "element")
-            .withColumn("block", F.pmod(name, F.col("blocks")).cast("int"))
+            .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("element", F.least(block, other).alias("first_block"),
                     F.greatest(block, other).alias("second_block"), "block", "node",
-                    "set_group", (F.col("at") == 0).alias("leads"), "n_shingles", "bits")
-            .dropDuplicates(["element", "first_block", "second_block", "node"]))
+                    "set_group", (F.col("at") == 0).alias("leads"), "n_shingles")
+            .distinct())
 
 
 def _pairs_of_runs(table: pa.Table, percent: int, connect_only: bool) -> pa.RecordBatch:
@@ -159,7 +155,8 @@ def _new_run(table: pa.Table) -> np.ndarray:
     return np.concatenate([[True], np.any([k[1:] != k[:-1] for k in keys], axis=0)])
 
 
-def _candidates(members: DataFrame, percent: int, connect_only: bool) -> DataFrame:
+def _candidates(members: DataFrame, sketches: DataFrame, percent: int,
+                connect_only: bool) -> DataFrame:
     """Pairs of nodes with different roots that may be similar; see ``_pairs_of_runs``."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -174,7 +171,11 @@ def _candidates(members: DataFrame, percent: int, connect_only: bool) -> DataFra
             yield _pairs_of_runs(rest, percent, connect_only)
 
     run = ["element", "first_block", "second_block"]
-    return (members.repartition(*run).sortWithinPartitions(*run, "n_shingles", "node")
+    # Bits are the bulk of a row: only runs that still hold two roots get them.
+    undecided = (members.groupBy(*run).agg(F.min("root").alias("low"), F.max("root").alias("high"))
+                 .where("low <> high").select(*run))
+    bits = sketches.where("node is not null").select("node", "bits").dropDuplicates(["node"])
+    return (members.join(undecided, run).join(bits, "node").repartition(*run).sortWithinPartitions(*run, "n_shingles", "node")
             .mapInArrow(search, "a binary, b binary")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
@@ -226,13 +227,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     sketches = materialize(_sketches(docs, words, percent, _frequencies(docs, words)), "sketches")
     members = materialize(_members(sketches), "prefix-members")
-    pairs = materialize(_candidates(members.withColumn("root", F.col("node")), percent, True),
+    pairs = materialize(_candidates(members.withColumn("root", F.col("node")), sketches, percent, True),
                         "first-pairs")
     links = materialize(_verified(pairs, docs, sketches, words, percent), "first-links")
     roots = materialize(connected_components(links), "first-components")
     rooted = (members.join(bounded_broadcast(roots, BROADCAST_NODES), "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
-    pairs = materialize(_candidates(rooted, percent, False).join(pairs, ["a", "b"], "left_anti"),
+    pairs = materialize(_candidates(rooted, sketches, percent, False).join(pairs, ["a", "b"], "left_anti"),
                         "second-pairs")
     links = links.union(_verified(pairs, docs, sketches, words, percent))
     roots = materialize(connected_components(links), "components")
