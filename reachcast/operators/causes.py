@@ -35,12 +35,12 @@ def attach_causes(hub: DataFrame, causes: DataFrame, period: str | None = "FY23"
     a project that holds many rows.
     """
     rows = hub if period is None else hub.filter(F.col("period") == period)
+    if null_objective_is_all:  # before repeats are dropped, so such a cause matches once
+        causes = causes.fillna({"objectivecode": ALL_OBJECTIVES})
     cause_rows = available_causes(causes, distinct_causes).select(
         "causeid", F.col("ivs_project_code").alias("__cause_project"), "objectivecode",
         *(["descode"] if not distinct_causes else []))
     objective = F.col("objectivecode")
     matches = (objective == ALL_OBJECTIVES) | (objective == F.col("ivs_objective_code"))
-    if null_objective_is_all:
-        matches = matches | objective.isNull()
     cond = (F.col("project_code") == F.col("__cause_project")) & matches
     return rows.join(cause_rows, cond, "inner").drop("__cause_project")

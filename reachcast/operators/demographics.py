@@ -19,6 +19,8 @@ CHILD_AGE_LIMIT = 18.0
 # Age groups of rows that count things; they never reach a bracket.
 SENTINEL_AGE_GROUPS = ("Not Applicable", "N/A", "Non-people")
 DEFAULT_SHIFTS = tuple(range(0, 8))
+# Fiscal years have two digits, so no range ages a cohort further than this.
+ALL_SHIFTS = tuple(range(0, 100))
 # Groups whose weights spread a household estimate over children and adults.
 CHILDREN_GROUP = "children"
 ADULTS_GROUP = "adults"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reachcast.functions.labels import merge_categories
 from reachcast.operators import cascade as C
 from reachcast.operators.causes import attach_causes
-from reachcast.operators.demographics import (DEFAULT_SHIFTS, age_class_shares,
+from reachcast.operators.demographics import (ALL_SHIFTS, age_class_shares,
                                               cell_extremes, cohort_shift,
                                               household_estimates, household_inputs,
                                               household_rollup,
@@ -211,13 +211,13 @@ class ReachInputs:
 
     @cached_property
     def weights(self) -> DataFrame:
-        bound = self.age_group_count * len(DEFAULT_SHIFTS) * self.bracket_count
-        return weights_for_join(self.agelist, self.agemap, row_bound=bound)
+        bound = self.age_group_count * len(ALL_SHIFTS) * self.bracket_count
+        return weights_for_join(self.agelist, self.agemap, ALL_SHIFTS, row_bound=bound)
 
     @cached_property
     def class_shares(self) -> DataFrame:
         """Child and adult weight per age group and shift, for per-row counts."""
-        bound = self.age_group_count * len(DEFAULT_SHIFTS)
+        bound = self.age_group_count * len(ALL_SHIFTS)
         return age_class_shares(self.weights, row_bound=bound)
 
     @cached_property

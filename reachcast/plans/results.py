@@ -296,7 +296,9 @@ def indicator_results(inputs: R.ReachInputs, dim_project: DataFrame, dim_program
     scan of the hub (the per-row counts need only a broadcast lookup)."""
     rows = inputs.flagged().filter(F.col("invalid_reason").isNull()).drop("invalid_reason")
     both = rows_in_both_modes(rows, "indicator_Project")
-    stacked = clean_result_fields(with_demographic_totals(both, inputs.class_shares))
+    # A reported value keeps its own sector, even a missing one.
+    stacked = clean_result_fields(
+        with_demographic_totals(both, inputs.class_shares).drop("meta_sector"))
     stacked = lookup_surrogate_ids(stacked, dim_project, dim_program)
     out = stacked.select(
         "batch_id", "result_type", F.col("country").alias("country_name"), "period", "year",

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reachcast.plans import reach as R
 from reachcast.sources.hub import normalize_hub
@@ -38,8 +39,15 @@ def upsert_pairs(counts: DataFrame, result_path: str) -> None:
      .partitionBy(*PAIR).parquet(result_path))
 
 
+def read_by_pair(spark: SparkSession, path: str) -> DataFrame:
+    """A table partitioned by ``PAIR``, whose values stay text: a country may be ``007``."""
+    found = spark.read.parquet(path).schema
+    return spark.read.schema(StructType([StructField(f.name, StringType()) if f.name in PAIR else f
+                                         for f in found])).parquet(path)
+
+
 def read_result(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path).select(*RESULT_COLUMNS)
+    return read_by_pair(spark, result_path).select(*RESULT_COLUMNS)
 
 
 def incremental_refresh(inputs: R.ReachInputs, all_rows: DataFrame, new_rows: DataFrame,
@@ -55,7 +63,7 @@ def start_country_stream(spark: SparkSession, source_dir: str, agelist: DataFram
                          agemap: DataFrame, work_dir: str, files_per_batch: int | None = None,
                          available_now: bool = True, file_glob: str = HUB_FILE_GLOB):
     """Start a stream over the hub files in ``source_dir`` (those whose names match
-    ``file_glob``; each new extract dropped there is picked up once) keeping country
+    ``file_glob``; each new extract dropped there, a file or a folder of files, is picked up once) keeping country
     reach in ``work_dir/result``.
 
     Each micro-batch is written under ``work_dir/arrived/epoch=<id>`` (partitioned by
@@ -67,16 +75,16 @@ def start_country_stream(spark: SparkSession, source_dir: str, agelist: DataFram
     arrived_dir = f"{work_dir}/arrived"
     result_path = f"{work_dir}/result"
     reader = (spark.readStream.schema(HUB_RESULTS)
-              .option("pathGlobFilter", file_glob).option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", "true"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source_dir)
+    stream = reader.parquet(f"{source_dir}/{file_glob}")
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         rows = normalize_hub(batch)
         (rows.write.mode("overwrite").partitionBy(*PAIR)
          .parquet(f"{arrived_dir}/epoch={epoch_id}"))
-        arrived = spark.read.parquet(arrived_dir).drop("epoch")
+        arrived = read_by_pair(spark, arrived_dir).drop("epoch")
         inputs = R.ReachInputs(hub=arrived, agelist=agelist, agemap=agemap)
         touched = rows.select(*PAIR).distinct()
         upsert_pairs(country_reach_for_pairs(inputs, arrived, touched), result_path)
