@@ -93,22 +93,36 @@ def _sketches(docs: DataFrame, words: int, percent: int, frequency: np.ndarray)
 def _members(sketches: DataFrame) -> DataFrame:
     """A row per node and prefix element that another node's prefix shares.
 
-    Members of an element that more than ``BLOCK`` nodes share are dealt into blocks, and
-    each meets the others block by block, so no task holds them all.
+    Near-copies share nearly their whole prefixes, so many elements have the same members;
+    one of them stands for all. Members of an element that more than ``BLOCK`` nodes share are
+    dealt into blocks, and each meets the others block by block, so no task holds them all.
     """
     elements = sketches.where("node is not null").select(
         "node", "set_group", "n_shingles", F.posexplode("prefix").alias("at", "element"))
-    shared = materialize(elements.groupBy("element").count().where("count > 1")
-                         .select("element", F.ceil(F.col("count") / BLOCK).cast("int")
-                                 .alias("blocks")), "shared-elements")
+    name = F.xxhash64("node")
+    shared = materialize(elements.groupBy("element")
+                         .agg(F.min(name).alias("low"), F.max(name).alias("high"))
+                         .where("low <> high").select("element"), "shared-elements")
+    members = materialize(elements.join(bounded_broadcast(shared), "element")
+                          .groupBy("element", "node", "set_group", "n_shingles")
+                          .agg((F.min("at") == 0).alias("leads")), "prefix-members")
+    same = ["nodes", "first_sum", "second_sum"]
+    sums = materialize(members.groupBy("element").agg(
+        F.count(F.lit(1)).alias("nodes"), F.bit_xor(name).alias("first_sum"),
+        F.bit_xor(F.xxhash64("node", F.lit(1))).alias("second_sum")), "member-sums")
+    chosen = sums.groupBy(*same).agg(F.min("element").alias("chosen"))
+    runs = materialize(sums.join(chosen, same).select(
+        "element", "chosen", F.ceil(F.col("nodes") / BLOCK).cast("int").alias("blocks")),
+        "element-runs")
     block, other = F.col("block"), F.col("other")
-    return (elements.join(bounded_broadcast(shared), "element")
-            .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    return (members.join(bounded_broadcast(runs), "element")
+            .groupBy(F.col("chosen").alias("element"), "blocks", "node", "set_group", "n_shingles")
+            .agg(F.max("leads").alias("leads"))
+            .withColumn("block", F.pmod(name, F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("element", F.least(block, other).alias("first_block"),
                     F.greatest(block, other).alias("second_block"), "block", "node",
-                    "set_group", (F.col("at") == 0).alias("leads"), "n_shingles")
-            .distinct())
+                    "set_group", "leads", "n_shingles"))
 
 
 def _pairs_of_runs(table: pa.Table, percent: int, connect_only: bool) -> pa.RecordBatch:
@@ -175,7 +189,8 @@ def _candidates(members: DataFrame, sketches: DataFrame, percent: int,
     undecided = (members.groupBy(*run).agg(F.min("root").alias("low"), F.max("root").alias("high"))
                  .where("low <> high").select(*run))
     bits = sketches.where("node is not null").select("node", "bits").dropDuplicates(["node"])
-    return (members.join(undecided, run).join(bits, "node").repartition(*run).sortWithinPartitions(*run, "n_shingles", "node")
+    return (members.join(undecided, run).join(bits, "node").repartition(*run)
+            .sortWithinPartitions(*run, "n_shingles", "node")
             .mapInArrow(search, "a binary, b binary")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
@@ -226,7 +241,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     names no component unless it has no other id.
     """
     sketches = materialize(_sketches(docs, words, percent, _frequencies(docs, words)), "sketches")
-    members = materialize(_members(sketches), "prefix-members")
+    members = materialize(_members(sketches), "compared-members")
     pairs = materialize(_candidates(members.withColumn("root", F.col("node")), sketches, percent, True),
                         "first-pairs")
     links = materialize(_verified(pairs, docs, sketches, words, percent), "first-links")
