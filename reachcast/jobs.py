@@ -30,6 +30,9 @@ META_KEYS = M.PARENT_KEYS
 PROJECT_ORDER = ["ivs_program_code", "project_code", "overlap", "funding"]
 RESULT_COLUMNS = [name for name, *_ in AGG_RESULT_CONTRACT]
 ARCHIVE_COLUMNS = ["archive_date"] + RESULT_COLUMNS
+INDICATOR_COLUMNS = [name for name, *_ in INDICATOR_RESULT_CONTRACT]
+# Publish time of jobs whose reruns must agree, unless they are given another.
+PUBLISH_TIME = dt.datetime(2025, 7, 14, 9)
 HUB_COLUMNS = [{"sector_for_reporting_in_fy23": "sector",
                 "external_programming_type": "programming_type"}.get(f.name, f.name)
                for f in HUB_RESULTS.fields]
@@ -497,13 +500,21 @@ def indicator_results(spark: SparkSession, base_dir: str) -> DataFrame:
                                 read_table(spark, base_dir, "dim_program"), _now())
 
 
-def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Refresh and publish both result tables; returns the live aggregate table."""
-    now = _now()
-    archive = read_table(spark, base_dir, "result_archive")
-    agg_store = A.ResultStore.create(spark, "agg_results").load(
-        live=A.newest_snapshot(archive), archive=archive)
-    ind_store = A.ResultStore.create(spark, "indicator_results")
+def full_refresh(spark: SparkSession, base_dir: str, store: str | None = None,
+                 now: dt.datetime | None = None) -> DataFrame:
+    """Refresh and publish both result tables; returns the live aggregate table.
+
+    ``store`` names lasting tables (``<store>_agg_live``, ``<store>_indicator_archive`` and
+    so on): each refresh archives what the one before it published. Without it the tables
+    are new and begin with the snapshots in ``base_dir``.
+    """
+    now = now or _now()
+    if store:
+        agg_store = A.ResultStore.named(spark, f"{store}_agg")
+        ind_store = A.ResultStore.named(spark, f"{store}_indicator")
+    else:
+        agg_store = _archive_store(spark, base_dir)
+        ind_store = _indicator_store(spark, base_dir)
     dims = (read_table(spark, base_dir, "dim_project"), read_table(spark, base_dir, "dim_program"))
     inputs = _inputs(spark, base_dir, causes=True)
     agg = RS.agg_results(inputs, read_table(spark, base_dir, "manual_results"), *dims, now)
@@ -519,29 +530,40 @@ def _archive_store(spark: SparkSession, base_dir: str, with_live: bool = True) -
     return store.load(live=A.newest_snapshot(archive) if with_live else None, archive=archive)
 
 
+def _indicator_store(spark: SparkSession, base_dir: str) -> A.ResultStore:
+    archive = read_table(spark, base_dir, "indicator_archive")
+    return A.ResultStore.create(spark, "indicator_results").load(
+        live=A.newest_snapshot(archive), archive=archive)
+
+
 def list_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive snapshots numbered from 1, newest first, with row counts."""
     return A.snapshot_dates(read_table(spark, base_dir, "result_archive"))
 
 
-def prune_archive(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The archive after dropping all but the ten newest snapshots."""
+def prune_archive(spark: SparkSession, base_dir: str, keep: int = A.DEFAULT_KEEP) -> DataFrame:
+    """The archive after dropping all but the ``keep`` newest snapshots."""
     store = _archive_store(spark, base_dir, with_live=False)
-    store.prune(A.DEFAULT_KEEP)
+    store.prune(keep)
     return store.archive().select(*ARCHIVE_COLUMNS)
 
 
-def archive_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The archive after appending the live rows under the current time."""
+def archive_snapshot(spark: SparkSession, base_dir: str,
+                     now: dt.datetime | None = None) -> DataFrame:
+    """The archive after appending the live rows under ``now`` (by default the current time)."""
     store = _archive_store(spark, base_dir)
-    store.archive_live(_now())
+    store.archive_live(now or _now())
     return store.archive().select(*ARCHIVE_COLUMNS)
 
 
-def restore_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The live table after restoring the newest snapshot."""
-    store = _archive_store(spark, base_dir)
-    return store.restore(1).select(*RESULT_COLUMNS)
+def restore_snapshot(spark: SparkSession, base_dir: str, n: int = 1) -> DataFrame:
+    """The live aggregate table after restoring the ``n``-th newest snapshot."""
+    return _archive_store(spark, base_dir).restore(n).select(*RESULT_COLUMNS)
+
+
+def restore_indicator_snapshot(spark: SparkSession, base_dir: str, n: int = 1) -> DataFrame:
+    """The live indicator table after restoring the ``n``-th newest snapshot."""
+    return _indicator_store(spark, base_dir).restore(n).select(*INDICATOR_COLUMNS)
 
 
 def publish_results(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -552,9 +574,10 @@ def publish_results(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.publish(new_rows, _now()).select(*ARCHIVE_COLUMNS)
 
 
-def republish_staged(spark: SparkSession, base_dir: str) -> DataFrame:
+def republish_staged(spark: SparkSession, base_dir: str,
+                     now: dt.datetime | None = None) -> DataFrame:
     """Staged rows published again; returns the rows now live."""
-    now = _now()
+    now = now or _now()
     rows = RS.reload_staged(read_table(spark, base_dir, "staged_results"), now)
     valid = rows.filter(F.col("result_type").isNotNull() & F.col("period").isNotNull()
                         & F.col("girls").isNotNull() & F.col("boys").isNotNull()
@@ -567,6 +590,17 @@ def republish_staged(spark: SparkSession, base_dir: str) -> DataFrame:
         "boys", "men", "women", "total", "insert_date", "update_date")
 
 
+def republish_staged_indicators(spark: SparkSession, base_dir: str,
+                                now: dt.datetime = PUBLISH_TIME) -> DataFrame:
+    """Staged indicator rows published again; returns the rows now live. Rows that break the
+    table's rules go to a table of rejected rows instead, with their reasons."""
+    rows = RS.reload_staged_indicators(read_table(spark, base_dir, "staged_indicators"), now)
+    store = _indicator_store(spark, base_dir)
+    valid = store.set_aside_invalid(rows, INDICATOR_RESULT_CONTRACT)
+    store.publish(valid, now, contract=INDICATOR_RESULT_CONTRACT)
+    return store.live().select(*INDICATOR_COLUMNS)
+
+
 def _live_stand_in(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.newest_snapshot(read_table(spark, base_dir, "result_archive"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachcast.operators.joins import bounded_broadcast
+from reachcast.session import materialize
 from reachcast.sources.hub import PEOPLE_LABELS
 
 SEX_LABELS = ("Male", "Female", "Total")
@@ -91,9 +92,9 @@ def hub_quality_report(hub: DataFrame, agemap: DataFrame, age_group_count: int |
 
 def statement_frequency(hub: DataFrame) -> DataFrame:
     """For every row, how many rows share exactly its indicator statement (null for a
-    null statement). Counted by aggregation and joined back, so a statement shared
-    by a third of all rows is split by adaptive skew handling, not gathered."""
+    null statement). The counts are written before they are joined back: only then does
+    adaptive skew handling split a statement that a third of all rows share."""
     counts = (hub.filter(F.col("indicator_statement").isNotNull())
               .groupBy("indicator_statement")
               .agg(F.count(F.lit(1)).alias("statement_count")))
-    return hub.join(counts, on="indicator_statement", how="left")
+    return hub.join(materialize(counts, "statement-counts"), on="indicator_statement", how="left")

@@ -17,11 +17,12 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachcast.functions.labels import audit_timestamp
 from reachcast.operators.joins import bounded_broadcast
+from reachcast.session import materialize
 from reachcast.sources.schemas import AGG_RESULT_CONTRACT, contract_schema
 
 DEFAULT_KEEP = 10
@@ -31,9 +32,8 @@ class ValidationError(ValueError):
     """New rows break the table contract; nothing was changed."""
 
 
-def contract_violations(df: DataFrame, contract=AGG_RESULT_CONTRACT,
-                        key: str | None = None) -> DataFrame:
-    """One row per (row, broken rule): missing required values and text over length."""
+def broken_rules(df: DataFrame, contract=AGG_RESULT_CONTRACT) -> Column:
+    """The rules each row of ``df`` breaks: missing required values and text over length."""
     checks = []
     present = set(df.columns)
     for name, _dtype, max_len, required in contract:
@@ -47,9 +47,14 @@ def contract_violations(df: DataFrame, contract=AGG_RESULT_CONTRACT,
             checks.append(F.when(F.length(F.col(name)) > max_len,
                                  F.struct(F.lit("too_long").alias("rule"),
                                           F.lit(name).alias("column_name"))))
+    return F.array_compact(F.array(*checks))
+
+
+def contract_violations(df: DataFrame, contract=AGG_RESULT_CONTRACT,
+                        key: str | None = None) -> DataFrame:
+    """One row per (row, broken rule)."""
     ids = [key] if key else []
-    broken = F.array_compact(F.array(*checks))
-    return (df.select(*ids, F.explode(broken).alias("v"))
+    return (df.select(*ids, F.explode(broken_rules(df, contract)).alias("v"))
             .select(*ids, "v.rule", "v.column_name"))
 
 
@@ -123,9 +128,17 @@ class ResultStore:
     @classmethod
     def create(cls, spark: SparkSession, prefix: str = "results") -> "ResultStore":
         """A store with fresh table names (for one run, or for tests)."""
-        tag = uuid.uuid4().hex[:12]
-        return cls(spark, f"{prefix}_live_{tag}", f"{prefix}_archive_{tag}",
-                   f"{prefix}_staged_{tag}")
+        return cls.named(spark, f"{prefix}_{uuid.uuid4().hex[:12]}")
+
+    @classmethod
+    def named(cls, spark: SparkSession, name: str) -> "ResultStore":
+        """The lasting store of that name; publishing creates its tables when they are
+        missing, and archives what is live when they are there."""
+        return cls(spark, f"{name}_live", f"{name}_archive", f"{name}_staged")
+
+    @property
+    def rejected_table(self) -> str:
+        return f"{self.staging_table}_rejected"
 
     # --- reading
     def live(self) -> DataFrame:
@@ -170,6 +183,15 @@ class ResultStore:
         rows.write.mode("overwrite").saveAsTable(self.staging_table)
         return self.spark.table(self.staging_table)
 
+    def set_aside_invalid(self, rows: DataFrame, contract=AGG_RESULT_CONTRACT) -> DataFrame:
+        """Add rows that break the contract to the table of rejected rows, each with its
+        broken rules; returns the other rows."""
+        checked = materialize(rows.withColumn("broken_rules", broken_rules(rows, contract)),
+                              "checked-results")
+        (checked.filter(F.size("broken_rules") > 0)
+         .write.mode("append").saveAsTable(self.rejected_table))
+        return checked.filter(F.size("broken_rules") == 0).drop("broken_rules")
+
     def replace_live(self, rows: DataFrame) -> None:
         """Replace the live rows, keeping the table's definition."""
         if self.spark.catalog.tableExists(self.live_table):

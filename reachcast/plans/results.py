@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reachcast.functions.labels import (batch_id, coalesce_sector, normalize_period,
                                         parse_bool_text, people_flag, result_type_label)
+from reachcast.functions.rounding import BUCKETS
 from reachcast.operators.demographics import (cohort_shift, fiscal_year,
                                               latest_household_rows, with_demographic_totals)
 from reachcast.plans import meta as M
@@ -58,8 +59,14 @@ def ingest_manual_results(manual: DataFrame) -> DataFrame:
 
 
 def latest_ids(dim: DataFrame, code: str, dim_id: str, out_code: str, out_id: str) -> DataFrame:
-    """One id per code: a code listed twice resolves to its largest id."""
-    return dim.groupBy(F.col(code).alias(out_code)).agg(F.max(dim_id).alias(out_id))
+    """One id per code: a code listed twice resolves to its largest id.
+
+    Written before it is joined: only then does adaptive skew handling split a code, or a
+    missing one, that very many rows have.
+    """
+    ids = (dim.filter(F.col(code).isNotNull())
+           .groupBy(F.col(code).alias(out_code)).agg(F.max(dim_id).alias(out_id)))
+    return materialize(ids, out_id.replace("_", "-"))
 
 
 def lookup_surrogate_ids(df: DataFrame, dim_project: DataFrame, dim_program: DataFrame,
@@ -184,16 +191,6 @@ def meta_run_steps(inputs: R.ReachInputs) -> list[Callable[[], tuple[list[DataFr
     return [step(mode) for mode in META_MODES]
 
 
-def reach_result_levels(inputs: R.ReachInputs) -> list[DataFrame]:
-    """Every reach level of a full refresh as lazy frames (one plan per frame)."""
-    return [f for step in reach_run_steps(inputs) for f in step()[0]]
-
-
-def meta_result_levels(inputs: R.ReachInputs) -> list[DataFrame]:
-    """Every parent-indicator level of a full refresh as lazy frames."""
-    return [f for step in meta_run_steps(inputs) for f in step()[0]]
-
-
 def _stackable(frame: DataFrame) -> DataFrame:
     # One numeric type per measure, so runs of every grain stack into one table.
     casts = {c: F.col(c).cast("long") for c in COUNT_COLUMNS if c != "total" and c in frame.columns}
@@ -255,7 +252,8 @@ def to_agg_results(stacked: DataFrame, dim_project: DataFrame, dim_program: Data
         col("programming_type").alias("programming_type"),
         col("causeid").alias("data_request_id"),
         col("meta_link").alias("ivs_indicator_code"), col("is_people").alias("is_people"),
-        "girls", "boys", "women", "men", F.col("total").cast("decimal(38,2)").alias("total"))
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in BUCKETS],
+        F.col("total").cast("decimal(38,2)").alias("total"))
     rows = lookup_surrogate_ids(rows, dim_project, dim_program, project_col="ivs_project_code")
     return restamped(conform(rows, AGG_RESULT_CONTRACT), now)
 
@@ -324,6 +322,16 @@ def reload_staged(staged: DataFrame, now: dt.datetime) -> DataFrame:
     return restamped(rows, now)
 
 
+def reload_staged_indicators(staged: DataFrame, now: dt.datetime) -> DataFrame:
+    """Staged indicator rows ready to publish again: as ``reload_staged``, with missing
+    counts set to zero and amounts rounded to cents. A missing total stays missing."""
+    counts = {c: F.coalesce(F.col(c), F.lit(0)) for c in BUCKETS}
+    amounts = {c: F.round(F.col(c), 2) for c in ("numerator", "denominator", "total")}
+    rows = staged.withColumns({"is_people": parse_bool_text(F.col("is_people")),
+                               "batch_id": batch_id(F.col("result_type")), **counts, **amounts})
+    return restamped(conform(rows, INDICATOR_RESULT_CONTRACT), now)
+
+
 def staged_violations(staged: DataFrame) -> DataFrame:
     """Rule breaks of staged rows, one row per (export index, rule, column)."""
     limits = {name: max_len for name, _t, max_len, _r in AGG_RESULT_CONTRACT if max_len}

@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachcast.operators.joins import bounded_broadcast
-
 VIEW_COLUMNS = ["period", "country_name", "{id}", "{code}", "girls", "boys", "women", "men",
                 "total", "insert_date", "update_date"]
 # Batch-number ranges of the single-year result types shown by each view.
 PROJECT_REACH_BATCHES = (111000, 111100)
 PROGRAM_REACH_BATCHES = (112000, 112100)
 PROGRAM_META_BATCHES = (122000, 122100)
-MAX_REGISTRY_ROWS = 5_000_000
 
 
 def _batch_view(results: DataFrame, batches: tuple[int, int], id_col: str, code_col: str) -> DataFrame:
@@ -40,10 +37,10 @@ def view_program_meta(results: DataFrame) -> DataFrame:
 def view_project_indicator(indicator_rows: DataFrame, registry: DataFrame,
                            code_col: str = "indicator_code") -> DataFrame:
     """Indicator rows with the registry's official statement (rows whose code is not
-    registered are left out). The registry is broadcast when its row count allows."""
+    registered are left out). Spark chooses the join by the registry's size in bytes, since
+    statements can be long."""
     reg = registry.select(F.col("indicator_code").alias(code_col),
                           F.col("indicator_statement").alias("registry_statement"))
-    reg = bounded_broadcast(reg, MAX_REGISTRY_ROWS, row_bound=registry.count())
     return indicator_rows.join(reg, on=code_col, how="inner")
 
 

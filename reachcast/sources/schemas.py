@@ -85,6 +85,8 @@ AGG_RESULTS = contract_schema(AGG_RESULT_CONTRACT)
 RESULT_ARCHIVE = contract_schema(AGG_RESULT_CONTRACT, with_archive_date=True)
 INDICATOR_RESULTS = contract_schema(INDICATOR_RESULT_CONTRACT)
 
+INDICATOR_ARCHIVE = contract_schema(INDICATOR_RESULT_CONTRACT, with_archive_date=True)
+
 STAGED_RESULTS = _schema(
     ("unnamed_0", L), ("result_type", S), ("country_name", S), ("period", S), ("sector", S),
     ("ivs_program_code", S), ("ivs_project_code", S), ("programming_type", S),
@@ -103,5 +105,6 @@ TABLE_SCHEMAS = {
     "indicator_registry": INDICATOR_REGISTRY,
     "manual_results": MANUAL_RESULTS,
     "result_archive": RESULT_ARCHIVE,
+    "indicator_archive": INDICATOR_ARCHIVE,
     "staged_results": STAGED_RESULTS,
 }

@@ -1,10 +1,12 @@
 """Publishing, pruning, restoring and republishing result tables round-trip."""
 
 import datetime as dt
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from reachcast import jobs
 from reachcast.plans import archive as A
 from reachcast.plans.results import reload_staged
 from reachcast.sources.tables import read_table
@@ -94,3 +96,35 @@ def test_reload_staged_parses_flags_and_restamps(spark):
     assert all(r["insert_date"] == NOW_SECOND and r["update_date"] == NOW_SECOND
                for r in out.values())
     assert "unnamed_0" not in reload_staged(staged, NOW).columns
+
+
+def test_lasting_store_archives_what_it_published(spark, archive):
+    first, second = (A.nth_snapshot(archive, n).drop("archive_date") for n in (3, 2))
+    name = f"lasting_{uuid.uuid4().hex[:8]}"
+    A.ResultStore.named(spark, name).publish(first, NOW)
+    after = A.ResultStore.named(spark, name).publish(second, NOW + dt.timedelta(days=1))
+    dates = ["archive_date", "insert_date", "update_date"]
+    kept = after.drop(*dates)
+    assert _rows(kept) == _rows(first.select(*kept.columns))
+
+
+def test_restore_indicator_snapshot(spark, odd_dir):
+    snapshots = read_table(spark, odd_dir, "indicator_archive")
+    dates = sorted({r[0] for r in snapshots.select("archive_date").collect()}, reverse=True)
+    restored = jobs.restore_indicator_snapshot(spark, odd_dir, n=2)
+    expected = snapshots.filter(F.col("archive_date") == dates[1]).select(*restored.columns)
+    assert _rows(restored) == _rows(expected)
+
+
+def test_republish_staged_indicators(spark, odd_dir):
+    staged = read_table(spark, odd_dir, "staged_indicators").collect()
+    valid = [r for r in staged if None not in (r["result_type"], r["period"], r["year"])]
+    live = jobs.republish_staged_indicators(spark, odd_dir, now=NOW).collect()
+    cents = lambda v: None if v is None else round(float(v), 2)
+    key = lambda r, flag: repr((r["result_type"], r["period"], r["year"], r["indicator_code"], flag,
+                                *[r[c] or 0 for c in ("girls", "boys", "women", "men")],
+                                *[cents(r[c]) for c in ("numerator", "denominator", "total")]))
+    flags = {"True": True, "False": False}
+    assert sorted(key(r, r["is_people"]) for r in live) == \
+        sorted(key(r, flags.get(r["is_people"])) for r in valid)
+    assert all(r["insert_date"] == NOW_SECOND and r["girls"] is not None for r in live)
