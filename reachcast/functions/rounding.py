@@ -22,43 +22,22 @@ def stable(c: Column) -> Column:
     return F.round(F.coalesce(c, F.lit(0.0)), STABLE_DECIMALS)
 
 
-def rounded_target(total: Column) -> Column:
-    """Whole number of people for an unrounded total: at least 1, rounded up
-    unless the fraction is within the tolerance."""
-    return _target_of_stable(F.round(total, STABLE_DECIMALS))
-
-
 def _target_of_stable(t: Column) -> Column:
+    """Whole number of people for an unrounded total: at least 1, rounded up unless the
+    fraction is within the tolerance."""
     return (F.when(t < 1, F.lit(1.0))
             .when(t - F.floor(t) < TARGET_TOLERANCE, F.floor(t).cast("double"))
             .otherwise(F.ceil(t).cast("double")))
 
 
-def reconciled_counts(girls: Column, boys: Column, women: Column, men: Column) -> dict[str, Column]:
-    """Round four unrounded buckets so they add up to the rounded-up total.
-
-    Each bucket is rounded half to even; the whole difference from the target goes
-    to the first bucket (girls, boys, women, men) whose value is not zero. If all
-    four are zero they stay zero. A small bucket can become negative.
-    """
-    raw = [stable(girls), stable(boys), stable(women), stable(men)]
-    total = raw[0] + raw[1] + raw[2] + raw[3]
-    target = rounded_target(total)
-    rounded = [F.bround(v, 0) for v in raw]
-    diff = target - (rounded[0] + rounded[1] + rounded[2] + rounded[3])
-    out = {}
-    earlier_zero = F.lit(True)
-    for name, value, r in zip(BUCKETS, raw, rounded):
-        takes_rest = earlier_zero & (value != 0)
-        out[name] = (r + F.when(takes_rest, diff).otherwise(F.lit(0.0))).cast("long")
-        earlier_zero = earlier_zero & (value == 0)
-    return with_sums(out)
-
-
 def with_reconciled_counts(df: DataFrame, girls: Column, boys: Column, women: Column,
                           men: Column, floor_only: bool = False) -> DataFrame:
-    """``df`` with girls, boys, women, men, male, female and total added, as
-    ``reconciled_counts`` (or ``floored_counts`` with ``floor_only``) computes them.
+    """``df`` with whole girls, boys, women, men, male, female and total added.
+
+    The four unrounded buckets are rounded so that they add up to the rounded-up total:
+    each is rounded half to even, and the whole difference goes to the first bucket (girls,
+    boys, women, men) whose value is not zero. If all four are zero they stay zero. A small
+    bucket can become negative. With ``floor_only`` each bucket is floored on its own.
 
     Every rounded value feeds several counts, partly inside conditional branches where
     Spark does not share common subexpressions; each intermediate is therefore its own
@@ -90,13 +69,6 @@ def with_reconciled_counts(df: DataFrame, girls: Column, boys: Column, women: Co
     return out.withColumns({k: v for k, v in sums.items() if k not in BUCKETS}).drop(*raw)
 
 
-def floored_counts(girls: Column, boys: Column, women: Column, men: Column) -> dict[str, Column]:
-    """Floor each bucket on its own, without reconciliation."""
-    out = {name: F.floor(stable(c)).cast("long")
-           for name, c in zip(BUCKETS, (girls, boys, women, men))}
-    return with_sums(out)
-
-
 def with_sums(buckets: dict[str, Column]) -> dict[str, Column]:
     """Add male, female and total to four bucket expressions."""
     out = dict(buckets)

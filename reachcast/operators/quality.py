@@ -35,11 +35,6 @@ def copy_groups(hub: DataFrame) -> DataFrame:
                  F.max("row_id").alias("last_row_id")))
 
 
-def deduplicated_hub(hub: DataFrame) -> DataFrame:
-    """The hub with each group of copies reduced to its earliest row."""
-    return copy_groups(hub).select(*hub.columns)
-
-
 def fiscal_year_close(period) -> F.Column:
     """Time the reporting window of fiscal year FYnn closes; null if unparsable."""
     year = F.when(period.rlike(r"^FY[0-9]{2}$"),

@@ -52,13 +52,6 @@ def flag_invalid(hub: DataFrame, agemap: DataFrame, age_group_count: int | None
             .select(*hub.columns, "invalid_reason"))
 
 
-def valid_hub(hub: DataFrame, agemap: DataFrame) -> DataFrame:
-    """Valid rows of an already normalised hub."""
-    return (flag_invalid(hub, agemap)
-            .filter(F.col("invalid_reason").isNull())
-            .drop("invalid_reason"))
-
-
 def read_hub(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hub with its declared schema and published column names."""
     return normalize_hub(read_table(spark, base_dir, "hub_results"))

@@ -24,16 +24,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
         reader = reader.schema(schema)
     df = reader.parquet(table_path(base_dir, name))
     return df.toDF(*[c.lower() for c in df.columns])
-
-
-class Tables:
-    """Lazy access to the input tables of one folder."""
-
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
-        self.base_dir = base_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.base_dir, name)

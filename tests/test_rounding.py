@@ -3,14 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reachcast.functions.rounding import floored_counts, reconciled_counts, thing_total
+from reachcast.functions.rounding import thing_total, with_reconciled_counts
 from reachcast.operators.demographics import age_weights
 
 
-def _reconcile(spark, g, b, w, m):
+def _reconcile(spark, g, b, w, m, floor_only=False):
     df = spark.createDataFrame([(g, b, w, m)], "g double, b double, w double, m double")
-    out = df.select(*[e.alias(k) for k, e in reconciled_counts(
-        F.col("g"), F.col("b"), F.col("w"), F.col("m")).items()]).collect()[0]
+    out = with_reconciled_counts(df, *[F.col(c) for c in df.columns], floor_only=floor_only).first()
     return out["girls"], out["boys"], out["women"], out["men"], out["total"]
 
 
@@ -29,10 +28,7 @@ def test_reconciled_counts(spark, raw, expected):
 
 
 def test_floored_counts_floor_each_bucket(spark):
-    df = spark.createDataFrame([(1.9999999, 2.5, 0.0, 7.0000001)], "g double, b double, w double, m double")
-    out = df.select(*[e.alias(k) for k, e in floored_counts(
-        F.col("g"), F.col("b"), F.col("w"), F.col("m")).items()]).collect()[0]
-    assert (out["girls"], out["boys"], out["women"], out["men"], out["total"]) == (2, 2, 0, 7, 11)
+    assert _reconcile(spark, 1.9999999, 2.5, 0.0, 7.0000001, floor_only=True) == (2, 2, 0, 7, 11)
 
 
 @pytest.mark.parametrize("value, expected", [(None, 1), (-3.0, 1), (0.4, 1), (1.0, 1),
