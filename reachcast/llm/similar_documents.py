@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachcast.llm.components import connected_components
-from reachcast.llm.text import shingle_sets, text_key
+from reachcast.llm.text import shingle_sets, small_batches, text_key
 from reachcast.operators.joins import bounded_broadcast
 from reachcast.session import materialize
 
@@ -42,7 +42,7 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
     """How many shingles of the corpus fall in each of 65,536 hash ranges."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << FREQUENCY_BITS, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             for own in shingle_sets(batch.column("text"), words):
                 np.add.at(total, (own >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64), 1)
         place = np.flatnonzero(total)
@@ -59,7 +59,7 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
 def _sketches(docs: DataFrame, words: int, percent: int, frequency: np.ndarray) -> DataFrame:
     """Per document: its set's size and name, its group, and its prefix and parity bits."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             node, group, size, prefixes, bits = [], [], [], [], []
             for own in shingle_sets(batch.column("text"), words):
                 n = len(own)
@@ -208,7 +208,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, words: int
         chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key(F.col("text")) == F.col("_key")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             own = [x.tobytes() for x in shingle_sets(batch.column("text"), words)]
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(own, pa.binary())],
                                              names=["node", "elements"])

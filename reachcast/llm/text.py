@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MIX = np.uint64(0x9E3779B97F4A7C15)
+# Texts whose words a task holds at once.
+TEXTS_AT_ONCE = 1000
 
 
 def ascii_lower(text: Column) -> Column:
@@ -24,6 +28,13 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(text, F.lit(1))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``TEXTS_AT_ONCE``."""
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Lower-cased words between ASCII white space, flat, and how many each text has.
 
@@ -32,7 +43,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
+    # Trimmed first: that copies a slice of an array, which ``ascii_lower`` would read wrongly.
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_trim_whitespace(texts)))
     words, counts = lists.flatten(), np.diff(lists.offsets.to_numpy())
     blank = pc.equal(words, "").to_numpy(zero_copy_only=False)
     if blank.any():

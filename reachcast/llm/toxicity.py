@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachcast.llm.labels import FOLDS, training_texts
-from reachcast.llm.text import split_words
+from reachcast.llm.text import small_batches, split_words
 
 ORDER = 5
 LETTER_BITS = 12
@@ -27,8 +27,6 @@ DISCOUNT = 0.75
 MAX_SEQUENCES = 1_000_000
 # Documents that fit the final two weights and the intercept.
 MAX_CALIBRATION = 20_000
-# Documents whose letters a task holds at once.
-ROWS_AT_ONCE = 2000
 
 
 class LetterModel(NamedTuple):
@@ -55,14 +53,8 @@ def _sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return packed[place], np.repeat(np.arange(len(words)), lengths)
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), ROWS_AT_ONCE):
-            yield batch.slice(start, ROWS_AT_ONCE)
-
-
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _parts(batches):
+    for batch in small_batches(batches):
         words, counts = split_words(batch.column("text"))
         coded = words.dictionary_encode()
         toxic = np.repeat(batch.column("label").to_numpy(), counts)
@@ -151,7 +143,7 @@ def _with_evidence(rows: DataFrame, model: LetterModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = LetterModel(*shared.value)
-        for batch in _parts(batches):
+        for batch in small_batches(batches):
             words, counts = split_words(batch.column("text"))
             coded = words.dictionary_encode()
             ratios = expression_ratios(coded.dictionary.to_pylist(), model)

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from reachcast.llm.nearest_vectors import nearest_vectors
 from reachcast.llm.quality_rules import score_quality
 from reachcast.llm.similar_documents import keep_one_of_each, similar_documents
 from reachcast.llm.source_mix import mix_sources
+from reachcast.llm.text import small_batches, split_words
 from reachcast.llm.token_counts import BYTE_SCORE, count_pieces, count_tokens
 from reachcast.llm.toxicity import score_toxicity
 from reachcast.llm.warc import read_arc, read_warc, write_warc
@@ -36,6 +38,16 @@ def docs(spark):
     return spark.createDataFrame(rows, DOCS)
 
 
+def test_words_of_small_batches():
+    texts = [None, "  A b", "", "C\td É", " ", *[f"Text {n} É" for n in range(2500)]]
+    parts = list(small_batches([pa.RecordBatch.from_pydict({"text": texts})]))
+    assert [len(part) for part in parts] == [1000, 1000, 505]
+    found = [split_words(part.column("text")) for part in parts]
+    assert [w for words, _ in found for w in words.to_pylist()] == [
+        w.lower().replace("é", "É") for text in texts for w in (text or "").split()]
+    assert np.concatenate([n for _, n in found]).tolist() == [len((t or "").split()) for t in texts]
+
+
 def test_similar_documents(spark, docs):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
