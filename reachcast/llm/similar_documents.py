@@ -228,17 +228,10 @@ def _verified(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, words: int
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(similar, "a binary, b binary")
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Each document with the group of documents it is linked to.
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The rows of ``similar_documents`` with ``root``, which no two groups share.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Words are runs of
-    characters other than ASCII white space, with A-Z lower-cased; a document's set holds its
-    distinct ``words``-word shingles, or all its words as one if it has fewer. Documents are
-    linked when their sets' intersection is at least ``percent`` % of their union. Returns
-    ``doc_id``, ``key`` (the text's hash), ``n_shingles`` and ``component_id``: the smallest
-    id reachable by links, itself included. Null, empty and blank texts have no shingles and
-    no links. Repeated rows give repeated results; an id of null is linked like others but
-    names no component unless it has no other id.
+    Documents without shingles have a root of null.
     """
     sketches = materialize(_sketches(docs, words, percent, _frequencies(docs, words)), "sketches")
     members = materialize(_members(sketches), "compared-members")
@@ -256,21 +249,38 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
              .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     lowest = nodes.groupBy("root").agg(F.min("low").alias("component_id"))
     # Written before the join: Spark then splits a set that very many documents have.
-    named = materialize(nodes.join(lowest, "root").select("node", "component_id"), "named-nodes")
+    named = materialize(nodes.join(lowest, "root").select("node", "root", "component_id"),
+                        "named-nodes")
     return sketches.join(named, "node", "left").select(
-        "doc_id", "key", "n_shingles",
+        "doc_id", "key", "n_shingles", "root",
         F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
         .alias("component_id"))
 
 
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Each document with the group of documents it is linked to.
+
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Words are runs of
+    characters other than ASCII white space, with A-Z lower-cased; a document's set holds its
+    distinct ``words``-word shingles, or all its words as one if it has fewer. Documents are
+    linked when their sets' intersection is at least ``percent`` % of their union. Returns
+    ``doc_id``, ``key`` (the text's hash), ``n_shingles`` and ``component_id``: the smallest
+    id reachable by links, itself included. Null, empty and blank texts have no shingles and
+    no links. Repeated rows give repeated results; an id of null is linked like others but
+    names no component unless it has no other id.
+    """
+    return _grouped(docs, words, percent).drop("root")
+
+
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of ``similar_documents``: its smallest id.
 
-    Documents without words stay. Columns stay as they are.
+    Documents without words stay, and so do unlike texts that share an id or have none. Columns
+    stay as they are.
     """
-    found = similar_documents(docs, words, percent)
+    found = _grouped(docs, words, percent)
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
-    stays = (found.where("n_shingles > 0").groupBy("component_id").agg(F.min(order).alias("one"))
+    stays = (found.where("n_shingles > 0").groupBy("root").agg(F.min(order).alias("one"))
              .select(F.col("one.doc_id").alias("_id"), F.col("one.key").alias("_key"))
              .union(found.where("n_shingles = 0").select("doc_id", "key")).distinct())
     return (docs.join(stays, docs["doc_id"].eqNullSafe(stays["_id"])
