@@ -8,36 +8,27 @@ a rare expression is judged by its parts and an unknown one favours neither clas
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachcast.llm.labels import FOLDS, training_texts
 from reachcast.llm.text import small_batches, split_words
+from reachcast.session import materialize
 
 ORDER = 5
 LETTER_BITS = 12
 DISCOUNT = 0.75
-# Letter sequences that the model keeps, the most frequent first, at 32 bytes each.
-MAX_SEQUENCES = 1_000_000
+# Terms of a model that is sent to every task, at 16 bytes each; a larger one is joined instead.
+BROADCAST_TERMS = 2_000_000
 # Documents that fit the final two weights and the intercept.
 MAX_CALIBRATION = 20_000
 
 
-class LetterModel(NamedTuple):
-    """Log-likelihood ratios, toxic to ordinary, of sequences and of unseen continuations."""
-
-    sequences: np.ndarray
-    ratios: np.ndarray
-    contexts: np.ndarray
-    unseen: np.ndarray
-
-
 def _sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Every letter with the four before it, packed into an integer, and its word's index."""
     pad = "\0" * (ORDER - 1)
@@ -68,85 +59,92 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["sequence", "toxic", "ordinary"])
 
 
-def _backed_off(keys: np.ndarray, counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Kneser-Ney probability of each sequence's last letter, given ``lower``-order ones."""
-    _, context = np.unique(keys >> LETTER_BITS, return_inverse=True)
-    total = np.bincount(context, weights=counts)[context]
-    kinds = np.bincount(context, weights=counts > 0)[context]
-    seen = np.maximum(total, 1)
-    left = np.where(total > 0, DISCOUNT * kinds / seen, 1.0)
-    return np.maximum(counts - DISCOUNT, 0) / seen + left * lower
+def _context(key: str) -> Column:
+    return F.shiftright(key, LETTER_BITS)
+
 
+def _left(total: Column, kinds: Column) -> Column:
+    """Share of a context's probability that Kneser-Ney leaves to the lower order."""
+    return F.when(total > 0, DISCOUNT * kinds / total).otherwise(1.0)
 
-def _shared(keys: np.ndarray, order: int) -> np.ndarray:
-    """Probability of each sequence by how many longer sequences end in it; both classes."""
-    ends, place, before = np.unique(keys & ((1 << LETTER_BITS * order) - 1),
-                                    return_inverse=True, return_counts=True)
+
+def _shared(keys: DataFrame, order: int) -> DataFrame:
+    """``end`` and its probability ``lower``, by how many longer sequences (``key``) end in it."""
+    ends = (keys.groupBy(F.col("key").bitwiseAND(F.lit((1 << LETTER_BITS * order) - 1)).alias("end"))
+            .agg(F.count(F.lit(1)).alias("before")))
+    # A context has at most 2 ** LETTER_BITS continuations.
+    context = Window.partitionBy(_context("end"))
+    total, kinds = F.sum("before").over(context), F.count(F.lit(1)).over(context)
     if order == 1:
-        return (before / before.sum())[place]
-    return _backed_off(ends, before, _shared(ends, order - 1))[place]
+        return ends.select("end", (F.col("before") / total).alias("lower"))
+    below = _shared(ends.select(F.col("end").alias("key")), order - 1)
+    return (ends.select("end", ((F.col("before") - DISCOUNT) / total).alias("own"),
+                        _left(total, kinds).alias("left"),
+                        F.col("end").bitwiseAND(F.lit((1 << LETTER_BITS * (order - 1)) - 1))
+                        .alias("shorter"))
+            .join(below.withColumnRenamed("end", "shorter"), "shorter")
+            .select("end", (F.col("own") + F.col("left") * F.col("lower")).alias("lower")))
 
 
-def fit_letter_model(texts: DataFrame) -> LetterModel:
+def fit_letter_model(texts: DataFrame) -> DataFrame:
     """Fit on every row of ``texts`` (``text``, and ``label`` 1 for toxic or 0).
 
-    All text is counted, on the executors. The model keeps the ``MAX_SEQUENCES`` most
-    frequent letter sequences at most; that bounds what is sent to the driver and back.
+    Returns a table of ``term`` and ``ratio``, the log-likelihood ratio of toxic to ordinary.
+    A term is a letter sequence, or -1 minus a context for what never followed that context.
+    Every sequence counts, however rare.
     """
-    counts = (texts.select("text", "label")
-              .mapInArrow(_count, "sequence long, toxic long, ordinary long")
-              .groupBy("sequence").agg(F.sum("toxic").alias("toxic"),
-                                       F.sum("ordinary").alias("ordinary")).persist())
-    n = F.col("toxic") + F.col("ordinary")
-    sizes = counts.groupBy(F.least(n, F.lit(10_000)).alias("n")).count().toPandas().sort_values(
-        "n", ascending=False)
-    kept = sizes["n"][sizes["count"].cumsum() <= MAX_SEQUENCES]
-    rows = counts.where(n >= int(kept.min() if len(kept) else 10_001)).toPandas()
-    counts.unpersist()
-    rows = rows.sort_values("sequence")
-    keys = rows["sequence"].to_numpy(np.int64)
-    if not len(keys):
-        return LetterModel(*[np.zeros(0, t) for t in (np.int64, float, np.int64, float)])
-    shared = _shared(keys, ORDER - 1)
-    contexts, first = np.unique(keys >> LETTER_BITS, return_index=True)
-    chances, unseen = [], []
-    for name in ("toxic", "ordinary"):
-        own = rows[name].to_numpy(float)
-        chances.append(_backed_off(keys, own, shared))
-        total, kinds = (np.add.reduceat(n, first) for n in (own, (own > 0).astype(float)))
-        unseen.append(np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0))
-    return LetterModel(keys, np.log(chances[0] / chances[1]), contexts,
-                       np.log(unseen[0] / unseen[1]))
-
-
-def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray,
+    counts = materialize(
+        texts.select("text", "label").mapInArrow(_count, "key long, toxic long, ordinary long")
+        .groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")),
+        "letter-counts")
+    context = Window.partitionBy(_context("key"))
+    totals = {c: F.sum(c).over(context) for c in ("toxic", "ordinary")}
+    kinds = {c: F.sum((F.col(c) > 0).cast("int")).over(context) for c in totals}
+    end = F.col("key").bitwiseAND(F.lit((1 << LETTER_BITS * (ORDER - 1)) - 1))
+    rows = counts.select(
+        "key", end.alias("end"),
+        *[_left(totals[c], kinds[c]).alias(f"{c}_left") for c in totals],
+        *[(F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.greatest(totals[c], F.lit(1)))
+          .alias(f"{c}_own") for c in totals]).join(_shared(counts.select("key"), ORDER - 1), "end")
+    chance = lambda c: F.col(f"{c}_own") + F.col(f"{c}_left") * F.col("lower")
+    rows = materialize(rows.select(
+        "key", F.log(chance("toxic") / chance("ordinary")).alias("ratio"),
+        F.log(F.col("toxic_left") / F.col("ordinary_left")).alias("unseen")), "letter-ratios")
+    return rows.select(F.col("key").alias("term"), "ratio").union(
+        rows.groupBy((-1 - _context("key")).alias("term")).agg(F.first("unseen").alias("ratio")))
+
+
+def _lookup(terms: np.ndarray, ratios: np.ndarray, wanted: np.ndarray,
             other: np.ndarray | float) -> np.ndarray:
-    if not len(keys):
+    if not len(terms):
         return np.broadcast_to(np.asarray(other, float), wanted.shape)
-    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[place] == wanted, values[place], other)
+    place = np.minimum(np.searchsorted(terms, wanted), len(terms) - 1)
+    return np.where(terms[place] == wanted, ratios[place], other)
 
 
-def expression_ratios(words: list[str], model: LetterModel) -> np.ndarray:
-    """Each word's log-likelihood ratio, toxic to ordinary, by letter."""
+def expression_ratios(words: list[str], terms: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """Each word's log-likelihood ratio, toxic to ordinary, by letter; ``terms`` are sorted."""
     packed, word = _sequences(words)
-    unseen = _lookup(model.contexts, model.unseen, packed >> LETTER_BITS, 0.0)
-    ratio = _lookup(model.sequences, model.ratios, packed, unseen)
+    unseen = _lookup(terms, ratios, -1 - (packed >> LETTER_BITS), 0.0)
+    ratio = _lookup(terms, ratios, packed, unseen)
     return (np.bincount(word, weights=ratio, minlength=len(words))
             / np.maximum(np.bincount(word, minlength=len(words)), 1))
 
 
-def _with_evidence(rows: DataFrame, model: LetterModel) -> DataFrame:
+def _with_evidence(rows: DataFrame, model: DataFrame) -> DataFrame:
     """``rows`` with ``evidence``: the highest ratio of any word, and the mean of all."""
-    shared = rows.sparkSession.sparkContext.broadcast(tuple(model))
+    if model.limit(BROADCAST_TERMS + 1).count() > BROADCAST_TERMS:
+        return _with_joined_evidence(rows, model)
+    known = model.toPandas().sort_values("term")
+    shared = rows.sparkSession.sparkContext.broadcast(
+        (known["term"].to_numpy(np.int64), known["ratio"].to_numpy(float)))
     kept = [f for f in rows.schema if f.name != "text"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = LetterModel(*shared.value)
         for batch in small_batches(batches):
             words, counts = split_words(batch.column("text"))
             coded = words.dictionary_encode()
-            ratios = expression_ratios(coded.dictionary.to_pylist(), model)
+            ratios = expression_ratios(coded.dictionary.to_pylist(), *shared.value)
             ratios = np.append(ratios[coded.indices.to_numpy()], 0.0)
             starts = np.cumsum(counts) - counts
             some = counts > 0
@@ -164,6 +162,45 @@ def _with_evidence(rows: DataFrame, model: LetterModel) -> DataFrame:
     return rows.mapInArrow(score, schema)
 
 
+def _text_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        words, counts = split_words(batch.column("text"))
+        text = pa.array(np.repeat(np.arange(len(batch)), counts))
+        found = pa.table({"text": text, "word": words}).group_by(["text", "word"]).aggregate(
+            [([], "count_all")]).combine_chunks()
+        for part in found.to_batches():
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c).take(part.column("text")) for c in ("_a", "_b")],
+                 part.column("word").cast(pa.string()), part.column("count_all")],
+                names=["_a", "_b", "word", "n"])
+
+
+def _word_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        packed, word = _sequences(batch.column("word").to_pylist())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("word").take(pa.array(word)), pa.array(packed),
+             pa.array(-1 - (packed >> LETTER_BITS))], names=["word", "term", "unseen"])
+
+
+def _with_joined_evidence(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """The same as ``_with_evidence``, for a model of any size: it is joined to distinct words."""
+    keyed = rows.select("*", *[F.xxhash64("text", F.lit(n)).alias(c) for n, c in ((1, "_a"), (2, "_b"))])
+    found = materialize(keyed.select("_a", "_b", "text").dropDuplicates(["_a", "_b"])
+                        .mapInArrow(_text_words, "_a long, _b long, word string, n long"), "text-words")
+    words = materialize(
+        found.select("word").distinct().mapInArrow(_word_terms, "word string, term long, unseen long")
+        .join(model, "term", "left")
+        .join(model.select(F.col("term").alias("unseen"), F.col("ratio").alias("other")), "unseen", "left")
+        .groupBy("word").agg(F.avg(F.coalesce("ratio", "other", F.lit(0.0))).alias("ratio")),
+        "word-ratios")
+    evidence = found.join(words, "word").groupBy("_a", "_b").agg(
+        F.array(F.max("ratio"), F.sum(F.col("ratio") * F.col("n")) / F.sum("n")).alias("evidence"))
+    return (keyed.drop("text").join(materialize(evidence, "text-evidence"), ["_a", "_b"], "left")
+            .withColumn("evidence", F.coalesce("evidence", F.array(F.lit(0.0), F.lit(0.0))))
+            .drop("_a", "_b"))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher for toxic) of every row of ``docs``.
 
@@ -175,7 +212,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     is 0.
     """
     known = training_texts(docs, labels, "toxic")
-    model = fit_letter_model(known.where(F.col("fold") < FOLDS - 1))
+    model = materialize(fit_letter_model(known.where(F.col("fold") < FOLDS - 1)), "letter-model")
     sample = known.where(F.col("fold") == FOLDS - 1).limit(MAX_CALIBRATION)
     rows = (_with_evidence(sample, model)
             .select("label", array_to_vector("evidence").alias("features")).persist())
