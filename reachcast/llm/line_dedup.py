@@ -1,34 +1,48 @@
-"""Remove passages of three or more lines that appeared before, anywhere in a corpus."""
+"""Remove passages of three lines or over 50 words that appeared before, anywhere in a corpus."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachcast.llm.text import text_key
 from reachcast.session import materialize
 
+# One or two lines are a passage if they have more words.
+SHORT_PASSAGE = 50
+
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """Every run of three lines that hold more than white space, hashed to 128 bits."""
+    """Every passage of up to three lines, hashed to 128 bits; blank lines are left out."""
     line = lambda n: F.get("lines", F.col("at") + n)
     numbered = F.transform(F.split("text", "\n"),
                            lambda x, i: F.struct(i.alias("at"), F.trim(x).alias("line")))
-    return (docs.select("doc_id", text_key(F.col("text")).alias("key"),
-                        F.filter(numbered, lambda x: x["line"] != "").alias("lines"))
-            .select("doc_id", "key", "lines", F.posexplode_outer("lines").alias("at", "first"))
-            .where(line(2).isNotNull())
-            .select(*[F.xxhash64(F.lit(seed), *[line(n)["line"] for n in range(3)]).alias(name)
-                      for seed, name in ((1, "hash_a"), (2, "hash_b"))],
-                    # Documents in order of id, without an id last.
-                    F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
+    counted = F.transform(F.filter(numbered, lambda x: x["line"] != ""), lambda x: F.struct(
+        x["at"].alias("at"), x["line"].alias("line"), F.size(F.split(x["line"], r"\s+")).alias("words")))
+
+    def passage(size: int) -> Column:
+        own = [line(n) for n in range(size)]
+        enough = (own[-1].isNotNull() if size == 3 else
+                  sum((x["words"] for x in own), F.lit(0)) > SHORT_PASSAGE)
+        return F.when(enough, F.struct(
+            *[F.xxhash64(F.lit(seed), *[x["line"] for x in own]).alias(name)
+              for seed, name in ((1, "hash_a"), (2, "hash_b"))],
+            F.array(*[x["at"] for x in own]).alias("covered")))
+
+    return (docs.select("doc_id", text_key(F.col("text")).alias("key"), counted.alias("lines"))
+            .select("doc_id", "key", "lines", F.posexplode("lines").alias("at", "first"))
+            # Documents in order of id, without an id last.
+            .select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
                     .alias("document"), "at",
-                    F.array(*[line(n)["at"] for n in range(3)]).alias("covered")))
+                    F.explode(F.array_compact(F.array(*[passage(n) for n in (1, 2, 3)])))
+                    .alias("passage"))
+            .select("passage.hash_a", "passage.hash_b", "document", "at", "passage.covered"))
 
 
 def remove_repeated_passages(docs: DataFrame, removed: str = "lines_removed") -> DataFrame:
-    """``docs`` without lines in a later copy of three consecutive lines.
+    """``docs`` without lines in a later copy of a passage.
 
+    A passage is three consecutive lines, or one or two that have over 50 words together.
     Lines are compared without the white space around them, and blank lines don't count.
     The first copy, by ``doc_id`` and place in the text, stays; the lines that its repeats
     cover are merged and removed. A repeat that overlaps the first copy removes only what
@@ -37,7 +51,7 @@ def remove_repeated_passages(docs: DataFrame, removed: str = "lines_removed") ->
     short texts stay as they are. Rows that repeat both id and text are treated alike: they
     count as one document.
     """
-    windows = _windows(docs)
+    windows = materialize(_windows(docs), "passages")
     # Written before the join: Spark then splits a passage that very many documents hold.
     repeated = materialize(
         windows.distinct().groupBy("hash_a", "hash_b")
