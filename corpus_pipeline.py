@@ -16,6 +16,7 @@ from reachcast.llm.quality_rules import score_quality
 from reachcast.llm.queries import SOURCE_WEIGHTS
 from reachcast.llm.similar_documents import keep_one_of_each
 from reachcast.llm.source_mix import mix_documents
+from reachcast.llm.text import stripped
 from reachcast.session import materialize
 
 LEAST_QUALITY = 0.3
@@ -31,7 +32,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages seen before; those that held nothing else go."""
     cleaned = remove_repeated_passages(docs, removed="_removed")
-    kept = cleaned.where((F.col("_removed") == 0) | (F.trim("text") != ""))
+    kept = cleaned.where((F.col("_removed") == 0) | (stripped(F.col("text")) != ""))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         kept = kept.withColumn("n_chars", F.when(F.col("_removed") > 0, length)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachcast.llm.text import text_key
+from reachcast.llm.text import stripped, text_key
 from reachcast.session import materialize
 
 # One or two lines are a passage if they have more words.
@@ -16,7 +16,7 @@ def _windows(docs: DataFrame) -> DataFrame:
     """Every passage of up to three lines, hashed to 128 bits; blank lines are left out."""
     line = lambda n: F.get("lines", F.col("at") + n)
     numbered = F.transform(F.split("text", "\n"),
-                           lambda x, i: F.struct(i.alias("at"), F.trim(x).alias("line")))
+                           lambda x, i: F.struct(i.alias("at"), stripped(x).alias("line")))
     counted = F.transform(F.filter(numbered, lambda x: x["line"] != ""), lambda x: F.struct(
         x["at"].alias("at"), x["line"].alias("line"), F.size(F.split(x["line"], r"\s+")).alias("words")))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MIX = np.uint64(0x9E3779B97F4A7C15)
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 # Texts whose words a task holds at once.
 TEXTS_AT_ONCE = 1000
 
@@ -23,6 +24,11 @@ def ascii_lower(text: Column) -> Column:
             .otherwise(F.translate(text, UPPER, UPPER.lower())))
 
 
+def stripped(text: Column) -> Column:
+    """``text`` without the white space around it, line ends and tabs included."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
 def text_key(text: Column) -> Column:
     """Tells apart rows that share a document id; never null."""
     return F.xxhash64(text, F.lit(1))

@@ -1,5 +1,6 @@
-"""Repeated passages in few lines; the texts are invented."""
+"""Repeated passages in few or differently spaced lines; the texts are invented."""
 
+import corpus_pipeline
 from reachcast.llm.line_dedup import remove_repeated_passages
 
 
@@ -14,3 +15,9 @@ def test_long_passages_on_one_or_two_lines(spark):
     assert removed(spark, f"x\n{one}\ny", f"z\n{one}", f"{half}\n{half}s", f"{half}\n{half}s\nq",
                    short, f"{short}\nr") == [
         f"x\n{one}\ny", "z", f"{half}\n{half}s", "q", short, f"{short}\nr"]
+
+
+def test_white_space_around_lines(spark):
+    assert removed(spark, "a\nb\nc\nd", "a\r\n\tb\r\n\r\nc \r\ne") == ["a\nb\nc\nd", "\r\ne"]
+    docs = spark.createDataFrame([(1, "a\nb\nc"), (2, "a\r\nb\r\n\r\nc\r\n")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.remove_repeated_lines(spark, docs, "").collect()] == [1]
