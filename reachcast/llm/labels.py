@@ -16,8 +16,8 @@ def fold(doc_id: Column) -> Column:
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """``text``, ``label`` and ``fold`` of every labelled document that isn't held out."""
+    """``doc_id``, ``text``, ``label`` and ``fold`` of every labelled document that isn't held out."""
     known = (labels.where(F.col(label).isin(0, 1) & (fold(F.col("doc_id")) > 0))
              .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
     return (docs.select("doc_id", "text").join(bounded_broadcast(known), "doc_id")
-            .select("text", "label", fold(F.col("doc_id")).alias("fold")))
+            .select("doc_id", "text", "label", fold(F.col("doc_id")).alias("fold")))

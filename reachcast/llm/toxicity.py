@@ -25,7 +25,7 @@ LETTER_BITS = 12
 DISCOUNT = 0.75
 # Terms of a model that is sent to every task, at 16 bytes each; a larger one is joined instead.
 BROADCAST_TERMS = 2_000_000
-# Documents that fit the final two weights and the intercept.
+# Documents that fit the final two weights and the intercept, about.
 MAX_CALIBRATION = 20_000
 
 
@@ -201,25 +201,43 @@ def _with_joined_evidence(rows: DataFrame, model: DataFrame) -> DataFrame:
             .drop("_a", "_b"))
 
 
+def _calibration(known: DataFrame) -> DataFrame | None:
+    """``text``, ``label`` and ``weight`` of about ``MAX_CALIBRATION`` rows, chosen by hash.
+
+    Of too many rows, each class gives up to half, weighted by what it stands for. They come
+    from the last fold, or from all if that one lacks a class; without both classes there are none.
+    """
+    for rows in (known.where(F.col("fold") == FOLDS - 1), known):
+        sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+        if len(sizes) == 2:
+            break
+    else:
+        return None
+    few = sum(sizes.values()) <= MAX_CALIBRATION
+    toxic, ordinary = (1.0 if few else min(1.0, MAX_CALIBRATION / 2 / sizes[c]) for c in (1, 0))
+    share = F.when(F.col("label") == 1, toxic).otherwise(ordinary)
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / (1 << 40)
+    return rows.where(place < share).select("text", "label", (1 / share).alias("weight"))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher for toxic) of every row of ``docs``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; rows with anything else are ignored).
     Labels of held-out documents are never read. Three folds train the letter models, and
-    the last one, up to 20,000 documents of it, weighs their evidence. The whole text counts: a
+    the last one, about 20,000 documents of it at most, weighs their evidence. The whole text counts: a
     document is as toxic as its most toxic word, by letter. Null and empty texts hold no
     evidence and take the lowest weight it gives. Without labels of both classes, every score
     is 0.
     """
     known = training_texts(docs, labels, "toxic")
+    sample = _calibration(known)
+    if sample is None:
+        return docs.select("doc_id", F.lit(0.0).alias("score"))
     model = materialize(fit_letter_model(known.where(F.col("fold") < FOLDS - 1)), "letter-model")
-    sample = known.where(F.col("fold") == FOLDS - 1).limit(MAX_CALIBRATION)
     rows = (_with_evidence(sample, model)
-            .select("label", array_to_vector("evidence").alias("features")).persist())
-    if rows.select("label").distinct().count() < 2:
-        rows.unpersist()
-        return docs.select("doc_id", F.lit(0.0).alias("score"))
-    fitted = LogisticRegression(regParam=1e-4).fit(rows)
+            .select("label", "weight", array_to_vector("evidence").alias("features")).persist())
+    fitted = LogisticRegression(regParam=1e-4, weightCol="weight").fit(rows)
     rows.unpersist()
     a, b = fitted.coefficients
     z = F.col("evidence")[0] * float(a) + F.col("evidence")[1] * float(b) + fitted.intercept

@@ -29,3 +29,9 @@ def test_model_of_any_size_keeps_every_sequence(tables, monkeypatch):
     joined = scores(tables)
     assert joined == pytest.approx(sent, abs=1e-6)
     assert all((joined[n] >= 0.5) == (n >= 400) for n in range(500))
+
+
+def test_calibration_holds_both_classes(tables, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_CALIBRATION", 20)
+    found = scores(tables)
+    assert all((found[n] >= 0.5) == (n >= 400) for n in range(500))
