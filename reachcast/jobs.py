@@ -4,6 +4,8 @@ and returns the result as a lazy DataFrame with the published columns."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from reachcast.sources.hub import read_hub
 from reachcast.sources.schemas import AGG_RESULT_CONTRACT, HUB_RESULTS, INDICATOR_RESULT_CONTRACT
 from reachcast.sources.tables import read_table, table_path
 from reachcast.streaming import reach_stream as S
+from reachcast.streaming.restatements import restate_reach
 
 PROJECT_COLUMNS = ["period", "country", "overlap", "funding", "ivs_program_code", "project_code"]
 COUNTS = R.COUNT_COLUMNS
@@ -33,6 +36,9 @@ ARCHIVE_COLUMNS = ["archive_date"] + RESULT_COLUMNS
 INDICATOR_COLUMNS = [name for name, *_ in INDICATOR_RESULT_CONTRACT]
 # Publish time of jobs whose reruns must agree, unless they are given another.
 PUBLISH_TIME = dt.datetime(2025, 7, 14, 9)
+# What identifies a reported value across indicator snapshots.
+VALUE_KEYS = ["result_type", "period", "ivs_project_code", "ivs_objective_code", "indicator_code",
+              "age_group", "sex_disaggregation"]
 HUB_COLUMNS = [{"sector_for_reporting_in_fy23": "sector",
                 "external_programming_type": "programming_type"}.get(f.name, f.name)
                for f in HUB_RESULTS.fields]
@@ -482,22 +488,39 @@ def union_results(spark: SparkSession, base_dir: str) -> DataFrame:
     from reachcast.session import fresh_path
     return RS.stage_results(_inputs(spark, base_dir, causes=True),
                             read_table(spark, base_dir, "manual_results"),
-                            fresh_path(spark, "stacked-results"))
+                            fresh_path(spark, "stacked-results"),
+                            reach_agemap=read_table(spark, base_dir, "agemap_reach"))
 
 
-def agg_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The aggregate result table of a full refresh."""
+def agg_results_checked(spark: SparkSession, base_dir: str,
+                        now: dt.datetime = PUBLISH_TIME) -> DataFrame:
+    """The aggregate result table published at ``now``, each row with the number of its run."""
     return RS.agg_results(_inputs(spark, base_dir, causes=True),
                           read_table(spark, base_dir, "manual_results"),
                           read_table(spark, base_dir, "dim_project"),
-                          read_table(spark, base_dir, "dim_program"), _now())
+                          read_table(spark, base_dir, "dim_program"), now,
+                          reach_agemap=read_table(spark, base_dir, "agemap_reach"))
 
 
-def indicator_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The indicator result table: every valid hub row once per year mode."""
-    return RS.indicator_results(_inputs(spark, base_dir),
-                                read_table(spark, base_dir, "dim_project"),
-                                read_table(spark, base_dir, "dim_program"), _now())
+def agg_results(spark: SparkSession, base_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """The aggregate result table of a full refresh, published at ``now`` (by default the
+    current time)."""
+    return agg_results_checked(spark, base_dir, now or _now()).drop("run_no")
+
+
+def indicator_results_checked(spark: SparkSession, base_dir: str,
+                              now: dt.datetime = PUBLISH_TIME) -> DataFrame:
+    """The indicator result table published at ``now``: every valid hub row once per year
+    mode, its ages by the age map of the reach runs."""
+    inputs = replace(_inputs(spark, base_dir), agemap=read_table(spark, base_dir, "agemap_reach"))
+    return RS.indicator_results(inputs, read_table(spark, base_dir, "dim_project"),
+                                read_table(spark, base_dir, "dim_program"), now)
+
+
+def indicator_results(spark: SparkSession, base_dir: str,
+                      now: dt.datetime | None = None) -> DataFrame:
+    """The indicator result table, published at ``now`` (by default the current time)."""
+    return indicator_results_checked(spark, base_dir, now or _now())
 
 
 def full_refresh(spark: SparkSession, base_dir: str, store: str | None = None,
@@ -510,18 +533,47 @@ def full_refresh(spark: SparkSession, base_dir: str, store: str | None = None,
     """
     now = now or _now()
     if store:
-        agg_store = A.ResultStore.named(spark, f"{store}_agg")
-        ind_store = A.ResultStore.named(spark, f"{store}_indicator")
+        refresh = lasting_refresh(spark, store)
     else:
-        agg_store = _archive_store(spark, base_dir)
-        ind_store = _indicator_store(spark, base_dir)
-    dims = (read_table(spark, base_dir, "dim_project"), read_table(spark, base_dir, "dim_program"))
-    inputs = _inputs(spark, base_dir, causes=True)
-    agg = RS.agg_results(inputs, read_table(spark, base_dir, "manual_results"), *dims, now)
-    agg_store.publish(agg, now)
-    ind_store.publish(RS.indicator_results(inputs, *dims, now), now,
-                      contract=INDICATOR_RESULT_CONTRACT)
-    return agg_store.live()
+        refresh = _refresh_of(_archive_store(spark, base_dir), _indicator_store(spark, base_dir),
+                              f"refresh_log_{uuid.uuid4().hex[:12]}")
+    _publish_both(spark, base_dir, refresh, now)
+    return refresh.stores["agg_results"].live()
+
+
+def scheduled_refresh(spark: SparkSession, base_dir: str, store: str,
+                      now: dt.datetime = PUBLISH_TIME) -> DataFrame:
+    """Refresh the lasting tables named by ``store`` and report what they hold afterwards.
+
+    A refresh that was stopped is finished first; its staged rows are then what is
+    published, and the next run publishes new ones.
+    """
+    refresh = lasting_refresh(spark, store)
+    _publish_both(spark, base_dir, refresh, now)
+    return refresh.report()
+
+
+def lasting_refresh(spark: SparkSession, store: str) -> A.Refresh:
+    """The refresh of both lasting result tables under their fixed names."""
+    return _refresh_of(A.ResultStore.named(spark, f"{store}_agg"),
+                       A.ResultStore.named(spark, f"{store}_indicator"), f"{store}_refresh_log")
+
+
+def _refresh_of(agg: A.ResultStore, indicators: A.ResultStore, log_table: str) -> A.Refresh:
+    return A.Refresh({"agg_results": agg, "indicator_results": indicators},
+                     {"agg_results": AGG_RESULT_CONTRACT,
+                      "indicator_results": INDICATOR_RESULT_CONTRACT}, log_table)
+
+
+def _publish_both(spark: SparkSession, base_dir: str, refresh: A.Refresh, now: dt.datetime) -> None:
+    refresh.publish(lambda: {"agg_results": agg_results(spark, base_dir, now),
+                             "indicator_results": indicator_results(spark, base_dir, now)}, now)
+
+
+def snapshot_changes(spark: SparkSession, base_dir: str, newer: int = 1, older: int = 2) -> DataFrame:
+    """Reported values that appeared, vanished or changed between two indicator snapshots."""
+    return A.snapshot_changes(read_table(spark, base_dir, "indicator_archive"), VALUE_KEYS,
+                              ["numerator", "total"], newer, older)
 
 
 def _archive_store(spark: SparkSession, base_dir: str, with_live: bool = True) -> A.ResultStore:
@@ -659,3 +711,10 @@ def reach_country_stream(spark: SparkSession, base_dir: str) -> DataFrame:
                                 read_table(spark, base_dir, "agelist"),
                                 read_table(spark, base_dir, "agemap"),
                                 fresh_path(spark, "country-reach-stream"))
+
+
+def reach_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country reach as restated by every batch of deliveries."""
+    from reachcast.session import fresh_path
+    return restate_reach(_inputs(spark, base_dir), read_table(spark, base_dir, "hub_deliveries"),
+                         fresh_path(spark, "reach-restatements"))

@@ -161,6 +161,19 @@ def _sex_factors() -> tuple[Column, Column]:
 
 
 COMBO_KEYS = ["age_group", "shift", "sex_disaggregation", "male_percentage"]
+# What a row brings to its group: people (numerator x equivalency) and things (numerator).
+MEASURES = ["people_sum", "people_max", "people_min", "things_sum", "things_max"]
+MEASURED_COLUMNS = ["row_id", "age_group", "sex_disaggregation", "male_percentage", *MEASURES]
+
+
+def with_measures(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``MEASURES``; rows of a hub summary, which stand for several reported
+    values each, have them already."""
+    if MEASURES[0] in rows.columns:
+        return rows
+    people = F.col("numerator") * F.col("equivalency")
+    return rows.withColumns({m: people if m.startswith("people") else F.col("numerator")
+                             for m in MEASURES})
 
 
 def combine_rows(rows: DataFrame, keys: list[str], extra=()) -> DataFrame:
@@ -168,11 +181,10 @@ def combine_rows(rows: DataFrame, keys: list[str], extra=()) -> DataFrame:
     share: the sum, maximum and minimum of their values (numerator x equivalency), plus
     any ``extra`` aggregates. Such rows have the same bracket weights and sex factors,
     so ``spread_combined`` gives exact per-bracket sums and maxima from them."""
-    rows = with_zero_shift(rows)
-    value = F.col("numerator") * F.col("equivalency")
+    rows = with_measures(with_zero_shift(rows))
     return rows.groupBy(*keys, *COMBO_KEYS).agg(
-        F.sum(value).alias("__vs"), F.max(value).alias("__vmax"), F.min(value).alias("__vmin"),
-        *extra)
+        F.sum("people_sum").alias("people_sum"), F.max("people_max").alias("people_max"),
+        F.min("people_min").alias("people_min"), *extra)
 
 
 def spread_combined(combos: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
@@ -189,10 +201,10 @@ def spread_combined(combos: DataFrame, keys: list[str], weights: DataFrame) -> D
     fm, ff = _sex_factors()
 
     def total(factor: Column) -> Column:
-        return F.coalesce(w * F.col("__vs") * factor, F.lit(0.0))
+        return F.coalesce(w * F.col("people_sum") * factor, F.lit(0.0))
 
     def largest(factor: Column) -> Column:
-        return F.coalesce(F.greatest(w * F.col("__vmax") * factor, w * F.col("__vmin") * factor),
+        return F.coalesce(F.greatest(w * F.col("people_max") * factor, w * F.col("people_min") * factor),
                           F.lit(0.0))
 
     return (spread
@@ -290,14 +302,18 @@ HOUSEHOLD_FIELDS = ("overlap", "rc_number", "avg_hh_size", "male_percentage",
 
 
 def latest_household_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group (``keys``): the household attributes of its latest row (highest
+    """Per group (``keys``) and zone: the household attributes of its latest row (highest
     row_id) as ``last``, that row_id, and ``spn_flag``, 1 when any of its rows is funded
-    by the sponsorship stream. Groups finer than a programme roll up with
-    ``household_rollup``."""
-    return rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*HOUSEHOLD_FIELDS), F.col("row_id")).alias("last"),
-        F.max("row_id").alias("last_row_id"),
-        F.max((F.col("funding") == "SPN").cast("int")).alias("spn_flag"))
+    by the sponsorship stream. ``household_rollup`` combines the zones, and other groups
+    finer than a programme.
+
+    The zone is a key and every other attribute a number, so Spark aggregates by hash and
+    never sorts the rows."""
+    latest = [F.max_by(c, "row_id").alias(c) for c in HOUSEHOLD_FIELDS if c != "overlap"]
+    return (rows.groupBy(*keys, "overlap")
+            .agg(*latest, F.max("row_id").alias("last_row_id"),
+                 F.max((F.col("funding") == "SPN").cast("int")).alias("spn_flag"))
+            .select(*keys, F.struct(*HOUSEHOLD_FIELDS).alias("last"), "last_row_id", "spn_flag"))
 
 
 def household_rollup(latest: DataFrame, keys: list[str]) -> DataFrame:

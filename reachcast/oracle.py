@@ -546,3 +546,95 @@ ORACLE_SQL.update({
                indicator_rank ASC NULLS LAST, statement_count DESC NULLS LAST, row_id) AS INT) AS rank
       FROM keyed""",
 })
+
+
+# ---------------------------------------------------------------- published tables
+
+VALUE_KEYS = ("result_type, period, ivs_project_code, ivs_objective_code, indicator_code, age_group, "
+              "sex_disaggregation")
+ORACLE_SQL["snapshot_changes"] = f"""
+  WITH numbered AS (
+    SELECT *, dense_rank() OVER (ORDER BY archive_date DESC) AS n FROM indicator_archive),
+  sums AS (
+    SELECT n, {VALUE_KEYS}, coalesce(sum(numerator), 0) AS numerator, coalesce(sum(total), 0) AS total
+    FROM numbered WHERE n <= 2 GROUP BY ALL),
+  newer AS (SELECT * FROM sums WHERE n = 1), older AS (SELECT * FROM sums WHERE n = 2)
+  SELECT {", ".join(f"CASE WHEN a.n IS NULL THEN b.{k} ELSE a.{k} END AS {k}"
+                    for k in VALUE_KEYS.split(", "))},
+         CASE WHEN b.n IS NULL THEN 'added' WHEN a.n IS NULL THEN 'removed' ELSE 'changed' END AS change,
+         CAST(b.numerator AS DECIMAL(38,2)) AS old_numerator,
+         CAST(a.numerator AS DECIMAL(38,2)) AS new_numerator,
+         CAST(b.total AS DECIMAL(38,2)) AS old_total, CAST(a.total AS DECIMAL(38,2)) AS new_total
+  FROM newer a FULL JOIN older b ON {_null_safe(VALUE_KEYS.split(", "), "a", "b")}
+  WHERE a.n IS NULL OR b.n IS NULL OR a.numerator <> b.numerator OR a.total <> b.total"""
+
+
+def with_reach_ages(sql: str) -> str:
+    """``sql`` with the age map of the reach runs."""
+    return sql.replace("FROM agemap", "FROM agemap_reach")
+
+
+def _indicator_rows(rows: str, label: str, number: int, period: str) -> str:
+    counted = ROW_COUNTS.replace(reach_cascade(), reach_cascade(rows)).format(
+        reconcile=reconcile("row_raw", ["row_id"]))
+    return with_reach_ages(f"""
+      SELECT CAST({number} AS BIGINT) AS batch_id, '{label}' AS result_type,
+             CAST(NULL AS VARCHAR) AS country_id, h.country AS country_name, {period} AS period, h.year,
+             h.sector_for_reporting_in_fy23 AS sector,
+             (SELECT max(dim_program_id) FROM dim_program d
+              WHERE d.ivs_program_code = h.ivs_program_code) AS program_id, h.ivs_program_code,
+             (SELECT max(dim_project_id) FROM dim_project d
+              WHERE d.ivs_project_code = h.project_code) AS project_id,
+             h.project_code AS ivs_project_code, h.external_programming_type AS programming_type,
+             h.objective_level, h.ivs_objective_code, CAST(NULL AS VARCHAR) AS indicator_id,
+             h.indicator_code, CAST(NULL AS BIGINT) AS age_group_id, h.age_group, h.unit_of_measure,
+             h.unit_of_analysis, h.p_np = 'people' AS is_people, h.sex_disaggregation,
+             CAST(NULL AS BIGINT) AS meta_indicator_id, h.meta_link AS meta_indicator_code,
+             h.multi_year, CAST(h.numerator AS DECIMAL(38,2)) AS numerator,
+             CAST(h.denominator AS DECIMAL(38,2)) AS denominator, c.girls, c.boys, c.women, c.men,
+             CAST(c.total AS DECIMAL(38,2)) AS total,
+             TIMESTAMP '2025-07-14 09:00:00' AS insert_date, TIMESTAMP '2025-07-14 09:00:00' AS update_date
+      FROM ({counted} SELECT * FROM row_counts) c JOIN hub_results h USING (row_id)""")
+
+
+ORACLE_SQL["indicator_results_checked"] = (
+    _indicator_rows(SINGLE_YEAR_ROWS, "single-year__indicator_Project_Reach", 111410, "h.period")
+    + " UNION ALL " + _indicator_rows(_multi(), "multi-year__indicator_Project_Reach", 111420, "'FY_ALL'"))
+
+
+def reach_levels(rows: str = SINGLE_YEAR_ROWS, dim: str = "") -> str:
+    """Project, programme and country rows of one reach run as the aggregate table shows them."""
+    keys = ["period", "country"] + ([dim] if dim else [])
+    shown = f"period, country, {dim or 'NULL'} AS division, NULL AS parent"
+    by = ", ".join(keys + ["funding", "ivs_program_code"])
+    folded = lambda rule: ", ".join(f"{rule}({c})" for c in ("girls", "boys", "women", "men", "total"))
+    return with_reach_ages(reach_cascade(rows, (dim,) if dim else ())) + f"""
+      SELECT 'Project' AS level, {shown}, NULL AS program, project_code AS project,
+             girls, boys, women, men, total FROM proj_counts
+      UNION ALL SELECT 'Program', {shown}, ivs_program_code, NULL, girls, boys, women, men,
+             girls + boys + women + men FROM spn_counts
+      UNION ALL SELECT 'Program', {shown}, ivs_program_code, NULL, {folded("sum")} FROM proj_counts
+        WHERE funding IS NOT NULL AND funding NOT IN ('SPN', 'GIK') GROUP BY {by}
+      UNION ALL SELECT 'Program', {shown}, ivs_program_code, NULL, {folded("max")} FROM proj_counts
+        WHERE funding = 'GIK' GROUP BY {by}
+      UNION ALL SELECT 'Country', {shown}, NULL, NULL, girls, boys, women, men, total FROM country_counts"""
+
+
+META_LEVELS = meta_cascade() + " UNION ALL ".join(f"""
+  SELECT '{level}' AS level, period, country, meta_sector AS division, meta_link AS parent,
+         {program} AS program, {project} AS project, girls, boys, women, men, total FROM {table}"""
+    for level, program, project, table in (
+        ("Project", "NULL", "project_code", "proj_counts"),
+        ("Program", "ivs_program_code", "NULL", "program_counts"),
+        ("Country", "NULL", "NULL", "country_counts")))
+
+# Runs of the aggregate table by number; the multi-year parent-indicator run (9) has no statement.
+AGG_RUNS = {
+    1: reach_levels(dim="sector"), 2: reach_levels(_multi(), "sector"),
+    3: reach_levels(dim="programming_type"), 4: reach_levels(_multi(), "programming_type"),
+    5: reach_levels(CAUSE_ROWS.format(period="FY23"), "causeid"),
+    6: reach_levels(), 7: reach_levels(_multi()), 8: META_LEVELS,
+    10: """SELECT 'Program' AS level, period, country, meta_sector AS division, meta_link AS parent,
+                  ivs_program_code AS program, NULL AS project, girls, boys, women, men, total
+           FROM manual_results""",
+}

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from reachcast.session import materialize
 from reachcast.sources.schemas import AGG_RESULT_CONTRACT, contract_schema
 
 DEFAULT_KEEP = 10
+REPORT_COUNTS = ["girls", "boys", "women", "men"]
 
 
 class ValidationError(ValueError):
@@ -102,6 +104,29 @@ def nth_snapshot(archive: DataFrame, n: int) -> DataFrame:
                         how="left_semi")
 
 
+def snapshot_changes(archive: DataFrame, keys: list[str], amounts: list[str],
+                     newer: int = 1, older: int = 2) -> DataFrame:
+    """Values that differ between two snapshots, numbered from 1, newest first.
+
+    ``keys`` identify a value, null equal to null; rows that share them are added up, nulls
+    as 0. ``change`` is 'added' or 'removed' for a value of one snapshot only and 'changed'
+    if one of its ``amounts`` differs. ``old_`` and ``new_`` columns hold the sums, null
+    where a snapshot lacks the value. A snapshot that doesn't exist has no values. Both
+    snapshots go through one aggregation, so nothing is joined.
+    """
+    chosen = snapshot_dates(archive).where(F.col("snapshot_no").isin(newer, older))
+    rows = archive.join(bounded_broadcast(chosen, row_bound=2), "archive_date")
+    sides = {"new": F.col("snapshot_no") == newer, "old": F.col("snapshot_no") == older}
+    sums = rows.groupBy(*keys).agg(*[
+        F.sum(F.when(of_side, F.coalesce(F.col(a), F.lit(0)))).cast("decimal(38,2)").alias(f"{side}_{a}")
+        for side, of_side in sides.items() for a in amounts])
+    in_old, in_new = (F.col(f"{side}_{amounts[0]}").isNotNull() for side in ("old", "new"))
+    differs = reduce(lambda x, y: x | y, [F.col(f"old_{a}") != F.col(f"new_{a}") for a in amounts])
+    change = (F.when(~in_old, "added").when(~in_new, "removed").when(differs, "changed"))
+    return (sums.withColumn("change", change).where(F.col("change").isNotNull())
+            .select(*keys, "change", *[f"{side}_{a}" for a in amounts for side in ("old", "new")]))
+
+
 def stamped(df: DataFrame, now: dt.datetime, column: str = "archive_date") -> DataFrame:
     """``df`` with ``column`` = ``now`` truncated to the second, placed first."""
     return df.select(audit_timestamp(now).alias(column), *[c for c in df.columns if c != column])
@@ -157,6 +182,12 @@ class ResultStore:
              .saveAsTable(self.archive_table))
         return self
 
+    def drop_snapshot(self, date: dt.datetime) -> None:
+        """Drop the archived snapshot of that date, if there is one."""
+        if self.spark.catalog.tableExists(self.archive_table):
+            self.spark.sql(f"ALTER TABLE {self.archive_table} DROP IF EXISTS PARTITION "
+                           f"(archive_date = TIMESTAMP_NTZ '{_ts_literal(date)}')")
+
     def archive_live(self, now: dt.datetime) -> None:
         """Append every live row to the archive under one timestamp."""
         rows = stamped(self.live(), now)
@@ -174,15 +205,21 @@ class ResultStore:
             return
         dated = snapshot_dates(self.archive()).filter(F.col("snapshot_no") > keep)
         for row in dated.select("archive_date").collect():
-            self.spark.sql(
-                f"ALTER TABLE {self.archive_table} DROP IF EXISTS PARTITION "
-                f"(archive_date = TIMESTAMP_NTZ '{_ts_literal(row['archive_date'])}')")
+            self.drop_snapshot(row["archive_date"])
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Write new rows to the staging table so a failed publish can be retried."""
         rows.write.mode("overwrite").saveAsTable(self.staging_table)
         return self.spark.table(self.staging_table)
 
+    def stage_valid(self, new_rows: DataFrame, now: dt.datetime,
+                    contract=AGG_RESULT_CONTRACT) -> DataFrame:
+        """Stage new rows in the shape of the contract; fails if one of them breaks it."""
+        staged = self.stage(restamped(conform(new_rows, contract), now))
+        if not contract_violations(staged, contract).isEmpty():
+            raise ValidationError("new rows break the result table contract")
+        return staged
+
     def set_aside_invalid(self, rows: DataFrame, contract=AGG_RESULT_CONTRACT) -> DataFrame:
         """Add rows that break the contract to the table of rejected rows, each with its
         broken rules; returns the other rows."""
@@ -209,9 +246,7 @@ class ResultStore:
         archive is touched if a staged row breaks the contract. Returns the archive
         after publishing.
         """
-        staged = self.stage(restamped(conform(new_rows, contract), now))
-        if not contract_violations(staged, contract).isEmpty():
-            raise ValidationError("new rows break the result table contract")
+        staged = self.stage_valid(new_rows, now, contract)
         if self.spark.catalog.tableExists(self.live_table):
             self.archive_live(now)
         self.replace_live(staged)
@@ -233,3 +268,91 @@ class ResultStore:
             self.archive_live(now)
         self.replace_live(staged)
         return self.live()
+
+
+@dataclass
+class Refresh:
+    """Replaces several live result tables together, and resumes after a stop.
+
+    ``stores`` and ``contracts`` go by name. A log table under a fixed name records each
+    finished step with the date of the new snapshots. Once all new rows are staged, a
+    refresh that stops is finished by the next one, from the staged rows.
+    """
+    stores: dict[str, ResultStore]
+    contracts: dict[str, list]
+    log_table: str
+    STEPS = ("staged", "archived", "replaced", "pruned")
+
+    @property
+    def spark(self) -> SparkSession:
+        return next(iter(self.stores.values())).spark
+
+    def unfinished(self) -> tuple[dt.datetime, int] | None:
+        """Snapshot date of a refresh that stopped, and how many of its steps are done."""
+        if not self.spark.catalog.tableExists(self.log_table):
+            return None
+        last = (self.spark.table(self.log_table).groupBy("snapshot_date")
+                .agg(F.max("steps_done").alias("steps_done")).orderBy(F.desc("snapshot_date")).first())
+        return None if last is None or last["steps_done"] == len(self.STEPS) else tuple(last)
+
+    def _record(self, date: dt.datetime, steps_done: int) -> None:
+        (self.spark.createDataFrame([(date, steps_done, self.STEPS[steps_done - 1])],
+                                    "snapshot_date timestamp_ntz, steps_done int, step string")
+         .write.mode("append").saveAsTable(self.log_table))
+
+    def _snapshot_date(self, now: dt.datetime) -> dt.datetime:
+        """``now`` to the second, or the second after the newest snapshot if that is later."""
+        dates = [now.replace(microsecond=0)]
+        for store in self.stores.values():
+            if self.spark.catalog.tableExists(store.archive_table):
+                newest = store.archive().agg(F.max("archive_date")).first()[0]
+                dates += [newest.replace(microsecond=0) + dt.timedelta(seconds=1)] if newest else []
+        return max(dates)
+
+    def publish(self, new_rows, now: dt.datetime, keep: int = DEFAULT_KEEP) -> None:
+        """Finish a stopped refresh, or publish what ``new_rows()`` returns: the new rows of
+        each table by name. They are staged and validated before a live table changes; then
+        the live rows are archived, replaced, and old snapshots dropped, each step for all
+        tables before the next."""
+        stopped = self.unfinished()
+        if stopped is None:
+            for name, rows in new_rows().items():
+                self.stores[name].stage_valid(rows, now, self.contracts[name])
+            stopped = self._snapshot_date(now), 1
+            self._record(*stopped)
+        date, done = stopped
+        for number, step in enumerate((self._archive, self._replace, self._prune), start=2):
+            if number > done:
+                step(date, keep)
+                self._record(date, number)
+
+    def _archive(self, date: dt.datetime, keep: int) -> None:
+        for store in self.stores.values():
+            if self.spark.catalog.tableExists(store.live_table):
+                store.drop_snapshot(date)  # what a stopped attempt at this step left
+                store.archive_live(date)
+
+    def _replace(self, date: dt.datetime, keep: int) -> None:
+        for store in self.stores.values():
+            store.replace_live(self.spark.table(store.staging_table))
+
+    def _prune(self, date: dt.datetime, keep: int) -> None:
+        for store in self.stores.values():
+            store.prune(keep)
+
+    def report(self) -> DataFrame:
+        """Rows and sums per table, snapshot (0 is the live table, 1 the newest archived
+        one) and batch number."""
+        parts = []
+        for name, store in self.stores.items():
+            live = store.live().withColumn("snapshot_no", F.lit(0))
+            tables = [live]
+            if self.spark.catalog.tableExists(store.archive_table):
+                numbers = snapshot_dates(store.archive()).drop("row_count")
+                tables.append(store.archive().join(F.broadcast(numbers), "archive_date"))
+            parts += [t.select(F.lit(name).alias("table_name"), "snapshot_no", "batch_id",
+                               *REPORT_COUNTS, "total") for t in tables]
+        return (reduce(DataFrame.unionByName, parts).groupBy("table_name", "snapshot_no", "batch_id")
+                .agg(F.count(F.lit(1)).alias("n_rows"),
+                     *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in REPORT_COUNTS],
+                     F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(38,2)").alias("total")))

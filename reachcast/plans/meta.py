@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from reachcast.functions.rounding import thing_total
 from reachcast.operators import cascade as C
 from reachcast.operators.causes import attach_causes
-from reachcast.operators.demographics import cohort_shift, combine_rows, spread_combined
-from reachcast.plans.reach import CELL_INPUT_COLUMNS, COUNT_COLUMNS, ReachInputs
+from reachcast.operators.demographics import (MEASURED_COLUMNS, cohort_shift, combine_rows,
+                                              spread_combined, with_measures)
+from reachcast.plans.reach import COUNT_COLUMNS, ReachInputs
 from reachcast.session import keep, materialize
 
 LINK_MARKER = "IVS"
@@ -53,9 +54,9 @@ def meta_combined(rows: DataFrame, keys: list[str]) -> DataFrame:
     project cells, thing totals and programme zones of a run all come from this one
     pass over the hub."""
     base = list(dict.fromkeys(keys + C.PROJECT_KEYS))
-    cols = list(dict.fromkeys(base + CELL_INPUT_COLUMNS + ["shift"]))
-    return combine_rows(rows.select(*cols), base,
-                        extra=[F.sum("numerator").alias("__things"),
+    cols = list(dict.fromkeys(base + MEASURED_COLUMNS + ["shift"]))
+    return combine_rows(with_measures(rows).select(*cols), base,
+                        extra=[F.sum("things_sum").alias("__things"),
                                F.max("row_id").alias("__last_row_id")])
 
 
@@ -227,12 +228,12 @@ def meta_multi_year_projects(inputs: ReachInputs, from_year: int = 16, to_year:
             .filter(F.col("multi_year").isin(*MULTI_YEAR_RULES)))
     g = MultiYearProjects.GROUP
     attributes = MultiYearProjects.ATTRIBUTES
-    cols = list(dict.fromkeys(g + CELL_INPUT_COLUMNS + ["shift"] + attributes))
-    # People cells, thing totals and attributes all come from this one written pass.
+    cols = list(dict.fromkeys(g + MEASURED_COLUMNS + ["shift"] + attributes))
+    # People cells, thing totals and attributes all come from this one written pass. The
+    # attributes are keys of the combinations, so the rows are aggregated by hash.
     combos = materialize(combine_rows(
-        rows.select(*cols), g,
-        extra=[F.sum("numerator").alias("__things_sum"), F.max("numerator").alias("__things_max"),
-               F.max_by(F.struct(*attributes), F.col("row_id")).alias("__attrs"),
+        with_measures(rows).select(*cols), g + attributes,
+        extra=[F.sum("things_sum").alias("__things_sum"), F.max("things_max").alias("__things_max"),
                F.max("row_id").alias("__last_row_id")]), "meta-multi-year-combined")
     people_cells = spread_combined(combos.filter(F.col("p_np") == "people"), g, inputs.weights)
     is_max = F.col("multi_year") == "Max"
@@ -251,7 +252,7 @@ def meta_multi_year_projects(inputs: ReachInputs, from_year: int = 16, to_year:
     # A group's attributes are those of its latest row, held by the combination with
     # the group's highest row_id.
     attrs = (combos.groupBy(*g)
-             .agg(F.max_by("__attrs", "__last_row_id").alias("a"),
+             .agg(F.max_by(F.struct(*attributes), "__last_row_id").alias("a"),
                   F.max("__last_row_id").alias("last_row_id"))
              .select(*g, "a.*", "last_row_id"))
     return MultiYearProjects(cells=combined, attributes=keep(attrs))

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from reachcast.functions.labels import merge_categories
 from reachcast.operators import cascade as C
 from reachcast.operators.causes import attach_causes
-from reachcast.operators.demographics import (ALL_SHIFTS, age_class_shares,
+from reachcast.operators.demographics import (ALL_SHIFTS, MEASURED_COLUMNS, age_class_shares,
                                               cell_extremes, cohort_shift,
                                               household_estimates, household_inputs,
                                               household_rollup,
-                                              weights_for_join)
+                                              weights_for_join, with_measures)
 from reachcast.operators.household import (household_program_cells, household_weights,
                                            observed_or_household)
 from reachcast.session import keep, materialize
@@ -180,8 +180,8 @@ class ReachRun:
 def spread_extremes(valid: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
     """Sums and maxima per (``keys``, project, bracket) of valid, shifted rows."""
     group = list(dict.fromkeys(keys + C.PROJECT_KEYS))
-    cols = list(dict.fromkeys(group + CELL_INPUT_COLUMNS + ["shift"]))
-    return cell_extremes(valid.select(*cols), group, weights)
+    cols = list(dict.fromkeys(group + MEASURED_COLUMNS + ["shift"]))
+    return cell_extremes(with_measures(valid).select(*cols), group, weights)
 
 
 # ---------------------------------------------------------------- building runs

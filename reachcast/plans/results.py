@@ -14,6 +14,7 @@ import datetime as dt
 import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +22,16 @@ from pyspark.sql import functions as F
 from reachcast.functions.labels import (batch_id, coalesce_sector, normalize_period,
                                         parse_bool_text, people_flag, result_type_label)
 from reachcast.functions.rounding import BUCKETS
-from reachcast.operators.demographics import (cohort_shift, fiscal_year,
-                                              latest_household_rows, with_demographic_totals)
+from reachcast.operators.cascade import PROJECT_KEYS
+from reachcast.operators.demographics import (HOUSEHOLD_FIELDS, MEASURES, cohort_shift, fiscal_year,
+                                              latest_household_rows, with_demographic_totals,
+                                              with_measures)
 from reachcast.plans import meta as M
 from reachcast.plans import reach as R
 from reachcast.plans.archive import conform, restamped
 from reachcast.plans.reach import COUNT_COLUMNS
 from reachcast.session import fresh_path, materialize, release_cached
+from reachcast.sources.hub import PEOPLE_LABELS
 from reachcast.sources.schemas import AGG_RESULT_CONTRACT, INDICATOR_RESULT_CONTRACT
 
 MANUAL_RESULT_TYPE = "single-year__Program_Meta_GHC"
@@ -94,6 +98,34 @@ def clean_result_fields(df: DataFrame) -> DataFrame:
     return out
 
 
+def summarise_hub(hub: DataFrame) -> DataFrame:
+    """Hub rows that no run of a refresh tells apart, combined into one row each.
+
+    The result serves as the hub of reach and parent-indicator runs: it has the hub's columns
+    that they read, the people and things of the combined rows (``MEASURES``), and the
+    ``row_id`` and household figures of the latest of them. Parent attributes are kept for
+    the parent indicators that runs report. Invalid rows stay apart, with a ``numerator`` of
+    null: a programme's household figures may come from them. Unknown age groups are left
+    for each run to find by its own age map.
+    """
+    linked = F.coalesce(F.col("meta_link").isin(*[c for codes in M.TRAINING_GROUPS.values()
+                                                  for c in codes]), F.lit(False))
+    parent = ["meta_link", "meta_sector", "meta_statement", "level_of_change", "multi_year"]
+    valid = F.coalesce((F.col("numerator") >= 0) & F.col("equivalency").isNotNull()
+                       & F.col("p_np").isin(*PEOPLE_LABELS), F.lit(False))
+    keys = ["period", "country", *SHARED_DIMS, *PROJECT_KEYS, "ivs_objective_code", "p_np",
+            *parent, "age_group", "sex_disaggregation", "male_percentage", "valid"]
+    rules = {"people_sum": F.sum, "things_sum": F.sum, "people_min": F.min}
+    figures = [c for c in HOUSEHOLD_FIELDS if c not in keys]
+    rows = with_measures(hub.withColumns({"valid": valid, **{
+        c: F.when(linked, F.col(c)) for c in parent}}))
+    combined = rows.groupBy(*keys).agg(
+        F.max("row_id").alias("row_id"), *[F.max_by(c, "row_id").alias(c) for c in figures],
+        *[rules.get(m, F.max)(m).alias(m) for m in MEASURES])
+    return (combined.withColumns({"numerator": F.when(F.col("valid"), F.col("things_sum")),
+                                  "equivalency": F.lit(1.0)}).drop("valid"))
+
+
 def _reach_levels(run: R.ReachRun, mode: str, dim: str) -> list[DataFrame]:
     out = []
     for level, frame in (("Project", run.project_counts), ("Program", run.program_counts),
@@ -181,7 +213,7 @@ def meta_run_steps(inputs: R.ReachInputs) -> list[Callable[[], tuple[list[DataFr
             else:
                 run, stage = M.meta_multi_year(inputs)
                 holders = [run, stage]
-            frames = [labelled(frame, result_type_label(mode, level, "Meta"))
+            frames = [labelled(frame, f"{mode}-year_{level}_Meta")
                       for level, frame in (("Project", run.project_counts),
                                            ("Program", run.program_counts),
                                            ("Country", run.country_counts))]
@@ -199,10 +231,16 @@ def _stackable(frame: DataFrame) -> DataFrame:
 
 
 def stage_results(inputs: R.ReachInputs, manual: DataFrame, path: str,
-                  parallel_runs: int | None = None) -> DataFrame:
+                  parallel_runs: int | None = None,
+                  reach_agemap: DataFrame | None = None) -> DataFrame:
     """Run every reach and parent-indicator run of a full refresh and stack all their
     levels, with the manual rows, into one table below ``path``.
 
+    Every row carries the number of its run, ``run_no``: reach runs in the order of
+    ``REACH_RUNS``, then the parent-indicator runs, then the manual rows. Reach runs take
+    ``reach_agemap``, when given, as their age map. The hub is read once: all runs start
+    from its stored summary (``summarise_hub``).
+
     Each run is its own Spark job writing its levels to its own folder below ``path``,
     and its cached intermediates are released when it is done, so plans stay the size
     of one cascade and a failure loses at most one run's work. Up to ``parallel_runs``
@@ -213,21 +251,25 @@ def stage_results(inputs: R.ReachInputs, manual: DataFrame, path: str,
     the columns a level lacks with nulls.
     """
     spark = inputs.hub.sparkSession
+    summary = materialize(summarise_hub(inputs.hub), "hub-summary")
+    meta_inputs = replace(inputs, hub=summary)
+    inputs = replace(meta_inputs, agemap=inputs.agemap if reach_agemap is None else reach_agemap)
     # Resolve the shared lookups once, before threads read them.
-    _ = inputs.weights, inputs.hh_weights
+    _ = inputs.weights, inputs.hh_weights, meta_inputs.weights
     base = path.rstrip("/")
 
     def write_manual():
         return [ingest_manual_results(manual)], []
 
-    steps = reach_run_steps(inputs) + meta_run_steps(inputs) + [write_manual]
+    steps = reach_run_steps(inputs) + meta_run_steps(meta_inputs) + [write_manual]
     paths = [f"{base}/run-{i:02d}" for i in range(len(steps))]
     if parallel_runs is None:
         parallel_runs = spark.sparkContext.defaultParallelism
 
     def execute(i: int) -> None:
         frames, holders = steps[i]()
-        _stackable(union_results(*frames)).write.mode("errorifexists").parquet(paths[i])
+        (_stackable(union_results(*frames)).withColumn("run_no", F.lit(i + 1))
+         .write.mode("errorifexists").parquet(paths[i]))
         for holder in holders:
             release_cached(holder)
 
@@ -239,15 +281,18 @@ def stage_results(inputs: R.ReachInputs, manual: DataFrame, path: str,
 
 def to_agg_results(stacked: DataFrame, dim_project: DataFrame, dim_program: DataFrame,
                    now: dt.datetime) -> DataFrame:
-    """Clean, resolve ids and conform stacked results to the aggregate table."""
+    """Clean, resolve ids and conform stacked results to the aggregate table, after
+    ``run_no``. Rows of projects don't show their programme."""
     cols = set(stacked.columns)
 
     def col(name):
         return F.col(name) if name in cols else F.lit(None).cast("string")
 
     rows = clean_result_fields(stacked).select(
-        "batch_id", "result_type", col("country").alias("country_name"), "period",
-        col("sector").alias("sector"), col("ivs_program_code").alias("ivs_program_code"),
+        "run_no", "batch_id", "result_type", col("country").alias("country_name"), "period",
+        col("sector").alias("sector"),
+        F.when(~F.col("result_type").contains("_Project_"), col("ivs_program_code"))
+        .alias("ivs_program_code"),
         col("project_code").alias("ivs_project_code"),
         col("programming_type").alias("programming_type"),
         col("causeid").alias("data_request_id"),
@@ -255,16 +300,18 @@ def to_agg_results(stacked: DataFrame, dim_project: DataFrame, dim_program: Data
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in BUCKETS],
         F.col("total").cast("decimal(38,2)").alias("total"))
     rows = lookup_surrogate_ids(rows, dim_project, dim_program, project_col="ivs_project_code")
-    return restamped(conform(rows, AGG_RESULT_CONTRACT), now)
+    numbered = [("run_no", "int", None, True), *AGG_RESULT_CONTRACT]
+    return restamped(conform(rows, numbered), now)
 
 
 def agg_results(inputs: R.ReachInputs, manual: DataFrame, dim_project: DataFrame,
-                dim_program: DataFrame, now: dt.datetime,
-                stage_path: str | None = None) -> DataFrame:
+                dim_program: DataFrame, now: dt.datetime, stage_path: str | None = None,
+                reach_agemap: DataFrame | None = None) -> DataFrame:
     """The aggregate result table of a full refresh, built from the stacked runs
-    staged under ``stage_path`` (a fresh folder below the shared folder by default)."""
+    staged under ``stage_path`` (a fresh folder below the shared folder by default).
+    ``run_no`` tells the run of each row (see ``stage_results``)."""
     path = stage_path or fresh_path(inputs.hub.sparkSession, "agg-results-stage")
-    stacked = stage_results(inputs, manual, path)
+    stacked = stage_results(inputs, manual, path, reach_agemap=reach_agemap)
     return to_agg_results(stacked, dim_project, dim_program, now)
 
 

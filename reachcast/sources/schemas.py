@@ -94,10 +94,13 @@ STAGED_RESULTS = _schema(
     ("women", L), ("total", D), ("insert_date", TS), ("update_date", TS),
 )
 
+HUB_DELIVERIES = _schema(("row_id", L), ("batch_time", TS))
+
 TABLE_SCHEMAS = {
     "hub_results": HUB_RESULTS,
     "agelist": AGELIST,
     "agemap": AGEMAP,
+    "agemap_reach": AGEMAP,
     "causes": CAUSES,
     "dim_project": DIM_PROJECT,
     "dim_program": DIM_PROGRAM,
@@ -107,4 +110,5 @@ TABLE_SCHEMAS = {
     "result_archive": RESULT_ARCHIVE,
     "indicator_archive": INDICATOR_ARCHIVE,
     "staged_results": STAGED_RESULTS,
+    "hub_deliveries": HUB_DELIVERIES,
 }

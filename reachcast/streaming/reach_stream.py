@@ -2,9 +2,10 @@
 
 Country reach of a (period, country) pair depends only on that pair's rows, because
 period and country are keys at every level of the cascade. So when new rows arrive,
-only the pairs they touch are recomputed (from all of their rows, old and new) and
-those pairs' rows are replaced in the stored result; other pairs keep theirs. Late
-rows simply touch their own period again; nothing is dropped for lateness.
+only the pairs they touch are recomputed and those pairs' rows are replaced in the stored
+result; other pairs keep theirs. The stream merges new rows into the stored state of their
+pairs (``reach_state``), so no batch reads older rows again. Late rows simply touch their
+own period again; nothing is dropped for lateness.
 
 The stored result is partitioned by period and country, and a replacement overwrites
 exactly the touched partitions (dynamic partition overwrite), which makes every step
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reachcast.plans import reach as R
+from reachcast.session import materialize
 from reachcast.sources.hub import normalize_hub
 from reachcast.sources.schemas import HUB_RESULTS
+from reachcast.streaming.reach_state import PAIR, ReachState, StoredReachState
 
-PAIR = ["period", "country"]
 # Hub extracts land in a folder as files named like this.
 HUB_FILE_GLOB = "hub_results*.parquet"
 RESULT_COLUMNS = PAIR + R.COUNT_COLUMNS
@@ -66,13 +68,12 @@ def start_country_stream(spark: SparkSession, source_dir: str, agelist: DataFram
     ``file_glob``; each new extract dropped there, a file or a folder of files, is picked up once) keeping country
     reach in ``work_dir/result``.
 
-    Each micro-batch is written under ``work_dir/arrived/epoch=<id>`` (partitioned by
-    period and country, so recomputation reads only the touched pairs), then the
-    touched pairs are recomputed from every arrived row and upserted. Progress is kept
-    in ``work_dir/checkpoint``; a restarted stream resumes after the last committed
-    batch, and a batch that ran but was not committed is replayed idempotently.
+    Each micro-batch is merged into the state of the pairs it touches, stored in
+    ``work_dir/state``, and those pairs' results are replaced. Progress is kept in
+    ``work_dir/checkpoint``; a restarted stream resumes after the last committed batch, and
+    a batch that ran but was not committed is repeated with the same outcome.
     """
-    arrived_dir = f"{work_dir}/arrived"
+    state = StoredReachState(spark, f"{work_dir}/state")
     result_path = f"{work_dir}/result"
     reader = (spark.readStream.schema(HUB_RESULTS)
               .option("recursiveFileLookup", "true"))
@@ -82,12 +83,11 @@ def start_country_stream(spark: SparkSession, source_dir: str, agelist: DataFram
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         rows = normalize_hub(batch)
-        (rows.write.mode("overwrite").partitionBy(*PAIR)
-         .parquet(f"{arrived_dir}/epoch={epoch_id}"))
-        arrived = read_by_pair(spark, arrived_dir).drop("epoch")
-        inputs = R.ReachInputs(hub=arrived, agelist=agelist, agemap=agemap)
-        touched = rows.select(*PAIR).distinct()
-        upsert_pairs(country_reach_for_pairs(inputs, arrived, touched), result_path)
+        inputs = R.ReachInputs(hub=rows, agelist=agelist, agemap=agemap)
+        new = ReachState.of_rows(inputs, rows).map(lambda table: materialize(table, "arrived"))
+        old = state.before(epoch_id, new.household)
+        merged = state.write((new.union(old) if old else new).merged(), epoch_id)
+        upsert_pairs(merged.run(inputs).country_counts.select(*RESULT_COLUMNS), result_path)
 
     writer = (stream.writeStream.foreachBatch(process)
               .option("checkpointLocation", f"{work_dir}/checkpoint"))
