@@ -15,6 +15,7 @@ from reachcast.llm.labels import fold
 from reachcast.llm.license_scan import scan_licenses
 from reachcast.llm.line_dedup import remove_repeated_passages
 from reachcast.llm.nearest_vectors import nearest_vectors
+from reachcast.llm.periodic_runs import find_periodic_runs
 from reachcast.llm.quality_rules import score_quality
 from reachcast.llm.similar_documents import similar_documents
 from reachcast.llm.source_mix import mix_sources
@@ -87,3 +88,19 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
                         F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         is_contaminated(F.col("n_words"), n_hit).alias("contaminated"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document in figures: how many, the one that repeats most often
+    (then the first, then the shortest period), and checksums of all runs and of the text that
+    is left when each run keeps its first period only."""
+    found = find_periodic_runs(docs)
+    # Orders 1000 * length / period exactly: fractions are compared by cross-multiplying.
+    more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda a, b: F.when(more(b, a), b).otherwise(a))
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    return (found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256")))

@@ -41,8 +41,23 @@ def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch.slice(start, TEXTS_AT_ONCE)
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Lower-cased words between ASCII white space, flat, and how many each text has.
+def batches_of_bytes(batches: Iterator[pa.RecordBatch], column: str,
+                     size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts in ``column`` have ``size`` bytes together, or
+    one longer text."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy())
+        start = 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
+def split_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarray]:
+    """Words between ASCII white space, flat, and how many each text has; lower-cased
+    (A-Z) unless ``lower`` is false.
 
     Null and empty texts have none.
     """
@@ -50,7 +65,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     # Trimmed first: that copies a slice of an array, which ``ascii_lower`` would read wrongly.
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_trim_whitespace(texts)))
+    texts = pc.ascii_trim_whitespace(texts)
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     words, counts = lists.flatten(), np.diff(lists.offsets.to_numpy())
     blank = pc.equal(words, "").to_numpy(zero_copy_only=False)
     if blank.any():
