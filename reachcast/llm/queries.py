@@ -21,6 +21,7 @@ from reachcast.llm.similar_documents import similar_documents
 from reachcast.llm.source_mix import mix_sources
 from reachcast.llm.token_counts import count_tokens, piece_scores
 from reachcast.llm.toxicity import score_toxicity
+from reachcast.llm.whitening import fit_whitening, usable_vectors
 
 VOCABULARY = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = [1, 2, 3]
@@ -104,3 +105,24 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
         F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first 32 whitened components of every vector, fitted to steps of 1/64, with each
+    vector's exact squared distance from the mean (times the squared number of vectors; null
+    where it exceeds a long)."""
+    vectors = usable_vectors(_table(spark, sf_dir, "embeddings").select("vec_id", "embedding"))
+    steps = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    fitted = fit_whitening(vectors.select("vec_id", steps.alias("embedding")))
+    exact = lambda x: x.cast("decimal(19,0)")
+    apart = F.zip_with("embedding", F.array(*[F.lit(str(s)) for s in fitted.sums]),
+                       lambda x, s: exact(x * F.lit(fitted.count)) - exact(s))
+    squares = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"),
+                          lambda total, x: (total + exact(x) * exact(x)).cast("decimal(38,0)"))
+    shares = F.array(*[F.lit(float(e)) for e in fitted.explained]).cast("array<double>")
+    return (fitted.transform().withColumn("deviation", squares.try_cast("long"))
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"),
+                    F.lit(fitted.count).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(shares, F.col("at")).alias("explained"),
+                    F.lit(fitted.identity_error).alias("identity_error")))
