@@ -17,6 +17,7 @@ from reachcast.llm.line_dedup import remove_repeated_passages
 from reachcast.llm.nearest_vectors import nearest_vectors
 from reachcast.llm.periodic_runs import find_periodic_runs
 from reachcast.llm.quality_rules import score_quality
+from reachcast.llm.repeated_spans import remove_repeated_spans
 from reachcast.llm.similar_documents import similar_documents
 from reachcast.llm.source_mix import mix_sources
 from reachcast.llm.token_counts import count_tokens, piece_scores
@@ -126,3 +127,10 @@ def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
                     F.lit(fitted.count).cast("long").alias("n"), "deviation", "whitened",
                     F.get(shares, F.col("at")).alias("explained"),
                     F.lit(fitted.identity_error).alias("identity_error")))
+
+
+def repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of every document that stand in a passage of an earlier one, and a checksum of
+    the rest."""
+    found = remove_repeated_spans(_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
