@@ -197,35 +197,31 @@ def _candidates(members: DataFrame, sketches: DataFrame, percent: int,
 
 def _verified(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, words: int,
               percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    nodes = bounded_broadcast(pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
-                              .distinct(), BROADCAST_NODES)
+    """The pairs whose full sets are similar enough.
+
+    One document stands for each node. Its text, which is shorter than its set, goes straight
+    to the pairs that need it: twice per pair in all.
+    """
+    asked = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
+    nodes = bounded_broadcast(asked.select("node").distinct(), BROADCAST_NODES)
     chosen = (sketches.join(nodes, "node")
               .groupBy("node").agg(F.min(F.struct("doc_id", "key")).alias("one"))
               .select("node", F.col("one.doc_id").alias("_id"), F.col("one.key").alias("_key")))
-    chosen = bounded_broadcast(materialize(chosen, "compared"), BROADCAST_NODES)
-    texts = docs.select("doc_id", "text").join(
-        chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key(F.col("text")) == F.col("_key")))
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            own = [x.tobytes() for x in shingle_sets(batch.column("text"), words)]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(own, pa.binary())],
-                                             names=["node", "elements"])
+    asked = bounded_broadcast(materialize(asked.join(chosen, "node"), "compared"), BROADCAST_NODES)
+    text_of = lambda side: F.max(F.when(F.col("node") == F.col(side), F.col("text"))).alias(f"text_{side}")
+    texts = (docs.select("doc_id", "text")
+             .join(asked, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key(F.col("text")) == F.col("_key")))
+             .groupBy("a", "b").agg(text_of("a"), text_of("b")))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 50):
             keep = []
-            for x, y in zip(batch.column("elements_a"), batch.column("elements_b")):
-                x, y = (np.frombuffer(v.as_py(), np.uint64) for v in (x, y))
+            for x, y in zip(*[shingle_sets(batch.column(f"text_{side}"), words) for side in "ab"]):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    full = materialize(texts.select("node", "text").mapInArrow(sets, "node binary, elements binary")
-                       .dropDuplicates(["node"]), "compared-sets")
-    side = lambda c: full.select(F.col("node").alias(c), F.col("elements").alias(f"elements_{c}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(similar, "a binary, b binary")
+    return texts.mapInArrow(similar, "a binary, b binary")
 
 
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:

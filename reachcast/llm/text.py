@@ -34,11 +34,12 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(text, F.lit(1))
 
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``TEXTS_AT_ONCE``."""
+def small_batches(batches: Iterator[pa.RecordBatch],
+                  size: int = TEXTS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``size``."""
     for batch in batches:
-        for start in range(0, len(batch), TEXTS_AT_ONCE):
-            yield batch.slice(start, TEXTS_AT_ONCE)
+        for start in range(0, len(batch), size):
+            yield batch.slice(start, size)
 
 
 def batches_of_bytes(batches: Iterator[pa.RecordBatch], column: str,
