@@ -118,13 +118,16 @@ RULES = {
 
 
 def _in_order(way: list[str]) -> str:
-    """A pattern for known sentences, each followed by a space, in the order of ``way``."""
-    pattern = ""
-    for name in way:
-        if name.startswith("!"):
-            pattern += f"(?!(?:{name[1:]}) )"
-        else:
-            pattern += ("(?:.* )?" if pattern else " ") + name + " "
+    """A pattern for known sentences, each followed by a space, in the order of ``way``.
+
+    The first place for each sentence leaves most room for the rest, so it is kept for good
+    (an atomic group), and matching takes one pass however many notices a text has.
+    """
+    pattern = "^"
+    for name, after in zip(way, [*way[1:], ""]):
+        if not name.startswith("!"):
+            unless = f"(?!(?:{after[1:]}) )" if after.startswith("!") else ""
+            pattern += f"(?>.*?(?<= ){name} {unless})"
     return pattern
 
 

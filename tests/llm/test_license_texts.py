@@ -1,5 +1,7 @@
 """Licences in full, wrapped texts; the holders and projects are invented."""
 
+import time
+
 from reachcast.llm.license_scan import scan_licenses
 
 MIT = """MIT License
@@ -68,3 +70,20 @@ def test_full_and_wrapped_texts(spark):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     got = {r.doc_id: r.licenses for r in scan_licenses(docs).collect()}
     assert got == dict(enumerate(TEXTS.values()))
+
+
+def test_very_many_notices(spark):
+    """A file of notices takes one pass; rules hold for each notice by itself."""
+    clause = ("Redistributions of source code must retain the above copyright notice, this list of "
+              "conditions and the following disclaimer. Redistributions in binary form must reproduce the "
+              "above copyright notice, this list of conditions and the following disclaimer in the "
+              "documentation and/or other materials provided with the distribution. ")
+    two = ("Redistribution and use in source and binary forms, with or without modification, are "
+           "permitted provided that the following conditions are met: " + clause)
+    three = two + "Its name may not be used to endorse or promote products derived from this software. "
+    docs = spark.createDataFrame([(1, two * 2000), (2, three * 2000), (3, three * 3 + two)],
+                                 "doc_id long, text string")
+    start = time.monotonic()
+    got = {r.doc_id: r.licenses for r in scan_licenses(docs).collect()}
+    assert got == {1: ["BSD-2-Clause"], 2: ["BSD-3-Clause"], 3: ["BSD-2-Clause", "BSD-3-Clause"]}
+    assert time.monotonic() - start < 60
