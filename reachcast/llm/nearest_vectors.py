@@ -106,11 +106,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFr
     neighbours of their own id.
     """
     usable = materialize(_usable(vectors), "vectors")
-    mean = usable.agg(Summarizer.mean(array_to_vector("embedding")).alias("mean")).first()["mean"]
-    if mean is None or not len(mean):
+    if usable.isEmpty():
         return usable.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id",
                              F.lit(0.0).alias("score")).where("false")
-    centre = np.asarray(mean)
+    centre = usable.agg(Summarizer.mean(array_to_vector("embedding")).alias("mean")).first()["mean"].toArray()
     rotation = np.linalg.qr(np.random.default_rng(SEED).normal(size=(len(centre),) * 2))[0]
     queries = usable.where(is_query).distinct()
     blocks = max(1, -(-queries.count() // QUERIES_PER_BLOCK))

@@ -166,3 +166,8 @@ def test_scores_learn_labels(spark):
     assert {r.score for r in score_toxicity(docs, labels.where("false")).collect()} == {0.0}
     scored = score_quality(docs, labels).toPandas()["score"]
     assert len(scored) == 302 and scored.between(0, 1).all()
+
+
+def test_no_vectors(spark):
+    empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert nearest_vectors(empty, F.col("vec_id") % 2 == 0).collect() == []
