@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachcast.llm.text import stripped, text_key
+from reachcast.llm.text import stripped, text_key, unused_name
 from reachcast.session import materialize
 
 # One or two lines are a passage if they have more words.
@@ -14,14 +14,13 @@ SHORT_PASSAGE = 50
 
 def _windows(docs: DataFrame) -> DataFrame:
     """Every passage of up to three lines, hashed to 128 bits; blank lines are left out."""
-    line = lambda n: F.get("lines", F.col("at") + n)
     numbered = F.transform(F.split("text", "\n"),
                            lambda x, i: F.struct(i.alias("at"), stripped(x).alias("line")))
     counted = F.transform(F.filter(numbered, lambda x: x["line"] != ""), lambda x: F.struct(
         x["at"].alias("at"), x["line"].alias("line"), F.size(F.split(x["line"], r"\s+")).alias("words")))
 
-    def passage(size: int) -> Column:
-        own = [line(n) for n in range(size)]
+    def passage(lines: Column, size: int) -> Column:
+        own = [lines[str(n)] for n in range(size)]
         enough = (own[-1].isNotNull() if size == 3 else
                   sum((x["words"] for x in own), F.lit(0)) > SHORT_PASSAGE)
         return F.when(enough, F.struct(
@@ -29,14 +28,19 @@ def _windows(docs: DataFrame) -> DataFrame:
               for seed, name in ((1, "hash_a"), (2, "hash_b"))],
             F.array(*[x["at"] for x in own]).alias("covered")))
 
+    # Each line beside the two that follow. Passages are made within the document, so what is
+    # exploded holds hashes and places only, never the lines of a long text.
+    shifted = [F.slice("lines", n + 1, F.size("lines")).alias(str(n)) for n in range(3)]
+    passages = F.flatten(F.transform(
+        F.arrays_zip("0", "1", "2"),
+        lambda lines: F.array_compact(F.array(*[passage(lines, n) for n in (1, 2, 3)]))))
     return (docs.select("doc_id", text_key(F.col("text")).alias("key"), counted.alias("lines"))
-            .select("doc_id", "key", "lines", F.posexplode("lines").alias("at", "first"))
+            .select("doc_id", "key", *shifted)
             # Documents in order of id, without an id last.
             .select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
-                    .alias("document"), "at",
-                    F.explode(F.array_compact(F.array(*[passage(n) for n in (1, 2, 3)])))
-                    .alias("passage"))
-            .select("passage.hash_a", "passage.hash_b", "document", "at", "passage.covered"))
+                    .alias("document"), F.explode(passages).alias("passage"))
+            .select("passage.hash_a", "passage.hash_b", "document",
+                    F.get("passage.covered", F.lit(0)).alias("at"), "passage.covered"))
 
 
 def remove_repeated_passages(docs: DataFrame, removed: str = "lines_removed") -> DataFrame:
@@ -48,9 +52,10 @@ def remove_repeated_passages(docs: DataFrame, removed: str = "lines_removed") ->
     cover are merged and removed. A repeat that overlaps the first copy removes only what
     lies beyond it. All columns of ``docs`` stay, with ``text`` rebuilt; the column named by
     ``removed`` is added (or replaced) with the number of lines taken out. Null, empty and
-    short texts stay as they are. Rows that repeat both id and text are treated alike: they
+    short texts stay as they are; texts may have any number of lines. Rows that repeat both id and text are treated alike: they
     count as one document.
     """
+    gone, parts = (unused_name(docs, name) for name in ("gone", "parts"))
     windows = materialize(_windows(docs), "passages")
     # Written before the join: Spark then splits a passage that very many documents hold.
     repeated = materialize(
@@ -63,13 +68,17 @@ def remove_repeated_passages(docs: DataFrame, removed: str = "lines_removed") ->
     beyond = F.when(F.col("document") == F.col("kept")["document"],
                     F.array_except("covered", "kept_lines")).otherwise(F.col("covered"))
     lines = (later.select("document", F.explode(beyond).alias("line"))
-             .groupBy("document").agg(F.collect_set("line").alias("_lines"))
-             .select(F.col("document")["doc_id"].alias("_id"),
-                     F.col("document")["key"].alias("_key"), "_lines"))
-    joined = docs.join(lines, docs["doc_id"].eqNullSafe(lines["_id"])
-                       & (text_key(docs["text"]) == lines["_key"]), "left")
-    rest = F.concat_ws("\n", F.filter(F.split("text", "\n"),
-                                      lambda x, i: ~F.array_contains("_lines", i)))
-    columns = [F.when(F.col("_lines").isNull(), F.col("text")).otherwise(rest).alias("text")
+             .groupBy("document").agg(F.collect_set("line").alias("lines"))
+             .select(F.struct(F.col("document")["doc_id"].alias("id"), F.col("document")["key"].alias("key"),
+                              "lines").alias(gone)))
+    joined = docs.join(lines, docs["doc_id"].eqNullSafe(F.col(gone)["id"])
+                       & (text_key(docs["text"]) == F.col(gone)["key"]), "left")
+    # Both uses of the split text read it from one column, so it is split once per text.
+    split, count = F.col(parts), F.size(F.col(parts))
+    rest = F.concat_ws("\n", F.transform(
+        F.array_except(F.sequence(F.lit(0), count - 1), F.col(gone)["lines"]), lambda i: F.get(split, i)))
+    columns = [F.when(F.col(gone).isNull(), F.col("text")).otherwise(rest).alias("text")
                if c == "text" else F.col(c) for c in docs.columns if c != removed]
-    return joined.select(*columns, F.coalesce(F.size("_lines"), F.lit(0)).alias(removed))
+    return (joined.withColumn(parts, F.when(F.col(gone).isNotNull(), F.split("text", "\n")))
+            .select(*columns, F.when(F.col(gone).isNull(), F.lit(0))
+                    .otherwise(F.size(F.col(gone)["lines"])).alias(removed)))

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -29,6 +29,14 @@ def stripped(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def text_key(text: Column) -> Column:
     """Tells apart rows that share a document id; never null."""
     return F.xxhash64(text, F.lit(1))
