@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachcast.llm.components import connected_components
-from reachcast.llm.text import shingle_sets, small_batches, text_key
+from reachcast.llm.text import shingle_sets, small_batches, text_key, unused_name
 from reachcast.operators.joins import bounded_broadcast
 from reachcast.session import materialize
 
@@ -275,10 +275,11 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     stay as they are.
     """
     found = _grouped(docs, words, percent)
+    own_id, own_key = unused_name(docs, "own_id"), unused_name(docs, "own_key")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
     stays = (found.where("n_shingles > 0").groupBy("root").agg(F.min(order).alias("one"))
-             .select(F.col("one.doc_id").alias("_id"), F.col("one.key").alias("_key"))
+             .select(F.col("one.doc_id").alias(own_id), F.col("one.key").alias(own_key))
              .union(found.where("n_shingles = 0").select("doc_id", "key")).distinct())
-    return (docs.join(stays, docs["doc_id"].eqNullSafe(stays["_id"])
-                      & (text_key(docs["text"]) == stays["_key"]))
-            .dropDuplicates(["_id", "_key"]).select(*[docs[c] for c in docs.columns]))
+    return (docs.join(stays, docs["doc_id"].eqNullSafe(stays[own_id])
+                      & (text_key(docs["text"]) == stays[own_key]))
+            .dropDuplicates([own_id, own_key]).select(*[docs[c] for c in docs.columns]))

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachcast.llm.text import text_key
+from reachcast.llm.text import text_key, unused_name
 from reachcast.operators.joins import bounded_broadcast
 from reachcast.operators.ranking import spread_row_number
 from reachcast.session import materialize
@@ -109,8 +109,12 @@ def mix_sources(docs: DataFrame, weights: list[int], most: int = 3) -> DataFrame
     Repeated rows each count and get their own copies. Reruns give the same copies.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
-    sizes = materialize(docs.select("doc_id", text_key(F.col("text")).alias("key"), "source",
-                                    words.cast("long").alias("size")), "sizes")
+    own = docs.select("doc_id", text_key(F.col("text")).alias("key"), "source",
+                      words.cast("long").alias("size"))
+    # Repeats of a row are counted and numbered, so that they spread over groups below.
+    sizes = materialize(own.groupBy(*own.columns).count()
+                        .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.col("count")))).drop("count"),
+                        "sizes")
     sources = materialize(source_targets(sizes, weights, most), "targets")
     known = bounded_broadcast(sources.select(
         F.col("source").alias("_source"), "number", "source_size", "documents", "target"))
@@ -120,7 +124,7 @@ def mix_sources(docs: DataFrame, weights: list[int], most: int = 3) -> DataFrame
     rate = F.when(F.col("size") > 0, F.exp(F.least(power, F.lit(math.log(most))))).otherwise(0.0)
     groups = F.ceil(F.col("documents") / ROUNDED_TOGETHER)
     rated = (sized.join(tilts, "number", "left").withColumn("rate", F.coalesce(rate, F.lit(0.0)))
-             .withColumn("part", F.pmod(F.xxhash64("doc_id", "key"), groups).cast("int"))
+             .withColumn("part", F.pmod(F.xxhash64("doc_id", "key", "repeat"), groups).cast("int"))
              .select("number", "part", "doc_id", "key", "size", "source_size", "target", "rate"))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rated.schema)
     return (rated.groupBy("number", "part")
@@ -128,13 +132,18 @@ def mix_sources(docs: DataFrame, weights: list[int], most: int = 3) -> DataFrame
 
 
 def mix_documents(docs: DataFrame, weights: list[int], most: int = 3) -> DataFrame:
-    """``docs`` with each row repeated as often as ``mix_sources`` says."""
+    """``docs`` with each row repeated as often as ``mix_sources`` says; columns stay as they are.
+
+    Rows that repeat both id and text share their copies as evenly as a hash deals them.
+    """
     copies = (mix_sources(docs, weights, most).groupBy("doc_id", "key")
-              .agg(F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows"))
-              .where("_copies > 0")
-              .select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"),
-                      F.ceil(F.col("_copies") / F.col("_rows")).cast("int").alias("_copies")))
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"])
-                      & (text_key(docs["text"]) == copies["_key"]))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+              .agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows"))
+              .where("copies > 0"))
+    row, copy = unused_name(docs, "row"), unused_name(docs, "copy")
+    numbered = docs.withColumn(row, F.xxhash64(F.monotonically_increasing_id()))
+    total, rows = copies["copies"], copies["rows"]
+    own = F.floor(total / rows) + (F.pmod(F.col(row), rows) < total % rows).cast("int")
+    return (numbered.join(copies, numbered["doc_id"].eqNullSafe(copies["doc_id"])
+                          & (text_key(numbered["text"]) == copies["key"]))
+            .select(*[numbered[c] for c in docs.columns],
+                    F.explode(F.array_repeat(F.lit(1), own.cast("int"))).alias(copy)).drop(copy))
