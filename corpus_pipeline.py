@@ -16,7 +16,7 @@ from reachcast.llm.quality_rules import score_quality
 from reachcast.llm.queries import SOURCE_WEIGHTS
 from reachcast.llm.similar_documents import keep_one_of_each
 from reachcast.llm.source_mix import mix_documents
-from reachcast.llm.text import stripped
+from reachcast.llm.text import stripped, unused_name
 from reachcast.session import materialize
 
 LEAST_QUALITY = 0.3
@@ -25,17 +25,20 @@ LEAST_QUALITY = 0.3
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules don't reject."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scored = score_quality(docs, labels, score="_score")
-    return scored.where(F.col("_score") >= LEAST_QUALITY).select(docs.columns)
+    score = unused_name(docs, "score")
+    # Written before the filter, which would otherwise work out every score a second time.
+    scored = materialize(score_quality(docs, labels, score=score), "quality-scores")
+    return scored.where(F.col(score) >= LEAST_QUALITY).select(docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages seen before; those that held nothing else go."""
-    cleaned = remove_repeated_passages(docs, removed="_removed")
-    kept = cleaned.where((F.col("_removed") == 0) | (stripped(F.col("text")) != ""))
+    removed = unused_name(docs, "removed")
+    cleaned = remove_repeated_passages(docs, removed=removed)
+    kept = cleaned.where((F.col(removed) == 0) | (stripped(F.col("text")) != ""))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        kept = kept.withColumn("n_chars", F.when(F.col("_removed") > 0, length)
+        kept = kept.withColumn("n_chars", F.when(F.col(removed) > 0, length)
                                .otherwise(F.col("n_chars")))
     return kept.select(docs.columns)
 
