@@ -10,6 +10,7 @@ from reachcast.session import materialize
 
 # One or two lines are a passage if they have more words.
 SHORT_PASSAGE = 50
+BROADCAST_BYTES = 64 << 20
 
 
 def _windows(docs: DataFrame) -> DataFrame:
@@ -57,12 +58,14 @@ def remove_repeated_passages(docs: DataFrame, removed: str = "lines_removed") ->
     """
     gone, parts = (unused_name(docs, name) for name in ("gone", "parts"))
     windows = materialize(_windows(docs), "passages")
-    # Written before the join: Spark then splits a passage that very many documents hold.
+    # Written before the join: Spark then splits a passage that very many documents hold. Rows
+    # that repeat both id and text have equal places, so they don't count as copies.
+    place = F.struct("document", "at")
     repeated = materialize(
-        windows.distinct().groupBy("hash_a", "hash_b")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("document", "at")).alias("kept"),
-             F.min_by("covered", F.struct("document", "at")).alias("kept_lines"))
-        .where("copies > 1").drop("copies"), "repeated-lines")
+        windows.groupBy("hash_a", "hash_b")
+        .agg(F.max(place).alias("last"), F.min(place).alias("kept"),
+             F.min_by("covered", place).alias("kept_lines"))
+        .where("last > kept").drop("last"), "repeated-lines")
     later = (windows.join(repeated, ["hash_a", "hash_b"])
              .where(F.struct("document", "at") > F.col("kept")))
     beyond = F.when(F.col("document") == F.col("kept")["document"],
@@ -71,6 +74,10 @@ def remove_repeated_passages(docs: DataFrame, removed: str = "lines_removed") ->
              .groupBy("document").agg(F.collect_set("line").alias("lines"))
              .select(F.struct(F.col("document")["doc_id"].alias("id"), F.col("document")["key"].alias("key"),
                               "lines").alias(gone)))
+    # Lines to remove go to every task if they are few; otherwise texts are shuffled to them.
+    lines = materialize(lines, "removed-lines")
+    size = lines.agg(F.sum(4 * F.size(F.col(gone)["lines"]) + 64)).first()[0] or 0
+    lines = F.broadcast(lines) if size <= BROADCAST_BYTES else lines
     joined = docs.join(lines, docs["doc_id"].eqNullSafe(F.col(gone)["id"])
                        & (text_key(docs["text"]) == F.col(gone)["key"]), "left")
     # Both uses of the split text read it from one column, so it is split once per text.
