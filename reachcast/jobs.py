@@ -21,6 +21,8 @@ from reachcast.plans import meta as M
 from reachcast.plans import reach as R
 from reachcast.plans import results as RS
 from reachcast.plans import views as V
+from reachcast.plans.history import SnapshotHistory
+from reachcast.session import fresh_path, materialize
 from reachcast.sources.hub import read_hub
 from reachcast.sources.schemas import AGG_RESULT_CONTRACT, HUB_RESULTS, INDICATOR_RESULT_CONTRACT
 from reachcast.sources.tables import read_table, table_path
@@ -178,6 +180,16 @@ def reach_program_multi_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return run.program_counts.select("period", "country", "funding", "ivs_program_code", *COUNTS)
 
 
+def reach_growth(spark: SparkSession, base_dir: str, from_year: int = 16,
+                 to_year: int = 23) -> DataFrame:
+    """People each country has reached since the first year, and how many each year added."""
+    inputs = _inputs(spark, base_dir)
+    # Every row enters up to one range per year: rows that no result tells apart go in as one.
+    summary = replace(inputs, hub=materialize(RS.summarise_hub(inputs.hub), "hub-summary"))
+    return R.reach_growth(summary, from_year, to_year).select("country", "period", *COUNTS,
+                                                              "newly_reached")
+
+
 # ------------------------------------------------------------------ hub and demographics
 
 def _now() -> dt.datetime:
@@ -191,7 +203,6 @@ def _valid(inputs: R.ReachInputs) -> DataFrame:
 
 def hub_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate the hub, write the cleaned hub and the quarantine, return the cleaned rows."""
-    from reachcast.session import fresh_path
     from reachcast.sources.hub import ingest_hub
     clean, _quarantine = ingest_hub(read_table(spark, base_dir, "hub_results"),
                                     read_table(spark, base_dir, "agemap"),
@@ -266,7 +277,6 @@ def submission_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dedupe_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of repeated submissions; writes the de-duplicated hub alongside."""
-    from reachcast.session import fresh_path
     hub = read_hub(spark, base_dir)
     path = fresh_path(spark, "hub-deduplicated")
     Q.copy_groups(hub).write.parquet(path)
@@ -485,7 +495,6 @@ def conform_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 def union_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every level of every refresh run and the manual rows, stacked; columns a grain
     lacks are null."""
-    from reachcast.session import fresh_path
     return RS.stage_results(_inputs(spark, base_dir, causes=True),
                             read_table(spark, base_dir, "manual_results"),
                             fresh_path(spark, "stacked-results"),
@@ -653,6 +662,16 @@ def republish_staged_indicators(spark: SparkSession, base_dir: str,
     return store.live().select(*INDICATOR_COLUMNS)
 
 
+def indicator_history(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Archived indicator snapshots as one history of changes, extended in ``folder`` (a new
+    one by default) by the snapshots it doesn't have yet."""
+    archive = read_table(spark, base_dir, "indicator_archive")
+    history = SnapshotHistory(spark, folder or fresh_path(spark, "indicator-history"),
+                              [c for c in INDICATOR_COLUMNS if c not in ("insert_date", "update_date")])
+    history.extend(archive)
+    return history.changes()
+
+
 def _live_stand_in(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.newest_snapshot(read_table(spark, base_dir, "result_archive"))
 
@@ -694,7 +713,6 @@ INCREMENTAL_CUTOFF = "2023-01-01 00:00:00"
 
 def incremental_reach_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country reach stored before the cut-off, refreshed with the rows since."""
-    from reachcast.session import fresh_path
     inputs = _inputs(spark, base_dir)
     path = fresh_path(spark, "country-reach")
     old = S.rows_before(inputs.hub, INCREMENTAL_CUTOFF)
@@ -706,7 +724,6 @@ def incremental_reach_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reach_country_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country reach kept by a stream over the hub; returns the stored result."""
-    from reachcast.session import fresh_path
     return S.run_country_stream(spark, base_dir,
                                 read_table(spark, base_dir, "agelist"),
                                 read_table(spark, base_dir, "agemap"),
@@ -715,6 +732,5 @@ def reach_country_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reach_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country reach as restated by every batch of deliveries."""
-    from reachcast.session import fresh_path
     return restate_reach(_inputs(spark, base_dir), read_table(spark, base_dir, "hub_deliveries"),
                          fresh_path(spark, "reach-restatements"))

@@ -638,3 +638,34 @@ AGG_RUNS = {
                   ivs_program_code AS program, NULL AS project, girls, boys, women, men, total
            FROM manual_results""",
 }
+
+
+_CONTENT = ("batch_id, result_type, country_id, country_name, period, year, sector, program_id, "
+            "ivs_program_code, project_id, ivs_project_code, programming_type, objective_level, "
+            "ivs_objective_code, indicator_id, indicator_code, age_group_id, age_group, unit_of_measure, "
+            "unit_of_analysis, is_people, sex_disaggregation, meta_indicator_id, meta_indicator_code, "
+            "multi_year, numerator, denominator, girls, boys, women, men, total")
+ORACLE_SQL["indicator_history"] = f"""
+  WITH snapshots AS (
+    SELECT archive_date, row_number() OVER (ORDER BY archive_date) AS n,
+           lead(archive_date) OVER (ORDER BY archive_date) AS following
+    FROM (SELECT DISTINCT archive_date FROM indicator_archive)),
+  counts AS (
+    SELECT n, archive_date, following, {_CONTENT}, count(*) AS n_copies
+    FROM indicator_archive JOIN snapshots USING (archive_date) GROUP BY ALL),
+  runs AS (
+    SELECT *, n - row_number() OVER (PARTITION BY {_CONTENT}, n_copies ORDER BY n) AS run FROM counts)
+  SELECT min(archive_date) AS valid_from, max_by(coalesce(following, TIMESTAMP '9999-01-01'), n) AS ends,
+         n_copies, {_CONTENT}
+  FROM runs GROUP BY run, n_copies, {_CONTENT}"""
+ORACLE_SQL["indicator_history"] = f"""
+  SELECT valid_from, nullif(ends, TIMESTAMP '9999-01-01') AS valid_to, n_copies, {_CONTENT}
+  FROM ({ORACLE_SQL["indicator_history"]})"""
+
+ORACLE_SQL["reach_growth"] = f"""
+  WITH ranges AS ({" UNION ALL ".join(
+      f"SELECT country, 'FY{y}' AS period, {COUNTS} FROM ({reach_cascade(_multi(16, y))} SELECT * FROM country_counts)"
+      for y in range(16, 24))})
+  SELECT country, period, {COUNTS},
+         total - coalesce(lag(total) OVER (PARTITION BY country ORDER BY period), 0) AS newly_reached
+  FROM ranges"""

@@ -10,14 +10,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachcast.functions.labels import merge_categories
 from reachcast.operators import cascade as C
 from reachcast.operators.causes import attach_causes
 from reachcast.operators.demographics import (ALL_SHIFTS, MEASURED_COLUMNS, age_class_shares,
-                                              cell_extremes, cohort_shift,
+                                              cell_extremes, cohort_shift, fiscal_year,
                                               household_estimates, household_inputs,
                                               household_rollup,
                                               weights_for_join, with_measures)
@@ -269,3 +269,23 @@ def reach_by_cause(inputs: ReachInputs, period: str = "FY23") -> ReachRun:
     matched = attach_causes(hub, inputs.causes, period=None, distinct_causes=False)
     rows = inputs.flagged(matched).withColumn("shift", F.lit(0))
     return ReachRun(rows, inputs.weights, inputs.hh_weights, dims=("causeid",))
+
+
+def reach_growth(inputs: ReachInputs, from_year: int = 16, to_year: int = 23) -> DataFrame:
+    """People each country has reached since ``from_year``, year by year.
+
+    The counts of a year are those of the range that ends with it, so people reached in several
+    years count once, at their age in that year. ``newly_reached`` is what the year added to
+    the total; it may be negative, as cohorts age and household estimates change. One cascade
+    handles all years: a row enters every range it belongs to.
+    """
+    year = fiscal_year(F.col("period"))
+    rows = (inputs.flagged().withColumn("own_year", year)
+            .where(F.col("own_year").between(from_year, to_year))
+            .withColumn("year", F.explode(F.sequence("own_year", F.lit(to_year))))
+            .withColumns({"shift": F.col("year") - F.col("own_year"),
+                          "period": F.concat(F.lit("FY"), F.col("year").cast("string"))}))
+    counts = ReachRun(rows, inputs.weights, inputs.hh_weights).country_counts
+    by_year = Window.partitionBy("country").orderBy(fiscal_year(F.col("period")))
+    before = F.coalesce(F.lag("total").over(by_year), F.lit(0))
+    return counts.withColumn("newly_reached", F.col("total") - before)

@@ -14,13 +14,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachcast.operators.cascade import CELL_KEYS, PROJECT_KEYS
 from reachcast.operators.demographics import latest_household_rows
 from reachcast.plans import reach as R
+from reachcast.session import read_steps
 
 PAIR = ["period", "country"]
 PROGRAM = "ivs_program_code"
@@ -93,14 +93,3 @@ class StoredReachState:
         versions = (stored[1].join(touched.select(*PAIR).distinct(), PAIR, "left_semi")
                     .groupBy(*PAIR).agg(F.max("step").alias("step")))
         return ReachState(*[table.join(versions, [*PAIR, "step"]).drop("step") for table in stored])
-
-
-def read_steps(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
-    """What steps earlier than ``before`` stored in ``folder``, with their ``step``; None if
-    nothing was stored yet."""
-    try:
-        return spark.read.parquet(folder).where(F.col("step") < before)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise

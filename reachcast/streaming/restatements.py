@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachcast.plans import reach as R
-from reachcast.session import materialize
-from reachcast.streaming.reach_state import PAIR, ReachState, StoredReachState, read_steps
+from reachcast.session import materialize, read_steps
+from reachcast.streaming.reach_state import PAIR, ReachState, StoredReachState
 
 COLUMNS = ["batch_time", *PAIR, *R.COUNT_COLUMNS, "previous_total"]
 
