@@ -60,34 +60,40 @@ def _sketches(docs: DataFrame, words: int, percent: int, frequency: np.ndarray)
     """Per document: its set's size and name, its group, and its prefix and parity bits."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            node, group, size, prefixes, bits = [], [], [], [], []
+            node, group, size, prefixes, bits, fine = [], [], [], [], [], []
             for own in shingle_sets(batch.column("text"), words):
                 n = len(own)
                 size.append(n)
                 if not n:
-                    for column in (node, group, prefixes, bits):
+                    for column in (node, group, prefixes, bits, fine):
                         column.append(None)
                     continue
                 common = frequency[(own >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)]
                 keep = n - -(-percent * n // 100) + 1
                 prefix = own[np.lexsort((own, common))[:keep]]
-                flips = np.bincount((own % np.uint64(PARITY_BITS)).astype(np.int64),
-                                    minlength=PARITY_BITS) & 1
                 node.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                 group.append(int.from_bytes(hashlib.blake2b(
                     prefix.tobytes() + n.to_bytes(8), digest_size=8).digest(), signed=True))
                 prefixes.append(prefix.view(np.int64))
-                bits.append(np.packbits(flips.astype(np.uint8)).tobytes())
+                bits.append(_parity(own, PARITY_BITS))
+                fine.append(_parity(own, 1 << n.bit_length()) if n > PARITY_BITS else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("key"), pa.array(size, pa.int64()),
                  pa.array(node, pa.binary()), pa.array(group, pa.int64()),
-                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
-                names=["doc_id", "key", "n_shingles", "node", "set_group", "prefix", "bits"])
+                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(bits, pa.binary()),
+                 pa.array(fine, pa.binary())],
+                names=["doc_id", "key", "n_shingles", "node", "set_group", "prefix", "bits", "fine"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", text_key(F.col("text")).alias("key"), "text").mapInArrow(
         sketch, f"doc_id {id_type}, key long, n_shingles long, node binary, set_group long, "
-                "prefix array<long>, bits binary")
+                "prefix array<long>, bits binary, fine binary")
+
+
+def _parity(elements: np.ndarray, size: int) -> bytes:
+    """``size`` bits (a power of two), each flipped by every element that falls on it."""
+    flips = np.bincount((elements % np.uint64(size)).astype(np.int64), minlength=size) & 1
+    return np.packbits(flips.astype(np.uint8)).tobytes()
 
 
 def _members(sketches: DataFrame) -> DataFrame:
@@ -195,6 +201,31 @@ def _candidates(members: DataFrame, sketches: DataFrame, percent: int,
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def _screened(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs that finer parity bits let pass. A long set flips all of its few common bits
+    at random; with as many bits as elements, unlike sets show."""
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for x, y, n in zip(*[batch.column(c).to_pylist() for c in ("fine_a", "fine_b", "sizes")]):
+                if x is None or y is None:
+                    keep.append(True)
+                    continue
+                width = min(len(x), len(y))  # more bits fold onto fewer
+                x, y = (np.bitwise_xor.reduce(np.frombuffer(v, np.uint8).reshape(-1, width)) for v in (x, y))
+                least = -(-percent * n // (100 + percent))
+                keep.append(int(np.bitwise_count(x ^ y).sum()) <= n - 2 * least)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    known = sketches.where("node is not null").groupBy("node").agg(
+        F.max("fine").alias("fine"), F.max("n_shingles").alias("n"))
+    side = lambda c: known.select(F.col("node").alias(c), F.col("fine").alias(f"fine_{c}"),
+                                  F.col("n").alias(f"n_{c}"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .select("a", "b", "fine_a", "fine_b", (F.col("n_a") + F.col("n_b")).alias("sizes"))
+            .mapInArrow(screen, "a binary, b binary"))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, words: int,
               percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough.
@@ -202,6 +233,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, words: int
     One document stands for each node. Its text, which is shorter than its set, goes straight
     to the pairs that need it: twice per pair in all.
     """
+    pairs = materialize(_screened(pairs, sketches, percent), "screened-pairs")
     asked = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
     nodes = bounded_broadcast(asked.select("node").distinct(), BROADCAST_NODES)
     chosen = (sketches.join(nodes, "node")

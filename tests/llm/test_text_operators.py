@@ -171,3 +171,26 @@ def test_scores_learn_labels(spark):
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest_vectors(empty, F.col("vec_id") % 2 == 0).collect() == []
+
+
+def test_long_texts_with_common_shingles(spark):
+    """Sets of thousands of shingles, alike or not, against a comparison of all pairs."""
+    draw = random.Random(11)
+    common = [prose(n, 40) for n in range(30)]
+    texts = []
+    for n in range(12):
+        own = " ".join(draw.sample(common, 12)) + " " + " ".join(f"o{n}_{i}" for i in range(2500))
+        words = own.split()
+        texts.append(own)
+        for share in (40, 16):  # one word in so many changed: 3-shingles of about 86 and 68 % alike
+            texts.append(" ".join(w if i % share else f"c{n}_{share}_{i}" for i, w in enumerate(words)))
+    sets = [{tuple(t.split()[i:i + 3]) for i in range(len(t.split()) - 2)} for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in similar_documents(docs, words=3, percent=80).collect()}
+    assert got == dict(enumerate(group)) and 12 < len(set(group)) < 36
