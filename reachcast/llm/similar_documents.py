@@ -7,7 +7,7 @@ the few rarest elements of each. Only sets that share one are compared:
 2. Nodes of one size with the same prefix form a group, which meets other groups once per
    shared prefix element and its own members once.
 3. Sizes filter the pairs of groups. Members are then compared by parity bits: each element
-   flips one of 1,024 bits, so the bits that differ never outnumber the elements that do.
+   flips one of 256 bits, so the bits that differ never outnumber the elements that do.
 4. What passes is verified on the full sets.
 
 Near-copies of one text form a dense group whose links number the square of its size. Links
@@ -30,8 +30,10 @@ from reachcast.llm.text import shingle_sets, small_batches, text_key, unused_nam
 from reachcast.operators.joins import bounded_broadcast
 from reachcast.session import materialize
 
-FREQUENCY_BITS = 16
-PARITY_BITS = 1024
+# Hash ranges whose shingles are counted, and how many of them travel together.
+FREQUENCY_BITS = 24
+SLICE = 1 << 14
+PARITY_BITS = 256
 # Members of a prefix element that one task compares with each other at once.
 BLOCK = 1000
 # Nodes whose names may be broadcast, at about 100 bytes each.
@@ -39,21 +41,46 @@ BROADCAST_NODES = 500_000
 
 
 def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
-    """How many shingles of the corpus fall in each of 65,536 hash ranges."""
+    """How common the shingles of each of 16.8 million hash ranges are, in steps of an eighth
+    of a doubling.
+
+    Tasks count into arrays and send them compressed, slice by slice; each slice is added up in
+    one task, array by array.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << FREQUENCY_BITS, np.int64)
+        total = np.zeros(1 << FREQUENCY_BITS, np.uint32)
         for batch in small_batches(batches):
             for own in shingle_sets(batch.column("text"), words):
-                np.add.at(total, (own >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64), 1)
-        place = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])],
-                                         names=["place", "n"])
+                np.add.at(total, _range(own), np.uint32(1))
+        slices = total.reshape(-1, SLICE)
+        used = np.flatnonzero(slices.any(axis=1))
+        packed = [pa.compress(np.ascontiguousarray(slices[i].view(np.uint8).reshape(-1, 4).T),
+                              codec="zstd", asbytes=True) for i in used]
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(packed, pa.binary())],
+                                         names=["slice", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, packed in zip(batch.column("slice").to_pylist(), batch.column("counts").to_pylist()):
+                planes = pa.decompress(packed, 4 * SLICE, codec="zstd", asbytes=True)
+                own = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T)
+                total[i] = total.get(i, 0) + own.view(np.uint32)[:, 0].astype(np.int64)
+        steps = [np.minimum(8 * np.log2(np.maximum(n, 1)), 255).astype(np.uint8).tobytes()
+                 for n in total.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(total, pa.int64()), pa.array(steps, pa.binary())],
+                                         names=["slice", "steps"])
+
+    steps = np.zeros(((1 << FREQUENCY_BITS) // SLICE, SLICE), np.uint8)
+    for row in (docs.select("text").mapInArrow(count, "slice long, counts binary")
+                .repartition("slice").mapInArrow(add, "slice long, steps binary").collect()):
+        steps[row["slice"]] = np.frombuffer(row["steps"], np.uint8)
+    return steps.ravel()
+
 
-    rows = (docs.select("text").mapInArrow(count, "place long, n long")
-            .groupBy("place").agg(F.sum("n").alias("n")).toPandas())
-    total = np.zeros(1 << FREQUENCY_BITS, np.int64)
-    total[rows["place"]] = rows["n"]
-    return total
+def _range(elements: np.ndarray) -> np.ndarray:
+    """The hash range of each element."""
+    return (elements >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
 
 
 def _sketches(docs: DataFrame, words: int, percent: int, frequency: np.ndarray) -> DataFrame:
@@ -68,7 +95,7 @@ def _sketches(docs: DataFrame, words: int, percent: int, frequency: np.ndarray)
                     for column in (node, group, prefixes, bits, fine):
                         column.append(None)
                     continue
-                common = frequency[(own >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)]
+                common = frequency[_range(own)]
                 keep = n - -(-percent * n // 100) + 1
                 prefix = own[np.lexsort((own, common))[:keep]]
                 node.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
