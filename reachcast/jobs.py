@@ -16,6 +16,7 @@ from reachcast.operators import demographics as D
 from reachcast.operators import quality as Q
 from reachcast.operators import ranking as RK
 from reachcast.operators.ordering import sort_report
+from reachcast.operators.parent_links import suggest_parent_links as suggest_links
 from reachcast.plans import archive as A
 from reachcast.plans import meta as M
 from reachcast.plans import reach as R
@@ -270,6 +271,11 @@ def statement_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.statement_frequency(read_hub(spark, base_dir)).select("row_id", "statement_count")
 
 
+def suggest_parent_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A parent indicator for each indicator without one, by the words of their statements."""
+    return suggest_links(read_hub(spark, base_dir))
+
+
 def submission_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per country and period, rows entered on time and after the window closed."""
     return Q.submission_lateness(read_hub(spark, base_dir))

@@ -662,6 +662,9 @@ ORACLE_SQL["indicator_history"] = f"""
   SELECT valid_from, nullif(ends, TIMESTAMP '9999-01-01') AS valid_to, n_copies, {_CONTENT}
   FROM ({ORACLE_SQL["indicator_history"]})"""
 
+ORACLE_SQL["suggest_parent_links"] = (
+    Path(__file__).parent / "operators" / "parent_links.sql").read_text()
+
 ORACLE_SQL["reach_growth"] = f"""
   WITH ranges AS ({" UNION ALL ".join(
       f"SELECT country, 'FY{y}' AS period, {COUNTS} FROM ({reach_cascade(_multi(16, y))} SELECT * FROM country_counts)"

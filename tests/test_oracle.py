@@ -17,7 +17,8 @@ ODD_JOBS = ["reach_project", "reach_program", "reach_zone", "reach_country", "me
             "hub_ingest", "demographic_totals", "dedupe_submissions", "hub_quality_report",
             "conform_schema", "lookup_surrogate_ids", "meta_project", "meta_program",
             "meta_country", "meta_by_cause", "rank_in_project", "rank_indicators",
-            "list_snapshots", "prune_archive", "view_project_indicator"]
+            "list_snapshots", "prune_archive", "view_project_indicator",
+            "suggest_parent_links"]
 
 
 def _duck(base):
