@@ -22,6 +22,8 @@ from reachcast.session import materialize
 
 ORDER = 5
 LETTER_BITS = 12
+# Letters from here on (Arabic, Thai, Chinese and so on) take two symbols of 12 bits each.
+WIDE = 0x5E0
 DISCOUNT = 0.75
 # Terms of a model that is sent to every task, at 16 bytes each; a larger one is joined instead.
 BROADCAST_TERMS = 2_000_000
@@ -30,15 +32,23 @@ MAX_CALIBRATION = 20_000
 
 
 def _sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Every letter with the four before it, packed into an integer, and its word's index."""
+    """Every symbol with the four before it, packed into an integer, and its word's index.
+
+    A letter is one symbol, or two (block and place in it) from ``WIDE`` on, so no two letters
+    are taken for each other.
+    """
     pad = "\0" * (ORDER - 1)
     letters = np.frombuffer("".join(f"{pad}{w}\1" for w in words).encode("utf-32-le",
                                                                         "surrogatepass"), np.uint32)
-    letters = letters.astype(np.int64) & ((1 << LETTER_BITS) - 1)
-    packed = np.zeros(max(0, len(letters) - ORDER + 1), np.int64)
+    wide, letters = letters >= WIDE, letters.astype(np.int64)
+    symbols = np.repeat(np.where(wide, WIDE + (letters >> 11), letters), 1 + wide)
+    symbols[(np.cumsum(1 + wide) - 1)[wide]] = 2048 + (letters[wide] & 2047)
+    packed = np.zeros(max(0, len(symbols) - ORDER + 1), np.int64)
     for n in range(ORDER):
-        packed = (packed << LETTER_BITS) | letters[n:len(packed) + n]
+        packed = (packed << LETTER_BITS) | symbols[n:len(packed) + n]
     lengths = np.array([len(w) + 1 for w in words], np.int64)
+    of_letter = np.repeat(np.arange(len(words)), lengths + ORDER - 1)
+    lengths += np.bincount(of_letter[wide], minlength=len(words))
     starts = np.cumsum(lengths + ORDER - 1) - lengths - ORDER + 1
     place = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
     return packed[place], np.repeat(np.arange(len(words)), lengths)
