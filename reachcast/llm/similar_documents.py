@@ -68,7 +68,7 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
                 total[i] = total.get(i, 0) + own.view(np.uint32)[:, 0].astype(np.int64)
         steps = [np.minimum(8 * np.log2(np.maximum(n, 1)), 255).astype(np.uint8).tobytes()
                  for n in total.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(total, pa.int64()), pa.array(steps, pa.binary())],
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array(steps, pa.binary())],
                                          names=["slice", "steps"])
 
     steps = np.zeros(((1 << FREQUENCY_BITS) // SLICE, SLICE), np.uint8)
