@@ -91,12 +91,17 @@ def _matches(docs: DataFrame, fingerprints: DataFrame, gram: int, per_window: in
     matched = (spread.join(F.broadcast(fingerprints), "fingerprint", "left")
                .where(F.col("item_id").isNotNull() | at.isNull() | (at == 0))
                .withColumn("start", F.col("place") - F.col("lead"))
-               .withColumn("nearby", F.transform(
-                   "context", lambda x, i: F.get("words", F.col("start") + i)))
+               # A slice is cut where the match is found. A higher-order function would run in
+               # a later step, to which every match would bring all words of its document.
+               .withColumn("nearby", F.slice(
+                   "words", F.greatest(F.col("start"), F.lit(0)) + 1,
+                   F.array_size("context") + F.least(F.col("start"), F.lit(0))))
                # Neighbouring windows share a fingerprint: extend each match once.
                .select("doc_id", "key", "n_words", "item_id", "start", "span", "context",
                        "nearby").distinct())
-    same = F.transform("context", lambda x, i: F.coalesce(F.get("nearby", i) == x, F.lit(False)))
+    before = F.least(F.col("start"), F.lit(0))
+    same = F.transform("context", lambda x, i: F.coalesce(F.get("nearby", i + before) == x,
+                                                          F.lit(False)))
     whole = F.filter(F.sequence(F.lit(0), F.size("context") - F.col("span")),
                      lambda p: F.forall(F.sequence(p, p + F.col("span") - 1),
                                         lambda q: F.get("same", q)))
@@ -131,16 +136,17 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13,
         for n in range(passes):
             part = fingerprints.where(
                 (F.col("gram") == width)
-                & (F.pmod(F.xxhash64("fingerprint"), F.lit(passes)) == n)).drop("gram")
-            found.append(_matches(docs, part, abs(width), window - gram + 1 if width > 0 else 1))
-    rows = reduce(DataFrame.unionByName, found)
+                # Items that share a phrase share its fingerprint, so items are dealt out too.
+                & (F.pmod(F.xxhash64("fingerprint", "item_id"), F.lit(passes)) == n)).drop("gram")
+            rows = _matches(docs, part, abs(width), window - gram + 1 if width > 0 else 1)
+            # Written one by one, so that only one pass's fingerprints are in memory.
+            found.append(materialize(rows, "benchmark-matches") if passes > 1 else rows)
     document = ["doc_id", "key", "n_words"]
-    return (rows.select(*document, "item_id", F.explode_outer("hit").alias("word"))
-            .groupBy(*document, "word").agg(F.collect_set("item_id").alias("items"))
+    return (reduce(DataFrame.unionByName, found)
+            .select(*document, "item_id", F.explode_outer("hit").alias("word"))
             .groupBy(*document)
             .agg(F.sort_array(F.collect_set("word")).alias("hit_words"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("items"))))
-                 .alias("item_ids")))
+                 F.array_sort(F.collect_set("item_id")).alias("item_ids")))
 
 
 def is_contaminated(n_words: Column, n_hit: Column) -> Column:

@@ -79,6 +79,25 @@ def test_benchmark_overlap(spark, docs):
     assert 10 not in kept and {4, 6, None} <= kept
 
 
+def test_benchmark_overlap_of_long_repeats(spark):
+    # Every window of the long text matches; a copy of the text for each would fill the memory.
+    item = [f"w{i}" for i in range(40)]
+    rows = [(1, " ".join(item * 500)), (2, " ".join(item[10:30])), (3, " ".join(item[10:20]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(n, " ".join(item)) for n in (7, 8)], "item_id long, text string")
+    got = {r.doc_id: (r.hit_words, r.item_ids) for r in benchmark_overlap(docs, bench).collect()}
+    assert got == {1: ([*range(20_000)], ["7", "8"]), 2: ([*range(20)], ["7", "8"]), 3: ([], [])}
+
+
+def test_benchmark_overlap_in_passes(spark, docs, monkeypatch):
+    words = prose(3, 5000).split()
+    bench = spark.createDataFrame([(n, " ".join(words[100:130 + n])) for n in range(9)],
+                                  "item_id long, text string")
+    once = sorted(map(str, benchmark_overlap(docs, bench).collect()))
+    monkeypatch.setattr("reachcast.llm.decontaminate.FINGERPRINTS_PER_PASS", 20)
+    assert sorted(map(str, benchmark_overlap(docs, bench).collect())) == once
+
+
 def test_repeated_passages(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\n a\n\nb\nc\ny"), (3, "q\nq\nq\nq"), (4, None), (5, ""),
             (6, "a\nb"), (7, "a\nb\nc\nd")]
