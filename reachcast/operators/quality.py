@@ -35,6 +35,21 @@ def copy_groups(hub: DataFrame) -> DataFrame:
                  F.max("row_id").alias("last_row_id")))
 
 
+def repeated_rows(hub: DataFrame) -> DataFrame:
+    """Per period, how many rows repeat an earlier one (see ``copy_groups``).
+
+    Rows are compared by 128 bits of hash, so only those travel, not the rows. A hash skips
+    nulls, so it also covers which columns are null.
+    """
+    compared = [c for c in hub.columns if c not in COPY_IGNORED]
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in compared])
+    return (hub.groupBy("period", F.xxhash64(nulls, *compared).alias("__hash"),
+                        F.xxhash64(F.lit(1), nulls, *compared).alias("__hash_2"))
+            .agg((F.count(F.lit(1)) - 1).alias("n_more"))
+            .filter(F.col("n_more") > 0)
+            .groupBy("period").agg(F.sum("n_more").alias("n_rows")))
+
+
 def fiscal_year_close(period) -> F.Column:
     """Time the reporting window of fiscal year FYnn closes; null if unparsable."""
     year = F.when(period.rlike(r"^FY[0-9]{2}$"),
@@ -78,10 +93,7 @@ def hub_quality_report(hub: DataFrame, agemap: DataFrame, age_group_count: int |
     flags = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in problems]))
     per_row = (rows.select("period", F.explode(flags).alias("problem"))
                .groupBy("problem", "period").agg(F.count(F.lit(1)).alias("n_rows")))
-    repeated = (copy_groups(hub).filter(F.col("n_copies") > 1)
-                .groupBy("period")
-                .agg(F.sum(F.col("n_copies") - 1).alias("n_rows"))
-                .select(F.lit("repeated").alias("problem"), "period", "n_rows"))
+    repeated = repeated_rows(hub).select(F.lit("repeated").alias("problem"), "period", "n_rows")
     return per_row.unionByName(repeated)
 
 
