@@ -58,18 +58,18 @@ def read_hub(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_hub(hub: DataFrame, agemap: DataFrame, out_path: str):
-    """Write the cleaned hub and its quarantine in one pass over the input.
+    """Write the cleaned hub and its quarantine.
 
     Rows land under ``out_path/status=clean`` or ``out_path/status=quarantine`` (the
     latter with ``invalid_reason``). Returns both tables read back from storage, so
-    later steps start from the written copy rather than the raw lineage.
+    later steps start from the written copy rather than the raw lineage. Each has a pass
+    of its own: one pass for both would sort the whole hub by status.
     """
     flagged = flag_invalid(normalize_hub(hub), agemap)
     spark = hub.sparkSession
-    (flagged
-     .withColumn("status", F.when(F.col("invalid_reason").isNull(), "clean")
-                 .otherwise("quarantine"))
-     .write.mode("errorifexists").partitionBy("status").parquet(out_path))
+    valid = F.col("invalid_reason").isNull()
+    for status, rows in (("clean", flagged.where(valid)), ("quarantine", flagged.where(~valid))):
+        rows.write.mode("errorifexists").parquet(f"{out_path}/status={status}")
     stored = spark.read.parquet(out_path)
     clean = stored.filter(F.col("status") == "clean").drop("status", "invalid_reason")
     quarantine = stored.filter(F.col("status") == "quarantine").drop("status")

@@ -6,6 +6,8 @@ import re
 from builders import hub_frame
 
 from reachcast.operators.quality import hub_quality_report
+from reachcast.session import fresh_path
+from reachcast.sources.hub import ingest_hub
 from reachcast.sources.tables import read_table
 
 
@@ -21,3 +23,10 @@ def test_repeated_rows_are_compared_by_hash(spark, odd_dir):
     assert found[("repeated", "FY23")] == 2 and ("repeated", "FY22") not in found
     groups = re.findall(r"hashpartitioning\((.*)\)", plan(report))
     assert groups and not any("indicator_statement" in g for g in groups)
+
+
+def test_ingest_of_an_empty_hub(spark, odd_dir):
+    hub = hub_frame(spark, [{}]).where("false")
+    clean, quarantine = ingest_hub(hub, read_table(spark, odd_dir, "agemap"),
+                                   fresh_path(spark, "empty-hub"))
+    assert clean.count() == quarantine.count() == 0 and "invalid_reason" in quarantine.columns
