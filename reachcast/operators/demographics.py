@@ -187,16 +187,23 @@ def combine_rows(rows: DataFrame, keys: list[str], extra=()) -> DataFrame:
         F.min("people_min").alias("people_min"), *extra)
 
 
-def spread_combined(combos: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
+def spread_combined(combos: DataFrame, keys: list[str], weights: DataFrame, extra=()) -> DataFrame:
     """Per group (``keys``) and bracket, the sum and maximum over the combined rows of
     male people (``sm``, ``mm``) and female people (``sf``, ``mf``): a bracket's sum is
     weight x factor x (sum of values), its maximum weight x factor x (largest value, or
     smallest when the factor is negative).
 
     A combination whose age group reaches no bracket gives one row with a null bracket
-    and zero people, so groups made only of such rows still exist downstream.
+    and zero people, so groups made only of such rows still exist downstream. ``extra``
+    names columns that are summed besides.
+
+    Combinations are dealt out by group before they are spread, so they travel once and
+    not once per bracket. A group has few of them, however many rows it has. The number of
+    partitions is given, since Spark would merge them by their size before the spread.
     """
-    spread = combos.join(weights, on=["age_group", "shift"], how="left")
+    partitions = int(combos.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = (combos.repartition(partitions, *keys)
+              .join(weights, on=["age_group", "shift"], how="left"))
     w = F.col("weight")
     fm, ff = _sex_factors()
 
@@ -209,10 +216,11 @@ def spread_combined(combos: DataFrame, keys: list[str], weights: DataFrame) -> D
 
     return (spread
             .select(*keys, "bracket", "is_child", total(fm).alias("__sm"),
-                    largest(fm).alias("__mm"), total(ff).alias("__sf"), largest(ff).alias("__mf"))
+                    largest(fm).alias("__mm"), total(ff).alias("__sf"), largest(ff).alias("__mf"), *extra)
             .groupBy(*keys, "bracket", "is_child")
             .agg(F.sum("__sm").alias("sm"), F.max("__mm").alias("mm"),
-                 F.sum("__sf").alias("sf"), F.max("__mf").alias("mf")))
+                 F.sum("__sf").alias("sf"), F.max("__mf").alias("mf"),
+                 *[F.sum(c).alias(c) for c in extra]))
 
 
 def cell_extremes(rows: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ brackets."""
 import re
 
 from builders import hub_frame
+from pyspark.sql import functions as F
 
+from reachcast.operators.demographics import spread_combined
 from reachcast.operators.quality import hub_quality_report
 from reachcast.session import fresh_path
 from reachcast.sources.hub import ingest_hub
@@ -30,3 +32,16 @@ def test_ingest_of_an_empty_hub(spark, odd_dir):
     clean, quarantine = ingest_hub(hub, read_table(spark, odd_dir, "agemap"),
                                    fresh_path(spark, "empty-hub"))
     assert clean.count() == quarantine.count() == 0 and "invalid_reason" in quarantine.columns
+
+
+def test_spread_rows_stay_in_their_task(spark):
+    combos = spark.createDataFrame(
+        [("a", "g", 0, "Male", 0.5, 6.0, 4.0, 2.0)],
+        "k string, age_group string, shift int, sex_disaggregation string, male_percentage double, "
+        "people_sum double, people_max double, people_min double")
+    weights = spark.createDataFrame([("g", 0, "b1", True, 0.25), ("g", 0, "b2", True, 0.75)],
+                                    "age_group string, shift int, bracket string, is_child boolean, "
+                                    "weight double")
+    cells = spread_combined(combos, ["k"], F.broadcast(weights))
+    assert {(r.bracket, r.sm, r.mm) for r in cells.collect()} == {("b1", 1.5, 1.0), ("b2", 4.5, 3.0)}
+    assert not re.search(r"hashpartitioning\([^)]*bracket", plan(cells))
