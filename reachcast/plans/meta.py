@@ -66,16 +66,12 @@ def meta_extremes_from(combos: DataFrame, keys: list[str], weights: DataFrame) -
     things ``sq`` of 'non-people' ones (``p_np`` is a key, so the two never share a
     group)."""
     base = list(dict.fromkeys(keys + C.PROJECT_KEYS))
-    people_cells = (spread_combined(combos.filter(F.col("p_np") == "people"), base, weights)
-                    .withColumn("sq", F.lit(0.0)))
-    zero = F.lit(0.0)
-    things = (combos.filter(F.col("p_np") == "non-people")
-              .groupBy(*base).agg(F.sum("__things").alias("sq"))
-              .select(*base, F.lit(None).cast("string").alias("bracket"),
-                      F.lit(None).cast("boolean").alias("is_child"),
-                      zero.alias("sm"), zero.alias("mm"), zero.alias("sf"), zero.alias("mf"),
-                      "sq"))
-    return people_cells.unionByName(things)
+    people = F.col("p_np") == "people"
+    # Without an age group, things reach no bracket: both kinds take the same one pass.
+    split = combos.filter(F.col("p_np").isin("people", "non-people")).withColumns({
+        "age_group": F.when(people, F.col("age_group")),
+        "sq": F.when(people, F.lit(0.0)).otherwise(F.col("__things"))})
+    return spread_combined(split, base, weights, extra=["sq"])
 
 
 def meta_extremes(rows: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
@@ -92,6 +88,8 @@ class MetaRun:
     program_overlap: DataFrame
     extra_keys: tuple[str, ...] = ()
     combined: DataFrame | None = None
+    # The texts that the codes in ``meta_statement`` stand for; None if it holds the texts.
+    statements: DataFrame | None = None
 
     @property
     def policy(self) -> C.Policy:
@@ -101,9 +99,17 @@ class MetaRun:
     def keys(self) -> list[str]:
         return self.policy.key_list
 
+    def _counts(self, cells: DataFrame, keys: list[str]) -> DataFrame:
+        counts = C.level_counts(cells, keys, self.policy)
+        if self.statements is None:
+            return counts
+        return (counts.withColumnRenamed("meta_statement", "__code")
+                .join(self.statements, on="__code", how="left")
+                .select(*counts.columns))
+
     @cached_property
     def project_counts(self) -> DataFrame:
-        return C.level_counts(self.project_cells, self.keys + C.PROJECT_KEYS, self.policy)
+        return self._counts(self.project_cells, self.keys + C.PROJECT_KEYS)
 
     @cached_property
     def spn_cells(self) -> DataFrame:
@@ -116,7 +122,7 @@ class MetaRun:
         cells = (projects.groupBy(*keys, *C.CELL_KEYS)
                  .agg(people_rule("m").alias("m"), people_rule("f").alias("f"),
                       F.sum("q").alias("q")))
-        return C.level_counts(cells, keys, self.policy)
+        return self._counts(cells, keys)
 
     @cached_property
     def program_counts(self) -> DataFrame:
@@ -124,7 +130,7 @@ class MetaRun:
         gift-in-kind (max of people, sum of things), one row per programme and class."""
         s = self.policy.streams
         cols = self.keys + ["ivs_program_code", "funding"] + COUNT_COLUMNS
-        spn = (C.level_counts(self.spn_cells, self.keys + ["ivs_program_code"], self.policy)
+        spn = (self._counts(self.spn_cells, self.keys + ["ivs_program_code"])
                .withColumn("funding", F.lit(s.sponsorship)))
         funding = F.col("funding")
         additive = self._program_class(
@@ -140,7 +146,7 @@ class MetaRun:
 
     @cached_property
     def zone_counts(self) -> DataFrame:
-        return (C.level_counts(self.zone_cells, self.keys + ["overlap"], self.policy)
+        return (self._counts(self.zone_cells, self.keys + ["overlap"])
                 .withColumn("funding", F.lit("Mixed")))
 
     @cached_property
@@ -148,12 +154,12 @@ class MetaRun:
         """Per zone and zoned stream (sponsorship programmes, partner and grant
         projects): people and things before the zone combines the streams."""
         cells = C.zone_stream_cells(self.project_cells, self.spn_cells, self.policy)
-        return C.level_counts(cells, self.keys + ["overlap", "funding"], self.policy)
+        return self._counts(cells, self.keys + ["overlap", "funding"])
 
     @cached_property
     def country_counts(self) -> DataFrame:
         cells = C.country_cells(self.project_cells, self.zone_cells, self.policy)
-        return keep(C.level_counts(cells, self.keys, self.policy))
+        return keep(self._counts(cells, self.keys))
 
     @cached_property
     def global_counts(self) -> DataFrame:
@@ -175,7 +181,12 @@ def _single_year_run(rows: DataFrame, inputs: ReachInputs, extra: tuple[str, ...
     policy = C.Policy(keys=tuple(keys), things=True)
     # Read three times (people, things, zones): written once, so the hub is scanned
     # once and a lost executor costs no new scan.
-    combos = materialize(meta_combined(rows, keys), "meta-combined")
+    # Statements are long and few, and keys of every level: rows carry a code for them.
+    code = F.unhex(F.md5("meta_statement"))
+    statements = materialize(rows.select(code.alias("__code"), "meta_statement")
+                             .where(F.col("__code").isNotNull()).distinct(), "meta-statements")
+    combos = materialize(meta_combined(rows.withColumn("meta_statement", code), keys),
+                         "meta-combined")
     projects = materialize(C.project_cells(meta_extremes_from(combos, keys, inputs.weights),
                                            policy), "meta-project-cells")
     # A programme's zone is that of its latest row; zone is a key of the combinations,
@@ -183,7 +194,7 @@ def _single_year_run(rows: DataFrame, inputs: ReachInputs, extra: tuple[str, ...
     pk = keys + ["ivs_program_code"]
     overlap = (combos.groupBy(*pk)
                .agg(F.max_by("overlap", F.col("__last_row_id")).alias("overlap")))
-    return MetaRun(projects, overlap, extra_keys=extra, combined=combos)
+    return MetaRun(projects, overlap, extra_keys=extra, combined=combos, statements=statements)
 
 
 def meta_single_year(inputs: ReachInputs, groups=TRAINING_GROUPS) -> MetaRun:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from reachcast.operators.demographics import spread_combined
 from reachcast.operators.quality import hub_quality_report
+from reachcast.plans import meta as M
+from reachcast.plans.reach import ReachInputs
 from reachcast.session import fresh_path
 from reachcast.sources.hub import ingest_hub
 from reachcast.sources.tables import read_table
@@ -45,3 +47,11 @@ def test_spread_rows_stay_in_their_task(spark):
     cells = spread_combined(combos, ["k"], F.broadcast(weights))
     assert {(r.bracket, r.sm, r.mm) for r in cells.collect()} == {("b1", 1.5, 1.0), ("b2", 4.5, 3.0)}
     assert not re.search(r"hashpartitioning\([^)]*bracket", plan(cells))
+
+
+def test_parent_statements_travel_as_codes(spark, odd_dir):
+    hub = hub_frame(spark, [{"meta_statement": "Parent"}, {"meta_statement": None}])
+    run = M.meta_single_year(ReachInputs(hub, *[read_table(spark, odd_dir, t)
+                                                for t in ("agelist", "agemap")]))
+    assert dict(run.project_cells.dtypes)["meta_statement"] == "binary"
+    assert {r.meta_statement for r in run.country_counts.collect()} == {"Parent", None}
