@@ -2,13 +2,15 @@
 
 A reported value covers an age group (say 6 to 12 years). Its share of each age bracket
 is the part of the group's range that the bracket covers; cohort shifts age a group
-forward by whole years so earlier years line up with the last year of a range. The
-result is held long, one row per (reported value, bracket), with male and female
-people as two measures; brackets a value does not reach have no row.
+forward by whole years so earlier years line up with the last year of a range. Groups of
+values hold their people as arrays with an entry per bracket, null where they reach
+nobody; single values are spread long, one row per (reported value, bracket).
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,6 +88,45 @@ def weights_for_join(agelist: DataFrame, agemap: DataFrame, shifts=DEFAULT_SHIFT
     return bounded_broadcast(age_weights(agelist, agemap, shifts), MAX_WEIGHT_ROWS, bound)
 
 
+# Sums and maxima of a group's male and female people, and how they combine.
+EXTREMES = {"sm": "sum", "mm": "max", "sf": "sum", "mf": "max"}
+
+
+def each_bracket(count: int, sql: str) -> Column:
+    """An array with the value of ``sql`` for every bracket; ``{i}`` stands for its number."""
+    return F.expr(f"cast(array({', '.join(sql.format(i=i) for i in range(count))}) as array<double>)")
+
+
+@dataclass(frozen=True)
+class BracketWeights:
+    """Age weights as arrays, so a group of people stays one row however many brackets it has.
+
+    ``brackets`` are the names and child flags by position. ``table`` has ``age_group``,
+    ``shift`` and ``weights``, null where the age group does not reach the bracket.
+    """
+    brackets: tuple[tuple[str, bool], ...]
+    table: DataFrame
+
+    @classmethod
+    def of(cls, weights: DataFrame, bracket_rows: DataFrame | None = None,
+           row_bound: int | None = None) -> "BracketWeights":
+        """The arrays of ``weights`` (see ``age_weights``). ``bracket_rows`` list the brackets,
+        by default those that have a weight; these few rows are read when this is called."""
+        rows = weights if bracket_rows is None else bracket_rows
+        found = sorted(tuple(r) for r in rows.select("bracket", "is_child").distinct().collect())
+        entries = [F.max(F.when(F.col("bracket") == name, F.col("weight"))) for name, _ in found]
+        table = weights.groupBy("age_group", "shift").agg(
+            F.array(*entries).cast("array<double>").alias("weights"))
+        return cls(tuple(found), bounded_broadcast(table, MAX_WEIGHT_ROWS, row_bound))
+
+    @property
+    def children(self) -> tuple[bool, ...]:
+        return tuple(child for _, child in self.brackets)
+
+    def each(self, sql: str) -> Column:
+        return each_bracket(len(self.brackets), sql)
+
+
 def fiscal_year(period: Column) -> Column:
     """The year number of an ``FY<number>`` period label; null for any other label."""
     return F.when(period.rlike(r"^FY[0-9]+$"), F.substring(period, 3, 10).try_cast("int"))
@@ -180,54 +221,74 @@ def combine_rows(rows: DataFrame, keys: list[str], extra=()) -> DataFrame:
     """Rows of each group (``keys``) combined per age group, shift, sex label and male
     share: the sum, maximum and minimum of their values (numerator x equivalency), plus
     any ``extra`` aggregates. Such rows have the same bracket weights and sex factors,
-    so ``spread_combined`` gives exact per-bracket sums and maxima from them."""
+    so ``spread_people`` gives exact per-bracket sums and maxima from them."""
     rows = with_measures(with_zero_shift(rows))
     return rows.groupBy(*keys, *COMBO_KEYS).agg(
         F.sum("people_sum").alias("people_sum"), F.max("people_max").alias("people_max"),
         F.min("people_min").alias("people_min"), *extra)
 
 
-def spread_combined(combos: DataFrame, keys: list[str], weights: DataFrame, extra=()) -> DataFrame:
-    """Per group (``keys``) and bracket, the sum and maximum over the combined rows of
-    male people (``sm``, ``mm``) and female people (``sf``, ``mf``): a bracket's sum is
-    weight x factor x (sum of values), its maximum weight x factor x (largest value, or
-    smallest when the factor is negative).
+def deal_out(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with each group (``keys``) in one task, for groups of few rows.
 
-    A combination whose age group reaches no bracket gives one row with a null bracket
-    and zero people, so groups made only of such rows still exist downstream. ``extra``
-    names columns that are summed besides.
+    What is spread or repeated afterwards within its group stays there, so it does not
+    travel. The number of partitions is given, since Spark would merge them by their size
+    before the spread.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)
 
-    Combinations are dealt out by group before they are spread, so they travel once and
-    not once per bracket. A group has few of them, however many rows it has. The number of
-    partitions is given, since Spark would merge them by their size before the spread.
+
+def spread_people(combos: DataFrame, keys: list[str], weights: BracketWeights, extra=()) -> DataFrame:
+    """One row per group (``keys``) with the sum and maximum over the combined rows of male
+    people (``sm``, ``mm``) and female people (``sf``, ``mf``), each an array with an entry per
+    bracket: a bracket's sum is weight x factor x (sum of values), its maximum weight x factor x
+    (largest value, or smallest when the factor is negative). Brackets that the group does not
+    reach are null, all of them if it reaches none. ``unspread`` tells whether a combination of
+    the group reaches no bracket, and ``extra`` names columns that are summed besides.
+
+    ``combos`` should be dealt out by ``keys`` or some of them (see ``deal_out``), so they travel
+    once and as single values.
     """
-    partitions = int(combos.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = (combos.repartition(partitions, *keys)
-              .join(weights, on=["age_group", "shift"], how="left"))
-    w = F.col("weight")
     fm, ff = _sex_factors()
 
-    def total(factor: Column) -> Column:
-        return F.coalesce(w * F.col("people_sum") * factor, F.lit(0.0))
-
     def largest(factor: Column) -> Column:
-        return F.coalesce(F.greatest(w * F.col("people_max") * factor, w * F.col("people_min") * factor),
-                          F.lit(0.0))
-
-    return (spread
-            .select(*keys, "bracket", "is_child", total(fm).alias("__sm"),
-                    largest(fm).alias("__mm"), total(ff).alias("__sf"), largest(ff).alias("__mf"), *extra)
-            .groupBy(*keys, "bracket", "is_child")
-            .agg(F.sum("__sm").alias("sm"), F.max("__mm").alias("mm"),
-                 F.sum("__sf").alias("sf"), F.max("__mf").alias("mf"),
+        return F.greatest(F.col("people_max") * factor, F.col("people_min") * factor)
+
+    people = {"__sm": F.col("people_sum") * fm, "__mm": largest(fm),
+              "__sf": F.col("people_sum") * ff, "__mf": largest(ff)}
+    return (combos.join(weights.table, on=["age_group", "shift"], how="left")
+            .select(*keys, "weights", *extra,
+                    *[F.coalesce(value, F.lit(0.0)).alias(name) for name, value in people.items()])
+            .groupBy(*keys)
+            .agg(*[weights.each(f"{rule}(weights[{{i}}] * __{name})").alias(name)
+                   for name, rule in EXTREMES.items()],
+                 F.max(F.col("weights").isNull()).alias("unspread"),
                  *[F.sum(c).alias(c) for c in extra]))
 
 
+def spread_combined(combos: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
+    """``spread_people`` with one row per group and bracket that it reaches.
+
+    A combination whose age group reaches no bracket gives one row with a null bracket
+    and zero people, so groups made only of such rows still exist.
+    """
+    arrays = BracketWeights.of(weights)
+    cells = [F.struct(F.lit(name).alias("bracket"), F.lit(child).alias("is_child"),
+                      *[F.get(c, F.lit(i)).alias(c) for c in EXTREMES])
+             for i, (name, child) in enumerate(arrays.brackets)]
+    none = F.struct(F.lit(None).cast("string").alias("bracket"),
+                    F.lit(None).cast("boolean").alias("is_child"),
+                    *[F.when(F.col("unspread"), F.lit(0.0)).alias(c) for c in EXTREMES])
+    return (spread_people(deal_out(combos, keys), keys, arrays).select(*keys, F.inline(F.array(*cells, none)))
+            .where(F.col("sm").isNotNull()))
+
+
 def cell_extremes(rows: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
     """Per group of rows (``keys``) and bracket: the sum and the maximum over the rows
     of their male people (``sm``, ``mm``) and female people (``sf``, ``mf``).
 
-    Rows are combined before spreading (``combine_rows``), so spreading forms one row
+    Rows are combined before spreading (``combine_rows``), so spreading handles one row
     per combination rather than one per reported value, and partial aggregation keeps
     a group holding a large share of the rows from reaching one task whole.
     Columns: keys, bracket, is_child, sm, mm, sf, mf.
@@ -235,22 +296,6 @@ def cell_extremes(rows: DataFrame, keys: list[str], weights: DataFrame) -> DataF
     return spread_combined(combine_rows(rows, keys), keys, weights)
 
 
-def bucket_sums(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Unrounded girls, boys, women and men per group of cells."""
-    child = F.col("is_child")
-    return df.groupBy(*keys).agg(
-        F.sum(F.when(child, F.col("f"))).alias("girls_raw"),
-        F.sum(F.when(child, F.col("m"))).alias("boys_raw"),
-        F.sum(F.when(~child, F.col("f"))).alias("women_raw"),
-        F.sum(F.when(~child, F.col("m"))).alias("men_raw"))
-
-
-def reconciled_from_raw(df: DataFrame) -> DataFrame:
-    return with_reconciled_counts(df, F.col("girls_raw"), F.col("boys_raw"),
-                                  F.col("women_raw"), F.col("men_raw")) \
-        .drop("girls_raw", "boys_raw", "women_raw", "men_raw")
-
-
 def age_class_shares(weights: DataFrame, row_bound: int | None = None) -> DataFrame:
     """Per age group and shift, the summed weight of its child brackets and of its
     adult brackets. At most one row per (age group, shift) pair of ``weights``, so

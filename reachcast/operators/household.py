@@ -9,81 +9,61 @@ age class, spread over brackets by the weights of the 'children' (or 'adults') g
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachcast.functions.rounding import STABLE_DECIMALS
-from reachcast.operators.cascade import CELL_KEYS
-from reachcast.operators.demographics import ADULTS_GROUP, CHILDREN_GROUP
-from reachcast.operators.joins import bounded_broadcast, join_on_keys
+from reachcast.operators.cascade import Policy
+from reachcast.operators.demographics import ADULTS_GROUP, CHILDREN_GROUP, BracketWeights
 
-# Household weight tables are at most one row per bracket for two groups.
-MAX_HOUSEHOLD_WEIGHT_ROWS = 100_000
+ESTIMATES = ["est_girls", "est_boys", "est_women", "est_men"]
 
 
-def household_weights(weights: DataFrame, bracket_count: int) -> DataFrame:
-    """Bracket weights of the 'children' and 'adults' groups at shift 0, by class.
+def household_weights(weights: BracketWeights) -> DataFrame:
+    """One row with the bracket weights of the 'children' and 'adults' groups at shift 0."""
+    def of(group: str) -> Column:
+        return F.max(F.when(F.col("age_group") == group, F.col("weights")))
+
+    return F.broadcast(weights.table.where(F.col("shift") == 0).agg(
+        of(CHILDREN_GROUP).alias("child_weights"), of(ADULTS_GROUP).alias("adult_weights")))
 
-    At most one row per bracket and group, so ``2 * bracket_count`` bounds its size.
-    """
-    w = (weights
-         .filter((F.col("shift") == 0) & F.col("age_group").isin(CHILDREN_GROUP, ADULTS_GROUP))
-         .select((F.col("age_group") == CHILDREN_GROUP).alias("hh_child"),
-                 "bracket", "is_child", "weight"))
-    return bounded_broadcast(w, MAX_HOUSEHOLD_WEIGHT_ROWS, 2 * bracket_count)
-
-
-def observed_or_household(spn_cells: DataFrame, estimates: DataFrame,
-                          program_keys: list[str]) -> DataFrame:
-    """Per programme (and its zone ``overlap``): observed female children and women,
-    and which source each age class keeps ('observed' when observed >= estimate,
-    else 'estimate', also when the estimate is missing)."""
-    child = F.col("is_child")
-    observed = spn_cells.groupBy(*program_keys, "overlap").agg(
-        F.coalesce(F.sum(F.when(child, F.col("f"))), F.lit(0.0)).alias("observed_girls"),
-        F.coalesce(F.sum(F.when(~child, F.col("f"))), F.lit(0.0)).alias("observed_women"))
-    est_cols = ["est_girls", "est_boys", "est_women", "est_men"]
-    joined = join_on_keys(observed, estimates.select(*program_keys, *est_cols),
-                          program_keys, "left")
 
+def observed_or_household(spn_cells: DataFrame, policy: Policy) -> DataFrame:
+    """Sponsorship programmes with their observed female children and women, and which source
+    each age class keeps ('observed' when observed >= estimate, else 'estimate', also when the
+    estimate is missing). ``spn_cells`` carry the programmes' ``ESTIMATES``."""
     def source(obs: str, est: str):
         keeps = F.round(F.col(obs), STABLE_DECIMALS) >= F.round(F.col(est), STABLE_DECIMALS)
         return F.when(keeps, F.lit("observed")).otherwise(F.lit("estimate"))
 
-    return joined.withColumns({
+    return spn_cells.withColumns({
+        "observed_girls": policy.people_of("f", child=True),
+        "observed_women": policy.people_of("f", child=False),
+    }).withColumns({
         "children_source": source("observed_girls", "est_girls"),
         "adults_source": source("observed_women", "est_women"),
     })
 
 
-def household_program_cells(spn_cells: DataFrame, decisions: DataFrame, hh_weights: DataFrame,
-                            program_keys: list[str]) -> DataFrame:
+def household_program_cells(decisions: DataFrame, hh_weights: DataFrame, policy: Policy) -> DataFrame:
     """Sponsorship programme cells after replacing short age classes by the estimate.
 
-    ``spn_cells`` carry ``overlap`` (the programme's zone), as do the returned cells.
+    ``decisions`` are those of ``observed_or_household``, with each programme's zone ``overlap``.
     """
-    choice = decisions.select(*program_keys, "children_source", "adults_source")
-    observed = join_on_keys(spn_cells.filter(F.col("bracket").isNotNull()), choice,
-                            program_keys, "inner")
-    kept = (observed
-            .filter(F.when(F.col("is_child"), F.col("children_source"))
-                    .otherwise(F.col("adults_source")) == "observed")
-            .select(*program_keys, "overlap", *CELL_KEYS, "m", "f"))
-    with_zone = decisions
-    classes = F.explode(F.array(
-        F.struct(F.lit(True).alias("hh_child"), F.col("est_boys").alias("em"),
-                 F.col("est_girls").alias("ef"), F.col("children_source").alias("src")),
-        F.struct(F.lit(False).alias("hh_child"), F.col("est_men").alias("em"),
-                 F.col("est_women").alias("ef"), F.col("adults_source").alias("src"))))
-    estimated = (with_zone.select(*program_keys, "overlap", classes.alias("c"))
-                 .select(*program_keys, "overlap", "c.*")
-                 .filter(F.col("src") == "estimate")
-                 .join(hh_weights, on="hh_child")
-                 .select(*program_keys, "overlap", *CELL_KEYS,
-                         F.coalesce(F.col("em") * F.col("weight"), F.lit(0.0)).alias("m"),
-                         F.coalesce(F.col("ef") * F.col("weight"), F.lit(0.0)).alias("f")))
-    markers = with_zone.select(*program_keys, "overlap",
-                               F.lit(None).cast("string").alias("bracket"),
-                               F.lit(None).cast("boolean").alias("is_child"),
-                               F.lit(0.0).alias("m"), F.lit(0.0).alias("f"))
-    return kept.unionByName(estimated).unionByName(markers)
+    estimated = {f"__{c}_{group}": F.when(F.col(f"{group}_source") == "estimate",
+                                          F.coalesce(F.col(f"est_{people}"), F.lit(0.0)))
+                 for c, group, people in (("m", "children", "boys"), ("m", "adults", "men"),
+                                          ("f", "children", "girls"), ("f", "adults", "women"))}
+    is_child = ", ".join(str(child).lower() for child in policy.children)
+
+    def people(c: str) -> Column:
+        # Observed people if their class keeps them, and what the estimates bring to a bracket.
+        terms = [f"if(if(child, children_source, adults_source) = 'observed', {c}[i], null)",
+                 f"__{c}_children * child_weights[i]", f"__{c}_adults * adult_weights[i]"]
+        return F.expr(f"transform(cast(array({is_child}) as array<boolean>), (child, i) -> "
+                      f"if(coalesce({', '.join(terms)}) is null, null, "
+                      + " + ".join(f"coalesce({term}, 0D)" for term in terms) + "))")
+
+    return (decisions.crossJoin(hh_weights).withColumns(estimated)
+            .select(*policy.key_list, "ivs_program_code", "overlap",
+                    *[people(c).alias(c) for c in ("m", "f")]))

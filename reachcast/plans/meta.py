@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from reachcast.functions.rounding import thing_total
 from reachcast.operators import cascade as C
 from reachcast.operators.causes import attach_causes
-from reachcast.operators.demographics import (MEASURED_COLUMNS, cohort_shift, combine_rows,
-                                              spread_combined, with_measures)
+from reachcast.operators.demographics import (MEASURED_COLUMNS, BracketWeights, cohort_shift,
+                                              combine_rows, deal_out, spread_people,
+                                              with_measures)
 from reachcast.plans.reach import COUNT_COLUMNS, ReachInputs
 from reachcast.session import keep, materialize
 
@@ -60,21 +61,20 @@ def meta_combined(rows: DataFrame, keys: list[str]) -> DataFrame:
                                F.max("row_id").alias("__last_row_id")])
 
 
-def meta_extremes_from(combos: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
-    """Per (``keys``, project, bracket): sums and maxima of the people of 'people'
-    combinations, and per (``keys``, project) one bracket-less row with the summed
-    things ``sq`` of 'non-people' ones (``p_np`` is a key, so the two never share a
-    group)."""
+def meta_extremes_from(combos: DataFrame, keys: list[str], weights: BracketWeights) -> DataFrame:
+    """Per (``keys``, project): sums and maxima of the people of 'people' combinations in each
+    bracket, or the summed things ``sq`` of 'non-people' ones (``p_np`` is a key, so the two
+    never share a group)."""
     base = list(dict.fromkeys(keys + C.PROJECT_KEYS))
     people = F.col("p_np") == "people"
     # Without an age group, things reach no bracket: both kinds take the same one pass.
     split = combos.filter(F.col("p_np").isin("people", "non-people")).withColumns({
         "age_group": F.when(people, F.col("age_group")),
         "sq": F.when(people, F.lit(0.0)).otherwise(F.col("__things"))})
-    return spread_combined(split, base, weights, extra=["sq"])
+    return spread_people(deal_out(split, base), base, weights, extra=["sq"])
 
 
-def meta_extremes(rows: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
+def meta_extremes(rows: DataFrame, keys: list[str], weights: BracketWeights) -> DataFrame:
     """``meta_extremes_from`` of the rows' combinations."""
     return meta_extremes_from(meta_combined(rows, keys), keys, weights)
 
@@ -86,6 +86,7 @@ class MetaRun:
     stored combinations both come from."""
     project_cells: DataFrame
     program_overlap: DataFrame
+    children: tuple[bool, ...]
     extra_keys: tuple[str, ...] = ()
     combined: DataFrame | None = None
     # The texts that the codes in ``meta_statement`` stand for; None if it holds the texts.
@@ -93,7 +94,8 @@ class MetaRun:
 
     @property
     def policy(self) -> C.Policy:
-        return C.Policy(keys=tuple(PARENT_KEYS) + tuple(self.extra_keys), things=True)
+        return C.Policy(keys=tuple(PARENT_KEYS) + tuple(self.extra_keys), children=self.children,
+                        things=True)
 
     @property
     def keys(self) -> list[str]:
@@ -117,11 +119,11 @@ class MetaRun:
                                                        self.program_overlap),
                            "meta-sponsorship-cells")
 
-    def _program_class(self, projects: DataFrame, people_rule) -> DataFrame:
+    def _program_class(self, projects: DataFrame, people_rule: str) -> DataFrame:
         keys = self.keys + ["ivs_program_code", "funding"]
-        cells = (projects.groupBy(*keys, *C.CELL_KEYS)
-                 .agg(people_rule("m").alias("m"), people_rule("f").alias("f"),
-                      F.sum("q").alias("q")))
+        cells = projects.groupBy(*keys).agg(
+            *[self.policy.each(f"{people_rule}({c}[{{i}}])").alias(c) for c in ("m", "f")],
+            F.sum("q").alias("q"))
         return self._counts(cells, keys)
 
     @cached_property
@@ -135,8 +137,8 @@ class MetaRun:
         funding = F.col("funding")
         additive = self._program_class(
             self.project_cells.filter(funding.isNotNull()
-                                      & ~funding.isin(s.sponsorship, s.gift_in_kind)), F.sum)
-        gik = self._program_class(self.project_cells.filter(funding == s.gift_in_kind), F.max)
+                                      & ~funding.isin(s.sponsorship, s.gift_in_kind)), "sum")
+        gik = self._program_class(self.project_cells.filter(funding == s.gift_in_kind), "max")
         return (spn.select(*cols).unionByName(additive.select(*cols))
                 .unionByName(gik.select(*cols)))
 
@@ -178,7 +180,8 @@ def _valid_linked(inputs: ReachInputs, groups, hub: DataFrame | None = None) ->
 def _single_year_run(rows: DataFrame, inputs: ReachInputs, extra: tuple[str, ...] = ()) -> MetaRun:
     keys = PARENT_KEYS + list(extra)
     rows = rows.withColumn("shift", F.lit(0))
-    policy = C.Policy(keys=tuple(keys), things=True)
+    weights = inputs.bracket_weights
+    policy = C.Policy(keys=tuple(keys), children=weights.children, things=True)
     # Read three times (people, things, zones): written once, so the hub is scanned
     # once and a lost executor costs no new scan.
     # Statements are long and few, and keys of every level: rows carry a code for them.
@@ -187,14 +190,15 @@ def _single_year_run(rows: DataFrame, inputs: ReachInputs, extra: tuple[str, ...
                              .where(F.col("__code").isNotNull()).distinct(), "meta-statements")
     combos = materialize(meta_combined(rows.withColumn("meta_statement", code), keys),
                          "meta-combined")
-    projects = materialize(C.project_cells(meta_extremes_from(combos, keys, inputs.weights),
+    projects = materialize(C.project_cells(meta_extremes_from(combos, keys, weights),
                                            policy), "meta-project-cells")
     # A programme's zone is that of its latest row; zone is a key of the combinations,
     # so the combination holding the programme's highest row_id carries it.
     pk = keys + ["ivs_program_code"]
     overlap = (combos.groupBy(*pk)
                .agg(F.max_by("overlap", F.col("__last_row_id")).alias("overlap")))
-    return MetaRun(projects, overlap, extra_keys=extra, combined=combos, statements=statements)
+    return MetaRun(projects, overlap, weights.children, extra_keys=extra, combined=combos,
+                   statements=statements)
 
 
 def meta_single_year(inputs: ReachInputs, groups=TRAINING_GROUPS) -> MetaRun:
@@ -215,8 +219,9 @@ def project_cause_cells(inputs: ReachInputs, period: str = "FY23") -> tuple[Data
     rows = attach_causes(valid, inputs.causes, period=period, distinct_causes=True,
                          null_objective_is_all=True).withColumn("shift", F.lit(0))
     keys = ["period", "country", "causeid", "p_np"]
-    policy = C.Policy(keys=tuple(keys), things=True)
-    return C.project_cells(meta_extremes(rows, keys, inputs.weights), policy), policy
+    weights = inputs.bracket_weights
+    policy = C.Policy(keys=tuple(keys), children=weights.children, things=True)
+    return C.project_cells(meta_extremes(rows, keys, weights), policy), policy
 
 
 @dataclass
@@ -246,17 +251,14 @@ def meta_multi_year_projects(inputs: ReachInputs, from_year: int = 16, to_year:
         with_measures(rows).select(*cols), g + attributes,
         extra=[F.sum("things_sum").alias("__things_sum"), F.max("things_max").alias("__things_max"),
                F.max("row_id").alias("__last_row_id")]), "meta-multi-year-combined")
-    people_cells = spread_combined(combos.filter(F.col("p_np") == "people"), g, inputs.weights)
+    people_cells = spread_people(deal_out(combos.filter(F.col("p_np") == "people"), g), g,
+                                 inputs.bracket_weights)
     is_max = F.col("multi_year") == "Max"
-    by_rule = {c: F.coalesce(F.when(is_max, F.col(f"m{c}")).otherwise(F.col(f"s{c}")), F.lit(0.0))
-               for c in ("m", "f")}
-    people_cells = people_cells.select(*g, *C.CELL_KEYS, by_rule["m"].alias("m"),
-                                       by_rule["f"].alias("f"), F.lit(0.0).alias("q"))
+    by_rule = [F.when(is_max, F.col(f"m{c}")).otherwise(F.col(f"s{c}")).alias(c) for c in ("m", "f")]
+    people_cells = people_cells.select(*g, *by_rule, F.lit(0.0).alias("q"))
     things = (combos.filter(F.col("p_np") == "non-people")
               .groupBy(*g).agg(F.max("__things_max").alias("xq"), F.sum("__things_sum").alias("sq"))
-              .select(*g, F.lit(None).cast("string").alias("bracket"),
-                      F.lit(None).cast("boolean").alias("is_child"),
-                      F.lit(0.0).alias("m"), F.lit(0.0).alias("f"),
+              .select(*g, *[F.lit(None).cast("array<double>").alias(c) for c in ("m", "f")],
                       thing_total(F.when(is_max, F.col("xq")).otherwise(F.col("sq")))
                       .cast("double").alias("q")))
     combined = people_cells.unionByName(things)
@@ -275,8 +277,9 @@ def meta_multi_year(inputs: ReachInputs, from_year: int = 16, to_year: int = 23,
     stage = meta_multi_year_projects(inputs, from_year, to_year, groups)
     g = MultiYearProjects.GROUP
     projects = (stage.cells.join(stage.attributes.drop("last_row_id"), on=g)
-                .select(*PARENT_KEYS, *C.PROJECT_KEYS, *C.CELL_KEYS, "m", "f", "q"))
+                .select(*PARENT_KEYS, *C.PROJECT_KEYS, "m", "f", "q"))
     pk = PARENT_KEYS + ["ivs_program_code"]
     overlap = (stage.attributes.groupBy(*pk)
                .agg(F.max_by("overlap", F.col("last_row_id")).alias("overlap")))
-    return MetaRun(materialize(projects, "meta-project-cells"), overlap), stage
+    return MetaRun(materialize(projects, "meta-project-cells"), overlap,
+                   inputs.bracket_weights.children), stage

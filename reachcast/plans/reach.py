@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from reachcast.functions.labels import merge_categories
 from reachcast.operators import cascade as C
 from reachcast.operators.causes import attach_causes
-from reachcast.operators.demographics import (ALL_SHIFTS, MEASURED_COLUMNS, age_class_shares,
-                                              cell_extremes, cohort_shift, fiscal_year,
-                                              household_estimates, household_inputs,
-                                              household_rollup,
+from reachcast.operators.demographics import (ALL_SHIFTS, MEASURED_COLUMNS, MEASURES, BracketWeights,
+                                              age_class_shares, brackets, cohort_shift,
+                                              combine_rows, deal_out, fiscal_year,
+                                              household_estimates,
+                                              household_inputs, household_rollup, spread_people,
                                               weights_for_join, with_measures)
-from reachcast.operators.household import (household_program_cells, household_weights,
+from reachcast.operators.household import (ESTIMATES, household_program_cells, household_weights,
                                            observed_or_household)
 from reachcast.session import keep, materialize
 from reachcast.sources.hub import flag_invalid, read_hub
@@ -44,8 +45,7 @@ class ReachRun:
     household inputs and zone (from its latest row).
     """
     rows: DataFrame
-    weights: DataFrame
-    hh_weights: DataFrame
+    weights: BracketWeights
     dims: tuple[str, ...] = ()
     count_once: bool = False
     shared_extremes: DataFrame | None = None
@@ -53,7 +53,8 @@ class ReachRun:
 
     @property
     def policy(self) -> C.Policy:
-        return C.Policy(keys=("period", "country") + tuple(self.dims), count_once=self.count_once)
+        return C.Policy(keys=("period", "country") + tuple(self.dims),
+                        children=self.weights.children, count_once=self.count_once)
 
     @property
     def keys(self) -> list[str]:
@@ -69,11 +70,12 @@ class ReachRun:
 
     @cached_property
     def extremes(self) -> DataFrame:
-        """Per project and bracket, sums and maxima of the spread rows; a run given
+        """Per project, sums and maxima of the spread rows; a run given
         ``shared_extremes`` (spread once at a finer grain for several runs) rolls
         them up instead of spreading the hub again."""
         if self.shared_extremes is not None:
-            return self.shared_extremes
+            return C.roll_up(self.shared_extremes, self.keys + C.PROJECT_KEYS,
+                             len(self.weights.brackets))
         return spread_extremes(self.valid, self.keys, self.weights)
 
     @cached_property
@@ -102,23 +104,20 @@ class ReachRun:
         else:
             cols = self.program_keys + HOUSEHOLD_INPUT_COLUMNS
             inputs = household_inputs(self.rows.select(*dict.fromkeys(cols)), self.program_keys)
-        return keep(household_estimates(inputs))
-
-    @cached_property
-    def spn_observed_cells(self) -> DataFrame:
-        return C.sponsorship_program_cells(self.project_cells, self.policy, self.household)
+        return household_estimates(inputs)
 
     @cached_property
     def household_decisions(self) -> DataFrame:
-        return keep(observed_or_household(self.spn_observed_cells, self.household,
-                                          self.program_keys))
+        programs = self.household.select(*self.program_keys, "overlap", *ESTIMATES)
+        cells = C.sponsorship_program_cells(self.project_cells, self.policy, programs)
+        return observed_or_household(cells, self.policy)
 
     @cached_property
     def spn_cells(self) -> DataFrame:
         # Read by the programme, zone and country levels: written once, so the levels
         # start from a small scan and a caller's session holds no cached copy.
-        return materialize(household_program_cells(self.spn_observed_cells, self.household_decisions,
-                                                   self.hh_weights, self.program_keys),
+        return materialize(household_program_cells(self.household_decisions,
+                                                   household_weights(self.weights), self.policy),
                            "sponsorship-cells")
 
     @cached_property
@@ -177,11 +176,19 @@ class ReachRun:
                 .agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS]))
 
 
-def spread_extremes(valid: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:
-    """Sums and maxima per (``keys``, project, bracket) of valid, shifted rows."""
+def spread_extremes(valid: DataFrame, keys: list[str], weights: BracketWeights,
+                    dealt: bool = False) -> DataFrame:
+    """Sums and maxima per (``keys``, project) of valid, shifted rows, with an entry per bracket;
+    those that the project's stream doesn't use are null. ``dealt`` tells that the rows of a
+    project are in one task already (see ``deal_out``).
+    """
     group = list(dict.fromkeys(keys + C.PROJECT_KEYS))
     cols = list(dict.fromkeys(group + MEASURED_COLUMNS + ["shift"]))
-    return cell_extremes(with_measures(valid).select(*cols), group, weights)
+    combined = with_measures(valid).select(*cols)
+    if MEASURES[0] not in valid.columns:  # A hub summary has few rows per project as it is.
+        combined = combine_rows(combined, group)
+    extremes = spread_people(combined if dealt else deal_out(combined, group), group, weights).drop("unspread")
+    return C.needed_extremes(extremes, C.Policy(keys=tuple(keys), children=weights.children))
 
 
 # ---------------------------------------------------------------- building runs
@@ -221,8 +228,9 @@ class ReachInputs:
         return age_class_shares(self.weights, row_bound=bound)
 
     @cached_property
-    def hh_weights(self) -> DataFrame:
-        return household_weights(self.weights, self.bracket_count)
+    def bracket_weights(self) -> BracketWeights:
+        return BracketWeights.of(self.weights, brackets(self.agelist),
+                                 row_bound=self.age_group_count * len(ALL_SHIFTS))
 
     def flagged(self, rows: DataFrame | None = None) -> DataFrame:
         return flag_invalid(self.hub if rows is None else rows, self.agemap,
@@ -241,7 +249,7 @@ def reach_single_year(inputs: ReachInputs, dims: tuple[str, ...] = (),
     again.
     """
     rows = inputs.flagged(hub).withColumn("shift", F.lit(0))
-    return ReachRun(rows, inputs.weights, inputs.hh_weights, dims=dims, count_once=count_once,
+    return ReachRun(rows, inputs.bracket_weights, dims=dims, count_once=count_once,
                     shared_extremes=shared_extremes, shared_household=shared_household)
 
 
@@ -259,7 +267,7 @@ def reach_multi_year(inputs: ReachInputs, from_year: int = 16, to_year: int = 23
     same cohort combines across years. The shared inputs are as for
     ``reach_single_year``, already relabelled to the range."""
     rows = cohort_shift(inputs.flagged(), from_year, to_year)
-    return ReachRun(rows, inputs.weights, inputs.hh_weights, dims=dims,
+    return ReachRun(rows, inputs.bracket_weights, dims=dims,
                     shared_extremes=shared_extremes, shared_household=shared_household)
 
 
@@ -268,7 +276,7 @@ def reach_by_cause(inputs: ReachInputs, period: str = "FY23") -> ReachRun:
     hub = inputs.hub.filter(F.col("period") == period)
     matched = attach_causes(hub, inputs.causes, period=None, distinct_causes=False)
     rows = inputs.flagged(matched).withColumn("shift", F.lit(0))
-    return ReachRun(rows, inputs.weights, inputs.hh_weights, dims=("causeid",))
+    return ReachRun(rows, inputs.bracket_weights, dims=("causeid",))
 
 
 def reach_growth(inputs: ReachInputs, from_year: int = 16, to_year: int = 23) -> DataFrame:
@@ -285,7 +293,7 @@ def reach_growth(inputs: ReachInputs, from_year: int = 16, to_year: int = 23) ->
             .withColumn("year", F.explode(F.sequence("own_year", F.lit(to_year))))
             .withColumns({"shift": F.col("year") - F.col("own_year"),
                           "period": F.concat(F.lit("FY"), F.col("year").cast("string"))}))
-    counts = ReachRun(rows, inputs.weights, inputs.hh_weights).country_counts
+    counts = ReachRun(rows, inputs.bracket_weights).country_counts
     by_year = Window.partitionBy("country").orderBy(fiscal_year(F.col("period")))
     before = F.coalesce(F.lag("total").over(by_year), F.lit(0))
     return counts.withColumn("newly_reached", F.col("total") - before)

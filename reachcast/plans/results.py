@@ -142,7 +142,7 @@ def shared_reach_extremes(inputs: R.ReachInputs, mode: str) -> DataFrame:
     rows = cohort_shift(rows) if mode == "multi" else rows.withColumn("shift", F.lit(0))
     valid = rows.filter(F.col("invalid_reason").isNull())
     keys = ["period", "country", *SHARED_DIMS]
-    return materialize(R.spread_extremes(valid, keys, inputs.weights), f"{mode}-year-extremes")
+    return materialize(R.spread_extremes(valid, keys, inputs.bracket_weights), f"{mode}-year-extremes")
 
 
 def shared_household_rows(inputs: R.ReachInputs) -> DataFrame:
@@ -255,7 +255,7 @@ def stage_results(inputs: R.ReachInputs, manual: DataFrame, path: str,
     meta_inputs = replace(inputs, hub=summary)
     inputs = replace(meta_inputs, agemap=inputs.agemap if reach_agemap is None else reach_agemap)
     # Resolve the shared lookups once, before threads read them.
-    _ = inputs.weights, inputs.hh_weights, meta_inputs.weights
+    _ = inputs.bracket_weights, meta_inputs.bracket_weights
     base = path.rstrip("/")
 
     def write_manual():

@@ -1,7 +1,7 @@
 """Stored reach state into which newly arrived hub rows merge.
 
-Reach needs only two things of the rows behind it: per project and age bracket the sum and
-the maximum of their people, and per programme its latest household figures. Both merge:
+Reach needs only two things of the rows behind it: per project the sum or the maximum of
+their people in each age bracket, and per programme its latest household figures. Both merge:
 sums add up, maxima and latest rows are compared. So the state of a (period, country) pair
 is stored after every step that touched it, and the next step reads that state and its own
 new rows, never the older rows again.
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachcast.operators.cascade import CELL_KEYS, PROJECT_KEYS
+from reachcast.operators import cascade as C
 from reachcast.operators.demographics import latest_household_rows
 from reachcast.plans import reach as R
 from reachcast.session import read_steps
@@ -30,8 +30,8 @@ PROGRAM = "ivs_program_code"
 class ReachState:
     """Mergeable reach of (period, country) pairs, or of finer groups of rows.
 
-    ``cells`` hold sums and maxima of people per project and bracket, ``household`` the
-    latest household figures per programme.
+    ``cells`` hold sums or maxima of people per project, with an entry per age bracket,
+    ``household`` the latest household figures per programme.
     """
     cells: DataFrame
     household: DataFrame
@@ -42,7 +42,7 @@ class ReachState:
         flagged = inputs.flagged(rows).withColumn("shift", F.lit(0))
         valid = flagged.filter(F.col("invalid_reason").isNull())
         columns = dict.fromkeys([*keys, PROGRAM, *R.HOUSEHOLD_INPUT_COLUMNS])
-        return cls(R.spread_extremes(valid, keys, inputs.weights),
+        return cls(R.spread_extremes(valid, keys, inputs.bracket_weights),
                    latest_household_rows(flagged.select(*columns), [*keys, PROGRAM]))
 
     def union(self, other: "ReachState") -> "ReachState":
@@ -53,11 +53,9 @@ class ReachState:
         """The state with ``change`` applied to both of its tables."""
         return ReachState(change(self.cells), change(self.household))
 
-    def merged(self) -> "ReachState":
-        """One row per pair, project and bracket, and per pair and programme."""
-        cells = self.cells.groupBy(*PAIR, *PROJECT_KEYS, *CELL_KEYS).agg(
-            F.sum("sm").alias("sm"), F.max("mm").alias("mm"),
-            F.sum("sf").alias("sf"), F.max("mf").alias("mf"))
+    def merged(self, brackets: int) -> "ReachState":
+        """One row per pair and project, and per pair and programme."""
+        cells = C.roll_up(self.cells, [*PAIR, *C.PROJECT_KEYS], brackets)
         household = self.household.groupBy(*PAIR, PROGRAM).agg(
             F.max_by("last", "last_row_id").alias("last"),
             F.max("last_row_id").alias("last_row_id"), F.max("spn_flag").alias("spn_flag"))
@@ -65,7 +63,7 @@ class ReachState:
 
     def run(self, inputs: R.ReachInputs, dims: tuple[str, ...] = ()) -> R.ReachRun:
         """The reach cascade over this state."""
-        return R.ReachRun(self.cells, inputs.weights, inputs.hh_weights, dims=dims,
+        return R.ReachRun(self.cells, inputs.bracket_weights, dims=dims,
                           shared_extremes=self.cells, shared_household=self.household)
 
 

@@ -86,7 +86,7 @@ def start_country_stream(spark: SparkSession, source_dir: str, agelist: DataFram
         inputs = R.ReachInputs(hub=rows, agelist=agelist, agemap=agemap)
         new = ReachState.of_rows(inputs, rows).map(lambda table: materialize(table, "arrived"))
         old = state.before(epoch_id, new.household)
-        merged = state.write((new.union(old) if old else new).merged(), epoch_id)
+        merged = state.write((new.union(old) if old else new).merged(len(inputs.bracket_weights.brackets)), epoch_id)
         upsert_pairs(merged.run(inputs).country_counts.select(*RESULT_COLUMNS), result_path)
 
     writer = (stream.writeStream.foreachBatch(process)

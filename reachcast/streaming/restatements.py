@@ -86,4 +86,4 @@ def _take_in(inputs: R.ReachInputs, rows: DataFrame, state: StoredReachState, re
     in_order = Window.partitionBy(*PAIR).orderBy("batch_time")
     (counts.withColumn("previous_total", F.coalesce(F.lag("total").over(in_order), "last_total"))
      .select(*COLUMNS).write.mode("overwrite").parquet(f"{results}/step={step}"))
-    state.write(known.merged(), step)
+    state.write(known.merged(len(inputs.bracket_weights.brackets)), step)

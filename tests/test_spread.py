@@ -87,3 +87,11 @@ def test_household_rollup_equals_direct(spark, odd_dir):
             cols = want.columns
             assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == \
                 sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_a_project_stays_one_row(spark, odd_dir):
+    inputs = R.ReachInputs.read(spark, odd_dir)
+    run = R.reach_single_year(inputs)
+    projects = run.valid.select(*KEYS).distinct().count()
+    assert run.project_cells.count() == run.project_counts.count() == projects
+    assert run.country_cells.count() == run.valid.select("period", "country").distinct().count()
