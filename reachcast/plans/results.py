@@ -102,8 +102,8 @@ def summarise_hub(hub: DataFrame) -> DataFrame:
     """Hub rows that no run of a refresh tells apart, combined into one row each.
 
     The result serves as the hub of reach and parent-indicator runs: it has the hub's columns
-    that they read, the people and things of the combined rows (``MEASURES``), and the
-    ``row_id`` and household figures of the latest of them. Parent attributes are kept for
+    that they read, the people and things of the combined rows (``MEASURES``), their household
+    figures, and the ``row_id`` of the latest of them. Parent attributes are kept for
     the parent indicators that runs report. Invalid rows stay apart, with a ``numerator`` of
     null: a programme's household figures may come from them. Unknown age groups are left
     for each run to find by its own age map.
@@ -114,14 +114,14 @@ def summarise_hub(hub: DataFrame) -> DataFrame:
     valid = F.coalesce((F.col("numerator") >= 0) & F.col("equivalency").isNotNull()
                        & F.col("p_np").isin(*PEOPLE_LABELS), F.lit(False))
     keys = ["period", "country", *SHARED_DIMS, *PROJECT_KEYS, "ivs_objective_code", "p_np",
-            *parent, "age_group", "sex_disaggregation", "male_percentage", "valid"]
+            *parent, "age_group", "sex_disaggregation", "valid"]
+    # A programme's rows mostly agree on these, so they hardly ever keep rows apart.
+    keys += [c for c in HOUSEHOLD_FIELDS if c not in keys]
     rules = {"people_sum": F.sum, "things_sum": F.sum, "people_min": F.min}
-    figures = [c for c in HOUSEHOLD_FIELDS if c not in keys]
     rows = with_measures(hub.withColumns({"valid": valid, **{
         c: F.when(linked, F.col(c)) for c in parent}}))
     combined = rows.groupBy(*keys).agg(
-        F.max("row_id").alias("row_id"), *[F.max_by(c, "row_id").alias(c) for c in figures],
-        *[rules.get(m, F.max)(m).alias(m) for m in MEASURES])
+        F.max("row_id").alias("row_id"), *[rules.get(m, F.max)(m).alias(m) for m in MEASURES])
     return (combined.withColumns({"numerator": F.when(F.col("valid"), F.col("things_sum")),
                                   "equivalency": F.lit(1.0)}).drop("valid"))
 
