@@ -285,15 +285,22 @@ def reach_growth(inputs: ReachInputs, from_year: int = 16, to_year: int = 23) ->
     The counts of a year are those of the range that ends with it, so people reached in several
     years count once, at their age in that year. ``newly_reached`` is what the year added to
     the total; it may be negative, as cohorts age and household estimates change. One cascade
-    handles all years: a row enters every range it belongs to.
+    handles all years: a row enters every range it belongs to. Rows are dealt out by project
+    first, so none travels once per range.
     """
-    year = fiscal_year(F.col("period"))
-    rows = (inputs.flagged().withColumn("own_year", year)
-            .where(F.col("own_year").between(from_year, to_year))
-            .withColumn("year", F.explode(F.sequence("own_year", F.lit(to_year))))
-            .withColumns({"shift": F.col("year") - F.col("own_year"),
-                          "period": F.concat(F.lit("FY"), F.col("year").cast("string"))}))
-    counts = ReachRun(rows, inputs.bracket_weights).country_counts
+    def in_ranges(rows: DataFrame) -> DataFrame:
+        return (rows.withColumn("year", F.explode(F.sequence("own_year", F.lit(to_year))))
+                .withColumns({"shift": F.col("year") - F.col("own_year"),
+                              "period": F.concat(F.lit("FY"), F.col("year").cast("string"))}))
+
+    rows = (inputs.flagged().withColumn("own_year", fiscal_year(F.col("period")))
+            .where(F.col("own_year").between(from_year, to_year)))
+    project = ["country", *C.PROJECT_KEYS]
+    valid = with_measures(rows.where(F.col("invalid_reason").isNull())).select(
+        *project, "own_year", *MEASURED_COLUMNS)
+    extremes = materialize(spread_extremes(in_ranges(deal_out(valid, project)), ["period", "country"],
+                                           inputs.bracket_weights, dealt=True), "growth-extremes")
+    counts = ReachRun(in_ranges(rows), inputs.bracket_weights, shared_extremes=extremes).country_counts
     by_year = Window.partitionBy("country").orderBy(fiscal_year(F.col("period")))
     before = F.coalesce(F.lag("total").over(by_year), F.lit(0))
     return counts.withColumn("newly_reached", F.col("total") - before)
