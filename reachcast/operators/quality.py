@@ -17,6 +17,8 @@ FISCAL_YEAR_END_MONTH = 10
 REPORTING_WINDOW_DAYS = 90
 # Columns that do not take part in deciding whether two rows are copies.
 COPY_IGNORED = ("row_id", "submitted_at")
+# Hashes of repeated rows sent to every task, at about 60 bytes each; more are joined instead.
+MAX_REPEATED_HASHES = 5_000_000
 
 
 def copy_groups(hub: DataFrame) -> DataFrame:
@@ -24,15 +26,23 @@ def copy_groups(hub: DataFrame) -> DataFrame:
     the entry time, nulls equal): the group's columns, its first row id and entry
     time, its size and its last row id.
 
-    One aggregation with partial aggregation before the shuffle, so a group of a
-    billion copies costs no more than a group of two.
+    Hashes of the rows travel first; only rows whose hash repeats are then grouped as a whole,
+    so every other row stays in its task. Both steps aggregate before the shuffle, so a group
+    of a billion copies costs no more than a group of two.
     """
     compared = [c for c in hub.columns if c not in COPY_IGNORED]
-    return (hub.groupBy(*compared)
-            .agg(F.min("row_id").alias("row_id"),
-                 F.min_by("submitted_at", F.col("row_id")).alias("submitted_at"),
-                 F.count(F.lit(1)).alias("n_copies"),
-                 F.max("row_id").alias("last_row_id")))
+    rows = hub.withColumn("__hash", F.xxhash64(*compared))
+    repeated = bounded_broadcast(materialize(
+        rows.groupBy("__hash").count().where("count > 1").select("__hash"), "repeated-hashes"), MAX_REPEATED_HASHES)
+    single = (rows.join(repeated, "__hash", "left_anti")
+              .select(*compared, "row_id", "submitted_at", F.lit(1).cast("long").alias("n_copies"),
+                      F.col("row_id").alias("last_row_id")))
+    groups = (rows.join(repeated, "__hash", "left_semi").groupBy(*compared)
+              .agg(F.min("row_id").alias("row_id"),
+                   F.min_by("submitted_at", F.col("row_id")).alias("submitted_at"),
+                   F.count(F.lit(1)).alias("n_copies"),
+                   F.max("row_id").alias("last_row_id")))
+    return single.unionByName(groups)
 
 
 def repeated_rows(hub: DataFrame) -> DataFrame:

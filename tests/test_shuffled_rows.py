@@ -7,7 +7,7 @@ from builders import hub_frame
 from pyspark.sql import functions as F
 
 from reachcast.operators.demographics import spread_combined
-from reachcast.operators.quality import hub_quality_report
+from reachcast.operators.quality import copy_groups, hub_quality_report
 from reachcast.plans import meta as M
 from reachcast.plans.reach import ReachInputs
 from reachcast.session import fresh_path
@@ -55,3 +55,10 @@ def test_parent_statements_travel_as_codes(spark, odd_dir):
                                                 for t in ("agelist", "agemap")]))
     assert dict(run.project_cells.dtypes)["meta_statement"] == "binary"
     assert {r.meta_statement for r in run.country_counts.collect()} == {"Parent", None}
+
+
+def test_only_repeated_rows_are_grouped_whole(spark):
+    hub = hub_frame(spark, [{"overlap": "a"}, {"overlap": "a"}, {"overlap": None}])
+    groups = copy_groups(hub)
+    assert sorted((r.overlap or "", r.n_copies) for r in groups.collect()) == [("", 1), ("a", 2)]
+    assert "LeftAnti" in plan(groups)
