@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reachcast.operators.demographics import deal_out
+from reachcast.operators.joins import bounded_broadcast
 from reachcast.plans import reach as R
 from reachcast.session import materialize, read_steps
-from reachcast.streaming.reach_state import PAIR, ReachState, StoredReachState
+from reachcast.streaming.reach_state import PAIR, PROGRAM, ReachState, StoredReachState
 
 COLUMNS = ["batch_time", *PAIR, *R.COUNT_COLUMNS, "previous_total"]
 
@@ -72,10 +74,13 @@ def _take_in(inputs: R.ReachInputs, rows: DataFrame, state: StoredReachState, re
         known = known.union(old.map(
             lambda table: table.withColumn("arrived", F.lit(None).cast("timestamp_ntz"))))
     # Only valid rows have cells. What arrived up to a restatement's batch counts for it, so
-    # a pair's state is repeated once per batch that restates it.
-    restated = new.cells.select(*PAIR, "batch_time").distinct()
+    # a pair's state is repeated once per batch that restates it, after it is dealt out by
+    # programme, so the repeated rows don't travel.
+    restated = bounded_broadcast(materialize(new.cells.select(*PAIR, "batch_time").distinct(),
+                                             "restated-pairs"))
     so_far = F.col("arrived").isNull() | (F.col("arrived") <= F.col("batch_time"))
-    counts = (known.map(lambda table: table.join(restated, PAIR).where(so_far).drop("arrived"))
+    counts = (known.map(lambda table: deal_out(table, [*PAIR, PROGRAM])
+                        .join(restated, PAIR).where(so_far).drop("arrived"))
               .run(inputs, dims=("batch_time",)).country_counts.select(*COLUMNS[:-1]))
     earlier = read_steps(spark, results, step)
     if earlier:
