@@ -228,6 +228,15 @@ def combine_rows(rows: DataFrame, keys: list[str], extra=()) -> DataFrame:
         F.min("people_min").alias("people_min"), *extra)
 
 
+def slim_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with only ``keys`` and what their people are spread by. The male share is null
+    where the sex label doesn't ask for it, so more rows are alike."""
+    values = [c for c in ("numerator", "equivalency") if MEASURES[0] not in rows.columns] or MEASURES[:3]
+    share = F.when(F.col("sex_disaggregation") == "Total", F.col("male_percentage"))
+    columns = [c for c in dict.fromkeys([*keys, *COMBO_KEYS, *values]) if c in rows.columns]
+    return rows.withColumn("male_percentage", share).select(*columns)
+
+
 def deal_out(rows: DataFrame, keys: list[str]) -> DataFrame:
     """``rows`` with each group (``keys``) in one task, for groups of few rows.
 

@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from reachcast.functions.labels import merge_categories
 from reachcast.operators import cascade as C
 from reachcast.operators.causes import attach_causes
-from reachcast.operators.demographics import (ALL_SHIFTS, MEASURED_COLUMNS, MEASURES, BracketWeights,
-                                              age_class_shares, brackets, cohort_shift,
-                                              combine_rows, deal_out, fiscal_year,
-                                              household_estimates,
-                                              household_inputs, household_rollup, spread_people,
+from reachcast.operators.demographics import (ALL_SHIFTS, MEASURED_COLUMNS, BracketWeights,
+                                              age_class_shares, brackets, cohort_shift, deal_out,
+                                              fiscal_year, household_estimates, household_inputs,
+                                              household_rollup, slim_rows, spread_people,
                                               weights_for_join, with_measures)
 from reachcast.operators.household import (ESTIMATES, household_program_cells, household_weights,
                                            observed_or_household)
@@ -181,13 +180,13 @@ def spread_extremes(valid: DataFrame, keys: list[str], weights: BracketWeights,
     """Sums and maxima per (``keys``, project) of valid, shifted rows, with an entry per bracket;
     those that the project's stream doesn't use are null. ``dealt`` tells that the rows of a
     project are in one task already (see ``deal_out``).
+
+    Rows travel once, as they were reported, and are combined where they arrive, as few rows
+    of one task are alike before that.
     """
     group = list(dict.fromkeys(keys + C.PROJECT_KEYS))
-    cols = list(dict.fromkeys(group + MEASURED_COLUMNS + ["shift"]))
-    combined = with_measures(valid).select(*cols)
-    if MEASURES[0] not in valid.columns:  # A hub summary has few rows per project as it is.
-        combined = combine_rows(combined, group)
-    extremes = spread_people(combined if dealt else deal_out(combined, group), group, weights).drop("unspread")
+    rows = valid if dealt else deal_out(slim_rows(valid, group), group)
+    extremes = spread_people(with_measures(rows), group, weights).drop("unspread")
     return C.needed_extremes(extremes, C.Policy(keys=tuple(keys), children=weights.children))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reachcast.operators.demographics import spread_combined
 from reachcast.operators.quality import copy_groups, hub_quality_report
 from reachcast.plans import meta as M
-from reachcast.plans.reach import ReachInputs
+from reachcast.plans.reach import ReachInputs, spread_extremes
 from reachcast.session import fresh_path
 from reachcast.sources.hub import ingest_hub
 from reachcast.sources.tables import read_table
@@ -62,3 +62,10 @@ def test_only_repeated_rows_are_grouped_whole(spark):
     groups = copy_groups(hub)
     assert sorted((r.overlap or "", r.n_copies) for r in groups.collect()) == [("", 1), ("a", 2)]
     assert "LeftAnti" in plan(groups)
+
+
+def test_reported_rows_travel_once_to_their_project(spark, odd_dir):
+    inputs = ReachInputs.read(spark, odd_dir)
+    valid = inputs.flagged().where("invalid_reason is null").withColumn("shift", F.lit(0))
+    extremes = spread_extremes(valid, ["period", "country"], inputs.bracket_weights)
+    assert len(re.findall(r"hashpartitioning\([^)]*project_code", plan(extremes))) == 1
