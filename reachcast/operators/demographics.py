@@ -266,9 +266,12 @@ def spread_people(combos: DataFrame, keys: list[str], weights: BracketWeights, e
 
     people = {"__sm": F.col("people_sum") * fm, "__mm": largest(fm),
               "__sf": F.col("people_sum") * ff, "__mf": largest(ff)}
-    return (combos.join(weights.table, on=["age_group", "shift"], how="left")
-            .select(*keys, "weights", *extra,
-                    *[F.coalesce(value, F.lit(0.0)).alias(name) for name, value in people.items()])
+    # People of the same ages get the same weights, so only their sum and maximum are spread.
+    ages = combos.withColumns({name: F.coalesce(value, F.lit(0.0)) for name, value in people.items()})
+    ages = ages.groupBy(*keys, "age_group", "shift").agg(
+        *[F.expr(f"{rule}(__{name})").alias(f"__{name}") for name, rule in EXTREMES.items()],
+        *[F.sum(c).alias(c) for c in extra])
+    return (ages.join(weights.table, on=["age_group", "shift"], how="left")
             .groupBy(*keys)
             .agg(*[weights.each(f"{rule}(weights[{{i}}] * __{name})").alias(name)
                    for name, rule in EXTREMES.items()],
