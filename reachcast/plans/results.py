@@ -23,9 +23,9 @@ from reachcast.functions.labels import (batch_id, coalesce_sector, normalize_per
                                         parse_bool_text, people_flag, result_type_label)
 from reachcast.functions.rounding import BUCKETS
 from reachcast.operators.cascade import PROJECT_KEYS
-from reachcast.operators.demographics import (HOUSEHOLD_FIELDS, MEASURES, cohort_shift, fiscal_year,
-                                              latest_household_rows, with_demographic_totals,
-                                              with_measures)
+from reachcast.operators.demographics import (HOUSEHOLD_FIELDS, MEASURES, cohort_shift, deal_out,
+                                              fiscal_year, latest_household_rows, slim_rows,
+                                              with_demographic_totals, with_measures)
 from reachcast.plans import meta as M
 from reachcast.plans import reach as R
 from reachcast.plans.archive import conform, restamped
@@ -134,15 +134,16 @@ def _reach_levels(run: R.ReachRun, mode: str, dim: str) -> list[DataFrame]:
     return out
 
 
-def shared_reach_extremes(inputs: R.ReachInputs, mode: str) -> DataFrame:
-    """Spread of the hub for one year mode at the finest grain any run of that mode
-    groups by (period, country, every disaggregation column, project), written once to
-    the shared folder; each run rolls it up to its own keys."""
-    rows = inputs.flagged()
-    rows = cohort_shift(rows) if mode == "multi" else rows.withColumn("shift", F.lit(0))
-    valid = rows.filter(F.col("invalid_reason").isNull())
-    keys = ["period", "country", *SHARED_DIMS]
-    return materialize(R.spread_extremes(valid, keys, inputs.bracket_weights), f"{mode}-year-extremes")
+def shared_reach_extremes(inputs: R.ReachInputs) -> DataFrame:
+    """Spread of the hub for both year modes (``mode``) at the finest grain any run groups by
+    (period, country, every disaggregation column, project), written once to the shared
+    folder; each run rolls its mode up to its own keys. Rows are dealt out by project
+    before they enter a mode, so they travel once."""
+    valid = inputs.flagged().filter(F.col("invalid_reason").isNull())
+    project = ["country", *SHARED_DIMS, *PROJECT_KEYS]
+    dealt = deal_out(slim_rows(valid, ["period", *project]), project)
+    return materialize(R.spread_extremes(in_year_modes(dealt), ["mode", "period", "country", *SHARED_DIMS],
+                                         inputs.bracket_weights, dealt=True), "shared-extremes")
 
 
 def shared_household_rows(inputs: R.ReachInputs) -> DataFrame:
@@ -167,17 +168,16 @@ def reach_run_steps(inputs: R.ReachInputs) -> list[Callable[[], tuple[list[DataF
     """One step per reach run of a full refresh; a step returns the run's project,
     programme and country levels and the objects holding its cached intermediates.
 
-    Runs without causes share one spread of the hub per year mode and one table of
-    latest household rows; the returned steps compute each once, on first use.
+    Runs without causes share one spread of the hub and one table of latest household rows; the returned steps compute each once, on first use.
     """
     shared: dict[str, DataFrame] = {}
     lock = threading.Lock()
 
     def extremes(mode: str) -> DataFrame:
         with lock:
-            if mode not in shared:
-                shared[mode] = shared_reach_extremes(inputs, mode)
-            return shared[mode]
+            if "extremes" not in shared:
+                shared["extremes"] = shared_reach_extremes(inputs)
+            return shared["extremes"].where(F.col("mode") == mode).drop("mode")
 
     def household(mode: str) -> DataFrame:
         with lock:
@@ -238,8 +238,8 @@ def stage_results(inputs: R.ReachInputs, manual: DataFrame, path: str,
 
     Every row carries the number of its run, ``run_no``: reach runs in the order of
     ``REACH_RUNS``, then the parent-indicator runs, then the manual rows. Reach runs take
-    ``reach_agemap``, when given, as their age map. The hub is read once: all runs start
-    from its stored summary (``summarise_hub``).
+    ``reach_agemap``, when given, as their age map. Nearly every reported value differs from
+    all others, so runs read the columns they need from the hub itself, not from a summary.
 
     Each run is its own Spark job writing its levels to its own folder below ``path``,
     and its cached intermediates are released when it is done, so plans stay the size
@@ -251,9 +251,8 @@ def stage_results(inputs: R.ReachInputs, manual: DataFrame, path: str,
     the columns a level lacks with nulls.
     """
     spark = inputs.hub.sparkSession
-    summary = materialize(summarise_hub(inputs.hub), "hub-summary")
-    meta_inputs = replace(inputs, hub=summary)
-    inputs = replace(meta_inputs, agemap=inputs.agemap if reach_agemap is None else reach_agemap)
+    meta_inputs = inputs
+    inputs = replace(inputs, agemap=inputs.agemap if reach_agemap is None else reach_agemap)
     # Resolve the shared lookups once, before threads read them.
     _ = inputs.bracket_weights, meta_inputs.bracket_weights
     base = path.rstrip("/")
@@ -315,26 +314,35 @@ def agg_results(inputs: R.ReachInputs, manual: DataFrame, dim_project: DataFrame
     return to_agg_results(stacked, dim_project, dim_program, now)
 
 
-def rows_in_both_modes(rows: DataFrame, level: str, from_year: int = 16,
-                       to_year: int = 23) -> DataFrame:
-    """Each row once as reported (shift 0) and, when its fiscal year lies in
-    ``from_year``..``to_year``, once more aged forward to ``to_year`` under the range
-    label, each labelled with its result type and batch number; one pass over ``rows``."""
+def in_year_modes(rows: DataFrame, from_year: int = 16, to_year: int = 23) -> DataFrame:
+    """Each row once as reported (``mode`` 'single', shift 0) and, when its fiscal year lies in
+    ``from_year``..``to_year``, once more aged forward to ``to_year`` under the range label
+    ('multi'); one pass over ``rows``."""
     year = fiscal_year(F.col("period"))
 
     def mode(name: str, period: Column, shift: Column) -> Column:
-        label = result_type_label(name, level, "Reach")
-        return F.struct(F.lit(label).alias("result_type"), batch_id(F.lit(label)).alias("batch_id"),
-                        period.alias("period"), shift.cast("int").alias("shift"))
+        return F.struct(F.lit(name).alias("mode"), period.alias("period"),
+                        shift.cast("int").alias("shift"))
 
     single = mode("single", F.col("period"), F.lit(0))
     multi = F.when(year.between(from_year, to_year),
                    mode("multi", F.lit(f"FY{from_year}_{to_year}"), F.lit(to_year) - year))
-    others = [c for c in rows.columns if c != "period"]
+    others = [c for c in rows.columns if c not in ("period", "shift")]
     return (rows.withColumn("__mode", F.explode(F.array_compact(F.array(single, multi))))
             .select(*others, "__mode.*"))
 
 
+def rows_in_both_modes(rows: DataFrame, level: str, from_year: int = 16,
+                       to_year: int = 23) -> DataFrame:
+    """``in_year_modes`` with each row labelled with its result type and batch number."""
+    single, multi = (F.lit(result_type_label(name, level, "Reach")) for name in ("single", "multi"))
+    is_single = F.col("mode") == "single"
+    return (in_year_modes(rows, from_year, to_year)
+            .withColumns({"result_type": F.when(is_single, single).otherwise(multi),
+                          "batch_id": F.when(is_single, batch_id(single)).otherwise(batch_id(multi))})
+            .drop("mode"))
+
+
 def indicator_results(inputs: R.ReachInputs, dim_project: DataFrame, dim_program: DataFrame,
                       now: dt.datetime) -> DataFrame:
     """The indicator result table: every valid hub row once per year mode, from one

@@ -1,4 +1,4 @@
-"""The published result tables hold every level of every run, from one summary of the hub."""
+"""The published result tables hold every level of every run."""
 
 import os
 from collections import Counter
@@ -82,3 +82,13 @@ def test_refresh_reads_the_hub_once(spark, odd_dir):
 def test_union_results_keeps_rows_of_every_run(spark, published, odd_dir):
     stacked = jobs.union_results(spark, odd_dir).groupBy("run_no").count().collect()
     assert dict(map(tuple, stacked)) == Counter(r["run_no"] for r in published)
+
+
+def test_one_spread_serves_both_year_modes(spark, odd_dir):
+    inputs = ReachInputs.read(spark, odd_dir)
+    valid = inputs.flagged().where("invalid_reason is null")
+    keys = ["period", "country", *RS.SHARED_DIMS, *RS.PROJECT_KEYS]
+    shared = RS.shared_reach_extremes(inputs)
+    for mode, rows in (("single", valid), ("multi", RS.cohort_shift(valid))):
+        groups = shared.where(F.col("mode") == mode).select(*keys).collect()
+        assert groups and Counter(groups) == Counter(rows.select(*keys).distinct().collect())
