@@ -28,6 +28,7 @@ from reachcast.sources.hub import read_hub
 from reachcast.sources.schemas import AGG_RESULT_CONTRACT, HUB_RESULTS, INDICATOR_RESULT_CONTRACT
 from reachcast.sources.tables import read_table, table_path
 from reachcast.streaming import reach_stream as S
+from reachcast.streaming.reach_state import StoredReachState
 from reachcast.streaming.restatements import restate_reach
 
 PROJECT_COLUMNS = ["period", "country", "overlap", "funding", "ivs_program_code", "project_code"]
@@ -721,11 +722,10 @@ def incremental_reach_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country reach stored before the cut-off, refreshed with the rows since."""
     inputs = _inputs(spark, base_dir)
     path = fresh_path(spark, "country-reach")
-    old = S.rows_before(inputs.hub, INCREMENTAL_CUTOFF)
-    stored = R.reach_single_year(inputs, hub=old).country_counts.select(*S.RESULT_COLUMNS)
-    S.upsert_pairs(stored, path)
-    return S.incremental_refresh(inputs, inputs.hub, S.rows_since(inputs.hub, INCREMENTAL_CUTOFF),
-                                 path)
+    state = StoredReachState(spark, f"{path}-state")
+    for step, select in enumerate((S.rows_before, S.rows_since)):
+        S.incremental_refresh(inputs, select(inputs.hub, INCREMENTAL_CUTOFF), state, step, path)
+    return S.read_result(spark, path)
 
 
 def reach_country_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reachcast.plans import reach as R
-from reachcast.session import materialize
 from reachcast.sources.hub import normalize_hub
 from reachcast.sources.schemas import HUB_RESULTS
 from reachcast.streaming.reach_state import PAIR, ReachState, StoredReachState
@@ -29,12 +28,6 @@ HUB_FILE_GLOB = "hub_results*.parquet"
 RESULT_COLUMNS = PAIR + R.COUNT_COLUMNS
 
 
-def country_reach_for_pairs(inputs: R.ReachInputs, rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Country reach of ``pairs`` from those pairs' rows in ``rows``."""
-    selected = rows.join(pairs, on=PAIR, how="left_semi")
-    return R.reach_single_year(inputs, hub=selected).country_counts.select(*RESULT_COLUMNS)
-
-
 def upsert_pairs(counts: DataFrame, result_path: str) -> None:
     """Replace the stored rows of the pairs in ``counts`` (insert new pairs)."""
     (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -52,13 +45,15 @@ def read_result(spark: SparkSession, result_path: str) -> DataFrame:
     return read_by_pair(spark, result_path).select(*RESULT_COLUMNS)
 
 
-def incremental_refresh(inputs: R.ReachInputs, all_rows: DataFrame, new_rows: DataFrame,
-                        result_path: str) -> DataFrame:
-    """Recompute the pairs touched by ``new_rows`` from ``all_rows`` and merge them
-    into the stored result at ``result_path``; returns the stored result."""
-    touched = new_rows.select(*PAIR).distinct()
-    upsert_pairs(country_reach_for_pairs(inputs, all_rows, touched), result_path)
-    return read_result(all_rows.sparkSession, result_path)
+def incremental_refresh(inputs: R.ReachInputs, rows: DataFrame, state: StoredReachState, step: int,
+                        result_path: str) -> None:
+    """Merge new ``rows`` into the stored state of the pairs they touch, as its version of
+    ``step``, and replace those pairs' results. Only what is stored already needs merging: the
+    state of the first rows is stored as it is."""
+    new, old = ReachState.of_rows(inputs, rows), state.before(step, rows)
+    if old:
+        new = new.union(old).merged(len(inputs.bracket_weights.brackets))
+    upsert_pairs(state.write(new, step).run(inputs).country_counts.select(*RESULT_COLUMNS), result_path)
 
 
 def start_country_stream(spark: SparkSession, source_dir: str, agelist: DataFrame,
@@ -84,10 +79,7 @@ def start_country_stream(spark: SparkSession, source_dir: str, agelist: DataFram
     def process(batch: DataFrame, epoch_id: int) -> None:
         rows = normalize_hub(batch)
         inputs = R.ReachInputs(hub=rows, agelist=agelist, agemap=agemap)
-        new = ReachState.of_rows(inputs, rows).map(lambda table: materialize(table, "arrived"))
-        old = state.before(epoch_id, new.household)
-        merged = state.write((new.union(old) if old else new).merged(len(inputs.bracket_weights.brackets)), epoch_id)
-        upsert_pairs(merged.run(inputs).country_counts.select(*RESULT_COLUMNS), result_path)
+        incremental_refresh(inputs, rows, state, epoch_id, result_path)
 
     writer = (stream.writeStream.foreachBatch(process)
               .option("checkpointLocation", f"{work_dir}/checkpoint"))

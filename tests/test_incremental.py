@@ -4,11 +4,13 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from reachcast import jobs
 from reachcast.plans import reach as R
 from reachcast.sources.tables import read_table
 from reachcast.streaming import reach_stream as S
+from reachcast.streaming.reach_state import StoredReachState
 
 
 def _rows(df):
@@ -35,6 +37,16 @@ def test_stream_restart_equals_batch(spark, sf001):
     assert _rows(result) == _rows(jobs.reach_country(spark, sf001))
 
 
+def test_refresh_reads_new_rows_only(spark, sf001):
+    """The first rows are gone when later ones arrive: their stored state stands for them."""
+    inputs, folder = R.ReachInputs.read(spark, sf001), tempfile.mkdtemp(prefix="state-")
+    state, path = StoredReachState(spark, os.path.join(folder, "state")), os.path.join(folder, "result")
+    odd = F.col("row_id") % 2 == 1
+    for step, rows in enumerate((inputs.hub.where(odd), inputs.hub.where(~odd))):
+        S.incremental_refresh(inputs, rows, state, step, path)
+    assert _rows(S.read_result(spark, path)) == _rows(jobs.reach_country(spark, sf001))
+
+
 def test_pairs_recompute_only_touched(spark, sf001):
     inputs = R.ReachInputs.read(spark, sf001)
     path = os.path.join(tempfile.mkdtemp(prefix="pairs-"), "result")
