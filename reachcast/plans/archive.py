@@ -5,7 +5,7 @@ its current rows are appended to an archive table partitioned by ``archive_date`
 only the newest snapshots are kept. Any snapshot can be put back as the live table.
 
 Tables are catalog tables, so dropping an old snapshot drops one partition and
-replacing the live table is one overwrite. File tables have no transactions, so the
+replacing the live table gives the staged one its name. File tables have no transactions, so the
 order of steps is what keeps a failure recoverable: new rows are validated and staged
 before the live table is touched, the live rows are archived before they are replaced,
 and pruning comes last.
@@ -165,6 +165,11 @@ class ResultStore:
     def rejected_table(self) -> str:
         return f"{self.staging_table}_rejected"
 
+    @property
+    def former_table(self) -> str:
+        """Name of the rows that were live before, until new ones are staged over them."""
+        return f"{self.live_table}_former"
+
     # --- reading
     def live(self) -> DataFrame:
         return self.spark.table(self.live_table)
@@ -209,6 +214,9 @@ class ResultStore:
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Write new rows to the staging table so a failed publish can be retried."""
+        exists = self.spark.catalog.tableExists
+        if exists(self.former_table) and not exists(self.staging_table):
+            self._rename(self.former_table, self.staging_table)
         rows.write.mode("overwrite").saveAsTable(self.staging_table)
         return self.spark.table(self.staging_table)
 
@@ -236,6 +244,31 @@ class ResultStore:
         else:
             rows.write.saveAsTable(self.live_table)
 
+    def _rename(self, table: str, name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {table} RENAME TO {name}")
+
+    def _definition(self, table: str) -> tuple:
+        columns = self.spark.sql(f"DESCRIBE TABLE {table}").collect()
+        return self.spark.catalog.getTable(table).tableType, [tuple(c) for c in columns]
+
+    def staged_to_live(self) -> None:
+        """Replace the live rows by the staged ones. Repeated after a stop, this finishes the step.
+
+        The tables change names, so the new rows aren't written a second time; the old ones make
+        room when new rows are staged. A live table that is defined in another way than the
+        staging table (say, partitioned or with comments) stays and gets a copy of the rows.
+        """
+        exists = self.spark.catalog.tableExists
+        if not exists(self.staging_table):
+            return  # it is the live table already
+        if exists(self.live_table):
+            if (exists(self.former_table)
+                    or self._definition(self.live_table) != self._definition(self.staging_table)):
+                self.replace_live(self.spark.table(self.staging_table))
+                return
+            self._rename(self.live_table, self.former_table)
+        self._rename(self.staging_table, self.live_table)
+
     def publish(self, new_rows: DataFrame, now: dt.datetime, keep: int = DEFAULT_KEEP,
                 contract=AGG_RESULT_CONTRACT) -> DataFrame:
         """Stage, validate, archive the live rows, replace them, then prune.
@@ -246,10 +279,10 @@ class ResultStore:
         archive is touched if a staged row breaks the contract. Returns the archive
         after publishing.
         """
-        staged = self.stage_valid(new_rows, now, contract)
+        self.stage_valid(new_rows, now, contract)
         if self.spark.catalog.tableExists(self.live_table):
             self.archive_live(now)
-        self.replace_live(staged)
+        self.staged_to_live()
         self.prune(keep)
         if not self.spark.catalog.tableExists(self.archive_table):
             return self.spark.createDataFrame([], contract_schema(contract, with_archive_date=True))
@@ -334,7 +367,7 @@ class Refresh:
 
     def _replace(self, date: dt.datetime, keep: int) -> None:
         for store in self.stores.values():
-            store.replace_live(self.spark.table(store.staging_table))
+            store.staged_to_live()
 
     def _prune(self, date: dt.datetime, keep: int) -> None:
         for store in self.stores.values():

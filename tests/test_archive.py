@@ -128,3 +128,25 @@ def test_republish_staged_indicators(spark, odd_dir):
     assert sorted(key(r, r["is_people"]) for r in live) == \
         sorted(key(r, flags.get(r["is_people"])) for r in valid)
     assert all(r["insert_date"] == NOW_SECOND and r["girls"] is not None for r in live)
+
+
+def test_new_rows_are_stored_once(spark, archive):
+    first, second = (A.nth_snapshot(archive, n).drop("archive_date").withColumn("country_id", F.lit(str(n)))
+                     for n in (3, 2))
+    store = A.ResultStore.create(spark, "once")
+    for number, rows in ((3, first), (2, second), (3, first)):
+        store.publish(rows, NOW + dt.timedelta(days=10 - number))
+        tables = [t.name for t in spark.catalog.listTables() if t.name.startswith(store.live_table[:-5])
+                  and t.name != store.archive_table]
+        holders = [t for t in tables if spark.table(t).where(F.col("country_id") == str(number)).count()]
+        assert holders == [store.live_table]
+        assert store.live().count() == rows.count()
+
+
+def test_live_table_with_comments_keeps_them(spark, archive):
+    store = A.ResultStore.create(spark, "noted").load(live=A.newest_snapshot(archive))
+    spark.sql(f"ALTER TABLE {store.live_table} ALTER COLUMN period COMMENT 'fiscal year'")
+    new_rows = A.nth_snapshot(archive, 2)
+    store.publish(new_rows.drop("archive_date"), NOW)
+    comments = {r["col_name"]: r["comment"] for r in spark.sql(f"DESCRIBE {store.live_table}").collect()}
+    assert comments["period"] == "fiscal year" and store.live().count() == new_rows.count()
