@@ -23,7 +23,7 @@ from reachcast.plans import reach as R
 from reachcast.plans import results as RS
 from reachcast.plans import views as V
 from reachcast.plans.history import SnapshotHistory
-from reachcast.session import fresh_path, materialize
+from reachcast.session import fresh_path, materialize, shuffles_removed
 from reachcast.sources.hub import read_hub
 from reachcast.sources.schemas import AGG_RESULT_CONTRACT, HUB_RESULTS, INDICATOR_RESULT_CONTRACT
 from reachcast.sources.tables import read_table, table_path
@@ -582,8 +582,9 @@ def _refresh_of(agg: A.ResultStore, indicators: A.ResultStore, log_table: str) -
 
 
 def _publish_both(spark: SparkSession, base_dir: str, refresh: A.Refresh, now: dt.datetime) -> None:
-    refresh.publish(lambda: {"agg_results": agg_results(spark, base_dir, now),
-                             "indicator_results": indicator_results(spark, base_dir, now)}, now)
+    with shuffles_removed(spark):
+        refresh.publish(lambda: {"agg_results": agg_results(spark, base_dir, now),
+                                 "indicator_results": indicator_results(spark, base_dir, now)}, now)
 
 
 def snapshot_changes(spark: SparkSession, base_dir: str, newer: int = 1, older: int = 2) -> DataFrame:

@@ -26,11 +26,12 @@ from reachcast.operators.cascade import PROJECT_KEYS
 from reachcast.operators.demographics import (HOUSEHOLD_FIELDS, MEASURES, cohort_shift, deal_out,
                                               fiscal_year, latest_household_rows, slim_rows,
                                               with_demographic_totals, with_measures)
+from reachcast.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from reachcast.plans import meta as M
 from reachcast.plans import reach as R
 from reachcast.plans.archive import conform, restamped
 from reachcast.plans.reach import COUNT_COLUMNS
-from reachcast.session import fresh_path, materialize, release_cached
+from reachcast.session import fresh_path, materialize, release_cached, shuffles_removed
 from reachcast.sources.hub import PEOPLE_LABELS
 from reachcast.sources.schemas import AGG_RESULT_CONTRACT, INDICATOR_RESULT_CONTRACT
 
@@ -75,13 +76,19 @@ def latest_ids(dim: DataFrame, code: str, dim_id: str, out_code: str, out_id: st
 
 def lookup_surrogate_ids(df: DataFrame, dim_project: DataFrame, dim_program: DataFrame,
                          project_col: str = "project_code",
-                         program_col: str = "ivs_program_code") -> DataFrame:
+                         program_col: str = "ivs_program_code",
+                         broadcast_rows: int | None = None) -> DataFrame:
     """Add ``project_id`` and ``program_id`` by code; no match gives null and rows
-    never multiply, because each dimension is first reduced to one row per code."""
+    never multiply, because each dimension is first reduced to one row per code.
+
+    Ids of up to ``broadcast_rows`` codes are sent to every task, so wide rows stay where they
+    are; by default Spark chooses how to join."""
     projects = latest_ids(dim_project, "ivs_project_code", "dim_project_id",
                           "__project_code", "project_id")
     programs = latest_ids(dim_program, "ivs_program_code", "dim_program_id",
                           "__program_code", "program_id")
+    if broadcast_rows is not None:
+        projects, programs = (bounded_broadcast(ids, broadcast_rows) for ids in (projects, programs))
     out = df.join(projects, F.col(project_col) == F.col("__project_code"), "left").drop("__project_code")
     return out.join(programs, F.col(program_col) == F.col("__program_code"), "left").drop("__program_code")
 
@@ -272,7 +279,8 @@ def stage_results(inputs: R.ReachInputs, manual: DataFrame, path: str,
         for holder in holders:
             release_cached(holder)
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_runs, len(steps)))) as pool:
+    workers = max(1, min(parallel_runs, len(steps)))
+    with shuffles_removed(spark), ThreadPoolExecutor(max_workers=workers) as pool:
         for done in [pool.submit(execute, i) for i in range(len(steps))]:
             done.result()
     return spark.read.option("mergeSchema", "true").parquet(*paths)
@@ -298,7 +306,8 @@ def to_agg_results(stacked: DataFrame, dim_project: DataFrame, dim_program: Data
         col("meta_link").alias("ivs_indicator_code"), col("is_people").alias("is_people"),
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in BUCKETS],
         F.col("total").cast("decimal(38,2)").alias("total"))
-    rows = lookup_surrogate_ids(rows, dim_project, dim_program, project_col="ivs_project_code")
+    rows = lookup_surrogate_ids(rows, dim_project, dim_program, project_col="ivs_project_code",
+                                broadcast_rows=DEFAULT_BROADCAST_ROWS)
     numbered = [("run_no", "int", None, True), *AGG_RESULT_CONTRACT]
     return restamped(conform(rows, numbered), now)
 
@@ -348,11 +357,12 @@ def indicator_results(inputs: R.ReachInputs, dim_project: DataFrame, dim_program
     """The indicator result table: every valid hub row once per year mode, from one
     scan of the hub (the per-row counts need only a broadcast lookup)."""
     rows = inputs.flagged().filter(F.col("invalid_reason").isNull()).drop("invalid_reason")
+    # Ids are added before rows come once per year mode.
+    rows = lookup_surrogate_ids(rows, dim_project, dim_program, broadcast_rows=DEFAULT_BROADCAST_ROWS)
     both = rows_in_both_modes(rows, "indicator_Project")
     # A reported value keeps its own sector, even a missing one.
     stacked = clean_result_fields(
         with_demographic_totals(both, inputs.class_shares).drop("meta_sector"))
-    stacked = lookup_surrogate_ids(stacked, dim_project, dim_program)
     out = stacked.select(
         "batch_id", "result_type", F.col("country").alias("country_name"), "period", "year",
         "sector", "program_id", "ivs_program_code", "project_id",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -35,6 +36,23 @@ def build_session(app_name: str = "reachcast", master: str | None = None,
     return builder.getOrCreate()
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession):
+    """Within this block, what a query shuffled is deleted as soon as the query has ended.
+
+    Otherwise it stays on the executors' disks until the driver happens to collect its garbage,
+    so a job of many queries keeps nearly all it ever shuffled. Needs Spark 4.1; older versions
+    ignore the setting.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Persist an intermediate that several branches of one job read.
 
