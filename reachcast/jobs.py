@@ -721,7 +721,8 @@ INCREMENTAL_CUTOFF = "2023-01-01 00:00:00"
 
 def incremental_reach_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country reach stored before the cut-off, refreshed with the rows since."""
-    inputs = _inputs(spark, base_dir)
+    # Both steps use one age map, so their stored states have the same merged brackets.
+    inputs = replace(_inputs(spark, base_dir), ageing=False)
     path = fresh_path(spark, "country-reach")
     state = StoredReachState(spark, f"{path}-state")
     for step, select in enumerate((S.rows_before, S.rows_since)):

@@ -126,6 +126,25 @@ class BracketWeights:
     def each(self, sql: str) -> Column:
         return each_bracket(len(self.brackets), sql)
 
+    def merged(self) -> "BracketWeights":
+        """The weights with brackets as one that always share people in the same ratio.
+
+        No age group tells such brackets apart, so neither do sums and maxima of their people:
+        the children and adults of every group stay the same with fewer entries per group. Good
+        for few shifts, as the more there are, the fewer brackets are alike. The age groups,
+        a lookup, are read when this is called.
+        """
+        rows = [r["weights"] for r in self.table.select("weights").collect()]
+        alike: dict[tuple, list[int]] = {}
+        for i, (_, child) in enumerate(self.brackets):
+            own = [r[i] for r in rows]
+            largest = max((w for w in own if w is not None), default=1.0)
+            ratios = [None if w is None else round(w / largest, 12) for w in own]
+            alike.setdefault((child, *ratios), []).append(i)
+        entries = [F.expr(" + ".join(f"weights[{i}]" for i in group)) for group in alike.values()]
+        return BracketWeights(tuple(self.brackets[group[0]] for group in alike.values()),
+                              F.broadcast(self.table.withColumn("weights", F.array(*entries))))
+
 
 def fiscal_year(period: Column) -> Column:
     """The year number of an ``FY<number>`` period label; null for any other label."""

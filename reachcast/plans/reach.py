@@ -49,6 +49,8 @@ class ReachRun:
     count_once: bool = False
     shared_extremes: DataFrame | None = None
     shared_household: DataFrame | None = None
+    # Whether ``shared_extremes`` have one row per project of this run, stored already.
+    rolled_up: bool = False
 
     @property
     def policy(self) -> C.Policy:
@@ -72,6 +74,8 @@ class ReachRun:
         """Per project, sums and maxima of the spread rows; a run given
         ``shared_extremes`` (spread once at a finer grain for several runs) rolls
         them up instead of spreading the hub again."""
+        if self.rolled_up:
+            return self.shared_extremes
         if self.shared_extremes is not None:
             return C.roll_up(self.shared_extremes, self.keys + C.PROJECT_KEYS,
                              len(self.weights.brackets))
@@ -85,6 +89,8 @@ class ReachRun:
         # shared spread that is already written, caching them is enough: a lost block is
         # recomputed from that spread.
         cells = C.project_cells(self.extremes, self.policy)
+        if self.rolled_up:
+            return cells
         if self.shared_extremes is not None:
             return keep(cells)
         return materialize(cells, "project-cells")
@@ -199,6 +205,8 @@ class ReachInputs:
     agelist: DataFrame
     agemap: DataFrame
     causes: DataFrame | None = None
+    # Whether runs may age cohorts; without that, fewer age brackets need telling apart.
+    ageing: bool = True
 
     @classmethod
     def read(cls, spark, base_dir: str, with_causes: bool = False) -> "ReachInputs":
@@ -215,21 +223,26 @@ class ReachInputs:
     def bracket_count(self) -> int:
         return self.agelist.count()
 
+    @property
+    def shifts(self) -> tuple[int, ...]:
+        return ALL_SHIFTS if self.ageing else (0,)
+
     @cached_property
     def weights(self) -> DataFrame:
-        bound = self.age_group_count * len(ALL_SHIFTS) * self.bracket_count
-        return weights_for_join(self.agelist, self.agemap, ALL_SHIFTS, row_bound=bound)
+        bound = self.age_group_count * len(self.shifts) * self.bracket_count
+        return weights_for_join(self.agelist, self.agemap, self.shifts, row_bound=bound)
 
     @cached_property
     def class_shares(self) -> DataFrame:
         """Child and adult weight per age group and shift, for per-row counts."""
-        bound = self.age_group_count * len(ALL_SHIFTS)
+        bound = self.age_group_count * len(self.shifts)
         return age_class_shares(self.weights, row_bound=bound)
 
     @cached_property
     def bracket_weights(self) -> BracketWeights:
-        return BracketWeights.of(self.weights, brackets(self.agelist),
-                                 row_bound=self.age_group_count * len(ALL_SHIFTS))
+        weights = BracketWeights.of(self.weights, brackets(self.agelist),
+                                    row_bound=self.age_group_count * len(self.shifts))
+        return weights if self.ageing else weights.merged()
 
     def flagged(self, rows: DataFrame | None = None) -> DataFrame:
         return flag_invalid(self.hub if rows is None else rows, self.agemap,

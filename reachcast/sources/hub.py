@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,9 +48,11 @@ def flag_invalid(hub: DataFrame, agemap: DataFrame, age_group_count: int | None
         (F.col("equivalency").isNull(), "null_equivalency"),
         (~F.coalesce(F.col("p_np").isin(*PEOPLE_LABELS), F.lit(False)), "bad_p_np"),
     ]
+    # Reasons are put together for invalid rows only.
     reasons = F.concat_ws(",", *[F.when(cond, F.lit(code)) for cond, code in checks])
+    invalid = reduce(or_, [cond for cond, _ in checks])
     return (flagged
-            .withColumn("invalid_reason", F.when(reasons != "", reasons))
+            .withColumn("invalid_reason", F.when(invalid, reasons))
             .drop("__known_age")
             .select(*hub.columns, "invalid_reason"))
 

@@ -61,10 +61,12 @@ class ReachState:
             F.max("last_row_id").alias("last_row_id"), F.max("spn_flag").alias("spn_flag"))
         return ReachState(cells, household)
 
-    def run(self, inputs: R.ReachInputs, dims: tuple[str, ...] = ()) -> R.ReachRun:
-        """The reach cascade over this state."""
+    def run(self, inputs: R.ReachInputs, dims: tuple[str, ...] = (), stored: bool = False) -> R.ReachRun:
+        """The reach cascade over this state; ``stored`` tells that its cells are written and
+        have one row per project."""
         return R.ReachRun(self.cells, inputs.bracket_weights, dims=dims,
-                          shared_extremes=self.cells, shared_household=self.household)
+                          shared_extremes=self.cells, shared_household=self.household,
+                          rolled_up=stored)
 
 
 @dataclass

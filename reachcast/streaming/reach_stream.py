@@ -53,7 +53,8 @@ def incremental_refresh(inputs: R.ReachInputs, rows: DataFrame, state: StoredRea
     new, old = ReachState.of_rows(inputs, rows), state.before(step, rows)
     if old:
         new = new.union(old).merged(len(inputs.bracket_weights.brackets))
-    upsert_pairs(state.write(new, step).run(inputs).country_counts.select(*RESULT_COLUMNS), result_path)
+    run = state.write(new, step).run(inputs, stored=True)
+    upsert_pairs(run.country_counts.select(*RESULT_COLUMNS), result_path)
 
 
 def start_country_stream(spark: SparkSession, source_dir: str, agelist: DataFrame,

@@ -1,16 +1,19 @@
 """Incremental and streaming country reach end equal to the batch computation."""
 
 import os
+import re
 import tempfile
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from reachcast import jobs
+from reachcast.operators.cascade import PROJECT_KEYS
 from reachcast.plans import reach as R
 from reachcast.sources.tables import read_table
 from reachcast.streaming import reach_stream as S
-from reachcast.streaming.reach_state import StoredReachState
+from reachcast.streaming.reach_state import ReachState, StoredReachState
 
 
 def _rows(df):
@@ -55,3 +58,22 @@ def test_pairs_recompute_only_touched(spark, sf001):
     one = full.limit(1)
     S.upsert_pairs(one, path)
     assert _rows(S.read_result(spark, path)) == _rows(full)
+
+
+def test_brackets_that_no_age_group_tells_apart_go_as_one(spark, odd_dir):
+    inputs = R.ReachInputs.read(spark, odd_dir)
+    merged = replace(inputs, ageing=False)
+    assert len(merged.bracket_weights.brackets) < len(inputs.bracket_weights.brackets)
+    for level in ("program_counts", "country_counts"):
+        whole, few = (getattr(R.reach_single_year(i), level) for i in (inputs, merged))
+        rows = sorted(map(repr, whole.collect()))
+        assert rows and sorted(map(repr, few.select(*whole.columns).collect())) == rows
+
+
+def test_stored_projects_are_not_grouped_again(spark, sf001):
+    inputs = replace(R.ReachInputs.read(spark, sf001), ageing=False)
+    state = StoredReachState(spark, os.path.join(tempfile.mkdtemp(prefix="state-"), "state"))
+    run = state.write(ReachState.of_rows(inputs, inputs.hub), 0).run(inputs, stored=True)
+    plan = run.project_cells._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Aggregate|Exchange", plan)
+    assert run.project_cells.count() == run.project_cells.select("period", "country", *PROJECT_KEYS).distinct().count()
