meta_country_all_links: send linked rows once, with one code per parent indicator

Symptom: The query shuffled about 13 times its input: 1,194 MB for 0.09 GB of tables.
Evidence: Rows were shuffled twice before they were spread over ages, although few of them combine. The five texts that describe a parent indicator travelled as keys at every level, and zones were worked out for programmes without sponsorship too.
Fix: Rows are dealt out by project once and combined there. One 16-byte code stands for the five texts until the counts are done. Single-year runs merge age brackets that no age group tells apart, and zones are joined for sponsorship programmes only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2217 -> 2541 s, shuffle 10.65 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.37 GB, longest task 17 -> 33 s, peak JVM execution memory of a task 839 -> 562 MB; at 6 GB of input CPU 12867 -> 7401 s, shuffle 67.83 -> 34.15 GB, spill 12.83 -> 1.99 GB, read 19.51 -> 16.76 GB, longest task 47 -> 49 s, peak JVM execution memory of a task 1510 -> 1342 MB; with hot keys, at 1 GB of input CPU 2809 -> 1906 s, shuffle 10.27 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.39 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 805 -> 558 MB.

@@ -101,12 +101,13 @@ def roll_up(extremes: DataFrame, keys: list[str], brackets: int) -> DataFrame:
         each_bracket(brackets, f"{rule}({name}[{{i}}])").alias(name) for name, rule in EXTREMES.items()])
 
 
-def project_cells(extremes: DataFrame, policy: Policy) -> DataFrame:
+def project_cells(extremes: DataFrame, policy: Policy, also: tuple[str, ...] = ()) -> DataFrame:
     """Per project: sum over rows for WFP, maximum otherwise.
 
     ``extremes`` hold one row per project (policy keys and ``PROJECT_KEYS``) with the sum and
     maximum of its rows' male (``sm``, ``mm``) and female (``sf``, ``mf``) people (see
     ``spread_people``); parent-indicator runs add summed things ``sq``, which become whole things.
+    ``also`` names other columns to keep.
     """
     keys = policy.key_list + PROJECT_KEYS
     food = food_stream(policy)
@@ -117,7 +118,7 @@ def project_cells(extremes: DataFrame, policy: Policy) -> DataFrame:
         out = out.withColumn(
             "q", F.when(F.col("p_np") == "non-people", thing_total(F.col("sq")).cast("double"))
             .otherwise(F.lit(0.0)))
-    return out.select(*keys, *policy.measures)
+    return out.select(*keys, *policy.measures, *also)
 
 
 def sponsorship_program_cells(projects: DataFrame, policy: Policy, programs: DataFrame) -> DataFrame:

@@ -267,18 +267,21 @@ def deal_out(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
-def spread_people(combos: DataFrame, keys: list[str], weights: BracketWeights, extra=()) -> DataFrame:
+def spread_people(combos: DataFrame, keys: list[str], weights: BracketWeights,
+                  extra: dict | None = None) -> DataFrame:
     """One row per group (``keys``) with the sum and maximum over the combined rows of male
     people (``sm``, ``mm``) and female people (``sf``, ``mf``), each an array with an entry per
     bracket: a bracket's sum is weight x factor x (sum of values), its maximum weight x factor x
     (largest value, or smallest when the factor is negative). Brackets that the group does not
     reach are null, all of them if it reaches none. ``unspread`` tells whether a combination of
-    the group reaches no bracket, and ``extra`` names columns that are summed besides.
+    the group reaches no bracket, and ``extra`` gives further columns the function that combines
+    them, such as ``F.sum``.
 
     ``combos`` should be dealt out by ``keys`` or some of them (see ``deal_out``), so they travel
     once and as single values.
     """
     fm, ff = _sex_factors()
+    others = [rule(name).alias(name) for name, rule in (extra or {}).items()]
 
     def largest(factor: Column) -> Column:
         return F.greatest(F.col("people_max") * factor, F.col("people_min") * factor)
@@ -288,14 +291,12 @@ def spread_people(combos: DataFrame, keys: list[str], weights: BracketWeights, e
     # People of the same ages get the same weights, so only their sum and maximum are spread.
     ages = combos.withColumns({name: F.coalesce(value, F.lit(0.0)) for name, value in people.items()})
     ages = ages.groupBy(*keys, "age_group", "shift").agg(
-        *[F.expr(f"{rule}(__{name})").alias(f"__{name}") for name, rule in EXTREMES.items()],
-        *[F.sum(c).alias(c) for c in extra])
+        *[F.expr(f"{rule}(__{name})").alias(f"__{name}") for name, rule in EXTREMES.items()], *others)
     return (ages.join(weights.table, on=["age_group", "shift"], how="left")
             .groupBy(*keys)
             .agg(*[weights.each(f"{rule}(weights[{{i}}] * __{name})").alias(name)
                    for name, rule in EXTREMES.items()],
-                 F.max(F.col("weights").isNull()).alias("unspread"),
-                 *[F.sum(c).alias(c) for c in extra]))
+                 F.max(F.col("weights").isNull()).alias("unspread"), *others))
 
 
 def spread_combined(combos: DataFrame, keys: list[str], weights: DataFrame) -> DataFrame:

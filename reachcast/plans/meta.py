@@ -8,18 +8,19 @@ made whole at the project level (below one counts as one, otherwise floored).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachcast.functions.rounding import thing_total
 from reachcast.operators import cascade as C
 from reachcast.operators.causes import attach_causes
-from reachcast.operators.demographics import (MEASURED_COLUMNS, BracketWeights, cohort_shift,
-                                              combine_rows, deal_out, spread_people,
-                                              with_measures)
+from reachcast.operators.demographics import (MEASURED_COLUMNS, MEASURES, BracketWeights,
+                                              cohort_shift, combine_rows, deal_out, slim_rows,
+                                              spread_people, with_measures)
+from reachcast.operators.joins import any_null
 from reachcast.plans.reach import COUNT_COLUMNS, ReachInputs
 from reachcast.session import keep, materialize
 
@@ -28,6 +29,10 @@ LINK_MARKER = "IVS"
 TRAINING_GROUPS = {"Training": ["IVS-GIC-062", "IVS-GIC-063", "IVS-GIC-244"]}
 PARENT_KEYS = ["period", "country", "meta_link", "meta_sector", "meta_statement",
                "multi_year", "p_np", "level_of_change"]
+# What describes a parent indicator: few different, long texts.
+ATTRIBUTES = ["meta_link", "meta_sector", "meta_statement", "multi_year", "level_of_change"]
+# The keys when ``meta_statement`` holds a code for all of these texts.
+CODED_KEYS = [k for k in PARENT_KEYS if k == "meta_statement" or k not in ATTRIBUTES]
 MULTI_YEAR_RULES = ("Max", "Sum")
 
 
@@ -51,27 +56,28 @@ def linked_rows(hub: DataFrame, groups: dict[str, list[str]] | None = TRAINING_G
 
 def meta_combined(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Rows combined per (``keys``, project, age group, shift, sex label, male share),
-    with the summed numerators (things) and the latest row_id of each combination; the
-    project cells, thing totals and programme zones of a run all come from this one
-    pass over the hub."""
+    with the summed numerators (things) and the latest row_id of each combination.
+
+    Few rows are alike, so they are dealt out by project as they are and combined where they
+    arrive; what is made of a project's combinations stays there too."""
     base = list(dict.fromkeys(keys + C.PROJECT_KEYS))
-    cols = list(dict.fromkeys(base + MEASURED_COLUMNS + ["shift"]))
-    return combine_rows(with_measures(rows).select(*cols), base,
+    dealt = deal_out(slim_rows(rows, [*base, "row_id", *MEASURES]), base)
+    return combine_rows(with_measures(dealt), base,
                         extra=[F.sum("things_sum").alias("__things"),
-                               F.max("row_id").alias("__last_row_id")])
+                               F.max("row_id").alias("last_row_id")])
 
 
 def meta_extremes_from(combos: DataFrame, keys: list[str], weights: BracketWeights) -> DataFrame:
     """Per (``keys``, project): sums and maxima of the people of 'people' combinations in each
     bracket, or the summed things ``sq`` of 'non-people' ones (``p_np`` is a key, so the two
-    never share a group)."""
+    never share a group), and the ``last_row_id``. ``combos`` are those of ``meta_combined``."""
     base = list(dict.fromkeys(keys + C.PROJECT_KEYS))
     people = F.col("p_np") == "people"
     # Without an age group, things reach no bracket: both kinds take the same one pass.
     split = combos.filter(F.col("p_np").isin("people", "non-people")).withColumns({
         "age_group": F.when(people, F.col("age_group")),
         "sq": F.when(people, F.lit(0.0)).otherwise(F.col("__things"))})
-    return spread_people(deal_out(split, base), base, weights, extra=["sq"])
+    return spread_people(split, base, weights, extra={"sq": F.sum, "last_row_id": F.max})
 
 
 def meta_extremes(rows: DataFrame, keys: list[str], weights: BracketWeights) -> DataFrame:
@@ -82,36 +88,36 @@ def meta_extremes(rows: DataFrame, keys: list[str], weights: BracketWeights) ->
 @dataclass
 class MetaRun:
     """One parent-indicator cascade from project cells (``project_cells``) and the
-    zone of each programme's latest row (``program_overlap``); ``combined`` holds the
-    stored combinations both come from."""
+    zone of each sponsorship programme's latest row (``program_overlap``)."""
     project_cells: DataFrame
     program_overlap: DataFrame
     children: tuple[bool, ...]
     extra_keys: tuple[str, ...] = ()
-    combined: DataFrame | None = None
-    # The texts that the codes in ``meta_statement`` stand for; None if it holds the texts.
-    statements: DataFrame | None = None
+    # The ``ATTRIBUTES`` by the ``__code`` that cells have as ``meta_statement``; None if the
+    # cells have the texts.
+    parents: DataFrame | None = None
 
     @property
     def policy(self) -> C.Policy:
-        return C.Policy(keys=tuple(PARENT_KEYS) + tuple(self.extra_keys), children=self.children,
-                        things=True)
+        keys = PARENT_KEYS if self.parents is None else CODED_KEYS
+        return C.Policy(keys=(*keys, *self.extra_keys), children=self.children, things=True)
 
     @property
     def keys(self) -> list[str]:
-        return self.policy.key_list
+        """Keys of the country results; those of the cells are the policy's."""
+        return [*PARENT_KEYS, *self.extra_keys]
 
-    def _counts(self, cells: DataFrame, keys: list[str]) -> DataFrame:
-        counts = C.level_counts(cells, keys, self.policy)
-        if self.statements is None:
-            return counts
-        return (counts.withColumnRenamed("meta_statement", "__code")
-                .join(self.statements, on="__code", how="left")
-                .select(*counts.columns))
+    def _counts(self, cells: DataFrame, level: list[str]) -> DataFrame:
+        """Counts of a level; its cells have the keys ``level`` besides the policy's."""
+        counts = C.level_counts(cells, self.policy.key_list + level, self.policy)
+        if self.parents is not None:
+            counts = (counts.withColumnRenamed("meta_statement", "__code")
+                      .join(self.parents, on="__code", how="left"))
+        return counts.select(*self.keys, *level, *COUNT_COLUMNS)
 
     @cached_property
     def project_counts(self) -> DataFrame:
-        return self._counts(self.project_cells, self.keys + C.PROJECT_KEYS)
+        return self._counts(self.project_cells, C.PROJECT_KEYS)
 
     @cached_property
     def spn_cells(self) -> DataFrame:
@@ -120,11 +126,11 @@ class MetaRun:
                            "meta-sponsorship-cells")
 
     def _program_class(self, projects: DataFrame, people_rule: str) -> DataFrame:
-        keys = self.keys + ["ivs_program_code", "funding"]
-        cells = projects.groupBy(*keys).agg(
+        level = ["ivs_program_code", "funding"]
+        cells = projects.groupBy(*self.policy.keys, *level).agg(
             *[self.policy.each(f"{people_rule}({c}[{{i}}])").alias(c) for c in ("m", "f")],
             F.sum("q").alias("q"))
-        return self._counts(cells, keys)
+        return self._counts(cells, level)
 
     @cached_property
     def program_counts(self) -> DataFrame:
@@ -132,7 +138,7 @@ class MetaRun:
         gift-in-kind (max of people, sum of things), one row per programme and class."""
         s = self.policy.streams
         cols = self.keys + ["ivs_program_code", "funding"] + COUNT_COLUMNS
-        spn = (self._counts(self.spn_cells, self.keys + ["ivs_program_code"])
+        spn = (self._counts(self.spn_cells, ["ivs_program_code"])
                .withColumn("funding", F.lit(s.sponsorship)))
         funding = F.col("funding")
         additive = self._program_class(
@@ -148,7 +154,7 @@ class MetaRun:
 
     @cached_property
     def zone_counts(self) -> DataFrame:
-        return (self._counts(self.zone_cells, self.keys + ["overlap"])
+        return (self._counts(self.zone_cells, ["overlap"])
                 .withColumn("funding", F.lit("Mixed")))
 
     @cached_property
@@ -156,12 +162,12 @@ class MetaRun:
         """Per zone and zoned stream (sponsorship programmes, partner and grant
         projects): people and things before the zone combines the streams."""
         cells = C.zone_stream_cells(self.project_cells, self.spn_cells, self.policy)
-        return self._counts(cells, self.keys + ["overlap", "funding"])
+        return self._counts(cells, ["overlap", "funding"])
 
     @cached_property
     def country_counts(self) -> DataFrame:
         cells = C.country_cells(self.project_cells, self.zone_cells, self.policy)
-        return keep(self._counts(cells, self.keys))
+        return keep(self._counts(cells, []))
 
     @cached_property
     def global_counts(self) -> DataFrame:
@@ -177,28 +183,36 @@ def _valid_linked(inputs: ReachInputs, groups, hub: DataFrame | None = None) ->
     return flagged.filter(F.col("invalid_reason").isNull()).drop("invalid_reason")
 
 
+def attributes_code() -> Column:
+    """A code of 16 bytes that stands for a row's ``ATTRIBUTES``.
+
+    Each text counts with its length and a missing one with a mark of its own, so different
+    attributes never read the same."""
+    texts = [F.coalesce(F.concat(F.length(c), F.lit(":"), F.col(c)), F.lit("-")) for c in ATTRIBUTES]
+    return F.unhex(F.md5(F.concat(*texts)))
+
+
 def _single_year_run(rows: DataFrame, inputs: ReachInputs, extra: tuple[str, ...] = ()) -> MetaRun:
-    keys = PARENT_KEYS + list(extra)
-    rows = rows.withColumn("shift", F.lit(0))
-    weights = inputs.bracket_weights
+    # Attributes are keys of every level: rows and cells carry a code for them.
+    keys = CODED_KEYS + list(extra)
+    rows = rows.withColumns({"shift": F.lit(0), "__code": attributes_code()})
+    parents = materialize(rows.select("__code", *ATTRIBUTES).distinct(), "meta-parents")
+    # A group whose keys hold a null has no people, so such rows reach no age.
+    rows = rows.withColumns({"age_group": F.when(~any_null(ATTRIBUTES), F.col("age_group")),
+                             "meta_statement": F.col("__code")})
+    # No cohort ages within a year, so fewer age brackets need telling apart.
+    weights = replace(inputs, ageing=False).bracket_weights
     policy = C.Policy(keys=tuple(keys), children=weights.children, things=True)
-    # Read three times (people, things, zones): written once, so the hub is scanned
-    # once and a lost executor costs no new scan.
-    # Statements are long and few, and keys of every level: rows carry a code for them.
-    code = F.unhex(F.md5("meta_statement"))
-    statements = materialize(rows.select(code.alias("__code"), "meta_statement")
-                             .where(F.col("__code").isNotNull()).distinct(), "meta-statements")
-    combos = materialize(meta_combined(rows.withColumn("meta_statement", code), keys),
-                         "meta-combined")
-    projects = materialize(C.project_cells(meta_extremes_from(combos, keys, weights),
-                                           policy), "meta-project-cells")
-    # A programme's zone is that of its latest row; zone is a key of the combinations,
-    # so the combination holding the programme's highest row_id carries it.
-    pk = keys + ["ivs_program_code"]
-    overlap = (combos.groupBy(*pk)
-               .agg(F.max_by("overlap", F.col("__last_row_id")).alias("overlap")))
-    return MetaRun(projects, overlap, weights.children, extra_keys=extra, combined=combos,
-                   statements=statements)
+    # Read by every later level: written once, so a lost executor costs no new scan of the hub.
+    projects = materialize(C.project_cells(meta_extremes(rows, keys, weights), policy,
+                                           also=("last_row_id",)), "meta-project-cells")
+    # A programme's zone is that of its latest row; zone is a key of the projects,
+    # so the project holding the programme's highest row_id carries it.
+    sponsored = F.max(F.col("funding") == policy.streams.sponsorship)
+    overlap = (projects.groupBy(*keys, "ivs_program_code")
+               .agg(F.max_by("overlap", "last_row_id").alias("overlap"), sponsored.alias("__sponsored"))
+               .where("__sponsored").drop("__sponsored"))
+    return MetaRun(projects, overlap, weights.children, extra_keys=extra, parents=parents)
 
 
 def meta_single_year(inputs: ReachInputs, groups=TRAINING_GROUPS) -> MetaRun:

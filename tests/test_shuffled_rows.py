@@ -57,6 +57,27 @@ def test_parent_statements_travel_as_codes(spark, odd_dir):
     assert {r.meta_statement for r in run.country_counts.collect()} == {"Parent", None}
 
 
+def test_parent_attributes_travel_as_one_code(spark, odd_dir):
+    # A missing attribute isn't an empty one, and its group keeps things but has no people.
+    rows = [{}, {"meta_sector": None}, {"meta_sector": "", "level_of_change": None},
+            {"meta_sector": None, "p_np": "non-people", "age_group": "Not Applicable"}]
+    inputs = ReachInputs(hub_frame(spark, rows + rows[:1]), *[read_table(spark, odd_dir, t)
+                                                             for t in ("agelist", "agemap")])
+    run = M.meta_single_year(inputs)
+    assert not {"meta_link", "meta_sector", "multi_year", "level_of_change"} & set(run.project_cells.columns)
+    found = {(r.meta_sector, r.level_of_change, r.p_np): r.total for r in run.country_counts.collect()}
+    level = "4.a. Direct Provision"
+    assert found == {("MS", level, "people"): 10, (None, level, "people"): 0,
+                     ("", None, "people"): 0, (None, level, "non-people"): 10}
+
+
+def test_linked_rows_travel_once_to_their_project(spark, odd_dir):
+    inputs = ReachInputs.read(spark, odd_dir)
+    valid = M.linked_rows(inputs.flagged()).where("invalid_reason is null").withColumn("shift", F.lit(0))
+    extremes = M.meta_extremes(valid, M.PARENT_KEYS, inputs.bracket_weights)
+    assert len(re.findall(r"hashpartitioning\([^)]*project_code", plan(extremes))) == 1
+
+
 def test_only_repeated_rows_are_grouped_whole(spark):
     hub = hub_frame(spark, [{"overlap": "a"}, {"overlap": "a"}, {"overlap": None}])
     groups = copy_groups(hub)
