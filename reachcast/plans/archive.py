@@ -18,7 +18,7 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachcast.functions.labels import audit_timestamp
@@ -222,9 +222,15 @@ class ResultStore:
 
     def stage_valid(self, new_rows: DataFrame, now: dt.datetime,
                     contract=AGG_RESULT_CONTRACT) -> DataFrame:
-        """Stage new rows in the shape of the contract; fails if one of them breaks it."""
-        staged = self.stage(restamped(conform(new_rows, contract), now))
-        if not contract_violations(staged, contract).isEmpty():
+        """Stage new rows in the shape of the contract; fails if one of them breaks it.
+
+        Broken rows are counted as they are written, so a table without any isn't read again."""
+        rows = restamped(conform(new_rows, contract), now)
+        written = Observation()
+        broken = F.count_if(F.size(broken_rules(rows, contract)) > 0).alias("broken")
+        staged = self.stage(rows.observe(written, broken))
+        violations = contract_violations(staged, contract)
+        if written.get.get("broken") != 0 and not violations.isEmpty():
             raise ValidationError("new rows break the result table contract")
         return staged
 

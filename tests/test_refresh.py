@@ -71,3 +71,14 @@ def test_swapping_snapshots_swaps_added_and_removed(spark, odd_dir):
     assert forward and sorted(map(repr, map(tuple, forward))) == sorted(map(repr, turned))
     oldest = jobs.snapshot_changes(spark, odd_dir, newer=12, older=13).collect()
     assert {r["change"] for r in oldest} == {"added"}
+
+
+@pytest.mark.parametrize("rows", ["period = 'FY23'", "false"])
+def test_valid_rows_are_not_read_again_once_staged(spark, odd_dir, monkeypatch, rows):
+    new_rows = _snapshot(spark, odd_dir, 1)["agg_results"].where(rows)
+    evaluated = []
+    monkeypatch.setattr(type(new_rows), "isEmpty", lambda df: evaluated.append(df))
+    store = A.ResultStore.create(spark, "checked")
+    for _ in range(2):  # into a new staging table, and over an old one
+        assert store.stage_valid(new_rows, NOW).count() == new_rows.count()
+    assert not evaluated
