@@ -54,6 +54,15 @@ def linked_rows(hub: DataFrame, groups: dict[str, list[str]] | None = TRAINING_G
     return rows.withColumn("meta_link", label).filter(F.col("meta_link").isNotNull())
 
 
+def reported_rows(hub: DataFrame, groups: dict[str, list[str]] = TRAINING_GROUPS) -> DataFrame:
+    """The hub rows that parent-indicator runs with ``groups`` report, and the columns they read,
+    written once: a hub for runs of every year mode."""
+    codes = [code for listed in groups.values() for code in listed]
+    columns = [*PARENT_KEYS, *C.PROJECT_KEYS, "row_id", "age_group", "sex_disaggregation",
+               "male_percentage", "numerator", "equivalency"]
+    return materialize(hub.where(F.col("meta_link").isin(*codes)).select(*columns), "meta-rows")
+
+
 def meta_combined(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Rows combined per (``keys``, project, age group, shift, sex label, male share),
     with the summed numerators (things) and the latest row_id of each combination.
@@ -215,9 +224,11 @@ def _single_year_run(rows: DataFrame, inputs: ReachInputs, extra: tuple[str, ...
     return MetaRun(projects, overlap, weights.children, extra_keys=extra, parents=parents)
 
 
-def meta_single_year(inputs: ReachInputs, groups=TRAINING_GROUPS) -> MetaRun:
-    """Parent-indicator results of each fiscal year."""
-    return _single_year_run(_valid_linked(inputs, groups), inputs)
+def meta_single_year(inputs: ReachInputs, groups=TRAINING_GROUPS,
+                     hub: DataFrame | None = None) -> MetaRun:
+    """Parent-indicator results of each fiscal year. ``hub`` replaces that of ``inputs`` (see
+    ``reported_rows``)."""
+    return _single_year_run(_valid_linked(inputs, groups, hub), inputs)
 
 
 def meta_by_cause(inputs: ReachInputs, period: str = "FY23", groups=TRAINING_GROUPS) -> MetaRun:
@@ -253,8 +264,9 @@ class MultiYearProjects:
 
 
 def meta_multi_year_projects(inputs: ReachInputs, from_year: int = 16, to_year: int = 23,
-                             groups=TRAINING_GROUPS) -> MultiYearProjects:
-    rows = (cohort_shift(_valid_linked(inputs, groups), from_year, to_year)
+                             groups=TRAINING_GROUPS,
+                             hub: DataFrame | None = None) -> MultiYearProjects:
+    rows = (cohort_shift(_valid_linked(inputs, groups, hub), from_year, to_year)
             .filter(F.col("multi_year").isin(*MULTI_YEAR_RULES)))
     g = MultiYearProjects.GROUP
     attributes = MultiYearProjects.ATTRIBUTES
@@ -286,9 +298,11 @@ def meta_multi_year_projects(inputs: ReachInputs, from_year: int = 16, to_year:
 
 
 def meta_multi_year(inputs: ReachInputs, from_year: int = 16, to_year: int = 23,
-                    groups=TRAINING_GROUPS) -> tuple[MetaRun, MultiYearProjects]:
-    """Parent-indicator results over a range of fiscal years."""
-    stage = meta_multi_year_projects(inputs, from_year, to_year, groups)
+                    groups=TRAINING_GROUPS,
+                    hub: DataFrame | None = None) -> tuple[MetaRun, MultiYearProjects]:
+    """Parent-indicator results over a range of fiscal years; ``hub`` is as for
+    ``meta_single_year``."""
+    stage = meta_multi_year_projects(inputs, from_year, to_year, groups, hub)
     g = MultiYearProjects.GROUP
     projects = (stage.cells.join(stage.attributes.drop("last_row_id"), on=g)
                 .select(*PARENT_KEYS, *C.PROJECT_KEYS, "m", "f", "q"))

@@ -211,14 +211,24 @@ def reach_run_steps(inputs: R.ReachInputs) -> list[Callable[[], tuple[list[DataF
 
 
 def meta_run_steps(inputs: R.ReachInputs) -> list[Callable[[], tuple[list[DataFrame], list]]]:
-    """Project, programme and country parent-indicator results per year mode."""
+    """Project, programme and country parent-indicator results per year mode. The runs share the
+    rows they report, which the first of them reads from the hub."""
+    shared: dict[str, DataFrame] = {}
+    lock = threading.Lock()
+
+    def reported() -> DataFrame:
+        with lock:
+            if "rows" not in shared:
+                shared["rows"] = M.reported_rows(inputs.hub)
+            return shared["rows"]
+
     def step(mode: str):
         def run_step():
             if mode == "single":
-                run = M.meta_single_year(inputs)
+                run = M.meta_single_year(inputs, hub=reported())
                 holders = [run]
             else:
-                run, stage = M.meta_multi_year(inputs)
+                run, stage = M.meta_multi_year(inputs, hub=reported())
                 holders = [run, stage]
             frames = [labelled(frame, f"{mode}-year_{level}_Meta")
                       for level, frame in (("Project", run.project_counts),

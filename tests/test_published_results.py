@@ -92,3 +92,15 @@ def test_one_spread_serves_both_year_modes(spark, odd_dir):
     for mode, rows in (("single", valid), ("multi", RS.cohort_shift(valid))):
         groups = shared.where(F.col("mode") == mode).select(*keys).collect()
         assert groups and Counter(groups) == Counter(rows.select(*keys).distinct().collect())
+
+
+def test_parent_indicator_runs_read_the_hub_once(spark, odd_dir, monkeypatch):
+    inputs = ReachInputs.read(spark, odd_dir)
+    used = []
+    valid_linked = M._valid_linked
+    monkeypatch.setattr(M, "_valid_linked", lambda inputs, groups, hub=None: (
+        used.append(hub), valid_linked(inputs, groups, hub))[1])
+    for step in RS.meta_run_steps(inputs):
+        step()
+    assert len(used) == 2 and used[0] is used[1] and used[0] is not None
+    assert not set(used[0].inputFiles()) & set(inputs.hub.inputFiles())
